@@ -22,6 +22,7 @@ class Descent:
         self.loss = -share * np.log(share) - (1 - share) * np.log1p(-share)
         self.done = False
         self.passes = 0
+        self._share = share
         self._objective = self._constant_loss = self.loss
         self._ridge = np.r_[0.0, penalty * variance] if penalty else np.zeros(len(mean) + 1)
         self._varies = np.r_[True, variance != 0]
@@ -54,8 +55,12 @@ class Descent:
             # Centred on the rows still in doubt, the Hessian stays well conditioned.
             self.centre = self.centre + hessian[0, 1:] / hessian[0, 0]
 
-    def run(self, x: np.ndarray, label: np.ndarray, weight: np.ndarray, steps: int = 300) -> None:
-        """Fit to rows in memory, more tightly than the whole data will be asked to."""
+    def run(self, x: np.ndarray, label: np.ndarray, steps: int = 300) -> None:
+        """Fit to a sample in memory, more tightly than the whole data will be asked to.
+
+        The labels may be sampled at different rates; each is weighted back to its true share.
+        """
+        weight = np.where(label, self._share, 1 - self._share) / np.bincount(label)[label]
         while not self.done and self.passes < steps:
             margin = self.trial[0] + x @ self.trial[1:]
             odds = np.exp(-np.abs(margin))

@@ -167,13 +167,13 @@ class Fitter:
 
     def _choose_starts(self, descents: dict[int, Descent], problems: list[Problem]) -> None:
         """Start each descent at the fit to a bounded sample of each label, found in one task."""
-        plan = {}
-        for number in descents:
-            plan[number] = values = {}
-            counts = self.label_counts(problems[number].parts)
-            for label, weight in enumerate(self._row_weights(problems[number])):
-                values[f"rate_{label}"] = rate = min(1.0, _START_ROWS_PER_LABEL / counts[label])
-                values[f"weight_{label}"] = weight / rate
+        plan = {
+            number: {
+                f"rate_{label}": _START_ROWS_PER_LABEL / count
+                for label, count in enumerate(self.label_counts(problems[number].parts))
+            }
+            for number in descents
+        }
         features = self._features
 
         def fit_sample(key: tuple, sample: pa.Table) -> pa.Table:
@@ -181,14 +181,14 @@ class Fitter:
             sample = sample.sort_by("draw")
             x = np.column_stack([sample[name].to_numpy().astype(float) for name in features])
             with np.errstate(over="ignore", invalid="ignore"):
-                descent.run(x, sample["label"].to_numpy(), sample["weight"].to_numpy())
+                descent.run(x, sample["label"].to_numpy())
             return pa.table({"model": key, "start": [descent.point], "centre": [descent.centre]})
 
         starts = (
             self._with_model_values(plan, problems)
             .withColumn("draw", F.xxhash64(*PAIR_IDS) / 2.0**64 + 0.5)
             .where("draw <= if(label = 1, rate_1, rate_0)")
-            .selectExpr("model", "draw", "label", *features, "if(label = 1, weight_1, weight_0) weight")
+            .select("model", "draw", "label", *features)
             .groupBy("model")
             .applyInArrow(fit_sample, "model int, start array<double>, centre array<double>")
         )

@@ -17,7 +17,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         for name in TABLES:
             if (path := Path(data_dir) / f"{name}.parquet").exists():
                 connection.execute(f"CREATE TABLE {name} AS FROM read_parquet('{path}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
