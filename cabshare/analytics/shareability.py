@@ -122,7 +122,7 @@ def shareability_by_distance_bucket(trips: DataFrame) -> DataFrame:
         .selectExpr(f"stack({len(combinations)}, {rows}) AS (bucket_a, bucket_b, candidate_pairs)")
     )
     shareable = partner_tallies(
-        trips, side="later", carry=["distance_bucket"], by="distance_bucket"
+        trips, later_only=True, carry=["distance_bucket"], by="distance_bucket"
     ).selectExpr(
         "distance_bucket AS bucket_a", "partner_class AS bucket_b", "partners AS shareable_pairs"
     )

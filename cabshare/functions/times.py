@@ -17,7 +17,12 @@ def parse_time(value: Column | str) -> Column:
     A column that already holds timestamps passes through as its wall-clock reading.
     """
     text = as_column(value).cast("string")
-    return F.when(text.rlike(_ISO_TIME), text.try_cast("timestamp_ntz"))
+    # The cast alone also takes shortened forms. Those cannot have the length and the separators of
+    # the usual form, so nearly all rows are spared the pattern, which costs more than the cast.
+    usual = F.substring(text, 5, 1) == "-"
+    usual &= (F.octet_length(text) == 19) & (F.substring(text, 17, 1) == ":")
+    usual &= F.ascii(F.substring(text, 19, 1)).between(ord("0"), ord("9"))
+    return F.when(usual | text.rlike(_ISO_TIME), text.try_cast("timestamp_ntz"))
 
 
 def calendar_date(timestamp: Column | str) -> Column:

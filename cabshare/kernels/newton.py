@@ -1,4 +1,4 @@
-"""Newton steps for a logistic fit, taken from sums that someone else computes over the data."""
+"""Newton steps for a logistic fit, taken from sums that Spark computes over the data."""
 
 import numpy as np
 
@@ -14,27 +14,29 @@ class Descent:
 
     The caller evaluates the mean log loss at ``trial``, with its gradient and Hessian for the
     features less ``centre``, and passes them to ``update`` until ``done``. The fit is ``point``.
+    ``share`` is the weight of label 1, and ``ridge`` the penalty on each squared coefficient.
     """
 
-    def __init__(self, share: float, mean: np.ndarray, variance: np.ndarray, penalty: float):
-        self.point = self.trial = np.r_[np.log(share / (1 - share)), np.zeros(len(mean))]
-        self.centre = mean
+    def __init__(self, share: float, ridge: np.ndarray):
+        self.centre = np.zeros(len(ridge))
+        self.point = self.trial = np.r_[np.log(share / (1 - share)), self.centre]
         self.loss = -share * np.log(share) - (1 - share) * np.log1p(-share)
         self.done = False
         self.passes = 0
         self._share = share
         self._objective = self._constant_loss = self.loss
-        self._ridge = np.r_[0.0, penalty * variance] if penalty else np.zeros(len(mean) + 1)
-        self._varies = np.r_[True, variance != 0]
+        self._ridge = np.r_[0.0, ridge]
 
     def update(
         self,
         loss: float,
         gradient: np.ndarray,
         hessian: np.ndarray,
+        recentre: bool = False,
         tolerance: float = 1e-8,
         separated: float = SEPARATED,
     ) -> None:
+        """Accept the trial and propose a Newton step from it, or retreat halfway if it is worse."""
         self.passes += 1
         objective = loss + self._ridge @ self.trial**2 / 2
         if not objective <= self._objective + _NOISE:
@@ -46,36 +48,42 @@ class Descent:
             return
 
         slope = gradient + self._ridge * self.point
-        step = self._solve(hessian + np.diag(self._ridge), -slope)
+        step = _solve(hessian + np.diag(self._ridge), -slope)
         self.trial = self.point + np.r_[step[0] - step[1:] @ self.centre, step[1:]]
         if -slope @ step / 2 < tolerance:
             self.point, self.done = self.trial, True
             self.loss += gradient @ step + step @ np.nan_to_num(hessian) @ step / 2
-        elif hessian[0, 0] > 0:
+        elif recentre and hessian[0, 0] > 0:
             # Centred on the rows still in doubt, the Hessian stays well conditioned.
             self.centre = self.centre + hessian[0, 1:] / hessian[0, 0]
 
     def run(self, x: np.ndarray, label: np.ndarray, steps: int = 300) -> None:
         """Fit to a sample in memory, more tightly than the whole data will be asked to.
 
-        The labels may be sampled at different rates; each is weighted back to its true share.
+        ``x`` has one row per feature. The labels may be sampled at different rates; each is
+        weighted back to its true share.
         """
         weight = np.where(label, self._share, 1 - self._share) / np.bincount(label)[label]
+        # Less its median, a constant feature is exactly 0 and keeps the coefficient 0.
+        self.centre = np.median(x, axis=1)
+        design = np.ones((len(x) + 1, len(label)))
         while not self.done and self.passes < steps:
-            margin = self.trial[0] + x @ self.trial[1:]
-            odds = np.exp(-np.abs(margin))
+            np.subtract(x, self.centre[:, None], out=design[1:])
+            margin = self.trial[0] + self.trial[1:] @ x
+            odds = np.exp(-np.minimum(np.abs(margin), 500))
             loss = np.log1p(odds) + np.maximum(margin, 0) - label * margin
             error = np.where(margin > 0, 1, odds) / (1 + odds) - label
-            design = np.column_stack([np.ones(len(x)), x - self.centre])
-            hessian = design.T @ (design * (weight * odds / (1 + odds) ** 2)[:, None])
-            self.update(weight @ loss, (weight * error) @ design, hessian, 1e-24, SEPARATED / 2)
+            hessian = (design * (weight * odds / (1 + odds) ** 2)) @ design.T
+            sums = weight @ loss, design @ (weight * error), hessian
+            self.update(*sums, recentre=True, tolerance=1e-24, separated=SEPARATED / 2)
 
-    def _solve(self, hessian: np.ndarray, target: np.ndarray) -> np.ndarray:
-        """Least squares leaves constant and collinear features without a runaway step."""
-        diagonal = np.diag(hessian)
-        free = self._varies & (diagonal > 0) & np.isfinite(diagonal)
-        scale = np.sqrt(diagonal[free])
-        scaled = hessian[np.ix_(free, free)] / scale / scale[:, None]
-        step = np.zeros(len(target))
-        step[free] = np.linalg.lstsq(scaled, target[free] / scale, rcond=_NOISE)[0] / scale
-        return step
+
+def _solve(hessian: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Least squares leaves constant and collinear features without a runaway step."""
+    diagonal = np.diag(hessian)
+    free = (diagonal > 0) & np.isfinite(diagonal)
+    scale = np.sqrt(diagonal[free])
+    scaled = hessian[np.ix_(free, free)] / scale / scale[:, None]
+    step = np.zeros(len(target))
+    step[free] = np.linalg.lstsq(scaled, target[free] / scale, rcond=_NOISE)[0] / scale
+    return step

@@ -3,9 +3,6 @@
 The tile's members are halved again and again into boxes, and all probes descend together. A box
 wholly out of reach is skipped and one wholly within reach is counted at once, so single trips are
 compared only along the rim of a probe's circle.
-
-``related`` says which times count: ``np.not_equal`` for any partner, ``np.less`` for members later
-than the probe, ``np.greater`` for earlier ones.
 """
 
 import numpy as np
@@ -16,38 +13,39 @@ _LEAF_MEMBERS = 16
 _LEAF_COMPARISONS = 1 << 15
 
 
-def count_within(probes: Points, members: Points, radius: float, related: np.ufunc) -> np.ndarray:
-    """For each probe, the number of related members closer than ``radius``."""
-    counts = np.zeros(probes.size, np.int64)
+def count_within(probes: Points, members: Points, radius: float) -> np.ndarray:
+    """Each probe's members closer than ``radius``: a row of the later ones, then of the earlier."""
+    later, earlier = counts = np.zeros((2, probes.size), np.int64)
 
     def visit(box: Points, active: np.ndarray) -> None:
         asking = probes.take(active)
         if _is_leaf(box, active):
             rows = box.as_rows()
-            found = (asking.distance_to(rows) < radius) & related(asking.time, rows.time)
-            counts[active] += found.sum(axis=0)
+            close = asking.distance_to(rows) < radius
+            later[active] += (close & (asking.time < rows.time)).sum(axis=0, dtype=np.int32)
+            earlier[active] += (close & (asking.time > rows.time)).sum(axis=0, dtype=np.int32)
             return
         covered = _farthest(asking, box) < radius
         times = asking.time[covered]
-        if related is not np.greater:
-            counts[active[covered]] += box.size - np.searchsorted(box.time, times, "right")
-        if related is not np.less:
-            counts[active[covered]] += np.searchsorted(box.time, times, "left")
+        later[active[covered]] += box.size - np.searchsorted(box.time, times, "right")
+        earlier[active[covered]] += np.searchsorted(box.time, times, "left")
         on_rim = active[~covered & (_closest(asking, box) < radius)]
         if len(on_rim):
             for half in _halves(box):
                 visit(half, on_rim)
 
-    visit(members.take(np.argsort(members.time)), np.argsort(probes.time))
+    if members.size:
+        visit(members.take(np.argsort(members.time)), np.argsort(probes.time))
     return counts
 
 
 def nearest_within(
     probes: Points, members: Points, radius: float, k: int, related: np.ufunc
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+) -> tuple[np.ndarray, ...]:
     """Each probe's ``k`` nearest related members closer than ``radius``, ties to the lower id.
 
-    Returns the probe's index, the member's id and their distance, one entry per find.
+    ``related`` compares a probe's time with a member's: ``np.not_equal``, ``less`` or ``greater``.
+    Returns, for each find: the probe's index, the place from 0, the member's id and the distance.
     """
     best_distance = np.full((probes.size, k), radius)
     best_id = np.full((probes.size, k), np.iinfo(np.int64).min)
@@ -80,7 +78,7 @@ def nearest_within(
     if members.size:
         visit(members.take(np.argsort(members.ids)), np.arange(probes.size))
     found = best_distance < radius
-    return np.nonzero(found)[0], best_id[found], best_distance[found]
+    return *np.nonzero(found), best_id[found], best_distance[found]
 
 
 def _is_leaf(box: Points, active: np.ndarray) -> bool:

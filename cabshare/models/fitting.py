@@ -1,64 +1,58 @@
-"""Fit logistic regressions on all pairs, in a few aggregations and without storing a pair.
+"""Fit a logistic regression on all pairs, in a few aggregations and without storing a pair.
 
 There are too many pairs to cache, and MLlib would go over them up to a hundred times. A model with
 a handful of features needs far less: one aggregation gives its gradient and Hessian, and Newton's
 method then converges in two or three of them. A bounded sample only supplies the starting point;
-the fit is finished and accepted on all pairs. Any number of models share the same passes.
+the fit is finished and accepted on all pairs.
 """
 
 import copy
 import logging
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Sequence
 from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabshare.columns import PAIR_IDS
 from cabshare.functions.numeric import all_finite
 from cabshare.kernels.newton import Descent
 from cabshare.models.pair_model import FitSummary, PairModel
-from cabshare.models.training_data import (
-    ALL_FEATURES,
-    INVALID_FEATURE,
-    LEAK_FREE_FEATURES,
-    OnInvalid,
-    has_valid_features,
-    is_strict,
-    reusable_training_rows,
-)
-from cabshare.sources.storage import literal_table
+from cabshare.models.training_data import ALL_FEATURES, INVALID_FEATURE, OnInvalid, is_strict
 
 log = logging.getLogger(__name__)
 
+MAX_PASSES = 60
+
 _START_ROWS_PER_LABEL = 40_000
-_MAX_PASSES = 60
 # The margin of a model that has seen one label only: certain to within 1e-13.
 _CERTAIN = 30.0
-_WHOLE = ""
 
 
 class NoTrainingPairsError(ValueError):
     """There is no pair with valid features to fit a model on."""
 
+    def __init__(self):
+        super().__init__("no pair can be fitted: there is none whose features are all valid")
+
 
 class InvalidFeatureError(ValueError):
     """Strict mode met a null or non-finite feature."""
 
 
-class Problem(NamedTuple):
-    """One model to fit, on the rows of the named ``parts``.
+class Census(NamedTuple):
+    """The usable pairs by label, and the pairs skipped for an invalid feature."""
 
-    It minimises the mean log loss plus ``penalty / 2`` times the squared coefficients of the
-    standardised features. If ``balanced``, both labels weigh the same in total.
-    """
+    negatives: int
+    positives: int
+    skipped: int = 0
 
-    parts: Sequence[str] = (_WHOLE,)
-    penalty: float = 0.0
-    balanced: bool = False
+    @property
+    def usable(self) -> int:
+        return self.negatives + self.positives
 
 
 def fit_pair_model(
@@ -66,202 +60,103 @@ def fit_pair_model(
     features: Sequence[str] = ALL_FEATURES,
     balanced: bool = False,
     on_invalid: OnInvalid = "skip",
-    allow_empty: bool = False,
-) -> PairModel:
-    """Fit one unregularised model with intercept on ``training_rows``.
-
-    With ``allow_empty``, having no pair gives a model that always answers one half.
-    """
-    fitter = Fitter(rows, features)
-    if is_strict(on_invalid) and fitter.skipped_rows:
-        raise InvalidFeatureError(f"{INVALID_FEATURE} ({fitter.skipped_rows} pairs in all)")
-    model = fitter.fit({_WHOLE: Problem(balanced=balanced)})[_WHOLE]
-    summary = model.summary
-    if summary.n_classes == 0 and not allow_empty:
-        raise NoTrainingPairsError(
-            f"no pair can be fitted: of {summary.training_rows} pairs, none has valid features"
-        )
-    if summary.n_classes == 0:
-        log.warning("no pair can be fitted; the model answers one half for every pair")
-    if summary.n_classes == 1:
-        log.warning("only one class occurs among the pairs; the model predicts it for every input")
-    return model
-
-
-def fit_leak_free_model(
-    trips: DataFrame, balanced: bool = False, allow_empty: bool = False
 ) -> PairModel:
-    """The classifier on passengers and trip lengths, from all same-hour pairs of ``timed_trips``."""
-    with reusable_training_rows(trips.where(has_valid_features())) as rows:
-        return fit_pair_model(rows, LEAK_FREE_FEATURES, balanced, allow_empty=allow_empty)
-
-
-class Fitter:
-    """Fits models on ``training_rows``, which the string column ``part`` may divide.
+    """Fit an unregularised model with intercept on ``training_rows``.
 
-    Rows with an invalid feature are skipped. A few statistics per part are collected, so parts
-    should be few, such as folds or months.
+    If ``balanced``, both labels weigh the same in total.
     """
-
-    def __init__(self, rows: DataFrame, features: Sequence[str], part: Column | None = None):
-        self._features = list(features)
-        self._divided = part is not None
-        marked = rows.withColumns(
-            {"part": part if self._divided else F.lit(_WHOLE), "valid": all_finite(*features)}
-        )
-        self._rows = marked.where("valid")
-        census = marked.groupBy("part", "label", "valid").agg(
-            F.count("*").alias("n"),
-            F.array(*map(F.avg, features)).alias("mean"),
-            F.array(*map(F.var_pop, features)).alias("variance"),
-        )
-        self._census: dict[str, list[Row]] = {}
-        for stratum in sorted(census.collect()):
-            self._census.setdefault(stratum.part, []).append(stratum)
-
-    @property
-    def parts(self) -> list[str]:
-        return list(self._census)
-
-    @property
-    def skipped_rows(self) -> int:
-        return sum(stratum.n for stratum in self._strata(self.parts, valid=False))
-
-    def label_counts(self, parts: Sequence[str]) -> tuple[int, int]:
-        """The usable rows with label 0 and with label 1."""
-        return tuple(sum(s.n for s in self._strata(parts) if s.label == label) for label in (0, 1))
-
-    def fit(self, problems: Mapping[Hashable, Problem]) -> dict[Hashable, PairModel]:
-        """Fit all ``problems`` together."""
-        numbered = list(problems.values())
-        descents = {
-            number: self._new_descent(problem)
-            for number, problem in enumerate(numbered)
-            if all(self.label_counts(problem.parts))
-        }
-        if descents:
-            self._choose_starts(descents, numbered)
-        while running := {n: d for n, d in descents.items() if not d.done and d.passes < _MAX_PASSES}:
-            self._pass_over_rows(running, numbered)
-        if not all(descent.done for descent in descents.values()):
-            log.warning("a fit has not converged after %d passes", _MAX_PASSES)
-        return {key: self._model(problems[key], descents.get(n)) for n, key in enumerate(problems)}
-
-    def _strata(self, parts: Sequence[str], valid: bool = True) -> list[Row]:
-        return [s for part in parts for s in self._census.get(part, []) if s.valid == valid]
-
-    def _row_weights(self, problem: Problem) -> list[float]:
-        counts = self.label_counts(problem.parts)
-        return [0.5 / count if problem.balanced else 1 / sum(counts) for count in counts]
-
-    def _new_descent(self, problem: Problem) -> Descent:
-        strata = self._strata(problem.parts)
-        sizes = np.array([stratum.n for stratum in strata], float)
-        means = np.array([stratum.mean for stratum in strata])
-        within = np.array([stratum.variance for stratum in strata])
-        mean = sizes @ means / sizes.sum()
-        variance = sizes @ (within + (means - mean) ** 2) / (sizes.sum() - 1)
-        constant = ~within.any(axis=0) & np.isclose(means, mean, rtol=1e-9, atol=0).all(axis=0)
-        share = self.label_counts(problem.parts)[1] * self._row_weights(problem)[1]
-        return Descent(share, mean, np.where(constant, 0.0, variance), problem.penalty)
-
-    def _choose_starts(self, descents: dict[int, Descent], problems: list[Problem]) -> None:
-        """Start each descent at the fit to a bounded sample of each label, found in one task."""
-        plan = {
-            number: {
-                f"rate_{label}": _START_ROWS_PER_LABEL / count
-                for label, count in enumerate(self.label_counts(problems[number].parts))
-            }
-            for number in descents
-        }
-        features = self._features
-
-        def fit_sample(key: tuple, sample: pa.Table) -> pa.Table:
-            descent = copy.copy(descents[key[0].as_py()])
-            sample = sample.sort_by("draw")
-            x = np.column_stack([sample[name].to_numpy().astype(float) for name in features])
-            with np.errstate(over="ignore", invalid="ignore"):
-                descent.run(x, sample["label"].to_numpy())
-            return pa.table({"model": key, "start": [descent.point], "centre": [descent.centre]})
-
-        starts = (
-            self._with_model_values(plan, problems)
-            .withColumn("draw", F.xxhash64(*PAIR_IDS) / 2.0**64 + 0.5)
-            .where("draw <= if(label = 1, rate_1, rate_0)")
-            .select("model", "draw", "label", *features)
-            .groupBy("model")
-            .applyInArrow(fit_sample, "model int, start array<double>, centre array<double>")
+    marked = rows.withColumn("valid", all_finite(*features))
+    tests = ("valid AND label = 0", "valid AND label = 1", "NOT valid")
+    census = Census(*marked.selectExpr(*(f"count_if({test})" for test in tests)).first())
+    if is_strict(on_invalid) and census.skipped:
+        raise InvalidFeatureError(f"{INVALID_FEATURE} ({census.skipped} pairs in all)")
+    if not census.usable:
+        raise NoTrainingPairsError
+    if not (census.negatives and census.positives):
+        return fitted_model(features, census, None)
+
+    usable = marked.where("valid")
+    share = 0.5 if balanced else census.positives / census.usable
+    weights = ((1 - share) / census.negatives, share / census.positives)
+    descent = Descent(share, ridge=np.zeros(len(features)))
+    descent.trial, descent.centre = _fit_sample(usable, features, census, descent)
+    while not descent.done and descent.passes < MAX_PASSES:
+        loss, gradient, hessian = _loss_and_derivatives(usable, features, weights, descent)
+        descent.update(loss, gradient, hessian, recentre=True)
+    return fitted_model(features, census, descent)
+
+
+def fitted_model(features: Sequence[str], census: Census, descent: Descent | None) -> PairModel:
+    """The model at the end of ``descent``, or a constant one if a label is missing."""
+    if descent is not None:
+        weights, loss, passes = descent.point, float(descent.loss), descent.passes
+        if not descent.done:
+            log.warning("the fit has not converged after %d passes", passes)
+    else:
+        intercept = _CERTAIN * np.sign(census.positives - census.negatives)
+        weights, loss, passes = [intercept, *np.zeros(len(features))], 0.0, 0
+        if census.usable:
+            log.warning("only one class occurs; the model predicts it for every input")
+        else:
+            log.warning("no pair can be fitted; the model answers one half for every input")
+    rows = census.usable + census.skipped
+    summary = FitSummary(rows, census.usable, census.positives, loss, passes)
+    return PairModel(features, weights, summary)
+
+
+def _fit_sample(
+    rows: DataFrame, features: Sequence[str], census: Census, fresh: Descent
+) -> tuple[np.ndarray, np.ndarray]:
+    """Point and centre of the fit to a bounded sample of each label, found in one task."""
+
+    def fit(sample: pa.Table) -> pa.Table:
+        descent, sample = copy.copy(fresh), sample.sort_by("draw")
+        x = np.array([sample[name].to_numpy() for name in features], float)
+        with np.errstate(over="ignore", invalid="ignore"):
+            descent.run(x, sample["label"].to_numpy())
+        return pa.table({"point": [descent.point], "centre": [descent.centre]})
+
+    label_rows = f"if(label = 1, {census.positives}, {census.negatives})"
+    fits = (
+        rows.select((F.xxhash64(*PAIR_IDS) / 2.0**64 + 0.5).alias("draw"), "label", *features)
+        .where(f"draw * {label_rows} <= {_START_ROWS_PER_LABEL}")
+        .groupBy()
+        .applyInArrow(fit, "point array<double>, centre array<double>")
+        .collect()
+    )
+    point, centre = fits[0] if fits else (fresh.point, fresh.centre)
+    return np.array(point), np.array(centre)
+
+
+def _loss_and_derivatives(
+    rows: DataFrame, features: Sequence[str], weights: tuple[float, float], descent: Descent
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """One pass over all pairs at the descent's trial point."""
+    terms = range(len(features) + 1)
+    centred = zip(terms[1:], features, descent.centre.tolist(), strict=True)
+    upper = list(combinations_with_replacement(terms, 2))
+    loss, gradient, triangle = (
+        rows.withColumn("margin", PairModel(features, descent.trial).margin())
+        .selectExpr(
+            "label",
+            "margin",
+            f"if(label = 0, {weights[0]!r}D, {weights[1]!r}D) AS weight",
+            "exp(-abs(margin)) AS odds",
+            "1D AS x_0",
+            *(f"{name} - {centre!r}D AS x_{i}" for i, name, centre in centred),
         )
-        for number, start, centre in starts.collect():
-            descents[number].trial, descents[number].centre = np.array(start), np.array(centre)
-
-    def _pass_over_rows(self, descents: dict[int, Descent], problems: list[Problem]) -> None:
-        """Sum loss, gradient and Hessian at each trial point, and let each descent step."""
-        terms = range(len(self._features) + 1)
-        features = dict(zip(terms[1:], self._features, strict=True))
-        plan = {
-            number: {
-                **{f"weight_{i}": w for i, w in enumerate(self._row_weights(problems[number]))},
-                **{f"beta_{i}": descent.trial[i] for i in terms},
-                **{f"centre_{i}": descent.centre[i - 1] for i in features},
-            }
-            for number, descent in descents.items()
-        }
-        upper = list(combinations_with_replacement(terms, 2))
-        sums = (
-            self._with_model_values(plan, problems)
-            .selectExpr(
-                "model",
-                "label",
-                "if(label = 1, weight_1, weight_0) AS weight",
-                "beta_0" + "".join(f" + beta_{i} * {n}" for i, n in features.items()) + " AS margin",
-                "1D AS x_0",
-                *(f"{name} - centre_{i} AS x_{i}" for i, name in features.items()),
-            )
-            .selectExpr("*", "exp(-abs(margin)) AS odds")
-            .selectExpr(
-                "*",
-                "weight * (log1p(odds) + greatest(margin, 0) - label * margin) AS loss",
-                "weight * (if(margin > 0, 1, odds) / (1 + odds) - label) AS error",
-                "weight * odds / ((1 + odds) * (1 + odds)) AS doubt",
-            )
-            .groupBy("model")
-            .agg(
-                F.sum("loss"),
-                F.expr(f"array({', '.join(f'sum(error * x_{i})' for i in terms)})"),
-                F.expr(f"array({', '.join(f'sum(doubt * x_{i} * x_{j})' for i, j in upper)})"),
-            )
+        .selectExpr(
+            "*",
+            "weight * (if(margin > 0, 1, odds) / (1 + odds) - label) AS error",
+            "weight * odds / ((1 + odds) * (1 + odds)) AS doubt",
         )
-        rows, columns = np.transpose(upper)
-        for number, loss, gradient, triangle in sums.collect():
-            hessian = np.empty((len(terms), len(terms)))
-            hessian[rows, columns] = hessian[columns, rows] = triangle
-            descents[number].update(loss, np.array(gradient), hessian)
-
-    def _with_model_values(
-        self, plan: dict[int, dict[str, float]], problems: list[Problem]
-    ) -> DataFrame:
-        """Each row once for every model that uses it, with ``model`` and that model's values."""
-        if not self._divided:
-            ((number, values),) = plan.items()
-            literals = (f"double('{float(value)!r}') AS {name}" for name, value in values.items())
-            return self._rows.selectExpr("*", f"{number} AS model", *literals)
-        names = next(iter(plan.values()))
-        table = literal_table(
-            self._rows.sparkSession,
-            [(part, n, *values.values()) for n, values in plan.items() for part in problems[n].parts],
-            "part string, model int, " + ", ".join(f"{name} double" for name in names),
+        .selectExpr(
+            "sum(weight * (log1p(odds) + greatest(margin, 0) - label * margin))",
+            f"array({', '.join(f'sum(error * x_{i})' for i in terms)})",
+            f"array({', '.join(f'sum(doubt * x_{i} * x_{j})' for i, j in upper)})",
         )
-        return self._rows.join(table, "part")
-
-    def _model(self, problem: Problem, descent: Descent | None) -> PairModel:
-        negatives, positives = self.label_counts(problem.parts)
-        fitted = negatives + positives
-        skipped = sum(stratum.n for stratum in self._strata(problem.parts, valid=False))
-        if descent is None:
-            weights = [_CERTAIN * np.sign(positives - negatives), *np.zeros(len(self._features))]
-            loss, passes = 0.0, 0
-        else:
-            weights, loss, passes = descent.point, float(descent.loss), descent.passes
-        summary = FitSummary(fitted + skipped, fitted, positives, loss, passes)
-        return PairModel(self._features, weights, summary)
+        .first()
+    )
+    hessian = np.zeros((len(terms), len(terms)))
+    hessian[np.triu_indices(len(terms))] = triangle
+    return loss, np.array(gradient), hessian + np.triu(hessian, 1).T

@@ -1,12 +1,20 @@
 """Recommend partners by the leak-free classifier."""
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabshare.columns import HOUR
+from cabshare.kernels.additive import lowest_in_prefix
+from cabshare.kernels.points import Points
 from cabshare.models.pair_model import PairModel, probability_of
 from cabshare.models.training_data import LEAK_FREE_FEATURES, has_valid_features
-from cabshare.operators.skew import lookup
-from cabshare.operators.timeline import MOMENT, lowest_beyond
+from cabshare.operators.grouped import TILE, deal_tiles, solve_groups, solve_quiet_hours
+from cabshare.operators.skew import split_by_size
+from cabshare.settings import QUIET_TRIPS
+
+_SCORES = ("score_a", "score_b")
+_OFFER = "partner_rank int, partner_id bigint, score double"
 
 
 def recommend_partners(trips: DataFrame, model: PairModel, k: int = 3) -> DataFrame:
@@ -14,35 +22,55 @@ def recommend_partners(trips: DataFrame, model: PairModel, k: int = 3) -> DataFr
 
     A pair's score is a part from its earlier trip plus a part from its later one. So a trip's best
     later partners are those with the highest later part, whoever asks, and likewise for earlier
-    ones. Running top lists find them exactly, and no other pair is ever scored.
+    ones. Running top lists find them exactly, and no other pair is ever scored. Ties go to the
+    lower id.
     """
     if tuple(model.getInputCols()) != LEAK_FREE_FEATURES:
         raise ValueError(f"the model must use exactly the features {LEAK_FREE_FEATURES}")
     terms = model.terms
+    passengers, miles = F.col("passenger_count"), F.col("trip_distance")
+    rated = trips.where(has_valid_features()).withColumns(
+        {f"score_{s}": passengers * terms[f"passenger_{s}"] + miles * terms[f"trip_{s}"] for s in "ab"}
+    )
 
-    def cost(side: str) -> Column:
-        passengers, miles = terms[f"passenger_{side}"], terms[f"trip_{side}"]
-        return 0.0 - (F.col("passenger_count") * passengers + F.col("trip_distance") * miles)
+    def in_hour(points: Points, *scores: np.ndarray):
+        everyone = np.arange(points.size)
+        return _best_offers(points, everyone, everyone, *scores, k)
 
-    rated = trips.where(has_valid_features()).select(
-        *MOMENT, "trip_id", cost("a").alias("cost_as_earlier"), cost("b").alias("cost_as_later")
-    )
+    def in_tile(points: Points, is_probe: np.ndarray, *scores: np.ndarray):
+        return _best_offers(points, np.nonzero(is_probe)[0], np.nonzero(~is_probe)[0], *scores, k)
 
-    def best(direction: str) -> DataFrame:
-        offer = F.expr(f"struct(cost_as_{direction} AS cost, trip_id AS partner_id)")
-        return lowest_beyond(rated, offer, k, direction).withColumnRenamed("lowest", direction)
-
-    def priced(offers: str, own_cost: str) -> str:
-        return f"transform({offers}, o -> struct(o.cost + {own_cost} AS cost, o.partner_id AS id))"
-
-    candidates = f"concat({priced('later', 'cost_as_earlier')}, {priced('earlier', 'cost_as_later')})"
-    return (
-        lookup(rated, best("later").join(best("earlier"), list(MOMENT)), MOMENT, "inner")
-        .selectExpr("trip_id", f"posexplode(slice(sort_array({candidates}), 1, {k})) AS (place, pair)")
-        .select(
-            "trip_id",
-            F.expr("place + 1 AS partner_rank"),
-            F.expr("pair.id AS partner_id"),
-            probability_of(terms["intercept"] - F.col("pair.cost")).alias("probability"),
-        )
-    )
+    quiet, crowded = split_by_size(rated, HOUR, QUIET_TRIPS.of(trips))
+    offers = solve_quiet_hours(quiet, in_hour, _OFFER, inputs=_SCORES)
+    if crowded is not None:
+        tiles = deal_tiles(crowded, crowded, HOUR)
+        per_tile = solve_groups(tiles, [*HOUR, *TILE], in_tile, _OFFER, inputs=["is_probe", *_SCORES])
+        best_first = Window.partitionBy("trip_id").orderBy(F.desc("score"), "partner_id")
+        ranked = per_tile.withColumn("partner_rank", F.row_number().over(best_first))
+        offers = offers.union(ranked.where(f"partner_rank <= {k}"))
+    probability = probability_of(F.col("score") + terms["intercept"])
+    return offers.withColumn("probability", probability).drop("score")
+
+
+def _best_offers(
+    points: Points,
+    askers: np.ndarray,
+    members: np.ndarray,
+    score_a: np.ndarray,
+    score_b: np.ndarray,
+    k: int,
+) -> tuple[np.ndarray, ...]:
+    """Each asker's index, with rank, id and score of its ``k`` best members on either side."""
+    ids, scores = [], []
+    for time, own, theirs in ((points.time, score_b, score_a), (-points.time, score_a, score_b)):
+        best_first = members[np.argsort(-theirs[members], kind="stable")]
+        in_time = np.argsort(time[best_first])
+        before = np.searchsorted(time[best_first[in_time]], time[askers])
+        ranks = lowest_in_prefix(in_time, before, k)
+        ids.append(np.append(points.ids[best_first], 0)[ranks])
+        scores.append(own[askers, None] + np.append(theirs[best_first], np.nan)[ranks])
+    ids, scores = np.hstack(ids), np.hstack(scores)
+    kept = np.lexsort((ids, -scores))[:, :k]
+    ids, scores = np.take_along_axis(ids, kept, 1), np.take_along_axis(scores, kept, 1)
+    asker, place = found = np.nonzero(~np.isnan(scores))
+    return askers[asker], place + 1, ids[found], scores[found]

@@ -12,7 +12,7 @@ from cabshare.columns import HOUR, POSITION, SHARING_RADIUS
 from cabshare.functions.numeric import all_finite
 from cabshare.kernels.graphs import component_labels, shareable_edges
 from cabshare.kernels.points import Points
-from cabshare.operators.grouped import POINT_COLUMNS, solve_groups
+from cabshare.operators.grouped import POINT_COLUMNS, solve_quiet_hours
 from cabshare.operators.pairs import pairs_within_radius
 from cabshare.operators.partners import partner_tallies
 from cabshare.operators.skew import lookup, split_by_size
@@ -81,8 +81,7 @@ def share_groups(trips: DataFrame, radius: float = SHARING_RADIUS) -> DataFrame:
         label = component_labels(points.size, *shareable_edges(points, radius))
         return np.arange(points.size), points.ids[label], np.bincount(label)[label]
 
-    adds = "group_id bigint, group_size bigint"
-    groups = solve_groups(quiet, HOUR, solve, adds, bundle=["pickup_date"])
+    groups = solve_quiet_hours(quiet, solve, "group_id bigint, group_size bigint")
     if crowded is None:
         return groups
     located = all_finite(*POSITION)

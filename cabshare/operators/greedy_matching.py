@@ -15,8 +15,8 @@ from cabshare.columns import HOUR, PAIR_IDS, POSITION, SHARING_RADIUS
 from cabshare.functions.numeric import all_finite
 from cabshare.kernels.graphs import match_closest_first, match_on_spot
 from cabshare.kernels.points import Points
-from cabshare.operators.grouped import POINT_COLUMNS, solve_groups
-from cabshare.operators.partners import closest_partners
+from cabshare.operators.grouped import POINT_COLUMNS, solve_groups, solve_quiet_hours
+from cabshare.operators.partners import nearest_partners
 from cabshare.operators.skew import lookup, split_by_size, with_position
 from cabshare.settings import QUIET_TRIPS, TASK_ROWS
 from cabshare.sources.storage import materialize
@@ -38,9 +38,7 @@ def greedy_matching(trips: DataFrame, radius: float = SHARING_RADIUS) -> DataFra
     spots_settled = False
     while True:
         quiet, crowded = split_by_size(free, HOUR, QUIET_TRIPS.of(trips))
-        accepted.append(
-            solve_groups(quiet, HOUR, solve, _KERNEL_OUTPUT, passes=HOUR, bundle=["pickup_date"])
-        )
+        accepted.append(solve_quiet_hours(quiet, solve, _KERNEL_OUTPUT, passes=HOUR))
         if crowded is None:
             return reduce(DataFrame.union, (part.select(*_MATCH) for part in accepted))
         if spots_settled:
@@ -93,10 +91,10 @@ def _match_mutual_choices(trips: DataFrame, radius: float) -> tuple[DataFrame, D
     spots = materialize(
         trips.groupBy(*_SPOT, "pickup_datetime").agg(F.min("trip_id").alias("trip_id")), "spots"
     )
-    as_a = closest_partners(spots, 2, radius, "later").selectExpr(
+    as_a = nearest_partners(spots, 2, radius, "later", count=False).selectExpr(
         *HOUR, "trip_id", "struct(pickup_distance, trip_id AS a, partner_id AS b) AS pair"
     )
-    as_b = closest_partners(spots, 2, radius, "earlier").selectExpr(
+    as_b = nearest_partners(spots, 2, radius, "earlier", count=False).selectExpr(
         *HOUR, "trip_id", "struct(pickup_distance, partner_id AS a, trip_id AS b) AS pair"
     )
     choices = materialize(

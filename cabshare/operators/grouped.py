@@ -1,4 +1,4 @@
-"""Run a kernel on groups of trips whose size the caller has bounded."""
+"""Cut trips into pieces of bounded size, and run a kernel on each piece."""
 
 from collections.abc import Callable, Sequence
 
@@ -9,16 +9,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cabshare.columns import POSITION
+from cabshare.columns import HOUR, POSITION
 from cabshare.kernels.points import Points
+from cabshare.operators.skew import evaluated, lane_of
+from cabshare.settings import TASK_ROWS
 
 POINT_COLUMNS = ("trip_id", *POSITION, "pickup_datetime")
+TILE = ("probe_lane", "member_lane")
+
+Kernel = Callable[..., tuple[np.ndarray, ...]]
+
+
+def solve_quiet_hours(
+    trips: DataFrame,
+    solve: Kernel,
+    adds: str,
+    passes: Sequence[str] = ("trip_id",),
+    inputs: Sequence[str] = (),
+) -> DataFrame:
+    """``solve_groups`` by clock hour, handing Python the up to 24 hours of a day together."""
+    return solve_groups(trips, HOUR, solve, adds, passes, inputs, bundle=["pickup_date"])
 
 
 def solve_groups(
     trips: DataFrame,
     keys: Sequence[str],
-    solve: Callable[..., tuple[np.ndarray, ...]],
+    solve: Kernel,
     adds: str,
     passes: Sequence[str] = ("trip_id",),
     inputs: Sequence[str] = (),
@@ -54,4 +70,29 @@ def solve_groups(
         index, *columns = (np.concatenate(parts) for parts in zip(*results, strict=True))
         return pa.table([*table.select(list(passes)).take(index).columns, *columns], schema=layout)
 
-    return rows.groupBy(*map(F.col, bundle)).applyInArrow(solve_bundle, schema)
+    return rows.groupBy(*bundle).applyInArrow(solve_bundle, schema)
+
+
+def deal_tiles(probes: DataFrame, members: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Both tables as one, with ``is_probe`` and the ``TILE`` columns.
+
+    A key with too many rows of either kind is dealt into lanes, and its rows are repeated such that
+    each probe lane meets each member lane in exactly one tile.
+    """
+    limit = TASK_ROWS.of(probes)
+    rows = probes.selectExpr("*", "true AS is_probe")
+    rows = rows.unionByName(members.selectExpr("*", "false AS is_probe"))
+    lanes = rows.groupBy(*keys).agg(
+        F.expr(f"ceil(count_if(is_probe) / {limit}) AS probe_lanes"),
+        F.expr(f"ceil(count_if(NOT is_probe) / {limit}) AS member_lanes"),
+    )
+    overfull = evaluated(lanes.where("probe_lanes > 1 OR member_lanes > 1"))
+    if overfull is None:
+        return rows.selectExpr("*", "0L AS probe_lane", "0L AS member_lane")
+    dealt = rows.join(overfull, list(keys), "left")
+    for role, has_role in (("probe", "is_probe"), ("member", "NOT is_probe")):
+        n_lanes = F.expr(f"greatest({role}_lanes, 1)")
+        own, every = F.array(lane_of(n_lanes)), F.sequence(F.lit(0), n_lanes - 1)
+        lanes_met = F.when(F.expr(has_role), own).otherwise(every)
+        dealt = dealt.withColumn(f"{role}_lane", F.explode(lanes_met))
+    return dealt.drop("probe_lanes", "member_lanes")

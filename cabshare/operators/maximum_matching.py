@@ -17,8 +17,8 @@ from cabshare.functions.numeric import all_finite
 from cabshare.kernels.blossom import MaximumMatching
 from cabshare.kernels.points import Points
 from cabshare.operators.components import CLIQUE_CELL, share_groups, with_clique_cell
-from cabshare.operators.grouped import POINT_COLUMNS, solve_groups
-from cabshare.operators.partners import with_partner_count
+from cabshare.operators.grouped import POINT_COLUMNS, solve_groups, solve_quiet_hours
+from cabshare.operators.partners import count_partners
 from cabshare.operators.skew import lane_of, lookup, split_by_size, with_position
 from cabshare.settings import QUIET_TRIPS, TASK_ROWS
 from cabshare.sources.storage import materialize
@@ -45,7 +45,7 @@ def maximum_matching(
     def solve(points: Points):
         return [0], [MaximumMatching(points, radius).size]
 
-    rides.append(solve_groups(quiet, HOUR, solve, "rides bigint", HOUR, bundle=["pickup_date"]))
+    rides.append(solve_quiet_hours(quiet, solve, "rides bigint", passes=HOUR))
     return (
         reduce(DataFrame.union, rides)
         .selectExpr(*HOUR, "0 AS trips", "rides")
@@ -58,7 +58,7 @@ def maximum_matching(
 
 def _without_spare_copies(trips: DataFrame, radius: float) -> DataFrame:
     """Of trips with one time and position, no more can be matched than they have partners."""
-    counted = materialize(with_partner_count(trips, radius), "counted")
+    counted = materialize(trips.join(count_partners(trips, radius), [*HOUR, "trip_id"]), "counted")
     numbered = with_position(counted, [*HOUR, *POSITION, "pickup_datetime"])
     return materialize(numbered.where("position < n_partners").drop("position"), "trimmed")
 

@@ -1,84 +1,95 @@
 """Count and rank each trip's sharing partners without listing the pairs of a crowded hour.
 
 Two trips are partners if they agree in the keys, differ in ``pickup_datetime`` and start closer
-than the radius. Quiet groups are small by measurement and are compared by a plain join. Crowded
-groups are cut into tiles of bounded size, and each tile is searched by ``kernels.search``. Both
-ways are exact and give the same answer.
+than the radius. Groups are counted first. A quiet one is small enough to be handled whole; a
+crowded one is cut into tiles of bounded size, each searched by ``kernels.search``. Both ways are
+exact and give the same answer.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import Literal
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from cabshare.columns import HOUR, POSITION, SHARING_RADIUS
 from cabshare.functions.numeric import all_finite
 from cabshare.kernels.points import Points
 from cabshare.kernels.search import count_within, nearest_within
-from cabshare.operators.grouped import POINT_COLUMNS
+from cabshare.operators.grouped import (
+    POINT_COLUMNS,
+    TILE,
+    Kernel,
+    deal_tiles,
+    solve_groups,
+    solve_quiet_hours,
+)
 from cabshare.operators.joins import Grid, suffixed
 from cabshare.operators.pairs import distance_between, pickup_axes
-from cabshare.operators.skew import evaluated, lane_of, split_by_size
-from cabshare.settings import QUIET_TRIPS, TASK_ROWS
+from cabshare.operators.skew import split_by_size
+from cabshare.settings import QUIET_TRIPS
 
 Side = Literal["any", "later", "earlier"]
 
-# How a trip's pickup time compares with its partner's, in SQL and in NumPy.
-_TIME_TESTS = {"any": ("!=", np.not_equal), "later": ("<", np.less), "earlier": (">", np.greater)}
+# How a trip's pickup time compares with its partner's.
+_TIME_TEST = {"any": np.not_equal, "later": np.less, "earlier": np.greater}
 
 
 def partner_tallies(
     trips: DataFrame,
     keys: Sequence[str] = HOUR,
     radii: Sequence[float] = (SHARING_RADIUS,),
-    side: Side = "any",
+    later_only: bool = False,
     carry: Sequence[str] = (),
     by: str | None = None,
 ) -> DataFrame:
     """Partial partner counts, for the caller to sum at whatever level it needs.
 
-    Each row says that trip ``trip_id`` has ``partners`` partners on the given ``side`` in time
-    for which ``radius`` is the smallest of ``radii`` that includes them. If ``by`` names a non-null
-    column, ``partner_class`` holds those partners' value of it. ``keys`` and the trip's ``carry``
-    columns are passed through. Trips without partners have no row.
+    Each row says that trip ``trip_id`` has ``partners`` partners which start after it or before
+    (``is_later``) and for which ``radius`` is the smallest of ``radii`` that includes them. With
+    ``later_only`` each pair counts once. If ``by`` names a non-null column, ``partner_class`` holds
+    those partners' value of it. ``keys`` and the trip's ``carry`` columns are passed through.
     """
     radii = sorted(radii)
-    passed = [*keys, "trip_id", *carry]
+    own = ["trip_id", *carry]
     classed = trips.withColumn("class", F.col(by) if by else F.lit(0))
     quiet, crowded = _split_by_load(classed, keys, [*carry, "class"])
 
-    distance = F.col("pickup_distance")
-    tallies = _quiet_links(quiet, keys, radii[-1], side).select(
-        *keys,
-        *(F.col(f"{name}_a").alias(name) for name in ("trip_id", *carry)),
-        F.col("class_b").alias("partner_class"),
-        F.coalesce(*(F.when(distance < r, r) for r in radii[:-1]), F.lit(radii[-1])).alias("radius"),
-        F.expr("1L AS partners"),
+    distance = F.col("distance")
+    tallies = (
+        suffixed(quiet, keys, "a")
+        .hint("merge")
+        .join(suffixed(quiet, keys, "b"), list(keys))
+        .withColumn("distance", distance_between())
+        .where(distance < radii[-1])
+        .where(f"pickup_datetime_a {'<' if later_only else '!='} pickup_datetime_b")
+        .select(
+            *keys,
+            *(F.expr(f"{name}_a AS {name}") for name in own),
+            F.expr("class_b AS partner_class"),
+            F.coalesce(*(F.when(distance < radius, radius) for radius in radii)).alias("radius"),
+            F.expr("pickup_datetime_a < pickup_datetime_b AS is_later"),
+            F.expr("1L AS partners"),
+        )
     )
     if crowded is None:
         return tallies
-    related = _TIME_TESTS[side][1]
 
-    def tally(probe_rows: pa.Table, member_rows: pa.Table, probes: Points, members: Points):
-        for value in member_rows["class"].unique():
-            of_class = members.take(pc.equal(member_rows["class"], value).to_numpy())
-            within = [count_within(probes, of_class, radius, related) for radius in radii]
-            for radius, counts in zip(radii, np.diff(within, axis=0, prepend=0), strict=True):
-                served = np.nonzero(counts)[0]
-                yield [
-                    *probe_rows.select(passed).take(served).columns,
-                    pa.repeat(value, len(served)),
-                    np.full(len(served), radius),
-                    counts[served],
-                ]
+    def tally(probes: Points, members: Points, classes: np.ndarray):
+        values, class_of = np.unique(classes, return_inverse=True)
+        within = [
+            [count_within(probes, members.take(class_of == index), r) for r in radii]
+            for index in range(len(values))
+        ]
+        shape = (len(values), len(radii), 2, probes.size)
+        counts = np.diff(np.array(within, np.int64).reshape(shape), axis=1, prepend=0)
+        value, ring, side, probe = found = np.nonzero(counts[:, :, :1] if later_only else counts)
+        return probe, values[value], np.take(radii, ring), side == 0, counts[found]
 
-    return tallies.union(_search_tiles(crowded, keys, radii[-1], tally, tallies.schema))
+    adds = tallies.drop(*keys, *own).schema.toDDL()
+    passes = [*keys, *own]
+    return tallies.union(_search_tiles(crowded, keys, radii[-1], tally, adds, passes, ["class"]))
 
 
 def count_shareable_pairs(
@@ -88,54 +99,50 @@ def count_shareable_pairs(
     radius: float = SHARING_RADIUS,
 ) -> DataFrame:
     """``shareable_pairs`` per ``group_by``, which is a subset of the pairing ``keys``."""
-    tallies = partner_tallies(trips, keys, [radius], side="later")
+    tallies = partner_tallies(trips, keys, [radius], later_only=True)
     return tallies.groupBy(*group_by).agg(F.sum("partners").alias("shareable_pairs"))
 
 
-def with_partner_count(trips: DataFrame, radius: float = SHARING_RADIUS) -> DataFrame:
-    """Add ``n_partners`` to every trip, 0 included."""
-    counts = _partner_counts(trips, radius)
-    return trips.join(counts.drop(*HOUR), "trip_id", "left").fillna(0, ["n_partners"])
+def count_partners(trips: DataFrame, radius: float = SHARING_RADIUS) -> DataFrame:
+    """The hour, ``trip_id`` and ``n_partners`` of every trip that has a partner."""
+    tallies = partner_tallies(trips, radii=[radius])
+    return tallies.groupBy(*HOUR, "trip_id").agg(F.sum("partners").alias("n_partners"))
 
 
-def closest_partners(
-    trips: DataFrame, k: int, radius: float = SHARING_RADIUS, side: Side = "any"
+def nearest_partners(
+    trips: DataFrame,
+    k: int = 3,
+    radius: float = SHARING_RADIUS,
+    side: Side = "any",
+    count: bool = True,
 ) -> DataFrame:
     """Each trip's ``k`` closest partners on the given side in time, ties to the lower trip id.
 
-    Columns: the hour, ``trip_id``, ``partner_id``, ``pickup_distance`` and ``partner_rank``.
+    Columns: the hour, ``trip_id``, ``partner_rank`` from 1, ``partner_id``, ``pickup_distance``
+    and, with ``count``, the number ``n_partners`` of all its partners on both sides.
     """
-    quiet, crowded = _split_by_load(trips, HOUR)
-    links = _quiet_links(quiet, HOUR, radius, side).selectExpr(
-        *HOUR, "trip_id_a AS trip_id", "trip_id_b AS partner_id", "pickup_distance"
-    )
-    related = _TIME_TESTS[side][1]
+    related = _TIME_TEST[side]
 
-    def closest(probe_rows: pa.Table, _: pa.Table, probes: Points, members: Points):
-        probe, partner_id, distance = nearest_within(probes, members, radius, k, related)
-        yield [*probe_rows.select([*HOUR, "trip_id"]).take(probe).columns, partner_id, distance]
+    def search(probes: Points, members: Points):
+        probe, place, partner_id, distance = nearest_within(probes, members, radius, k, related)
+        totals = [count_within(probes, members, radius).sum(axis=0)[probe]] if count else []
+        return probe, place + 1, partner_id, distance, *totals
 
-    ranked = _best(links, k)
+    trip = [*HOUR, "trip_id"]
+    adds = "partner_rank int, partner_id bigint, pickup_distance double"
+    adds += ", n_partners bigint" if count else ""
+    quiet, crowded = _split_by_load(trips, HOUR)
+    nearest = solve_quiet_hours(quiet, lambda points: search(points, points), adds, trip)
     if crowded is None:
-        return ranked
-    return ranked.union(_best(_search_tiles(crowded, HOUR, radius, closest, links.schema), k))
-
+        return nearest
 
-def nearest_partners(trips: DataFrame, k: int = 3, radius: float = SHARING_RADIUS) -> DataFrame:
-    """``closest_partners`` together with ``n_partners``, the number of all the trip's partners."""
-    counts = _partner_counts(trips, radius)
-    return closest_partners(trips, k, radius).join(counts, [*HOUR, "trip_id"])
-
-
-def _partner_counts(trips: DataFrame, radius: float) -> DataFrame:
-    tallies = partner_tallies(trips, radii=[radius])
-    return tallies.groupBy(*HOUR, "trip_id").agg(F.sum("partners").alias("n_partners"))
-
-
-def _best(links: DataFrame, k: int) -> DataFrame:
-    by_distance = Window.partitionBy(*HOUR, "trip_id").orderBy("pickup_distance", "partner_id")
-    ranked = links.withColumn("partner_rank", F.row_number().over(by_distance))
-    return ranked.where(f"partner_rank <= {k}")
+    per_tile = _search_tiles(crowded, HOUR, radius, search, adds, trip)
+    all_tiles = Window.partitionBy(*trip)
+    if count:
+        tile_total = F.expr("if(partner_rank = 1, n_partners, 0)")
+        per_tile = per_tile.withColumn("n_partners", F.sum(tile_total).over(all_tiles))
+    rank = F.row_number().over(all_tiles.orderBy("pickup_distance", "partner_id"))
+    return nearest.union(per_tile.withColumn("partner_rank", rank).where(f"partner_rank <= {k}"))
 
 
 def _split_by_load(
@@ -146,60 +153,26 @@ def _split_by_load(
     return split_by_size(located, keys, QUIET_TRIPS.of(trips))
 
 
-def _quiet_links(quiet: DataFrame, keys: Sequence[str], radius: float, side: Side) -> DataFrame:
-    return (
-        suffixed(quiet, keys, "a")
-        .hint("merge")
-        .join(suffixed(quiet, keys, "b"), list(keys))
-        .withColumn("pickup_distance", distance_between())
-        .where(F.col("pickup_distance") < radius)
-        .where(f"pickup_datetime_a {_TIME_TESTS[side][0]} pickup_datetime_b")
-    )
-
-
 def _search_tiles(
-    crowded: DataFrame, keys: Sequence[str], radius: float, search: Callable, schema: StructType
+    crowded: DataFrame,
+    keys: Sequence[str],
+    radius: float,
+    search: Kernel,
+    adds: str,
+    passes: Sequence[str],
+    inputs: Sequence[str] = (),
 ) -> DataFrame:
-    """Run ``search`` on every tile; it yields lists of columns that fit ``schema``.
+    """Like ``solve_groups``, but calls ``search(probes, members, *member_inputs)`` on every tile.
 
-    A trip is a member of its own grid cell and a probe in every cell that it reaches. A cell with
-    too many of either is dealt into lanes, and each probe lane meets each member lane once.
+    A trip is a member of its own grid cell and a probe in every cell that it reaches.
     """
     grid = Grid(pickup_axes(radius), width=4)
     cell = [*keys, *grid.columns]
-    members = grid.home(crowded).withColumn("is_probe", F.lit(False))
-    probes = grid.reached(crowded).withColumn("is_probe", F.lit(True))
-    tiles = _deal_lanes(members.unionByName(probes), cell)
-    layout = to_arrow_schema(schema.toNullable())
-
-    def search_tile(tile: pa.Table) -> pa.Table:
-        points, is_probe = Points.of(tile), tile["is_probe"].to_numpy()
-        found = search(
-            tile.filter(is_probe),
-            tile.filter(~is_probe),
-            points.take(is_probe),
-            points.take(~is_probe),
-        )
-        parts = [pa.table(columns, schema=layout) for columns in found]
-        return pa.concat_tables([layout.empty_table(), *parts])
-
-    by_tile = tiles.groupBy(*cell, "probe_lane", "member_lane")
-    return by_tile.applyInArrow(search_tile, schema.toNullable())
+    tiles = deal_tiles(grid.reached(crowded), grid.home(crowded), cell)
 
+    def solve(points: Points, is_probe: np.ndarray, *values: np.ndarray):
+        member_values = (column[~is_probe] for column in values)
+        probe, *columns = search(points.take(is_probe), points.take(~is_probe), *member_values)
+        return np.nonzero(is_probe)[0][probe], *columns
 
-def _deal_lanes(rows: DataFrame, cell: list[str]) -> DataFrame:
-    limit = TASK_ROWS.of(rows)
-    lanes = rows.groupBy(*cell).agg(
-        F.expr(f"ceil(count_if(is_probe) / {limit}) AS probe_lanes"),
-        F.expr(f"ceil(count_if(NOT is_probe) / {limit}) AS member_lanes"),
-    )
-    overfull = evaluated(lanes.where("probe_lanes > 1 OR member_lanes > 1"))
-    if overfull is None:
-        return rows.selectExpr("*", "0L AS probe_lane", "0L AS member_lane")
-    dealt = rows.join(overfull, cell, "left")
-    for role, has_role in (("probe", "is_probe"), ("member", "NOT is_probe")):
-        n_lanes = F.expr(f"greatest({role}_lanes, 1)")
-        own, every = F.array(lane_of(n_lanes)), F.sequence(F.lit(0), n_lanes - 1)
-        lanes_met = F.when(F.expr(has_role), own).otherwise(every)
-        dealt = dealt.withColumn(f"{role}_lane", F.explode(lanes_met))
-    return dealt.drop("probe_lanes", "member_lanes")
+    return solve_groups(tiles, [*cell, *TILE], solve, adds, passes, ["is_probe", *inputs])

@@ -14,7 +14,7 @@ from cabshare.columns import CAB_SEATS, HOUR, POSITION, SHARING_RADIUS
 from cabshare.functions.geo import planar_distance
 from cabshare.kernels.graphs import fill_cabs
 from cabshare.kernels.points import Points
-from cabshare.operators.grouped import POINT_COLUMNS, solve_groups
+from cabshare.operators.grouped import POINT_COLUMNS, solve_groups, solve_quiet_hours
 from cabshare.operators.joins import Grid
 from cabshare.operators.pairs import pairs_within_radius, pickup_axes
 from cabshare.operators.skew import split_by_size, with_lane
@@ -37,16 +37,14 @@ def seat_limited_pools(
         cab = fill_cabs(points, party, seats, radius)
         return np.arange(points.size), points.ids[cab], np.bincount(cab, party).astype(int)[cab]
 
-    def pool(rows: DataFrame, keys, passes, bundle=None) -> DataFrame:
-        adds = "pool_id bigint, pool_passengers bigint"
-        return solve_groups(rows, keys, solve, adds, passes, ["passenger_count"], bundle)
-
-    pools = pool(quiet, HOUR, ["trip_id", "passenger_count"], bundle=["pickup_date"])
+    adds, party = "pool_id bigint, pool_passengers bigint", ["passenger_count"]
+    pools = solve_quiet_hours(quiet, solve, adds, ["trip_id", *party], party)
     if crowded is None:
         return pools
     grid = Grid(pickup_axes(radius), width=4)
     block = [*HOUR, *grid.columns]
-    pieces = pool(with_lane(grid.home(crowded), block, limit), [*block, "lane"], _RIDER)
+    dealt = with_lane(grid.home(crowded), block, limit)
+    pieces = solve_groups(dealt, [*block, "lane"], solve, adds, _RIDER, party)
     return pools.union(_merge_open_pools(materialize(pieces, "pools"), seats, radius))
 
 

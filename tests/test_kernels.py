@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cabshare.kernels import graphs, search
+from cabshare.kernels.additive import logistic_sums
 from cabshare.kernels.blossom import MaximumMatching
 from cabshare.kernels.kmeans import cluster
 from cabshare.kernels.newton import Descent
@@ -41,12 +42,12 @@ def small_leaves():
 
 
 @thorough
-@given(point_sets(), RELATIONS)
-def test_counts_equal_comparing_everything(points, related):
-    rows = points.as_rows()
-    expected = ((rows.distance_to(points) < RADIUS) & related(rows.time, points.time)).sum(axis=1)
+@given(point_sets())
+def test_counts_equal_comparing_everything(points):
+    ends = np.array(edges_of(points), int).reshape(-1, 2).T
+    expected = [np.bincount(end, minlength=points.size).tolist() for end in ends]
     with small_leaves():
-        assert search.count_within(points, points, RADIUS, related).tolist() == expected.tolist()
+        assert search.count_within(points, points, RADIUS).tolist() == expected
 
 
 @thorough
@@ -58,7 +59,7 @@ def test_nearest_equal_sorting_everything(points, related, k):
         found = np.nonzero((distance < RADIUS) & related(points.time[probe], points.time))[0]
         expected += [(probe, member) for member in sorted(found, key=distance.__getitem__)[:k]]
     with small_leaves():
-        probes, members, _ = search.nearest_within(points, points, RADIUS, k, related)
+        probes, _, members, _ = search.nearest_within(points, points, RADIUS, k, related)
     assert list(zip(probes, members, strict=True)) == expected
 
 
@@ -123,6 +124,21 @@ def test_cabs_are_allowed_and_cannot_be_merged(points, seed):
     brute_force.assert_maximal_pools(dict(enumerate(cabs)), dict(enumerate(party)), edges_of(points))
 
 
+@pytest.mark.parametrize("steepness", [0.0, 1e-9, 0.05, 1.0, 300.0])
+def test_logistic_sums_equal_adding_up_every_pair(steepness):
+    rng = np.random.default_rng(4)
+    x = np.vstack([rng.integers(1, 7, 200), rng.exponential(3, 200)])
+    x[1, :2] = 1e6, -500.0
+    beta, start = rng.normal(size=5) * steepness, rng.integers(0, 150, 200)
+    stop = start + rng.integers(0, 50, 200)
+    pairs = np.array([[1, *x[:, a], *x[:, b]] for a in range(200) for b in range(start[a], stop[a])])
+    softplus = np.logaddexp(0, pairs @ beta)
+    chance = np.exp(pairs @ beta - softplus)
+    expected = softplus.sum(), chance @ pairs, (pairs.T * chance * np.exp(-softplus)) @ pairs
+    for found, wanted in zip(logistic_sums(x, x, beta, start, stop), expected, strict=True):
+        assert found == pytest.approx(wanted, rel=1e-9)
+
+
 def test_kmeans_finds_well_separated_clusters_of_very_different_weight():
     rng = np.random.default_rng(1)
     truth = np.array([(x, y) for x in range(5) for y in range(4)], float)
@@ -137,9 +153,9 @@ def test_descent_recovers_from_a_start_far_from_the_optimum():
     label = (rng.random(5000) < 1 / (1 + np.exp(1 - 2 * x[:, 0]))).astype(int)
     fits = []
     for start in ([0.0, 0.0, 0.0], [50.0, -400.0, 90.0]):
-        descent = Descent(label.mean(), x.mean(axis=0), x.var(axis=0), penalty=0.0)
+        descent = Descent(label.mean(), ridge=np.zeros(2))
         descent.trial = np.array(start)
-        descent.run(x, label)
+        descent.run(x.T, label)
         fits.append(descent.point)
     assert fits[1] == pytest.approx(fits[0], abs=1e-8)
     assert fits[0] == pytest.approx([-1, 2, 0], abs=0.15)

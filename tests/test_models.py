@@ -160,8 +160,8 @@ def test_cross_validation(spark, data_dir, usable):
         assert row.chosen == (row.log_loss == min(other.log_loss for other in result))
 
 
-def test_cross_validation_refits_with_the_chosen_penalty(city_rows, city_dir):
-    scores, model = evaluation.cross_validate(city_rows)
+def test_cross_validation_refits_with_the_chosen_penalty(spark, city_dir):
+    scores, model = evaluation.cross_validate(timed_trips(taxi_trips(spark, city_dir)))
     beta = logistic_fit(all_pairs(city_dir, "usable"), FEATURES, scores.where("chosen").first().penalty)
     assert list(model.terms.values()) == pytest.approx(beta, abs=1e-6)
 
