@@ -9,14 +9,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabshare.columns import HOUR, REQUIRED_TYPES, ZONE_HOUR
+from cabshare.columns import HOUR, ZONE_HOUR
 from cabshare.functions.geo import Rounding
 from cabshare.models.fitting import fit_pair_model
 from cabshare.models.pair_model import PairModel
 from cabshare.models.training_data import OnInvalid, reusable_training_rows
 from cabshare.operators.skew import with_position
 from cabshare.operators.trips import clean_trips, preview, project_trips, trip_features
-from cabshare.sources.folder import SOURCE_FILE, SOURCE_ROW, DatasetFolder, requested_files
+from cabshare.sources.folder import SOURCE_FILE, DatasetFolder, requested_files
 from cabshare.sources.per_file import per_file_writer, read_parts
 from cabshare.sources.storage import literal_table
 from cabshare.sources.tables import scan_trips
@@ -117,6 +117,7 @@ def train_on_sampled_months(
     months: Sequence[int],
     rows: int = 20_000,
     variant: Variant = VARIANTS["hourly_train_and_score"],
+    on_invalid: OnInvalid = "skip",
 ) -> TrainingRun:
     """A trial run: write the first ``rows`` raw trips of each month's file, and train on those."""
     requested = F.col(SOURCE_FILE).isin(requested_files(year, months))
@@ -124,7 +125,7 @@ def train_on_sampled_months(
     sample = with_position(chosen, [SOURCE_FILE]).where(f"position < {rows}").drop("position")
     per_file_writer(sample.hint("rebalance", F.col(SOURCE_FILE))).parquet(sample_folder)
     written = read_parts(trips.sparkSession, sample_folder, sample.drop(SOURCE_FILE).schema.toDDL())
-    return train(written.where(requested), variant)
+    return train(written.where(requested), variant, on_invalid)
 
 
 def train_on_folder(
@@ -135,15 +136,8 @@ def train_on_folder(
 ) -> FolderRun:
     """``train`` on the files of a dataset folder that are valid and have the required columns."""
     folder = DatasetFolder(spark, path)
-    rejected = {file.file_name: "not valid Parquet" for file in folder.files if file.problem}
-    for file in folder.valid_files:
-        present = {column.name.lower() for column in file.columns}
-        if missing := [name for name in REQUIRED_TYPES if name not in present]:
-            rejected[file.file_name] = f"lacks {', '.join(missing)}"
-            log.warning("%s is left out: it %s", file.file_name, rejected[file.file_name])
-    used = [file for file in folder.files if file.file_name not in rejected]
-    trips = folder.scan(REQUIRED_TYPES, used).withColumn("trip_id", F.xxhash64(SOURCE_FILE, SOURCE_ROW))
-    return FolderRun(train(trips, variant, on_invalid), [file.file_name for file in used], rejected)
+    used = [file.file_name for file in folder.files if file.file_name not in folder.rejected]
+    return FolderRun(train(folder.trips(), variant, on_invalid), used, folder.rejected)
 
 
 def time_variants(spark: SparkSession, path: str) -> DataFrame:

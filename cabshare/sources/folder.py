@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cabshare.columns import REQUIRED_TYPES
+from cabshare.columns import REQUIRED_TYPES, SOURCE_TYPES
 from cabshare.functions.times import file_month_columns, monthly_file_name
 from cabshare.sources.storage import find_files, literal_path, literal_table
 
@@ -80,6 +80,29 @@ class DatasetFolder:
     def valid_files(self) -> list[Row]:
         return [file for file in self.files if not file.problem]
 
+    @cached_property
+    def rejected(self) -> dict[str, str]:
+        """For each file that the trip jobs cannot use, the reason. All of them are reported."""
+        reasons = {file.file_name: "not valid Parquet" for file in self.files if file.problem}
+        for file in self.valid_files:
+            present = {column.name.lower() for column in file.columns}
+            if missing := [name for name in REQUIRED_TYPES if name not in present]:
+                reasons[file.file_name] = f"lacks {', '.join(missing)}"
+                log.warning("%s is left out: %s", file.file_name, reasons[file.file_name])
+        return reasons
+
+    def trips(self) -> DataFrame:
+        """The rows of the files that are not ``rejected``, with ``trip_id`` and ``file_name``.
+
+        A trip without an id gets a hash of its file and position.
+        """
+        usable = [file for file in self.files if file.file_name not in self.rejected]
+        return self.scan({"trip_id": "bigint", **SOURCE_TYPES}, usable).select(
+            F.coalesce("trip_id", F.xxhash64(SOURCE_FILE, SOURCE_ROW)).alias("trip_id"),
+            F.col(SOURCE_FILE).alias("file_name"),
+            *SOURCE_TYPES,
+        )
+
     def row_counts(self) -> DataFrame:
         """``readable`` and ``n_rows`` of every file."""
         return self.footers().selectExpr("file_name", "problem IS NULL AS readable", "n_rows")

@@ -60,12 +60,14 @@ def write_reports(folder: DatasetFolder, target: str) -> None:
 
 def read_reports(spark: SparkSession, target: str) -> DataFrame:
     """``file_name``, ``line_no`` from 1 and ``line`` of the stored reports."""
-    reader = spark.read.schema(f"value string, {SOURCE_FILE} string")
-    lines = F.split(F.regexp_replace("value", r"\n\z", ""), "\n")
-    return (
-        reader.text(literal_path(target), wholetext=True)
-        .select(SOURCE_FILE, F.posexplode(lines))
-        .selectExpr(f"{SOURCE_FILE} AS file_name", "pos + 1 AS line_no", "col AS line")
+    schema = f"value string, {SOURCE_FILE} string"
+    if find_files(spark, target, f"{SOURCE_FILE}=*/*.txt"):
+        reports = spark.read.schema(schema).text(literal_path(target), wholetext=True)
+    else:
+        reports = literal_table(spark, [], schema)
+    lines = F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n"))
+    return reports.select(SOURCE_FILE, lines).selectExpr(
+        f"{SOURCE_FILE} AS file_name", "pos + 1 AS line_no", "col AS line"
     )
 
 

@@ -73,11 +73,14 @@ class ChangeLog:
     def next_version(self) -> int:
         return next_version(self._spark, self._path)
 
+    def has_version(self, version: int) -> bool:
+        return bool(find_files(self._spark, _folder(self._path, version), "_SUCCESS"))
+
     def write(self, rows: DataFrame, version: int) -> None:
         """Store ``rows`` as ``version``, unless an earlier attempt has already finished it."""
-        folder = _folder(self._path, version)
-        if find_files(self._spark, folder, "_SUCCESS"):
+        if self.has_version(version):
             return
+        folder = _folder(self._path, version)
         rows = rows.select(*self._columns)
         if not self._monthly:
             _version_writer(rows).parquet(folder)

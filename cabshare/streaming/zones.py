@@ -18,7 +18,10 @@ _RUN = ("first_pickup", "last_pickup", "n_trips")
 
 
 class ZoneHourDemandStream(TripStream):
-    """Running totals of trips and passengers per clock hour and zone."""
+    """Running totals of trips and passengers per clock hour and zone.
+
+    The totals live in Spark's state store, which grows with the zone-hours and not with the trips.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -39,11 +42,18 @@ class ZoneHourDemandStream(TripStream):
                 F.max("pickup_ts").alias("last_pickup"),
             )
         )
-        return totals.writeStream.outputMode("update").foreachBatch(self._demand.write)
+        return totals.writeStream.outputMode("update").foreachBatch(self._store)
 
     def result(self) -> DataFrame:
         return self._demand.read()
 
+    def _store(self, updated: DataFrame, batch_id: int) -> None:
+        if self._demand.has_version(batch_id):
+            # A replayed batch must still run, or its state would not be saved.
+            updated.write.format("noop").mode("append").save()
+        else:
+            self._demand.write(updated, batch_id)
+
 
 class BurstStream(BatchwiseStream):
     """Runs of pickups in one zone, each at most ``gap_seconds`` after the one before.
