@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabshare.operators.skew import evaluated, lane_of
+from cabshare.operators.skew import evaluated, lane_of, partitions_for, probed
 from cabshare.operators.trips import cached
 from cabshare.settings import TILE_ROWS
 
@@ -87,9 +87,10 @@ def cached_self_join(
     That costs less than caching the pairs, which outnumber the rows by far.
     """
     earlier, later, keys = _tiled(rows, rows, keys, order)
+    partitions = partitions_for(earlier)
 
     def arranged(side: DataFrame):
-        return cached(side.repartition(*keys).sortWithinPartitions(*keys))
+        return cached(side.repartition(partitions, *keys).sortWithinPartitions(*keys))
 
     with ExitStack() as caches:
         left = caches.enter_context(arranged(earlier))
@@ -151,7 +152,7 @@ def _estimated_sizes(earlier: DataFrame, later: DataFrame, keys: Sequence[str])
     stride = max(1, TILE_ROWS.of(earlier) // _PROBES_PER_TILE)
 
     def probes(rows: DataFrame, weight_a: int, weight_b: int) -> DataFrame:
-        return rows.where(f"pmod(hash(trip_id), {stride}) = 0").selectExpr(
+        return probed(rows, stride).selectExpr(
             *keys, f"{weight_a} AS rows_a", f"{weight_b} AS rows_b"
         )
 

@@ -10,6 +10,9 @@ from cabshare.settings import BROADCAST_ROWS, TASK_ROWS
 from cabshare.sources.storage import materialize
 
 _MAX_SLICES = 20_000
+_MAX_PARTITIONS = 200_000
+_CACHED_PARTITION_ROWS = 250_000
+_SIZING_STRIDE = 1_000
 
 
 def evaluated(facts: DataFrame) -> DataFrame | None:
@@ -63,6 +66,22 @@ def split_by_size(
     return rows.join(large, list(keys), "left_anti"), rows.join(large, list(keys), "left_semi")
 
 
+def probed(rows: DataFrame, stride: int) -> DataFrame:
+    """About one in ``stride`` trips, to estimate sizes from. Never used for a result."""
+    return rows.where(f"pmod(hash(trip_id), {stride}) = 0")
+
+
+def partitions_for(rows: DataFrame) -> int:
+    """How many partitions to cache the trips in: enough for the cores and for their number.
+
+    Adaptive execution does not resize a cached table, so the session's fixed count would be far
+    too high for a small table and too low for a large one.
+    """
+    estimate = probed(rows, _SIZING_STRIDE).count() * _SIZING_STRIDE
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return min(max(cores, estimate // _CACHED_PARTITION_ROWS), _MAX_PARTITIONS)
+
+
 def lane_of(lanes: Column | str, row_id: str = "trip_id") -> Column:
     """One of ``lanes`` lanes, chosen by id so that a retried task chooses the same."""
     return F.pmod(F.xxhash64(row_id), lanes)

@@ -144,14 +144,15 @@ def time_variants(spark: SparkSession, path: str) -> DataFrame:
     """Run every variant on the trips at ``path``, then the first again with ``TUNED_SETTINGS``.
 
     ``speedup`` is relative to the first run, which also pays for warming up the cluster. Compare
-    only runs with equal ``training_rows``. The caller's session keeps its settings.
+    only runs with equal ``training_rows``. The session gets its settings back afterwards.
     """
-    runs = [(name, "session", spark) for name in VARIANTS]
-    runs.append((runs[0][0], "tuned", _tuned_session(spark)))
+    runs = [(name, "session", {}) for name in VARIANTS]
+    runs.append((runs[0][0], "tuned", TUNED_SETTINGS))
     timings = []
-    for name, settings, session in runs:
+    for name, settings, values in runs:
         started = time.perf_counter()
-        summary = train_on_path(session, path, VARIANTS[name]).model.summary
+        with overridden(spark, values):
+            summary = train_on_path(spark, path, VARIANTS[name]).model.summary
         seconds = time.perf_counter() - started
         timings.append((name, settings, summary.training_rows, summary.shareable_pairs, seconds))
     first_seconds = timings[0][-1]
@@ -170,11 +171,3 @@ def _score(model: PairModel, rows: DataFrame) -> list[LabelScore]:
     for score in scores:
         log.info("label %d: %d pairs scored, %d predicted shareable", *score)
     return scores
-
-
-def _tuned_session(spark: SparkSession) -> SparkSession:
-    session = spark.newSession()
-    for key, value in (spark.conf.getAll | TUNED_SETTINGS).items():
-        if session.conf.get(key, None) != value:
-            session.conf.set(key, value)
-    return session

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cabshare.functions.numeric import sum_or_zero
 from cabshare.functions.times import month_label
-from cabshare.operators.trips import cached, zoned_trips
+from cabshare.operators.trips import zoned_trips
+from cabshare.sources.storage import materialize
 from cabshare.sources.versions import ChangeLog
 
 log = logging.getLogger(__name__)
@@ -43,17 +44,16 @@ class ZoneDemandTable:
 
         The trips are read once for all files. Late rows update the days that they belong to.
         """
-        additions = (
-            zoned_trips(trips.where(~F.col("file_name").isin(self.merged_files())))
-            .groupBy("file_name", *_KEY)
-            .agg(F.count("*").alias("new_trips"), sum_or_zero("passenger_count").alias("new_riders"))
+        new_trips = zoned_trips(trips.where(~F.col("file_name").isin(self.merged_files())))
+        totals = new_trips.groupBy("file_name", *_KEY).agg(
+            F.count("*").alias("new_trips"), sum_or_zero("passenger_count").alias("new_riders")
         )
-        with cached(additions):
-            months = additions.groupBy("file_name").agg(F.collect_set(month_label("pickup_date")))
-            files = sorted(months.collect())
-            for name, touched in files:
-                self._merge_file(additions.where(F.col("file_name") == name), touched)
-                log.info("merged %s", name)
+        additions = materialize(totals.sortWithinPartitions("file_name"), "additions")
+        months = additions.groupBy("file_name").agg(F.collect_set(month_label("pickup_date")))
+        files = sorted(months.collect())
+        for name, touched in files:
+            self._merge_file(additions.where(F.col("file_name") == name), touched)
+            log.info("merged %s", name)
         return [name for name, _ in files]
 
     def _merge_file(self, additions: DataFrame, months: list[str]) -> None:

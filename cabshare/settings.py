@@ -3,9 +3,11 @@
 Each limit is a Spark setting, so it can be tuned per job with ``--conf``.
 """
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -34,3 +36,19 @@ TASK_ROWS = Limit("spark.cabshare.taskRows", 50_000)
 
 # A table is broadcast only after it has been counted and found to be at most this long.
 BROADCAST_ROWS = Limit("spark.cabshare.broadcastRows", 200_000)
+
+
+@contextmanager
+def overridden(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    previous = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, str(value))
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

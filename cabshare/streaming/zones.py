@@ -21,10 +21,13 @@ class ZoneHourDemandStream(TripStream):
     """Running totals of trips and passengers per clock hour and zone.
 
     The totals live in Spark's state store, which grows with the zone-hours and not with the trips.
+    Every batch saves each of its ``state_partitions``, so by default there is just one per core.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, state_partitions: int | None = None):
         super().__init__(spark, folder)
+        partitions = state_partitions or spark.sparkContext.defaultParallelism
+        self.settings["spark.sql.shuffle.partitions"] = partitions
         schema = (
             f"{_ZONE_HOUR_SCHEMA}, n_trips bigint, passengers bigint, "
             "first_pickup timestamp_ntz, last_pickup timestamp_ntz"

@@ -1,11 +1,13 @@
 """Fixtures for all tests."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from cabshare.settings import overridden
 from tests.made_up import write_odd_tables, write_tables
 
 pytest.register_assert_rewrite("tests.comparison", "tests.brute_force")
@@ -57,19 +59,8 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings until the end of the test."""
-    previous = {}
-
-    def change(values: dict[str, object]) -> None:
-        for key, value in values.items():
-            previous.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, str(value))
-
-    yield change
-    for key, value in reversed(previous.items()):
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda values: changes.enter_context(overridden(spark, values))
 
 
 @pytest.fixture
