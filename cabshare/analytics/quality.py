@@ -86,12 +86,12 @@ def head_sample_bias(trips: DataFrame, rows: int = 100) -> DataFrame:
         .groupBy("pickup_hour")
         .agg(F.expr("count_if(NOT sampled) AS all_trips"), F.expr("count_if(sampled) sample_trips"))
     )
-    return by_hour.withColumns(
-        {
-            f"{part}_share": F.try_divide(f"{part}_trips", by_hour.agg(F.sum(f"{part}_trips")).scalar())
-            for part in ("all", "sample")
-        }
-    )
+
+    def share(count: str) -> Column:
+        return F.try_divide(count, by_hour.agg(F.sum(count)).scalar())
+
+    shares = {"all_share": share("all_trips"), "sample_share": share("sample_trips")}
+    return by_hour.withColumns(shares)
 
 
 def rounding_crosswalk(trips: DataFrame) -> DataFrame:

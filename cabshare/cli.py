@@ -83,7 +83,9 @@ def _time_variants(spark: SparkSession, args: argparse.Namespace) -> None:
 def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish some months of a dataset folder with reports, samples and the location map."""
     zones = spark.read.parquet(args.zones)
-    staging.prepare_dataset(spark, args.folder, args.target, args.year, args.months, zones, args.rows)
+    staging.prepare_dataset(
+        spark, args.folder, args.target, args.year, args.months, zones, args.rows
+    )
     staging.published_items(spark, args.target).show(100, truncate=False)
 
 

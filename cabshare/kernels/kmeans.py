@@ -14,7 +14,8 @@ def cluster(points: np.ndarray, weight: np.ndarray, k: int, seed: int) -> tuple[
     centres = points[random.choice(len(points), 1, p=weight / weight.sum())]
     nearest = _squared_distances(points, centres)[:, 0]
     while len(centres) < k:
-        trials = points[random.choice(len(points), _SEED_TRIALS, p=weight * nearest / (weight @ nearest))]
+        chances = weight * nearest / (weight @ nearest)
+        trials = points[random.choice(len(points), _SEED_TRIALS, p=chances)]
         outcomes = np.minimum(_squared_distances(points, trials), nearest[:, None])
         best = np.argmin(weight @ outcomes)
         centres, nearest = np.vstack([centres, trials[best]]), outcomes[:, best]

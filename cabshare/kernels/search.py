@@ -68,7 +68,7 @@ def nearest_within(
             best_distance[active] = np.take_along_axis(distance, kept, 1)
             best_id[active] = np.take_along_axis(ids, kept, 1)
             return
-        # Each probe looks in its nearer half first; what it finds there usually rules out the other.
+        # Each probe looks in its nearer half first, which usually rules out the other.
         low, high = _halves(box)
         low_first = _closest(asking, low) <= _closest(asking, high)
         visit(low, active[low_first])

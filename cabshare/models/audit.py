@@ -20,14 +20,13 @@ def audit_features(rows: DataFrame, features: Sequence[str] = ALL_FEATURES) -> D
         "named_struct('n', count({0}), 'mean', avg({0}), 'variance', var_pop({0}),"
         " 'low', min({0}), 'high', max({0})) AS {0}"
     )
+    by_label = [f"max(if(label = {k}, {n}, NULL)) AS {n}_{k}" for n in features for k in (0, 1)]
     stacked = ", ".join(f"'{name}', {name}_0, {name}_1" for name in features)
     return (
         rows.withColumns({n: F.when(all_finite(n), F.col(n).cast("double")) for n in features})
         .groupBy("label")
         .agg(*(F.expr(moments.format(name)) for name in features))
-        .selectExpr(
-            *(f"max(if(label = {k}, {name}, NULL)) AS {name}_{k}" for name in features for k in (0, 1))
-        )
+        .selectExpr(*by_label)
         .selectExpr(f"stack({len(features)}, {stacked}) AS (feature, no, yes)")
         .selectExpr(
             "*",

@@ -30,7 +30,10 @@ def recommend_partners(trips: DataFrame, model: PairModel, k: int = 3) -> DataFr
     terms = model.terms
     passengers, miles = F.col("passenger_count"), F.col("trip_distance")
     rated = trips.where(has_valid_features()).withColumns(
-        {f"score_{s}": passengers * terms[f"passenger_{s}"] + miles * terms[f"trip_{s}"] for s in "ab"}
+        {
+            f"score_{side}": passengers * terms[f"passenger_{side}"] + miles * terms[f"trip_{side}"]
+            for side in "ab"
+        }
     )
 
     def in_hour(points: Points, *scores: np.ndarray):
@@ -44,7 +47,8 @@ def recommend_partners(trips: DataFrame, model: PairModel, k: int = 3) -> DataFr
     offers = solve_quiet_hours(quiet, in_hour, _OFFER, inputs=_SCORES)
     if crowded is not None:
         tiles = deal_tiles(crowded, crowded, HOUR)
-        per_tile = solve_groups(tiles, [*HOUR, *TILE], in_tile, _OFFER, inputs=["is_probe", *_SCORES])
+        inputs = ["is_probe", *_SCORES]
+        per_tile = solve_groups(tiles, [*HOUR, *TILE], in_tile, _OFFER, inputs=inputs)
         best_first = Window.partitionBy("trip_id").orderBy(F.desc("score"), "partner_id")
         ranked = per_tile.withColumn("partner_rank", F.row_number().over(best_first))
         offers = offers.union(ranked.where(f"partner_rank <= {k}"))

@@ -49,7 +49,7 @@ def training_rows(pairs: DataFrame) -> DataFrame:
 
 @contextmanager
 def reusable_training_rows(trips: DataFrame, keys: Sequence[str] = HOUR) -> Iterator[DataFrame]:
-    """``training_rows`` of all pairs on ``keys``, cheap to pass over repeatedly within the block."""
+    """``training_rows`` of all pairs on ``keys``, cheap to pass over again within the block."""
     narrow = trips.select(
         *keys, "trip_id", "pickup_datetime", *POSITION, "passenger_count", "trip_distance"
     )

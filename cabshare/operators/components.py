@@ -100,9 +100,12 @@ def _crowded_groups(trips: DataFrame, radius: float) -> DataFrame:
     site = [*HOUR, *POSITION]
     mixed_cells = (
         sites.groupBy(*cell)
-        .agg(F.min("trip_id").alias("node"), F.expr("min(pickup_datetime) < max(pickup_datetime) m"))
-        .where("m")
-        .drop("m")
+        .agg(
+            F.min("trip_id").alias("node"),
+            F.expr("min(pickup_datetime) < max(pickup_datetime) AS mixed"),
+        )
+        .where("mixed")
+        .drop("mixed")
     )
     placed = materialize(lookup(sites, mixed_cells, cell), "placed")
     loose = placed.where("node IS NULL").drop("node")

@@ -176,6 +176,10 @@ def _plan_tiles(earlier: DataFrame, later: DataFrame, keys: Sequence[str], order
     """
     limit = TILE_ROWS.of(earlier)
     pile = f"struct(double(rows_a) * rows_b, {order} AS value, rows_a, rows_b)"
+
+    def lanes(rows: str, name: str) -> str:
+        return f"greatest(1, ceil(({rows}) / {limit})) AS {name}"
+
     return (
         _estimated_sizes(earlier, later, (*keys, order))
         .groupBy(*keys)
@@ -188,8 +192,8 @@ def _plan_tiles(earlier: DataFrame, later: DataFrame, keys: Sequence[str], order
         .selectExpr(
             *keys,
             "pile.value AS pile_value",
-            *(f"greatest(1, ceil(pile.rows_{s} / {limit})) AS pile_lanes_{s}" for s in "ab"),
-            *(f"greatest(1, ceil((rows_{s} - pile.rows_{s}) / {limit})) AS lanes_{s}" for s in "ab"),
+            *(lanes(f"pile.rows_{side}", f"pile_lanes_{side}") for side in "ab"),
+            *(lanes(f"rows_{side} - pile.rows_{side}", f"lanes_{side}") for side in "ab"),
         )
     )
 

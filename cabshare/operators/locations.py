@@ -18,7 +18,8 @@ _COLUMNS = 32
 def neighbouring_locations(zones: DataFrame) -> DataFrame:
     """``(location, neighbour)`` for locations that share a border point, each also with itself."""
     points = _ring_points(zones).where("lon IS NOT NULL AND lat IS NOT NULL")
-    meetings = points.groupBy("lon", "lat").agg(F.sort_array(F.collect_set("location_id")).alias("ids"))
+    ids = F.sort_array(F.collect_set("location_id"))
+    meetings = points.groupBy("lon", "lat").agg(ids.alias("ids"))
     return (
         meetings.select("ids")
         .distinct()
@@ -143,13 +144,14 @@ def _ring_points(zones: DataFrame) -> DataFrame:
 def _shape_edges(zones: DataFrame) -> DataFrame:
     """The non-horizontal edges of every distinct shape whose points are all finite."""
     sound = F.forall(
-        F.flatten(F.array_compact("rings")), lambda point: is_finite(point.lon) & is_finite(point.lat)
+        F.flatten(F.array_compact("rings")),
+        lambda point: is_finite(point.lon) & is_finite(point.lat),
     )
     return (
         zones.where(sound)
         .select("location_id", "rings")
         .distinct()
-        .select("location_id", F.xxhash64("rings").alias("shape"), F.explode("rings").alias("start"))
+        .selectExpr("location_id", "xxhash64(rings) AS shape", "explode(rings) AS start")
         .where("size(start) > 0")
         .withColumn("end", F.expr("concat(slice(start, 2, size(start)), slice(start, 1, 1))"))
         .select("location_id", "shape", F.inline(F.arrays_zip("start", "end")))

@@ -28,7 +28,7 @@ _RESULT = ("trip_id", "passenger_count", "pool_id", "pool_passengers")
 def seat_limited_pools(
     trips: DataFrame, seats: int = CAB_SEATS, radius: float = SHARING_RADIUS
 ) -> DataFrame:
-    """For each party that fits a cab: ``pool_id``, its pool's lowest trip id, and the pool's size."""
+    """For each party that fits a cab: its pool's lowest trip id and number of passengers."""
     limit = QUIET_TRIPS.of(trips)
     riders = trips.where(f"passenger_count BETWEEN 1 AND {seats}").select(*_RIDER)
     quiet, crowded = split_by_size(riders, HOUR, limit)
@@ -109,7 +109,7 @@ def _disjoint_merges(links: DataFrame, seed: int) -> DataFrame:
 
 
 def _links_after(links: DataFrame, merges: DataFrame, seats: int) -> DataFrame:
-    """Two pools stay linked if they fit and every part of one was linked to every part of the other."""
+    """Two pools stay linked if they still fit and all their parts were linked."""
     for end in "ab":
         links = (
             links.withColumn("pool", F.col(f"{end}.id"))

@@ -60,10 +60,11 @@ def published_items(spark: SparkSession, target: str) -> DataFrame:
         contents = (
             read_parts(spark, f"{target}/{area}", "trip_id bigint")
             .groupBy(SOURCE_FILE)
-            .agg(F.count("*").alias("n"), F.min("trip_id").alias("low"), F.max("trip_id").alias("high"))
+            .agg(F.count("*"), F.min("trip_id"), F.max("trip_id"))
+            .toDF(SOURCE_FILE, "n_rows", "min_trip_id", "max_trip_id")
         )
         listed = names.join(contents, SOURCE_FILE, "left")
-        items = items.union(listed.select(F.lit(area), SOURCE_FILE, F.zeroifnull("n"), "low", "high"))
+        items = items.union(listed.fillna(0, ["n_rows"]).select(F.lit(area), "*"))
     return items
 
 

@@ -50,7 +50,8 @@ FROM (
 
 def quarantine_implausible_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw trips split into accepted and quarantined, so that faults cannot create false pairs."""
-    stored = exports.quarantine_implausible(taxi_trips(spark, data_dir), scratch_path(spark, "split"))
+    target = scratch_path(spark, "quarantine")
+    stored = exports.quarantine_implausible(taxi_trips(spark, data_dir), target)
     return stored.select("trip_id", "accepted", "reason")
 
 

@@ -58,7 +58,8 @@ def wait_for_next_partner(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RADIUS_SWEEP_SQL = f"""{WITH_PAIRS}
-SELECT radius, count(trip_id) // 2 AS shareable_pairs, count(DISTINCT trip_id) AS trips_with_partner,
+SELECT radius, count(trip_id) // 2 AS shareable_pairs,
+    count(DISTINCT trip_id) AS trips_with_partner,
     shareable_pairs / (SELECT nullif(count(*), 0) FROM pairs) AS pair_share,
     trips_with_partner / (SELECT nullif(count(*), 0) FROM trips) AS trip_share
 FROM (SELECT unnest([25e-4, 5e-3, 1e-2, 2e-2, 4e-2]) AS radius)
@@ -119,7 +120,8 @@ def shareability_by_distance_bucket(spark: SparkSession, data_dir: str) -> DataF
 
 
 ZONE_HOUR_SHAREABILITY_SQL = f"""{WITH_PAIRS}, served AS (
-    SELECT trip_id, coalesce(pickup_zone, 'none') AS place, pickup_hour AS clock, count(partner_id) n
+    SELECT trip_id, coalesce(pickup_zone, 'none') AS place, pickup_hour AS clock,
+        count(partner_id) AS n
     FROM trips LEFT JOIN links USING (trip_id) GROUP BY ALL
 )
 SELECT coalesce(place, 'all') AS pickup_zone, coalesce(clock, -1) AS pickup_hour,
@@ -137,7 +139,8 @@ HEAVIEST_KEYS_SQL = f"""{WITH_PAIRS}, heavy AS (
     SELECT pickup_date, pickup_hour, a.pickup_zone, count(*) AS n_pairs
     FROM pairs WHERE a.pickup_zone = b.pickup_zone GROUP BY ALL
 )
-SELECT row_number() OVER (ORDER BY n_pairs DESC, pickup_date, pickup_hour, pickup_zone)::INT key_rank,
+SELECT
+    row_number() OVER (ORDER BY n_pairs DESC, pickup_date, pickup_hour, pickup_zone)::INT key_rank,
     pickup_date, pickup_hour, pickup_zone, n_trips, n_pairs,
     n_pairs / sum(n_pairs) OVER () AS pair_share
 FROM heavy NATURAL JOIN (

@@ -16,7 +16,7 @@ FILE_MONTH = """try_cast(file_name[7:10] AS INT) AS file_year,
 def parsed(text: str) -> str:
     """``text`` as a timestamp if it is a valid ISO time."""
     pattern = r"\s*\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?\s*"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_cast({text} AS TIMESTAMP) END"
+    return f"if(regexp_full_match({text}, '{pattern}'), try_cast({text} AS TIMESTAMP), NULL)"
 
 
 def cell(coordinate: str, rounding: str = "floor", scale: int | str = 100) -> str:

@@ -159,7 +159,7 @@ FROM (
 
 
 def assign_pickup_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The named location of each clean pickup, so that older trips compare with the newer layout."""
+    """The named location of each clean pickup, to compare older trips with the newer layout."""
     clean = trips.clean_trips(taxi_trips(spark, data_dir))
     placed = locations.assign_locations(clean, read_table(spark, data_dir, "taxi_zones"))
     return placed.select("trip_id", "location_id", "n_locations", "borough")

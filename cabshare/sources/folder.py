@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from cabshare.columns import REQUIRED_TYPES, SOURCE_TYPES
 from cabshare.functions.times import file_month_columns, monthly_file_name
 from cabshare.sources.storage import find_files, literal_path, literal_table
+from cabshare.sources.tables import stored_row_id
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +58,7 @@ class DatasetFolder:
         return cls(spark, path, requested_files(year, months))
 
     def footers(self) -> DataFrame:
-        """One row per file: ``n_rows`` and ``columns``, or the ``problem`` that makes it invalid."""
+        """One row per file: ``n_rows`` and ``columns``, or the ``problem`` that it has."""
         layout = to_arrow_schema(StructType.fromDDL(_FOOTER_SCHEMA))
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,11 +95,11 @@ class DatasetFolder:
     def trips(self) -> DataFrame:
         """The rows of the files that are not ``rejected``, with ``trip_id`` and ``file_name``.
 
-        A trip without an id gets a hash of its file and position.
+        A trip without an id gets one from its file and position.
         """
         usable = [file for file in self.files if file.file_name not in self.rejected]
         return self.scan({"trip_id": "bigint", **SOURCE_TYPES}, usable).select(
-            F.coalesce("trip_id", F.xxhash64(SOURCE_FILE, SOURCE_ROW)).alias("trip_id"),
+            F.coalesce("trip_id", stored_row_id(SOURCE_FILE, SOURCE_ROW)).alias("trip_id"),
             F.col(SOURCE_FILE).alias("file_name"),
             *SOURCE_TYPES,
         )
@@ -143,7 +144,7 @@ class DatasetFolder:
                 f"try_cast({f'`{name}`' if name.lower() in present else 'NULL'} AS {kind})"
                 for name, kind in columns.items()
             ]
-            parts += [p.selectExpr(SOURCE_FILE, SOURCE_ROW, *values) for p in self._read(layout, members)]
+            parts.append(self.read(layout, members).selectExpr(SOURCE_FILE, SOURCE_ROW, *values))
         return reduce(DataFrame.union, parts)
 
     def scan_with_month(self, columns: dict[str, str]) -> DataFrame:
@@ -159,7 +160,14 @@ class DatasetFolder:
 
     def read(self, layout: StructType, files: Sequence[Row]) -> DataFrame:
         """All rows and columns of files that have ``layout``, with source tags."""
-        return reduce(DataFrame.union, self._read(layout, files))
+        # Spark's reader silently passes over names that start like its own bookkeeping files.
+        hidden = [file for file in files if file.file_name.startswith(("_", "."))]
+        parts = [self.heads(layout, hidden, max(file.n_rows for file in hidden))] if hidden else []
+        if plain := [literal_path(file.location) for file in files if file not in hidden]:
+            rows = self.spark.read.schema(layout).parquet(*plain)
+            name = f"url_decode(replace(_metadata.file_name, '+', '%2B')) AS {SOURCE_FILE}"
+            parts.append(rows.selectExpr("*", name, f"_metadata.row_index AS {SOURCE_ROW}"))
+        return reduce(DataFrame.union, parts)
 
     def heads(self, layout: StructType, files: Sequence[Row], rows: int) -> DataFrame:
         """The first ``rows`` rows of files that have ``layout``, in order and with source tags.
@@ -183,19 +191,6 @@ class DatasetFolder:
     def _listing(self, locations: list[tuple[str, str]]) -> DataFrame:
         return literal_table(self.spark, locations, "file_name string, location string")
 
-    def _read(self, layout: StructType, files: Sequence[Row]) -> Iterator[DataFrame]:
-        # Spark's reader silently passes over names that start like its own bookkeeping files.
-        hidden = [file for file in files if file.file_name.startswith(("_", "."))]
-        plain = [literal_path(file.location) for file in files if file not in hidden]
-        if hidden:
-            yield self.heads(layout, hidden, max(file.n_rows for file in hidden))
-        if plain:
-            yield self.spark.read.schema(layout).parquet(*plain).selectExpr(
-                "*",
-                f"url_decode(replace(_metadata.file_name, '+', '%2B')) AS {SOURCE_FILE}",
-                f"_metadata.row_index AS {SOURCE_ROW}",
-            )
-
 
 def requested_files(year: int, months: Sequence[int]) -> list[str]:
     """The names of the monthly files that a request means."""

@@ -27,6 +27,9 @@ def scan_trips(spark: SparkSession, path: str) -> DataFrame:
     return trips.select(stored_row_id().alias("trip_id"), "*")
 
 
-def stored_row_id() -> Column:
-    """A 64-bit hash of where a row is stored: stable across retries, and different for copies."""
-    return F.xxhash64("_metadata.file_path", "_metadata.row_index")
+def stored_row_id(file: str = "_metadata.file_path", row: str = "_metadata.row_index") -> Column:
+    """An id from where a row is stored: stable across retries, and different for copies.
+
+    Each file counts up from its own random 63-bit start, so ids keep the order within a file.
+    """
+    return F.shiftright(F.xxhash64(file), 1) + F.col(row)

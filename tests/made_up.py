@@ -116,11 +116,13 @@ def odd_trips(seed: int = 0) -> list[dict]:
     for _ in range(70):
         add(hours[0], 0.0, 0.0)
         add(hours[1], rng.gauss(-73.985, 0.002), rng.gauss(40.755, 0.002))
-        add(hours[2], -74 + rng.randrange(8) / 64, 40.5 + rng.randrange(4) / 64, f"0{rng.randrange(3)}:00")
+        on_lattice = -74 + rng.randrange(8) / 64, 40.5 + rng.randrange(4) / 64
+        add(hours[2], *on_lattice, f"0{rng.randrange(3)}:00")
     for _ in range(25):
         add(hours[3], rng.uniform(-0.012, 0.012), rng.uniform(-0.012, 0.012))
         add(hours[4], rng.choice([-179.999, 179.999, 180.0]), rng.choice([10.0, 89.999, 90.0]))
-        add(f"2010-11-{rng.randrange(1, 9):02d} 12", rng.gauss(-73.98, 0.01), rng.choice([40.7, 40.72]))
+        noon = f"2010-11-{rng.randrange(1, 9):02d} 12"
+        add(noon, rng.gauss(-73.98, 0.01), rng.choice([40.7, 40.72]))
     add("2036-02-07 06", -73.98, 40.75)
     for copies in (45, 8, 8):
         trips += [dict(row) for row in [add(hours[0], rng.gauss(-73.98, 0.002), 40.75)] * copies]
@@ -153,7 +155,7 @@ def write_odd_tables(folder: Path, seed: int = 0) -> str:
     january = [row for row in trips if row["file_name"] == "trips_2010-01.parquet"]
     newcomers = [row | {"file_name": "trips_2011-01.parquet"} for row in odd_trips(seed + 1)[:90]]
     deliveries = {
-        2: january[20:] + [row | {"pickup_latitude": 40.76} for row in january[:10]] + newcomers[:40],
+        2: january[20:] + corrected + newcomers[:40],
         5: [trip(0, "2010-11-20 10:00:00", file_name="trips_2010-11.parquet")],
         7: newcomers + newcomers[:5] + [trip(0, "08:30:00", file_name="other.parquet")],
     }
@@ -162,7 +164,9 @@ def write_odd_tables(folder: Path, seed: int = 0) -> str:
         {
             "trip_id": number,
             "file_name": "trips_2024-03.parquet",
-            "tpep_pickup_datetime": start + timedelta(minutes=rng.randrange(70)) if number % 40 else None,
+            "tpep_pickup_datetime": (
+                start + timedelta(minutes=rng.randrange(70)) if number % 40 else None
+            ),
             "tpep_dropoff_datetime": start if number % 31 else None,
             "passenger_count": rng.choice([1.0, 2.0, None]),
             "trip_distance": rng.random(),
@@ -173,7 +177,9 @@ def write_odd_tables(folder: Path, seed: int = 0) -> str:
     return write_tables(
         folder,
         taxi_trips=trips,
-        trip_deliveries=[row | {"delivery_no": n} for n, rows in deliveries.items() for row in rows],
+        trip_deliveries=[
+            row | {"delivery_no": number} for number, rows in deliveries.items() for row in rows
+        ],
         location_trips=location_trips,
         taxi_zones=_odd_zones(),
     )

@@ -24,7 +24,8 @@ def run(command: str) -> None:
 
 def test_staging_and_then_training_on_the_sample(source, odd_dir, tmp_path, caplog):
     zones = f"{odd_dir}/taxi_zones.parquet"
-    run(f"prepare --folder {source} --zones {zones} --target {tmp_path} --year 2010 --months 1 --rows 6")
+    request = "--year 2010 --months 1 --rows 6"
+    run(f"prepare --folder {source} --zones {zones} --target {tmp_path} {request}")
     run(f"train --trips {tmp_path}/sample --save-model {tmp_path}/model")
     assert "clean trips: 6" in caplog.text
     assert PairModel.load(f"{tmp_path}/model").terms["pickup_distance"] < 0

@@ -38,7 +38,8 @@ def assert_is_quantile(value: float, quantile: float, values: np.ndarray) -> Non
 
 @each_data_set
 def test_shareable_pairs(spark, data_dir):
-    exact = select(data_dir, f"SELECT {MONTH}, count(*), avg(label) FROM pairs GROUP BY 1 ORDER BY 1")
+    by_month = f"SELECT {MONTH}, count(*), avg(label) FROM pairs GROUP BY 1 ORDER BY 1"
+    exact = select(data_dir, by_month)
     result = sorted(queries.approx_shareable_pairs(spark, data_dir).collect())
     for row, (month, candidates, share) in zip(result, exact.values, strict=True):
         assert row[:2] == (month, candidates)

@@ -143,7 +143,8 @@ def test_staging_skips_taken_months_and_replaces_changed_ones(spark, folder, tmp
     target = str(tmp_path / "published")
 
     def prepare() -> list[str]:
-        return staging.prepare_dataset(spark, str(folder), target, 2010, [1, 3, 4], spark.range(3), 10)
+        zones = spark.range(3)
+        return staging.prepare_dataset(spark, str(folder), target, 2010, [1, 3, 4], zones, 10)
 
     expected = [
         ("full", JANUARY, 50, 1, 50),

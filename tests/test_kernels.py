@@ -101,7 +101,8 @@ def test_a_spot_matched_piece_by_piece_equals_the_plain_loop(points, unbroken, p
 @settings(thorough, max_examples=600)
 @given(point_sets())
 def test_maximum_matching_reaches_the_rank_bound(points):
-    assert MaximumMatching(points, RADIUS).size == brute_force.maximum_matching_size(edges_of(points))
+    expected = brute_force.maximum_matching_size(edges_of(points))
+    assert MaximumMatching(points, RADIUS).size == expected
 
 
 @settings(thorough, max_examples=600)
@@ -121,7 +122,8 @@ def test_a_proven_skeleton_gives_the_true_maximum(points, set_aside):
 def test_cabs_are_allowed_and_cannot_be_merged(points, seed):
     party = np.random.default_rng(seed).choice([1, 1, 1, 2, 3, 4], points.size)
     cabs = graphs.fill_cabs(points, party, 4, RADIUS)
-    brute_force.assert_maximal_pools(dict(enumerate(cabs)), dict(enumerate(party)), edges_of(points))
+    pool_of, party_of = dict(enumerate(cabs)), dict(enumerate(party))
+    brute_force.assert_maximal_pools(pool_of, party_of, edges_of(points))
 
 
 @pytest.mark.parametrize("steepness", [0.0, 1e-9, 0.05, 1.0, 300.0])
@@ -131,7 +133,8 @@ def test_logistic_sums_equal_adding_up_every_pair(steepness):
     x[1, :2] = 1e6, -500.0
     beta, start = rng.normal(size=5) * steepness, rng.integers(0, 150, 200)
     stop = start + rng.integers(0, 50, 200)
-    pairs = np.array([[1, *x[:, a], *x[:, b]] for a in range(200) for b in range(start[a], stop[a])])
+    ends = [(a, b) for a in range(200) for b in range(start[a], stop[a])]
+    pairs = np.array([[1, *x[:, a], *x[:, b]] for a, b in ends])
     softplus = np.logaddexp(0, pairs @ beta)
     chance = np.exp(pairs @ beta - softplus)
     expected = softplus.sum(), chance @ pairs, (pairs.T * chance * np.exp(-softplus)) @ pairs

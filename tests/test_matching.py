@@ -117,6 +117,7 @@ def test_meeting_points_are_the_means_of_their_pickups_and_hard_to_beat(spark, d
 
 def test_few_positions_each_get_their_own_meeting_point(spark):
     longitudes = [-73.9800002, -73.9800001, -73.9]
-    trips = [trip(n, "08:00:00", longitudes[n % 3]) for n in range(30)] + [trip(30, "08:00:00", 0.0)]
+    outside = trip(30, "08:00:00", 0.0)
+    trips = [outside, *(trip(n, "08:00:00", longitudes[n % 3]) for n in range(30))]
     points = choose_meeting_points(trip_frame(spark, trips)).collect()
     assert [(p.longitude, p.n_trips, p.cost) for p in points] == [(x, 10, 0.0) for x in longitudes]

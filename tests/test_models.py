@@ -80,7 +80,8 @@ def test_constant_and_duplicated_features_do_not_derail_the_fit(city_rows, city_
     terms = fit_pair_model(rows, ["constant", "trip_a", "again"]).terms
     intercept, slope = logistic_fit(all_pairs(city_dir, "isfinite(trip_a)"), ["trip_a"])
     assert terms["constant"] == 0
-    assert (terms["intercept"], terms["trip_a"] + terms["again"]) == pytest.approx((intercept, slope))
+    assert terms["intercept"] == pytest.approx(intercept)
+    assert terms["trip_a"] + terms["again"] == pytest.approx(slope)
 
 
 def test_a_model_is_loaded_exactly_as_saved(spark, tmp_path):
@@ -104,8 +105,9 @@ def test_the_saved_model_scores_every_pair(spark, data_dir, usable):
 def test_recommendations_equal_scoring_every_pair(spark, data_dir, usable):
     usable["probability"] = probabilities(usable, FEATURES, logistic_fit(usable, FEATURES))
     names = ["trip_id", "partner_id", "probability"]
-    offers = pd.concat(usable[[*ids, "probability"]].set_axis(names, axis=1) for ids in (IDS, IDS[::-1]))
-    offers = offers.sort_values(["trip_id", "probability", "partner_id"], ascending=[True, False, True])
+    sides = [usable[[*ids, "probability"]].set_axis(names, axis=1) for ids in (IDS, IDS[::-1])]
+    order = ["trip_id", "probability", "partner_id"]
+    offers = pd.concat(sides).sort_values(order, ascending=[True, False, True])
     expected = offers.groupby("trip_id").head(3)
     result = models.recommend_partners(spark, data_dir).toPandas()
     result = result.sort_values(["trip_id", "partner_rank"])
@@ -143,7 +145,8 @@ def test_threshold_curve(spark, data_dir, usable):
         (cut, len(yes), len(no), (yes > cut / 100).sum(), (no > cut / 100).sum())
         for cut in range(5, 100, 5)
     ]
-    assert sorted(map(tuple, models.pair_model_threshold_curve(spark, data_dir).collect())) == expected
+    curve = models.pair_model_threshold_curve(spark, data_dir)
+    assert sorted(map(tuple, curve.collect())) == expected
 
 
 def test_cross_validation(spark, data_dir, usable):
@@ -162,7 +165,8 @@ def test_cross_validation(spark, data_dir, usable):
 
 def test_cross_validation_refits_with_the_chosen_penalty(spark, city_dir):
     scores, model = evaluation.cross_validate(timed_trips(taxi_trips(spark, city_dir)))
-    beta = logistic_fit(all_pairs(city_dir, "usable"), FEATURES, scores.where("chosen").first().penalty)
+    penalty = scores.where("chosen").first().penalty
+    beta = logistic_fit(all_pairs(city_dir, "usable"), FEATURES, penalty)
     assert list(model.terms.values()) == pytest.approx(beta, abs=1e-6)
 
 
@@ -172,7 +176,8 @@ def test_one_model_per_month(spark, data_dir, usable):
         if pairs["label"].nunique() == 2:
             varying = [name for name in FEATURES if pairs[name].nunique() > 1]
             odds = np.exp(logistic_fit(pairs, varying, penalty=0.01))
-            terms = dict.fromkeys(FEATURES, 1.0) | dict(zip(["intercept", *varying], odds, strict=True))
+            terms = dict.fromkeys(FEATURES, 1.0)
+            terms.update(zip(["intercept", *varying], odds, strict=True))
             expected |= {(month, term, len(pairs)): value for term, value in terms.items()}
     rows = models.pair_models_by_month(spark, data_dir).collect()
     found = {(row.pickup_month, row.term, row.fitted_pairs): row.odds_ratio for row in rows}

@@ -47,7 +47,8 @@ def one_hour(spark, size: int, second: str = "id % 3600") -> DataFrame:
     """``size`` made-up trips of one hour, all within a hundred metres."""
     raw = spark.range(size).selectExpr(
         "id AS trip_id",
-        f"format_string('2010-01-05 08:%02d:%02d', ({second}) DIV 60, ({second}) % 60) pickup_datetime",
+        f"format_string('2010-01-05 08:%02d:%02d', ({second}) DIV 60, ({second}) % 60)"
+        " AS pickup_datetime",
         "'2010-01-05 10:00:00' AS dropoff_datetime",
         "-73.985D + id % 97 * 1e-5 AS pickup_longitude",
         "40.755D + id % 89 * 1e-5 AS pickup_latitude",
@@ -63,7 +64,8 @@ def test_pairs_keep_to_the_clock_hour_and_skip_equal_times(spark):
 
 def test_zones_lose_pairs_that_the_radius_finds(spark):
     trips = trip_frame(spark, EDGE_TRIPS)
-    assert ids(pairs.pairs_within_radius(timed_trips(trips))) == [(1, 2), (1, 3), (7, 8), (7, 9), (8, 9)]
+    shareable = pairs.pairs_within_radius(timed_trips(trips))
+    assert ids(shareable) == [(1, 2), (1, 3), (7, 8), (7, 9), (8, 9)]
     assert ids(pairs.pairs_same_zone(timed_trips(trips, "floor"))) == [(1, 2), (7, 9)]
     assert ids(pairs.pairs_same_zone(timed_trips(trips, "trunc"))) == [(1, 2), (7, 8), (10, 11)]
 

@@ -68,7 +68,8 @@ def test_publishing_replaces_the_content_only_when_it_succeeds(spark, tmp_path):
 
 
 def test_a_second_load_changes_nothing(spark, tmp_path):
-    table, offered = MonthTable(spark, str(tmp_path)), trip_frame(spark, month(1, [1]) + month(2, [2]))
+    table = MonthTable(spark, str(tmp_path))
+    offered = trip_frame(spark, month(1, [1]) + month(2, [2]))
     assert table.add_new_months(offered) == ([(2010, 1), (2010, 2)], [])
     before = files_under(tmp_path)
     assert table.add_new_months(offered) == ([], [(2010, 1), (2010, 2)])

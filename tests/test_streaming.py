@@ -70,7 +70,8 @@ def test_scored_pairs(run, odd_dir, odd_deliveries, tmp_path):
 
 def test_first_come_first_served(run, odd_dir, odd_deliveries, tiny_limits):
     queues = defaultdict(list)
-    for row in select(odd_dir, "FROM trips WHERE pickup_zone NOTNULL ORDER BY trip_id").itertuples():
+    zoned = select(odd_dir, "FROM trips WHERE pickup_zone IS NOT NULL ORDER BY trip_id")
+    for row in zoned.itertuples():
         queues[row.pickup_date, row.pickup_hour, row.pickup_zone].append(row.trip_id)
     expected = [
         (*match, *key) for key, ids in queues.items() for match in zip_longest(ids[::2], ids[1::2])

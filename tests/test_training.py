@@ -60,7 +60,8 @@ def test_floor_zones_give_one_class_and_a_warning(spark, data_dir, caplog):
 
 
 def test_the_trial_run_takes_the_first_trips_of_each_requested_file(spark, data_dir, tmp_path):
-    run = training.train_on_sampled_months(taxi_trips(spark, data_dir), str(tmp_path), 2010, [1, 2], 90)
+    trips = taxi_trips(spark, data_dir)
+    run = training.train_on_sampled_months(trips, str(tmp_path), 2010, [1, 2], rows=90)
     expected = select(
         data_dir,
         """SELECT trip_id FROM taxi_trips
@@ -69,7 +70,8 @@ def test_the_trial_run_takes_the_first_trips_of_each_requested_file(spark, data_
     )
     written = sorted(row.trip_id for row in spark.read.parquet(str(tmp_path)).collect())
     assert written == expected["trip_id"].tolist() and run.input_rows == len(written)
-    assert_scores(run.scores, all_pairs(data_dir, f"{FITTED} AND [trip_id_a, trip_id_b] <@ {written}"))
+    in_sample = f"[trip_id_a, trip_id_b] <@ {written}"
+    assert_scores(run.scores, all_pairs(data_dir, f"{FITTED} AND {in_sample}"))
 
 
 def test_a_run_reports_its_counts_and_some_feature_rows(spark, caplog):
