@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from cabshare.columns import HOUR, POSITION
 from cabshare.kernels.points import Points
-from cabshare.operators.skew import evaluated, lane_of
+from cabshare.operators.skew import evaluated, lane_of, partitions_for
 from cabshare.settings import TASK_ROWS
 
 POINT_COLUMNS = ("trip_id", *POSITION, "pickup_datetime")
@@ -28,7 +28,8 @@ def solve_quiet_hours(
     inputs: Sequence[str] = (),
 ) -> DataFrame:
     """``solve_groups`` by clock hour, handing Python the up to 24 hours of a day together."""
-    return solve_groups(trips, HOUR, solve, adds, passes, inputs, bundle=["pickup_date"])
+    by_day = trips.repartition(partitions_for(trips), "pickup_date")
+    return solve_groups(by_day, HOUR, solve, adds, passes, inputs, bundle=["pickup_date"])
 
 
 def solve_groups(

@@ -12,15 +12,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabshare.operators.skew import evaluated, lane_of, partitions_for, probed
+from cabshare.operators.skew import evaluated, lane_of, partitions_for, probe_stride, probed
 from cabshare.operators.trips import cached
 from cabshare.settings import TILE_ROWS
 
 _LANES = ("lane_a", "lane_b")
 
-# Group sizes are estimated from about this many rows per tile side.
-_PROBES_PER_TILE = 64
-
 # Cell numbers are clamped to this range, in which their rounding error is far below the slack.
 _CELL_RANGE = 2.0**26
 _SLACK = 1e-6
@@ -149,7 +146,7 @@ def _tiled(
 
 def _estimated_sizes(earlier: DataFrame, later: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``rows_a`` and ``rows_b`` per key. An error here unbalances tasks but loses no pair."""
-    stride = max(1, TILE_ROWS.of(earlier) // _PROBES_PER_TILE)
+    stride = probe_stride(TILE_ROWS.of(earlier))
 
     def probes(rows: DataFrame, weight_a: int, weight_b: int) -> DataFrame:
         return probed(rows, stride).selectExpr(

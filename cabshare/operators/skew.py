@@ -11,8 +11,8 @@ from cabshare.sources.storage import materialize
 
 _MAX_SLICES = 20_000
 _MAX_PARTITIONS = 200_000
-_CACHED_PARTITION_ROWS = 250_000
-_SIZING_STRIDE = 1_000
+_PARTITION_ROWS = 250_000
+_PROBES_PER_LIMIT = 64
 
 
 def evaluated(facts: DataFrame) -> DataFrame | None:
@@ -71,15 +71,20 @@ def probed(rows: DataFrame, stride: int) -> DataFrame:
     return rows.where(f"pmod(hash(trip_id), {stride}) = 0")
 
 
+def probe_stride(limit: int) -> int:
+    """The stride at which ``probed`` tells well enough whether a group exceeds ``limit`` rows."""
+    return max(1, limit // _PROBES_PER_LIMIT)
+
+
 def partitions_for(rows: DataFrame) -> int:
-    """How many partitions to cache the trips in: enough for the cores and for their number.
+    """How many partitions these trips need for heavy work: one per core, and more if they are many.
 
-    Adaptive execution does not resize a cached table, so the session's fixed count would be far
-    too high for a small table and too low for a large one.
+    Adaptive execution sizes partitions by bytes, not by work, and does not resize a cached table.
     """
-    estimate = probed(rows, _SIZING_STRIDE).count() * _SIZING_STRIDE
+    stride = probe_stride(_PARTITION_ROWS)
+    estimate = probed(rows, stride).count() * stride
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return min(max(cores, estimate // _CACHED_PARTITION_ROWS), _MAX_PARTITIONS)
+    return min(max(cores, estimate // _PARTITION_ROWS), _MAX_PARTITIONS)
 
 
 def lane_of(lanes: Column | str, row_id: str = "trip_id") -> Column:
@@ -88,12 +93,13 @@ def lane_of(lanes: Column | str, row_id: str = "trip_id") -> Column:
 
 
 def with_lane(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
-    """Add ``lane``, which deals each group of trips into parts of about ``limit`` rows at most."""
-    large = oversized_keys(rows, keys, limit)
+    """Add ``lane``, which deals each large group of trips into parts of about ``limit`` rows."""
+    stride = probe_stride(limit)
+    large = oversized_keys(probed(rows, stride), keys, limit // stride)
     if large is None:
         return rows.withColumn("lane", F.lit(0).cast("bigint"))
-    lanes = F.expr(f"coalesce(ceil(key_rows / {limit}), 1)")
-    return rows.join(large, list(keys), "left").withColumn("lane", lane_of(lanes)).drop("key_rows")
+    lanes = F.expr(f"coalesce(ceil(key_rows * {stride} / {limit}), 1)")
+    return lookup(rows, large, keys).withColumn("lane", lane_of(lanes)).drop("key_rows")
 
 
 def with_total_before(

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from cabshare.columns import INPUT_COLUMNS, POSITION, ZONE_HOUR
 from cabshare.functions.geo import Rounding, grid_cell, zone_key
 from cabshare.functions.numeric import distance_bucket
 from cabshare.functions.times import calendar_date, hour_of_day, parse_time
+from cabshare.operators.skew import with_lane
+from cabshare.settings import TASK_ROWS
 
 FEATURE_COLUMNS = (
     "pickup_ts",
@@ -61,22 +64,9 @@ def clean_trips(trips: DataFrame) -> DataFrame:
 
 def trip_features(trips: DataFrame, rounding: Rounding = "floor") -> DataFrame:
     """Add the time, grid and distance features. An unreadable value gives a null feature."""
-    # As a generated column the time is parsed once per row. As a plain one, Spark would parse it
-    # again for every filter on the date or hour that it pushes toward the scan.
-    parsed = F.explode(F.array(parse_time("pickup_datetime")))
-    return (
-        trips.withColumn("pickup_ts", parsed)
-        .withColumns(
-            {
-                "pickup_date": calendar_date("pickup_ts"),
-                "pickup_hour": hour_of_day("pickup_ts"),
-                "pickup_grid_x": grid_cell("pickup_longitude", rounding),
-                "pickup_grid_y": grid_cell("pickup_latitude", rounding),
-                "distance_bucket": distance_bucket("trip_distance"),
-            }
-        )
-        .withColumn("pickup_zone", zone_key("pickup_grid_x", "pickup_grid_y"))
-    )
+    for step in _feature_steps(rounding):
+        trips = trips.withColumns(step)
+    return trips
 
 
 def timed_trips(trips: DataFrame, rounding: Rounding = "floor") -> DataFrame:
@@ -102,10 +92,11 @@ def preview(frame: DataFrame, n: int = 5, order_by: Sequence[str] = ()) -> DataF
 def colocate(features: DataFrame, keys: Sequence[str] = ZONE_HOUR) -> DataFrame:
     """Arrange the trips in key order, so that those of one key lie together.
 
-    The trip id ends the range key: a key too large for one partition continues in the next.
+    Only a key that is too large for one task may continue in the next partition.
     """
-    order = (*keys, "trip_id")
-    return features.repartitionByRange(*order).sortWithinPartitions(*order)
+    order = (*keys, "lane")
+    dealt = with_lane(features, keys, TASK_ROWS.of(features))
+    return dealt.repartitionByRange(*order).sortWithinPartitions(*order).drop("lane")
 
 
 @contextmanager
@@ -116,3 +107,20 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame
     finally:
         frame.unpersist()
+
+
+@cache
+def _feature_steps(rounding: Rounding) -> list[dict[str, Column]]:
+    # As a generated column the time is parsed once per row. As a plain one, Spark would parse it
+    # again for every filter on the date or hour that it pushes toward the scan.
+    return [
+        {"pickup_ts": F.explode(F.array(parse_time("pickup_datetime")))},
+        {
+            "pickup_date": calendar_date("pickup_ts"),
+            "pickup_hour": hour_of_day("pickup_ts"),
+            "pickup_grid_x": grid_cell("pickup_longitude", rounding),
+            "pickup_grid_y": grid_cell("pickup_latitude", rounding),
+            "distance_bucket": distance_bucket("trip_distance"),
+        },
+        {"pickup_zone": zone_key("pickup_grid_x", "pickup_grid_y")},
+    ]

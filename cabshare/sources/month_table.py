@@ -92,8 +92,10 @@ class MonthTable:
             winners = literal_table(self._spark, chosen, "file_name string, winner bigint")
             rows = offered.where(F.col("file_name").isin([name for name, _ in chosen]))
             self.write_unrecorded(rows.join(winners, "file_name").where("delivery_no <=> winner"))
-            loaded = literal_table(self._spark, report.loaded, _MONTH_SCHEMA)
-            self._loads.write(loaded, self._loads.next_version())
+        run = self._loads.next_version()
+        # The run that creates the table is recorded even if it has finished no month.
+        if report.loaded or run == 0:
+            self._loads.write(literal_table(self._spark, report.loaded, _MONTH_SCHEMA), run)
         log.info("loaded months: %s; skipped months: %s", report.loaded, report.skipped)
         return report
 

@@ -115,9 +115,12 @@ def test_spark_can_split_a_hot_key_of_a_lookup(spark, settings):
     assert "skew=true" in plan_of(joined)
 
 
-def test_arranging_by_key_splits_a_hot_key(spark, settings):
+def test_arranging_by_key_splits_only_a_hot_key(spark, settings):
     settings({"spark.sql.adaptive.enabled": "false"})
-    assert colocate(one_hour(spark, 8000)).select(F.spark_partition_id()).distinct().count() == 8
+    for limit, partitions in ((50_000, 1), (100, 8)):
+        settings({"spark.cabshare.taskRows": limit})
+        used = colocate(one_hour(spark, 8000)).select(F.spark_partition_id()).distinct()
+        assert used.count() == partitions
 
 
 @pytest.mark.parametrize(
