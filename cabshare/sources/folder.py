@@ -35,6 +35,13 @@ _FOOTER_SCHEMA = (
     "columns array<struct<name: string, type: string>>, layout string"
 )
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+# The signed types in which Spark reads unsigned columns.
+_WIDENED = {
+    pa.uint8(): pa.int16(),
+    pa.uint16(): pa.int32(),
+    pa.uint32(): pa.int64(),
+    pa.uint64(): pa.decimal128(20),
+}
 
 
 class DatasetFolder:
@@ -216,7 +223,11 @@ def _read_footer(location: str) -> dict:
             if isinstance(error, OSError) and "thrift" not in str(error).lower():
                 raise
             return {"problem": str(error).strip()}
-    layout = from_arrow_schema(file.schema_arrow, prefer_timestamp_ntz=True).toNullable()
+    fields = [field.with_type(_WIDENED.get(field.type, field.type)) for field in file.schema_arrow]
+    try:
+        layout = from_arrow_schema(pa.schema(fields), prefer_timestamp_ntz=True).toNullable()
+    except TypeError as error:
+        return {"problem": str(error)}
     status = storage.get_file_info(path)
     return {
         "n_rows": file.metadata.num_rows,

@@ -154,6 +154,7 @@ def write_odd_tables(folder: Path, seed: int = 0) -> str:
     trips = odd_trips(seed)
     january = [row for row in trips if row["file_name"] == "trips_2010-01.parquet"]
     newcomers = [row | {"file_name": "trips_2011-01.parquet"} for row in odd_trips(seed + 1)[:90]]
+    corrected = [row | {"pickup_latitude": 40.76} for row in january[:10]]
     deliveries = {
         2: january[20:] + corrected + newcomers[:40],
         5: [trip(0, "2010-11-20 10:00:00", file_name="trips_2010-11.parquet")],

@@ -1,5 +1,6 @@
 """Dataset folders: listing, scanning, sampling, reporting and staging."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -101,6 +102,26 @@ def test_awkward_file_names_are_scanned_and_sampled(spark, tmp_path, name):
         assert rows(per_file.read_parts(spark, target, "trip_id bigint")) == expected
 
 
+def test_files_from_other_writers_are_copied_and_sampled(spark, tmp_path):
+    moment = datetime(2010, 3, 14, 2, 30)
+    columns = {
+        "small": pa.array([200], pa.uint8()),
+        "large": pa.array([2**63], pa.uint64()),
+        "coded": pa.array(["cash"]).dictionary_encode(),
+        "long_text": pa.array(["card"], pa.large_string()),
+        "time": pa.array([moment], pa.timestamp("ms")),
+        "nothing": pa.nulls(1),
+    }
+    (tmp_path / "in").mkdir()
+    pq.write_table(pa.table(columns), tmp_path / "in" / MAY)
+    dataset = DatasetFolder(spark, str(tmp_path / "in"))
+    per_file.write_copies(dataset, dataset.valid_files, str(tmp_path / "copy"))
+    per_file.write_samples(dataset, str(tmp_path / "sample"))
+    for output in ("copy", "sample"):
+        stored = spark.read.parquet(str(tmp_path / output))
+        assert rows(stored) == [(200, 2**63, "cash", "card", moment, None, MAY)]
+
+
 def test_finding_no_file_is_not_an_error(spark, tmp_path):
     dataset = DatasetFolder(spark, str(tmp_path / "nothing"))
     per_file.write_samples(dataset, str(tmp_path / "sample"))

@@ -1,7 +1,7 @@
 """Streams give the batch answer, whatever the batches, restarts and replays."""
 
 from collections import defaultdict
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 from itertools import zip_longest
 from pathlib import Path
@@ -79,6 +79,16 @@ def test_first_come_first_served(run, odd_dir, odd_deliveries, tiny_limits):
     assert sorted(map(tuple, run(FirstComeStream, odd_deliveries).collect())) == sorted(expected)
 
 
+def test_bursts(run, odd_dir, odd_deliveries):
+    expected = []
+    for zone, trips in select(odd_dir, "FROM trips ORDER BY pickup_ts").groupby("pickup_zone"):
+        times = trips["pickup_ts"]
+        for _, burst in times.groupby((times.diff() > timedelta(seconds=300)).cumsum()):
+            if len(burst) > 1:
+                expected.append((zone, burst.min(), burst.max(), len(burst)))
+    assert sorted(map(tuple, run(BurstStream, odd_deliveries).collect())) == expected
+
+
 def test_a_late_trip_joins_two_bursts_across_midnight(run):
     first = [trip(1, "23:53:00"), trip(2, "23:53:00"), trip(3, "2010-01-06 00:03:00")]
     beyond_reach = [trip(4, "2010-01-06 00:08:00.001"), trip(5, "23:58:00", lat=40.9)]
