@@ -7,6 +7,7 @@ import numpy as np
 SEPARATED = 1e-3
 
 _NOISE = 1e-12
+_PATIENCE = 1e-6
 
 
 class Descent:
@@ -24,6 +25,7 @@ class Descent:
         self.done = False
         self.passes = 0
         self._share = share
+        self._gain = np.inf
         self._objective = self._constant_loss = self.loss
         self._ridge = np.r_[0.0, ridge]
 
@@ -50,20 +52,24 @@ class Descent:
         slope = gradient + self._ridge * self.point
         step = _solve(hessian + np.diag(self._ridge), -slope)
         self.trial = self.point + np.r_[step[0] - step[1:] @ self.centre, step[1:]]
-        if -slope @ step / 2 < tolerance:
+        # Near the optimum the promised gain collapses from step to step. A gain that is small but
+        # shrinks slowly means that a far outlier still holds the steps back.
+        gain, last_gain = -slope @ step / 2, self._gain
+        self._gain = gain
+        if gain < (tolerance if gain < last_gain / 10 else tolerance * _PATIENCE):
             self.point, self.done = self.trial, True
             self.loss += gradient @ step + step @ np.nan_to_num(hessian) @ step / 2
         elif recentre and hessian[0, 0] > 0:
             # Centred on the rows still in doubt, the Hessian stays well conditioned.
             self.centre = self.centre + hessian[0, 1:] / hessian[0, 0]
 
-    def run(self, x: np.ndarray, label: np.ndarray, steps: int = 300) -> None:
+    def run(self, x: np.ndarray, label: np.ndarray, chance: np.ndarray, steps: int = 300) -> None:
         """Fit to a sample in memory, more tightly than the whole data will be asked to.
 
-        ``x`` has one row per feature. The labels may be sampled at different rates; each is
-        weighted back to its true share.
+        ``x`` has one row per feature, and ``chance`` is each column's chance of being sampled.
         """
-        weight = np.where(label, self._share, 1 - self._share) / np.bincount(label)[label]
+        label_share = np.where(label, self._share, 1 - self._share)
+        weight = label_share / chance / np.bincount(label, 1 / chance)[label]
         # Less its median, a constant feature is exactly 0 and keeps the coefficient 0.
         self.centre = np.median(x, axis=1)
         design = np.ones((len(x) + 1, len(label)))

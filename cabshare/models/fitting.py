@@ -15,7 +15,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cabshare.columns import PAIR_IDS
 from cabshare.functions.numeric import all_finite
@@ -27,7 +26,7 @@ log = logging.getLogger(__name__)
 
 MAX_PASSES = 60
 
-_START_ROWS_PER_LABEL = 40_000
+_START_ROWS_PER_LABEL = 32_000
 # The margin of a model that has seen one label only: certain to within 1e-13.
 _CERTAIN = 30.0
 
@@ -67,7 +66,10 @@ def fit_pair_model(
     """
     marked = rows.withColumn("valid", all_finite(*features))
     tests = ("valid AND label = 0", "valid AND label = 1", "NOT valid")
-    census = Census(*marked.selectExpr(*(f"count_if({test})" for test in tests)).first())
+    sizes = ", ".join(f"sum(if(valid, abs(double({name})), 0))" for name in features)
+    counted = (f"count_if({test})" for test in tests)
+    *counts, totals = marked.selectExpr(*counted, f"array({sizes})").first()
+    census = Census(*counts)
     if is_strict(on_invalid) and census.skipped:
         raise InvalidFeatureError(f"{INVALID_FEATURE} ({census.skipped} pairs in all)")
     if not census.usable:
@@ -79,7 +81,8 @@ def fit_pair_model(
     share = 0.5 if balanced else census.positives / census.usable
     weights = ((1 - share) / census.negatives, share / census.positives)
     descent = Descent(share, ridge=np.zeros(len(features)))
-    descent.trial, descent.centre = _fit_sample(usable, features, census, descent)
+    sample = _starting_sample(usable, dict(zip(features, totals, strict=True)), census)
+    descent.trial, descent.centre = _fit_sample(sample, features, descent)
     while not descent.done and descent.passes < MAX_PASSES:
         loss, gradient, hessian = _loss_and_derivatives(usable, features, weights, descent)
         descent.update(loss, gradient, hessian, recentre=True)
@@ -104,26 +107,38 @@ def fitted_model(features: Sequence[str], census: Census, descent: Descent | Non
     return PairModel(features, weights, summary)
 
 
+def _starting_sample(rows: DataFrame, totals: dict[str, float], census: Census) -> DataFrame:
+    """A repeatable sample of bounded size, with each row's ``chance`` of being in it.
+
+    Both labels get the same share. Rows are also drawn in proportion to the size of each feature,
+    whose ``totals`` are given: a start that knows nothing of the far outliers is a bad one.
+    """
+    shares = [f"1 / if(label = 1, {census.positives}, {census.negatives})"] + [
+        f"abs(double({name})) / double('{total * 2 * len(totals)!r}')"
+        for name, total in totals.items()
+        if total > 0
+    ]
+    return rows.selectExpr(
+        f"xxhash64({', '.join(PAIR_IDS)}) / pow(2, 64) + 0.5 AS draw",
+        f"least({_START_ROWS_PER_LABEL} * ({' + '.join(shares)}), 1) AS chance",
+        "label",
+        *totals,
+    ).where("draw <= chance")
+
+
 def _fit_sample(
-    rows: DataFrame, features: Sequence[str], census: Census, fresh: Descent
+    sample: DataFrame, features: Sequence[str], fresh: Descent
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Point and centre of the fit to a bounded sample of each label, found in one task."""
+    """Point and centre of the fit to the sample, found in one task."""
 
-    def fit(sample: pa.Table) -> pa.Table:
-        descent, sample = copy.copy(fresh), sample.sort_by("draw")
-        x = np.array([sample[name].to_numpy() for name in features], float)
+    def fit(rows: pa.Table) -> pa.Table:
+        descent, rows = copy.copy(fresh), rows.sort_by("draw")
+        x = np.array([rows[name].to_numpy() for name in features], float)
         with np.errstate(over="ignore", invalid="ignore"):
-            descent.run(x, sample["label"].to_numpy())
+            descent.run(x, rows["label"].to_numpy(), rows["chance"].to_numpy())
         return pa.table({"point": [descent.point], "centre": [descent.centre]})
 
-    label_rows = f"if(label = 1, {census.positives}, {census.negatives})"
-    fits = (
-        rows.select((F.xxhash64(*PAIR_IDS) / 2.0**64 + 0.5).alias("draw"), "label", *features)
-        .where(f"draw * {label_rows} <= {_START_ROWS_PER_LABEL}")
-        .groupBy()
-        .applyInArrow(fit, "point array<double>, centre array<double>")
-        .collect()
-    )
+    fits = sample.groupBy().applyInArrow(fit, "point array<double>, centre array<double>").collect()
     point, centre = fits[0] if fits else (fresh.point, fresh.centre)
     return np.array(point), np.array(centre)
 

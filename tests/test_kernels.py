@@ -158,7 +158,7 @@ def test_descent_recovers_from_a_start_far_from_the_optimum():
     for start in ([0.0, 0.0, 0.0], [50.0, -400.0, 90.0]):
         descent = Descent(label.mean(), ridge=np.zeros(2))
         descent.trial = np.array(start)
-        descent.run(x.T, label)
+        descent.run(x.T, label, chance=np.ones(5000))
         fits.append(descent.point)
     assert fits[1] == pytest.approx(fits[0], abs=1e-8)
     assert fits[0] == pytest.approx([-1, 2, 0], abs=0.15)

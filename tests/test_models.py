@@ -8,6 +8,7 @@ import pytest
 
 from cabshare.models import evaluation, fitting, forest, mllib
 from cabshare.models.fitting import NoTrainingPairsError, fit_pair_model
+from cabshare.models.leak_free import fit_leak_free_model
 from cabshare.models.pair_model import PairModel
 from cabshare.models.recommend import recommend_partners
 from cabshare.models.training_data import LEAK_FREE_FEATURES as FEATURES
@@ -69,6 +70,18 @@ def test_the_starting_sample_leaves_few_passes_over_all_pairs(spark, busy_city_d
         assert 1 <= fit_pair_model(rows, features).summary.passes <= 4
 
 
+def test_the_starting_sample_does_not_miss_far_outliers(spark, busy_city_dir):
+    # Made up: a meter fault of ten million miles, in just one pair of each label.
+    wild = [
+        trip(-1, "2015-01-01 08:00:00", trip_distance=1e7),
+        trip(-2, "2015-01-01 08:10:00"),
+        trip(-3, "2015-01-01 08:10:00", lat=41.0),
+    ]
+    trips = timed_trips(taxi_trips(spark, busy_city_dir).union(trip_frame(spark, wild)))
+    with reusable_training_rows(trips) as rows:
+        assert fit_pair_model(rows).summary.passes <= 4
+
+
 def test_mllib_finds_the_same_model(city_rows):
     theirs = mllib.fit_mllib_model(mllib.assemble_features(city_rows, FEATURES, "skip"))
     ours = fit_pair_model(city_rows, FEATURES).terms
@@ -84,6 +97,15 @@ def test_constant_and_duplicated_features_do_not_derail_the_fit(city_rows, city_
     assert terms["trip_a"] + terms["again"] == pytest.approx(slope)
 
 
+def test_far_outliers_do_not_end_the_leak_free_fit_early(spark, city_dir):
+    # Made-up meter faults. Long trips share less, so these leave the optimum where it was.
+    wild = [trip(-n, f"2015-01-01 08:0{n}:00", lat=40.0 + n, trip_distance=1e9) for n in (1, 2)]
+    alone = trip(-3, "2009-01-01 08:00:00", trip_distance=1e15)
+    trips = timed_trips(taxi_trips(spark, city_dir).union(trip_frame(spark, [*wild, alone])))
+    beta = logistic_fit(all_pairs(city_dir, "usable"), FEATURES)
+    assert list(fit_leak_free_model(trips).terms.values()) == pytest.approx(beta, abs=1e-6)
+
+
 def test_a_model_is_loaded_exactly_as_saved(spark, tmp_path):
     model = PairModel(["x", "y"], [0.1 + 0.2, -1e-300, 12345.678])
     model.save(str(tmp_path / "model"))
