@@ -1,5 +1,7 @@
 """Grouping, pairing off and pooling the trips of one task. Points come sorted by trip id."""
 
+from collections import Counter
+
 import numpy as np
 
 from cabshare.kernels.points import Points
@@ -80,6 +82,26 @@ def match_on_spot(time: np.ndarray, cut_off: np.ndarray, unbroken: int) -> np.nd
     return np.array(accepted, np.int64).reshape(-1, 2)
 
 
+def certain_matches(ends: np.ndarray, places: np.ndarray, alone: np.ndarray) -> np.ndarray:
+    """Which of some pairs, given in their order, ``match_closest_first`` is sure to accept.
+
+    Each argument has a row per pair and a column per end. ``places`` counts the better pairs of
+    that end, among all there are, or is -1 if unknown. An end that is not ``alone`` stands for
+    several trips and is not used up by one match. A pair is certain once all better pairs of both
+    its ends are seen to fail.
+    """
+    used, failed = set(), Counter()
+    accepted = np.zeros(len(ends), bool)
+    for index, ((a, b), better) in enumerate(zip(ends.tolist(), places.tolist(), strict=True)):
+        if a in used or b in used:
+            failed[a] += 1
+            failed[b] += 1
+        elif better == [failed[a], failed[b]]:
+            accepted[index] = True
+            used.update(ends[index, alone[index]].tolist())
+    return accepted
+
+
 def fill_cabs(points: Points, party: np.ndarray, seats: int, radius: float) -> np.ndarray:
     """For each trip, the lowest index in its cab.
 

@@ -8,19 +8,26 @@ this order is certain to accept, step by step across the cluster, until it is qu
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabshare.columns import HOUR, PAIR_IDS, POSITION, SHARING_RADIUS
 from cabshare.functions.numeric import all_finite
-from cabshare.kernels.graphs import match_closest_first, match_on_spot
+from cabshare.kernels.graphs import certain_matches, match_closest_first, match_on_spot
 from cabshare.kernels.points import Points
 from cabshare.operators.grouped import POINT_COLUMNS, solve_groups, solve_quiet_hours
+from cabshare.operators.joins import Grid
+from cabshare.operators.pairs import distance_between, pickup_axes
 from cabshare.operators.partners import nearest_partners
 from cabshare.operators.skew import lookup, split_by_size, with_position
 from cabshare.settings import QUIET_TRIPS, TASK_ROWS
 from cabshare.sources.storage import materialize
 
+# Each step looks at this many of a spot's best pairs; the others wait for a later step.
+_CHOICES = 4
+
+_END = ("trip_id", *POSITION)
 _SPOT = (*HOUR, *POSITION)
 _MATCH = (*PAIR_IDS, *HOUR, "pickup_distance")
 _KERNEL_OUTPUT = "trip_id_a bigint, trip_id_b bigint, pickup_distance double"
@@ -42,7 +49,7 @@ def greedy_matching(trips: DataFrame, radius: float = SHARING_RADIUS) -> DataFra
         if crowded is None:
             return reduce(DataFrame.union, (part.select(*_MATCH) for part in accepted))
         if spots_settled:
-            matches, crowded = _match_mutual_choices(crowded, radius)
+            matches, crowded = _match_across_spots(crowded, radius)
         else:
             matches, spots_settled = _match_on_spots(crowded)
         matches = materialize(matches, "matches")
@@ -83,49 +90,75 @@ def _front_of_spots(trips: DataFrame) -> DataFrame:
     )
 
 
-def _match_mutual_choices(trips: DataFrame, radius: float) -> tuple[DataFrame, DataFrame]:
-    """The pairs that both of their trips rank first, and the trips that still have any partner.
+def _match_across_spots(trips: DataFrame, radius: float) -> tuple[DataFrame, DataFrame]:
+    """The matches that are certain by now, and the trips that still have any partner.
 
-    By now all trips of a spot have the same time, so the spot's lowest id chooses for them.
+    At this stage all trips of a spot have the same time, so its lowest id, the head, stands for it.
     """
-    spots = materialize(
-        trips.groupBy(*_SPOT, "pickup_datetime").agg(F.min("trip_id").alias("trip_id")), "spots"
-    )
-    as_a = nearest_partners(spots, 2, radius, "later", count=False).selectExpr(
-        *HOUR, "trip_id", "struct(pickup_distance, trip_id AS a, partner_id AS b) AS pair"
-    )
-    as_b = nearest_partners(spots, 2, radius, "earlier", count=False).selectExpr(
-        *HOUR, "trip_id", "struct(pickup_distance, partner_id AS a, trip_id AS b) AS pair"
-    )
-    choices = materialize(
-        as_a.union(as_b)
-        .groupBy(*HOUR, "trip_id")
-        .agg(F.sort_array(F.collect_list("pair")).alias("pairs"))
-        .selectExpr(
-            "trip_id AS head",
-            "pairs[0] AS pair",
-            "pairs[0].pickup_distance <=> get(pairs, 1).pickup_distance AS tied",
-        ),
-        "choices",
-    )
-    mutual = (
-        choices.groupBy("pair")
-        .agg(F.count("*").alias("votes"), F.bool_or("tied").alias("tied"))
-        .where("votes = 2")
-    )
-    verdicts = (
-        spots.selectExpr(*_SPOT, "trip_id AS head")
-        .join(choices.drop("tied"), "head")
-        .join(mutual, "pair", "left")
+    spots = trips.groupBy(*_SPOT, "pickup_datetime").agg(
+        F.min("trip_id").alias("trip_id"), F.count("*").alias("copies")
     )
+    choices = materialize(_first_choices(materialize(spots, "spots"), radius), "choices")
+    accepted = _certain_pairs(choices).selectExpr("explode(array(a, b)) AS head", "a", "b", "tied")
+    verdicts = choices.select(*_SPOT, "head").join(accepted, "head", "left")
     hopeful = materialize(lookup(trips, verdicts, _SPOT, "inner"), "hopeful")
 
     # If nothing else lies as close, the two spots go on to match their second trips, and so on.
-    in_line = with_position(hopeful.where("votes = 2 AND (NOT tied OR trip_id = head)"), ["head"])
+    in_line = hopeful.where("NOT tied OR (tied AND trip_id = head)")
     matches = (
-        in_line.groupBy(*HOUR, "pair", "position")
-        .agg(*(F.expr(f"max(if(head = pair.{s}, trip_id, NULL)) AS trip_id_{s}") for s in "ab"))
+        with_position(in_line, ["head"])
+        .groupBy(*HOUR, "a", "b", "position")
+        .agg(*(F.expr(f"max(if(head = {s}, {c}, NULL)) AS {c}_{s}") for s in "ab" for c in _END))
         .dropna(subset=list(PAIR_IDS))
-        .select(*PAIR_IDS, *HOUR, "pair.pickup_distance")
+        .select(*PAIR_IDS, *HOUR, distance_between().alias("pickup_distance"))
     )
     return matches, hopeful.select(*trips.columns)
+
+
+def _first_choices(spots: DataFrame, radius: float) -> DataFrame:
+    """For each spot with a partner: its best ``pairs`` in order, and a ``block`` of its area."""
+    grid = Grid(pickup_axes(radius), width=4)
+    block = f"struct({', '.join(grid.columns)}, position DIV {TASK_ROWS.of(spots)}) AS block"
+    blocked = with_position(grid.home(spots), [*HOUR, *grid.columns])
+    as_a = nearest_partners(spots, _CHOICES, radius, "later", count=False).selectExpr(
+        "trip_id", "struct(pickup_distance AS distance, trip_id AS a, partner_id AS b) AS pair"
+    )
+    as_b = nearest_partners(spots, _CHOICES, radius, "earlier", count=False).selectExpr(
+        "trip_id", "struct(pickup_distance AS distance, partner_id AS a, trip_id AS b) AS pair"
+    )
+    return (
+        as_a.union(as_b)
+        .groupBy("trip_id")
+        .agg(F.slice(F.sort_array(F.collect_list("pair")), 1, _CHOICES).alias("pairs"))
+        .join(blocked, "trip_id")
+        .selectExpr(*_SPOT, "trip_id AS head", "copies", "pairs", block)
+    )
+
+
+def _certain_pairs(choices: DataFrame) -> DataFrame:
+    """The chosen pairs ``(a, b)`` that their block can tell to be accepted.
+
+    A pair is ``tied`` if the next choice of either spot may be just as close.
+    """
+    tied = f"place = {_CHOICES - 1} OR pair.distance <=> get(pairs, place + 1).distance"
+    pairs = (
+        choices.selectExpr("*", "posexplode(pairs) AS (place, pair)")
+        .selectExpr(*HOUR, "head", "copies", "block", "place", "pair.*", f"{tied} AS tied")
+        .groupBy(*HOUR, "distance", "a", "b")
+        .agg(
+            F.min("block").alias("block"),
+            F.bool_or("tied").alias("tied"),
+            *(F.expr(f"max(if(head = {s}, place, -1)) AS place_{s}") for s in "ab"),
+            *(F.expr(f"bool_or(head = {s} AND copies = 1) AS alone_{s}") for s in "ab"),
+        )
+    )
+
+    def decide(block: pa.Table) -> pa.Table:
+        block = block.sort_by([(name, "ascending") for name in ("distance", "a", "b")])
+        ends, places, alone = (
+            np.column_stack([block[prefix + side].to_numpy() for side in "ab"])
+            for prefix in ("", "place_", "alone_")
+        )
+        return block.filter(certain_matches(ends, places, alone)).select(["a", "b", "tied"])
+
+    return pairs.groupBy(*HOUR, "block").applyInArrow(decide, "a bigint, b bigint, tied boolean")

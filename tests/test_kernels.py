@@ -82,6 +82,21 @@ def test_closest_first_equals_the_plain_loop(points):
     assert set(matches) == brute_force.greedy_matches(edges)
 
 
+@thorough
+@given(point_sets(), st.sampled_from([0.3, 0.8, 1.0]))
+def test_matches_certain_from_some_pairs_are_true_matches(points, share_shown):
+    edges = sorted((points.take(a).distance_to(points.take(b)), a, b) for a, b in edges_of(points))
+    ends = np.array([edge[1:] for edge in edges], int).reshape(-1, 2)
+    places, seen = np.zeros_like(ends), np.zeros(points.size, int)
+    for index, pair in enumerate(ends):
+        places[index] = seen[pair]
+        seen[pair] += 1
+    shown = np.random.default_rng(0).random(len(ends)) < share_shown
+    certain = graphs.certain_matches(ends[shown], places[shown], np.ones_like(ends[shown], bool))
+    found, expected = set(map(tuple, ends[shown][certain])), brute_force.greedy_matches(edges)
+    assert found == expected if share_shown == 1 else found <= expected
+
+
 @thorough
 @given(point_sets(spans=[0.0]), st.integers(1, 130), st.integers(1, 3))
 def test_a_spot_matched_piece_by_piece_equals_the_plain_loop(points, unbroken, per_time):

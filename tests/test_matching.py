@@ -5,6 +5,7 @@ import pytest
 
 from cabshare.models.meeting_points import choose_meeting_points
 from cabshare.operators.components import connected_components
+from cabshare.operators.greedy_matching import greedy_matching
 from cabshare.operators.maximum_matching import maximum_matching
 from cabshare.operators.trips import timed_trips
 from cabshare.queries import matching
@@ -27,6 +28,13 @@ def test_greedy_matching_equals_going_through_all_pairs(spark, data_dir):
     assert len(result.merge(shareable, on=list(result.columns))) == len(result)
 
 
+def test_a_long_chain_of_ties_in_a_crowded_hour_is_matched_at_once(spark, settings):
+    settings({"spark.cabshare.quietTrips": 10})
+    chain = [trip(n, f"08:{n // 60:02d}:{n % 60:02d}", -74 + n / 2**16) for n in range(3000)]
+    matches = greedy_matching(timed_trips(trip_frame(spark, chain))).select(*IDS).collect()
+    assert sorted(matches) == [(n, n + 1) for n in range(0, 3000, 2)]
+
+
 def assert_true_maxima(result, data_dir):
     hour = ["pickup_date", "pickup_hour"]
     sizes = brute_force.select(data_dir, "FROM trips").groupby(hour).size()
