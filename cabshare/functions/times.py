@@ -40,6 +40,11 @@ def month_label(date: Column | str) -> Column:
     return F.substring(as_column(date).cast("string"), 1, 7)
 
 
+def minute_text(value: Column | str) -> Column:
+    """A valid time's text without its seconds. Times of two minutes sort as these texts do."""
+    return F.substring_index(as_column(value).cast("string"), ":", 2)
+
+
 def wall_clock_micros(timestamp: Column | str) -> Column:
     """Microseconds since 1970 as a wall clock counts them, so every day has 24 hours."""
     elapsed = as_column(timestamp) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")

@@ -13,30 +13,35 @@ _LEAF_MEMBERS = 16
 _LEAF_COMPARISONS = 1 << 15
 
 
-def count_within(probes: Points, members: Points, radius: float) -> np.ndarray:
-    """Each probe's members closer than ``radius``: a row of the later ones, then of the earlier."""
-    later, earlier = counts = np.zeros((2, probes.size), np.int64)
+def count_within(probes: Points, members: Points, copies: np.ndarray, radius: float) -> np.ndarray:
+    """Each probe's members closer than ``radius``: a row of the later ones, then of the earlier.
 
-    def visit(box: Points, active: np.ndarray) -> None:
+    A member counts as many times as it has ``copies``.
+    """
+    later, earlier = counts = np.zeros((2, probes.size))
+
+    def visit(box: Points, weight: np.ndarray, active: np.ndarray) -> None:
         asking = probes.take(active)
         if _is_leaf(box, active):
             rows = box.as_rows()
             close = asking.distance_to(rows) < radius
-            later[active] += (close & (asking.time < rows.time)).sum(axis=0, dtype=np.int32)
-            earlier[active] += (close & (asking.time > rows.time)).sum(axis=0, dtype=np.int32)
+            later[active] += weight @ (close & (asking.time < rows.time))
+            earlier[active] += weight @ (close & (asking.time > rows.time))
             return
         covered = _farthest(asking, box) < radius
-        times = asking.time[covered]
-        later[active[covered]] += box.size - np.searchsorted(box.time, times, "right")
-        earlier[active[covered]] += np.searchsorted(box.time, times, "left")
+        times, before = asking.time[covered], np.cumulative_sum(weight, include_initial=True)
+        later[active[covered]] += before[-1] - before[np.searchsorted(box.time, times, "right")]
+        earlier[active[covered]] += before[np.searchsorted(box.time, times, "left")]
         on_rim = active[~covered & (_closest(asking, box) < radius)]
         if len(on_rim):
-            for half in _halves(box):
-                visit(half, on_rim)
+            low = _lower_half(box)
+            for half in (low, ~low):
+                visit(box.take(half), weight[half], on_rim)
 
     if members.size:
-        visit(members.take(np.argsort(members.time)), np.argsort(probes.time))
-    return counts
+        in_time = np.argsort(members.time)
+        visit(members.take(in_time), copies[in_time].astype(float), np.argsort(probes.time))
+    return counts.astype(np.int64)
 
 
 def nearest_within(
@@ -69,7 +74,8 @@ def nearest_within(
             best_id[active] = np.take_along_axis(ids, kept, 1)
             return
         # Each probe looks in its nearer half first, which usually rules out the other.
-        low, high = _halves(box)
+        half = _lower_half(box)
+        low, high = box.take(half), box.take(~half)
         low_first = _closest(asking, low) <= _closest(asking, high)
         visit(low, active[low_first])
         visit(high, active)
@@ -85,12 +91,12 @@ def _is_leaf(box: Points, active: np.ndarray) -> bool:
     return box.size <= _LEAF_MEMBERS or box.size * len(active) <= _LEAF_COMPARISONS
 
 
-def _halves(box: Points) -> tuple[Points, Points]:
-    """Split across the longer side. Both halves keep the order of the box."""
+def _lower_half(box: Points) -> np.ndarray:
+    """A mask that splits the box across its longer side; equal positions split by their order."""
     along = box.x if np.ptp(box.x) >= np.ptp(box.y) else box.y
     low = np.zeros(box.size, bool)
     low[np.argsort(along, kind="stable")[: box.size // 2]] = True
-    return box.take(low), box.take(~low)
+    return low
 
 
 def _closest(probes: Points, box: Points) -> np.ndarray:

@@ -9,7 +9,13 @@ from cabshare.kernels.additive import lowest_in_prefix
 from cabshare.kernels.points import Points
 from cabshare.models.pair_model import PairModel, probability_of
 from cabshare.models.training_data import LEAK_FREE_FEATURES, has_valid_features
-from cabshare.operators.grouped import TILE, deal_tiles, solve_groups, solve_quiet_hours
+from cabshare.operators.grouped import (
+    POINT_COLUMNS,
+    TILE,
+    deal_tiles,
+    solve_groups,
+    solve_quiet_hours,
+)
 from cabshare.operators.skew import split_by_size
 from cabshare.settings import QUIET_TRIPS
 
@@ -46,7 +52,7 @@ def recommend_partners(trips: DataFrame, model: PairModel, k: int = 3) -> DataFr
     quiet, crowded = split_by_size(rated, HOUR, QUIET_TRIPS.of(trips))
     offers = solve_quiet_hours(quiet, in_hour, _OFFER, inputs=_SCORES)
     if crowded is not None:
-        tiles = deal_tiles(crowded, crowded, HOUR)
+        tiles = deal_tiles(crowded, _contenders(crowded, k), HOUR)
         inputs = ["is_probe", *_SCORES]
         per_tile = solve_groups(tiles, [*HOUR, *TILE], in_tile, _OFFER, inputs=inputs)
         best_first = Window.partitionBy("trip_id").orderBy(F.desc("score"), "partner_id")
@@ -56,6 +62,18 @@ def recommend_partners(trips: DataFrame, model: PairModel, k: int = 3) -> DataFr
     return offers.withColumn("probability", probability).drop("score")
 
 
+def _contenders(trips: DataFrame, k: int) -> DataFrame:
+    """The trips that anyone could be offered: the best ``k`` of each pickup time on either side."""
+    same_time = Window.partitionBy(*HOUR, "pickup_datetime")
+    as_a, as_b = (
+        trips.withColumn("rank", F.row_number().over(same_time.orderBy(F.desc(score), "trip_id")))
+        .where(f"rank <= {k}")
+        .select(*HOUR, *POINT_COLUMNS, *_SCORES)
+        for score in _SCORES
+    )
+    return as_a.union(as_b).distinct()
+
+
 def _best_offers(
     points: Points,
     askers: np.ndarray,

@@ -82,7 +82,7 @@ def deal_tiles(probes: DataFrame, members: DataFrame, keys: Sequence[str]) -> Da
     """
     limit = TASK_ROWS.of(probes)
     rows = probes.selectExpr("*", "true AS is_probe")
-    rows = rows.unionByName(members.selectExpr("*", "false AS is_probe"))
+    rows = rows.unionByName(members.selectExpr("*", "false AS is_probe"), allowMissingColumns=True)
     lanes = rows.groupBy(*keys).agg(
         F.expr(f"ceil(count_if(is_probe) / {limit}) AS probe_lanes"),
         F.expr(f"ceil(count_if(NOT is_probe) / {limit}) AS member_lanes"),

@@ -76,11 +76,11 @@ def partner_tallies(
     if crowded is None:
         return tallies
 
-    def tally(probes: Points, members: Points, classes: np.ndarray):
-        values, class_of = np.unique(classes, return_inverse=True)
+    def tally(probes: Points, members: Points, copies: np.ndarray, classes: np.ndarray):
+        values = np.unique(classes)
         within = [
-            [count_within(probes, members.take(class_of == index), r) for r in radii]
-            for index in range(len(values))
+            [count_within(probes, members.take(mask), copies[mask], radius) for radius in radii]
+            for mask in (classes == value for value in values)
         ]
         shape = (len(values), len(radii), 2, probes.size)
         counts = np.diff(np.array(within, np.int64).reshape(shape), axis=1, prepend=0)
@@ -123,20 +123,24 @@ def nearest_partners(
     """
     related = _TIME_TEST[side]
 
-    def search(probes: Points, members: Points):
-        probe, place, partner_id, distance = nearest_within(probes, members, radius, k, related)
-        totals = [count_within(probes, members, radius).sum(axis=0)[probe]] if count else []
-        return probe, place + 1, partner_id, distance, *totals
+    def search(probes: Points, members: Points, copies: np.ndarray):
+        probe, place, *found = nearest_within(probes, members, radius, k, related)
+        if count:
+            found.append(count_within(probes, members, copies, radius).sum(axis=0)[probe])
+        return probe, place + 1, *found
+
+    def search_hour(points: Points):
+        return search(points, points, np.ones(points.size))
 
     trip = [*HOUR, "trip_id"]
     adds = "partner_rank int, partner_id bigint, pickup_distance double"
     adds += ", n_partners bigint" if count else ""
     quiet, crowded = _split_by_load(trips, HOUR)
-    nearest = solve_quiet_hours(quiet, lambda points: search(points, points), adds, trip)
+    nearest = solve_quiet_hours(quiet, search_hour, adds, trip)
     if crowded is None:
         return nearest
 
-    per_tile = _search_tiles(crowded, HOUR, radius, search, adds, trip)
+    per_tile = _search_tiles(crowded, HOUR, radius, search, adds, trip, ids_per_site=k)
     all_tiles = Window.partitionBy(*trip)
     if count:
         tile_total = F.expr("if(partner_rank = 1, n_partners, 0)")
@@ -161,18 +165,29 @@ def _search_tiles(
     adds: str,
     passes: Sequence[str],
     inputs: Sequence[str] = (),
+    ids_per_site: int = 1,
 ) -> DataFrame:
-    """Like ``solve_groups``, but calls ``search(probes, members, *member_inputs)`` on every tile.
+    """Like ``solve_groups``, but calls ``search(probes, members, copies, *inputs)`` on every tile.
 
-    A trip is a member of its own grid cell and a probe in every cell that it reaches.
+    A trip is a probe in every grid cell that it reaches, and a member of its own. Members that
+    agree in all but their id form a site, of which only the ``ids_per_site`` lowest are shown; the
+    lowest carries the number of all ``copies``.
     """
+    site = [*keys, *POSITION, "pickup_datetime", *inputs]
+    members = crowded.groupBy(*site).agg(F.min("trip_id"), F.count("*"))
+    members = members.toDF(*site, "trip_id", "copies")
+    if ids_per_site > 1:
+        rank = F.row_number().over(Window.partitionBy(*site).orderBy("trip_id"))
+        others = crowded.withColumn("rank", rank).where(f"rank > 1 AND rank <= {ids_per_site}")
+        members = members.union(others.selectExpr(*site, "trip_id", "0"))
+
     grid = Grid(pickup_axes(radius), width=4)
     cell = [*keys, *grid.columns]
-    tiles = deal_tiles(grid.reached(crowded), grid.home(crowded), cell)
+    tiles = deal_tiles(grid.reached(crowded), grid.home(members), cell)
 
     def solve(points: Points, is_probe: np.ndarray, *values: np.ndarray):
         member_values = (column[~is_probe] for column in values)
         probe, *columns = search(points.take(is_probe), points.take(~is_probe), *member_values)
         return np.nonzero(is_probe)[0][probe], *columns
 
-    return solve_groups(tiles, [*cell, *TILE], solve, adds, passes, ["is_probe", *inputs])
+    return solve_groups(tiles, [*cell, *TILE], solve, adds, passes, ["is_probe", "copies", *inputs])

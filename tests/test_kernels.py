@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cabshare.kernels import graphs, search
-from cabshare.kernels.additive import logistic_sums
+from cabshare.kernels.additive import Cohorts, logistic_sums
 from cabshare.kernels.blossom import MaximumMatching
 from cabshare.kernels.kmeans import cluster
 from cabshare.kernels.newton import Descent
@@ -44,10 +44,11 @@ def small_leaves():
 @thorough
 @given(point_sets())
 def test_counts_equal_comparing_everything(points):
-    ends = np.array(edges_of(points), int).reshape(-1, 2).T
-    expected = [np.bincount(end, minlength=points.size).tolist() for end in ends]
+    copies = points.ids % 3
+    a, b = np.array(edges_of(points), int).reshape(-1, 2).T
+    expected = [np.bincount(a, copies[b], points.size), np.bincount(b, copies[a], points.size)]
     with small_leaves():
-        assert search.count_within(points, points, RADIUS).tolist() == expected
+        assert np.array_equal(search.count_within(points, points, copies, RADIUS), expected)
 
 
 @thorough
@@ -150,10 +151,13 @@ def test_logistic_sums_equal_adding_up_every_pair(steepness):
     stop = start + rng.integers(0, 50, 200)
     ends = [(a, b) for a in range(200) for b in range(start[a], stop[a])]
     pairs = np.array([[1, *x[:, a], *x[:, b]] for a, b in ends])
+    trips = Cohorts(x, copies=rng.integers(1, 4, 200))
+    pairs = pairs.repeat([trips.copies[a] * trips.copies[b] for a, b in ends], axis=0)
     softplus = np.logaddexp(0, pairs @ beta)
     chance = np.exp(pairs @ beta - softplus)
     expected = softplus.sum(), chance @ pairs, (pairs.T * chance * np.exp(-softplus)) @ pairs
-    for found, wanted in zip(logistic_sums(x, x, beta, start, stop), expected, strict=True):
+    sums = logistic_sums(trips, trips, beta, start, stop)
+    for found, wanted in zip(sums, expected, strict=True):
         assert found == pytest.approx(wanted, rel=1e-9)
 
 
