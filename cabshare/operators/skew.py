@@ -6,8 +6,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabshare.settings import BROADCAST_ROWS, TASK_ROWS
-from cabshare.sources.storage import materialize
+from cabshare.settings import BROADCAST_BYTES, BROADCAST_ROWS, TASK_ROWS
+from cabshare.sources.storage import materialize, stored_bytes
 
 _MAX_SLICES = 20_000
 _MAX_PARTITIONS = 200_000
@@ -18,15 +18,14 @@ _PROBES_PER_LIMIT = 64
 def evaluated(facts: DataFrame) -> DataFrame | None:
     """Compute a narrow table once and make it ready for joins; None if it has no rows.
 
-    A short table is broadcast. A long one is stored, and Spark shuffles it like any other.
+    The table is stored and measured. A small one is broadcast, and Spark shuffles any other.
     """
-    limit = BROADCAST_ROWS.of(facts)
-    head = facts.limit(limit + 1).toArrow()
-    if head.num_rows == 0:
+    stored = materialize(facts, "facts")
+    n_rows = stored.count()
+    if n_rows == 0:
         return None
-    if head.num_rows <= limit:
-        return F.broadcast(facts.sparkSession.createDataFrame(head, facts.schema))
-    return materialize(facts, "facts")
+    small = n_rows <= BROADCAST_ROWS.of(facts) and stored_bytes(stored) <= BROADCAST_BYTES.of(facts)
+    return F.broadcast(stored) if small else stored
 
 
 def joinable(facts: DataFrame) -> DataFrame:

@@ -34,8 +34,9 @@ QUIET_TRIPS = Limit("spark.cabshare.quietTrips", 4_000)
 # Rows of one group that a task sorts or indexes; larger groups are cut into slices.
 TASK_ROWS = Limit("spark.cabshare.taskRows", 50_000)
 
-# A table is broadcast only after it has been counted and found to be at most this long.
+# A table is broadcast only after it has been stored and found to be within both of these.
 BROADCAST_ROWS = Limit("spark.cabshare.broadcastRows", 200_000)
+BROADCAST_BYTES = Limit("spark.cabshare.broadcastBytes", 8_000_000)
 
 
 @contextmanager

@@ -3,14 +3,25 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cabshare.settings import overridden
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# The tables written so far by the innermost running ``releases_intermediates`` function.
+_intermediates: ContextVar[list[str] | None] = ContextVar("intermediates", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -36,10 +47,50 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     """
     spark = frame.sparkSession
     path = scratch_path(spark, label)
-    frame.write.parquet(path)
+    written = _intermediates.get()
+    with overridden(spark, {} if written is None else {_SHUFFLE_CLEANUP: "true"}):
+        frame.write.parquet(path)
+    if written is not None:
+        written.append(path)
     return spark.read.schema(frame.schema).parquet(literal_path(path))
 
 
+def releases_intermediates(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a job of many steps so that it holds no more disk than it still needs.
+
+    Each step's shuffle files go as soon as its table is written. When the job returns, the tables
+    that this very call materialized are deleted, except those that its result reads.
+    """
+
+    @wraps(job)
+    def run(*arguments, **options) -> DataFrame:
+        written: list[str] = []
+        scope = _intermediates.set(written)
+        try:
+            result = job(*arguments, **options)
+        finally:
+            _intermediates.reset(scope)
+        needed = {file.rsplit("/", 2)[-2] for file in result.inputFiles()} if written else set()
+        for path in written:
+            if path.rsplit("/", 1)[-1] not in needed:
+                storage, location = file_system(result.sparkSession, path)
+                storage.delete(location, True)
+            elif (outer := _intermediates.get()) is not None:
+                outer.append(path)
+        return result
+
+    return run
+
+
+def stored_bytes(table: DataFrame) -> int:
+    """The size on disk of a table that ``materialize`` returned."""
+    files = table.inputFiles()
+    if not files:
+        return 0
+    storage, location = file_system(table.sparkSession, unquote(files[0]))
+    return storage.getContentSummary(location.getParent()).getLength()
+
+
 def literal_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """A few rows held in the plan itself, so reading them starts no Python worker."""
     struct = StructType.fromDDL(schema)
