@@ -1,5 +1,6 @@
 """Compare a Spark result with a DuckDB statement over the same tables."""
 
+from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
@@ -8,20 +9,30 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-TABLES = ("taxi_trips", "trip_deliveries", "location_trips", "taxi_zones", "dataset_files")
+TABLES = (
+    "taxi_trips",
+    "trip_deliveries",
+    "trip_arrivals",
+    "location_trips",
+    "taxi_zones",
+    "dataset_files",
+)
 
 
-def run_sql(data_dir: str, sql: str) -> pa.Table:
-    """The result of ``sql`` with the directory's tables as views."""
+def run_sql(data_dir: str, sql: str, tables: Sequence[str] = TABLES) -> pa.Table:
+    """The result of ``sql`` over the directory's ``tables``, each a file or a folder of files."""
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in tables:
             if (path := Path(data_dir) / f"{name}.parquet").exists():
-                connection.execute(f"CREATE TABLE {name} AS FROM read_parquet('{path}')")
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.execute(f"CREATE TABLE {name} AS FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    assert_same_rows(result.toArrow(), run_sql(data_dir, sql))
+def assert_matches_sql(
+    result: DataFrame, data_dir: str, sql: str, tables: Sequence[str] = TABLES
+) -> None:
+    assert_same_rows(result.toArrow(), run_sql(data_dir, sql, tables))
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
