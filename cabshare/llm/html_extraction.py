@@ -34,6 +34,9 @@ _PRIOR_SHARES = {
 }
 _PRIOR_TOKENS = 20
 
+# How often markup that announces an article is taken to say nothing about where the content is.
+_MISLEADING = 0.02
+
 
 class TokenWeights:
     """What each word adds to a region and each tag takes from it.
@@ -49,8 +52,12 @@ class TokenWeights:
         self.weights = {}
         for name, prior in _PRIOR_SHARES.items():
             overall = _share(counts.get((_ANYWHERE, name)), prior)
-            shares = {zone: _share(counts.get((zone, name)), overall) for zone in (ARTICLE, UNMARKED)}
-            for zone, share in (shares | {_ANYWHERE: overall}).items():
+            shares = {
+                _ANYWHERE: overall,
+                ARTICLE: _share(counts.get((ARTICLE, name)), 1 - _MISLEADING * (1 - overall)),
+                UNMARKED: _share(counts.get((UNMARKED, name)), _MISLEADING * overall),
+            }
+            for zone, share in shares.items():
                 is_text = name in (WORDS, LINK_WORDS)
                 self.weights[zone, name] = -math.log1p(-share) if is_text else math.log(share)
 

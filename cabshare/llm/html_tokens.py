@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 # Where a token stands: nothing known, in markup that announces the article, or in page furniture.
 UNMARKED, ARTICLE, FURNITURE = "unmarked", "article", "furniture"
+_MAIN = "main"
 
 # The names of text tokens. All other tokens are named after their tag.
 WORDS, LINK_WORDS = "#words", "#link"
@@ -23,6 +24,7 @@ _FURNITURE_TAGS = frozenset(
     "aside button dialog footer form label menu nav select textarea".split()
 )
 _SELF_ENDING_TAGS = frozenset("dd dt li option td th tr".split())
+_WITHIN_PARAGRAPHS = INLINE_TAGS | _VOID_TAGS | _UNSEEN_TAGS
 
 # Words by which authors name furniture and articles in class, id and role attributes.
 _FURNITURE_NAMES = re.compile(
@@ -32,10 +34,11 @@ _FURNITURE_NAMES = re.compile(
     r"|pagination|popup|promo|related|replies|share|sidebar|social|sponsor[a-z]*|subscribe)"
     r"(?![a-z])"
 )
-_HEADER_NAMES = re.compile(r"(?<![a-z])header(?![a-z])")
+_HEADER_NAMES = re.compile(r"(?<![a-z])(?<!post-)(?<!entry-)(?<!article-)header(?![a-z])")
 _ARTICLE_NAMES = re.compile(
     r"(?<!\S)(article|content|entry|main|post|story)([-_]?(body|content|text))?(?!\S)"
 )
+_CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
@@ -53,17 +56,20 @@ class Token(NamedTuple):
 def page_tokens(html: str | None) -> list[Token]:
     """The tokens of all that a reader sees, with character references decoded.
 
-    Furniture that is never closed, or that wraps the whole page, ends where ``<main>`` begins, or
-    where ``<article>`` does if the page would otherwise have no text at all.
+    The article is what ``<article>`` encloses or, failing that, ``<main>`` and the like. Furniture
+    that is never closed ends where ``<main>`` begins. If all text lies in furniture, as on a page
+    that is one large form, the page is read again, trusting ``<article>`` and overlooking forms.
     """
     html = _ENDLESS_REFERENCE.sub("\ufffd", html or "")
-    for trusted in ({"main"}, {"main", "article"}):
-        reader = _Reader(trusted)
+    for lenient in (False, True):
+        reader = _Reader(lenient)
         reader.feed(html)
         reader.close()
-        if any(token.text.strip() and token.zone != FURNITURE for token in reader.tokens):
+        zones_with_text = {token.zone for token in reader.tokens if token.text and token.count}
+        if zones_with_text - {FURNITURE}:
             break
-    return reader.tokens
+    main = UNMARKED if ARTICLE in zones_with_text else ARTICLE
+    return [token._replace(zone=main) if token.zone == _MAIN else token for token in reader.tokens]
 
 
 class _Element(NamedTuple):
@@ -75,9 +81,10 @@ class _Element(NamedTuple):
 class _Reader(HTMLParser):
     """Follows which elements are open, forgiving end tags that are missing or stray."""
 
-    def __init__(self, trusted: set[str]):
+    def __init__(self, lenient: bool):
         super().__init__()
-        self.trusted = trusted
+        self.lenient = lenient
+        self.furniture_tags = _FURNITURE_TAGS - {"form"} if lenient else _FURNITURE_TAGS
         self.tokens: list[Token] = []
         self.open = [_Element("", UNMARKED, False)]
         self.n_open: Counter[str] = Counter()
@@ -85,8 +92,8 @@ class _Reader(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         innermost = self.open[-1].tag
-        ends_paragraph = tag not in INLINE_TAGS and tag not in _VOID_TAGS | _UNSEEN_TAGS
-        if innermost == tag in _SELF_ENDING_TAGS or innermost == "p" and ends_paragraph:
+        ends_sibling = innermost == tag and tag in _SELF_ENDING_TAGS
+        if ends_sibling or (innermost == "p" and tag not in _WITHIN_PARAGRAPHS):
             self.handle_endtag(innermost)
         element = self._element(tag, dict(attrs))
         if tag not in _VOID_TAGS:
@@ -124,17 +131,21 @@ class _Reader(HTMLParser):
         names = ""
         if attributes and tag not in ("html", "body"):
             given = map(attributes.get, ("class", "id", "role", "itemprop"))
-            names = " ".join(filter(None, given)).lower()
+            names = _CAMEL_HUMP.sub("-", " ".join(filter(None, given))).lower()
             hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
             unseen = unseen or bool(hidden)
         return _Element(tag, self._zone(tag, names, zone), unseen or tag in _UNSEEN_TAGS)
 
     def _zone(self, tag: str, names: str, around: str) -> str:
-        if tag in self.trusted:
+        if tag == "article" and self.lenient:
             return ARTICLE
-        if around == FURNITURE or tag in _FURNITURE_TAGS or names and _FURNITURE_NAMES.search(names):
+        if tag == "main":
+            return ARTICLE if around == ARTICLE else _MAIN
+        if around == FURNITURE or tag in self.furniture_tags or _FURNITURE_NAMES.search(names):
             return FURNITURE
-        if tag == "header" or names and _HEADER_NAMES.search(names):
-            # An article's own header holds its headline.
-            return around if self.n_open["article"] else FURNITURE
-        return ARTICLE if tag == "article" or names and _ARTICLE_NAMES.search(names) else around
+        if tag == "article" or around == ARTICLE:
+            return ARTICLE
+        # Only here is a header furniture; an article's own holds its headline.
+        if tag == "header" or _HEADER_NAMES.search(names):
+            return FURNITURE
+        return _MAIN if _ARTICLE_NAMES.search(names) else around

@@ -67,6 +67,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
             F.coalesce("root", "address").alias("alias_group"),
             *_host_and_path(F.concat(F.lit("://"), "address")),
         )
+        .withColumn("host", F.regexp_replace("host", r"\.?:\d+$", ""))
     )
     inherited = (
         _fitting_rules(addresses, rules)
