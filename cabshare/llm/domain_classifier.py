@@ -14,7 +14,7 @@ _SMOOTHING = 0.5
 
 @dataclass(frozen=True)
 class DomainClassifier:
-    """``vocabulary`` has a ``word`` hash and its ``log_likelihoods``, one for each of ``domains``."""
+    """``vocabulary`` has a ``word`` hash and its ``log_likelihoods``, one per domain."""
 
     domains: tuple[str, ...]
     priors: tuple[float, ...]

@@ -42,8 +42,8 @@ class TokenWeights:
     """What each word adds to a region and each tag takes from it.
 
     With ``p`` the share of such tokens that are content in labelled pages, a word scores
-    ``-log(1 - p)`` and a tag ``log(p)``. So a paragraph tag costs almost nothing, a menu's tags cost
-    much, and link text earns little. On a page whose markup announces an article, shares are taken
+    ``-log(1 - p)`` and a tag ``log(p)``. So a paragraph tag costs little, a menu's tags cost
+    much, and link text earns least. On a page whose markup announces an article, shares are taken
     separately inside and outside of that markup; any other page is scored by the overall shares.
     """
 

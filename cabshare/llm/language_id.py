@@ -55,14 +55,14 @@ class LanguageModel:
             names[rows] = np.array(list(self.trees), object)[bits.argmin(axis=1)]
             scores[rows] = 1 / np.exp2(fewest[:, None] - bits).sum(axis=1)
             rates[rows] = fewest / pc.binary_length(texts).to_numpy()[rows]
-        columns = [pa.array(names, pa.string()), pa.array(scores), pa.array(rates, from_pandas=True)]
+        columns = [pa.array(names, pa.string()), scores, pa.array(rates, from_pandas=True)]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "bits_per_byte"])
 
 
 def fit_language_model(
     labelled: DataFrame, order: int = 3, max_contexts: int = 200_000
 ) -> LanguageModel:
-    """Count which byte follows each context of up to ``order`` bytes, per ``lang``, in all ``text``.
+    """Count per ``lang`` which byte follows each context of up to ``order`` bytes in ``text``.
 
     Rows with a null in either column teach nothing, and repeated rows count each time. To bound the
     model that is broadcast, only the ``max_contexts`` contexts with the largest share of their
@@ -101,7 +101,7 @@ def fit_language_model(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id``, ``lang_pred``, ``score`` and ``bits_per_byte`` for every row, from its text alone.
+    """``doc_id``, ``lang_pred``, ``score`` and ``bits_per_byte`` for every row, by its text.
 
     ``score`` is the language's posterior probability under equal priors; a tie goes to the first
     name. Texts of any length are read whole. A text that is null or has no letter is 'und' with a

@@ -86,7 +86,7 @@ class Detector:
 
 
 def entity_of(kind: Column, mention: Column) -> Column:
-    """What all spellings of one entity share: no case, separators, country code or gender ending."""
+    """A mention without case, separators, country code and gendered ending."""
     national = F.regexp_replace(mention, r"^(?:\+\d{1,3}[ .(-]|\+1|1[ .(-])", "")
     return (
         F.when(kind.isin("email", "given", "ip"), F.lower(mention))

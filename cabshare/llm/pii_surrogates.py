@@ -14,7 +14,7 @@ from cabshare.sources.storage import materialize, releases_intermediates
 
 _MAX_ATTEMPTS = 64
 
-# A character that fits a pattern is replaced by one of the alphabet beside it; the first fit counts.
+# A character is replaced by one of the alphabet beside the first pattern that it fits.
 _ALPHABETS = (
     (r"\d", "0123456789"),
     ("[aeiouà-æè-ïò-öù-ü]", "aeiou"),
@@ -56,7 +56,7 @@ def replace_personal_data(
 
     worth_a_look = (F.col("names") != "") | detector.may_hold_shape(text)
     found = texts.withColumn("names", detector.names_in(text)).select(
-        "row_key", "names", F.when(worth_a_look, F.regexp_extract_all(text, pattern, 0)).alias("all")
+        "row_key", F.when(worth_a_look, F.regexp_extract_all(text, pattern, 0)).alias("all")
     )
     found = materialize(found, "personal-data").where("size(all) > 0").dropDuplicates(["row_key"])
     mentions = (

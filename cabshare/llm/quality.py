@@ -125,7 +125,7 @@ def _ends_sentence(line: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """Hashes clear the texts without any repeat; in the others, the windows themselves are sorted."""
+    """Hashes clear the texts without a repeat; in the others, the windows are sorted as text."""
     n_windows = F.size(words) - WINDOW_WORDS + 1
     starts = F.sequence(F.lit(1), n_windows)
     hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, WINDOW_WORDS)))

@@ -34,7 +34,7 @@ _EXAMPLE_KEY = "example-key"
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The secrets in each document as ``kind:start:end``, with counts and a digest of the base kinds.
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the base kinds.
 
     ``spans`` cover whole matches; ``value_spans`` leave out the name that a secret is assigned to.
     """
@@ -179,6 +179,6 @@ def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text with look-alikes for personal data, keyed by ``SURROGATE_KEY_SETTING``."""
+    """Each text with look-alikes for personal data, keyed by ``SURROGATE_KEY_SETTING``."""
     key = spark.conf.get(SURROGATE_KEY_SETTING, _EXAMPLE_KEY)
     return replace_personal_data(read_table(spark, data_dir, "documents"), key)

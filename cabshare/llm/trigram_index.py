@@ -59,7 +59,7 @@ def trigram_query(pattern: str) -> TrigramQuery | None:
 def build_trigram_index(docs: DataFrame, trigrams: Collection[bytes] | None = None) -> DataFrame:
     """Postings of every ``trigram`` in ``text``, or only of the given ones.
 
-    Bit ``i`` of ``members`` stands for the ``doc_id`` ``64 * block + i``, and a null id counts as 0.
+    Bit ``i`` of ``members`` stands for the ``doc_id`` ``64 * block + i``; a null id counts as 0.
     A full index can be stored, best sorted by trigram, and then serves any later pattern.
     """
     codes = None if trigrams is None else [int.from_bytes(trigram) for trigram in trigrams]
@@ -72,7 +72,7 @@ def build_trigram_index(docs: DataFrame, trigrams: Collection[bytes] | None = No
 
 
 def search_index(index: DataFrame, queries: Mapping[int, TrigramQuery]) -> DataFrame:
-    """``posting_id`` of each document that any query selects, and the numbers of those ``queries``."""
+    """``posting_id`` of each selected document, and the numbers of its ``queries``."""
     wanted = reduce(operator.or_, (query.trigrams() for query in queries.values()))
     postings = F.map_from_entries(F.collect_list(F.struct("trigram", "members")))
     answers = [
@@ -106,11 +106,11 @@ def _postings(codes: list[int] | None, batches: Iterator[pa.RecordBatch]):
         places = np.flatnonzero(wanted[trigrams])
         owners = np.searchsorted(text.bounds, places, "right") - 1
         whole = places + 3 <= text.bounds[owners + 1]
-        ids = rows["id"].to_numpy()[owners[whole]]
-        found = pa.table({"trigram": trigrams[places[whole]], "block": ids >> 6, "bit": 1 << (ids & 63)})
+        ids, trigrams = rows["id"].to_numpy()[owners[whole]], trigrams[places[whole]]
+        found = pa.table({"trigram": trigrams, "block": ids >> 6, "bit": 1 << (ids & 63)})
         distinct = found.group_by(found.column_names, use_threads=False).aggregate([])
-        masks = distinct.group_by(["trigram", "block"], use_threads=False).aggregate([("bit", "sum")])
-        yield from masks.rename_columns({"bit_sum": "members"}).to_batches()
+        masks = distinct.group_by(["trigram", "block"], use_threads=False)
+        yield from masks.aggregate([("bit", "sum")]).rename_columns({"bit_sum": "members"}).to_batches()
 
 
 # Reading a part of a pattern gives all its spellings, or else a query, or None if it says nothing.

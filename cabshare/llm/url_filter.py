@@ -26,7 +26,9 @@ _TARGET = re.compile(
 
 
 @releases_intermediates
-def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
+def filter_urls(
+    pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None
+) -> DataFrame:
     """A ``verdict``, 'allow' or 'block', for every row of ``pages``.
 
     ``rules`` has ``host``, ``path`` and ``verdict``. A rule fits its host and all subdomains if the
@@ -106,9 +108,8 @@ def address(url: Column) -> Column:
 
 
 def _host_and_path(url: Column) -> tuple[Column, Column]:
-    host, path = (
-        F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/?#]*)([^?#]*)", part) for part in (1, 2)
-    )
+    url = F.coalesce(url, F.lit(""))
+    host, path = (F.regexp_extract(url, "://([^/?#]*)([^?#]*)", part) for part in (1, 2))
     return _ascii_lower(host).alias("host"), path.alias("path")
 
 

@@ -45,11 +45,12 @@ def test_each_stage_removes_its_own_cases(spark, side_tables):
         removed.append(before - {row.doc_id for row in docs.collect()})
     assert removed == [{40, 41}, {42}, {44}, {45}]
     assert docs.count() == 42
-    assert tuple(docs.where("doc_id = 43").first())[1:6] == (new_line, "aa", "web", len(new_line), "own")
+    shortened = docs.where("doc_id = 43").first()
+    assert shortened[1:6] == (new_line, "aa", "web", len(new_line), "own")
 
     mixed = corpus_pipeline.STAGES[-1][1](spark, docs, side_tables).collect()
-    tokens = [sum(len(row.text.split()) for row in mixed if row.lang == lang) for lang in ("aa", "bb")]
-    assert tokens[1] / sum(tokens) == pytest.approx(0.5, abs=0.08)
+    tokens = [row.lang for row in mixed for _ in row.text.split()]
+    assert tokens.count("bb") / len(tokens) == pytest.approx(0.5, abs=0.08)
 
 
 def test_an_empty_corpus_gives_an_empty_mix(spark, side_tables):

@@ -68,8 +68,9 @@ def test_query_flags_the_documents_that_quote_an_item(spark, corpus_dir):
 
 def test_odd_rows(spark):
     item = "one two three four five six seven eight nine ten"
-    items = benchmark(spark, [(9, item), (9, item), (4, item), (5, None), (6, "ab"), (None, "x y z")])
-    texts = [None, "", "ab", "pad " * 300_000 + item.upper(), item, item, "clean", "X, Y; Z", "clean"]
+    items = [(9, item), (9, item), (4, item), (5, None), (6, "ab"), (None, "x y z")]
+    items = benchmark(spark, items)
+    texts = [None, "", "ab", "pad " * 300_000 + item.upper(), item, item, "ok", "X, Y; Z", "ok"]
     docs = with_clashing_columns(documents(spark, texts, [0, 1, 2, 3, 4, 4, 4, None, None]))
 
     flagged = [tuple(row) for row in flag_contaminated(docs, items).collect() if row.contaminated]
@@ -81,7 +82,7 @@ def test_odd_rows(spark):
     ]
     kept = drop_contaminated(docs, items)
     assert kept.columns == docs.columns
-    assert sorted((row.text for row in kept.collect()), key=repr) == ["", "ab", "clean", "clean", None]
+    assert sorted((row.text for row in kept.collect()), key=repr) == ["", "ab", "ok", "ok", None]
 
 
 def test_empty_tables(spark):

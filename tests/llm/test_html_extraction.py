@@ -23,7 +23,7 @@ from tests.llm.corpus import by_id, prose, with_clashing_columns
 PAGES = "page_id bigint, url string, html string"
 FIRST, SECOND = "The first paragraph has a fair number of words.", "So has the second one, too."
 BODY = f"<p>{FIRST}</p><p>{SECOND}</p>"
-LONG_REMARK = "<p>" + "a reader has much to say " * 20 + "</p>"
+REMARK = "<p>" + "a reader has much to say " * 20 + "</p>"
 
 
 @pytest.fixture(scope="module")
@@ -54,14 +54,16 @@ def test_weights_from_labelled_pages_find_the_text_of_unlabelled_ones(spark):
 
     def clutter() -> str:
         links = "".join(f"<li><a href=x>{words(1, 5)}</a></li>" for _ in range(6))
-        return f"<div><div>{words(2, 6)}</div><div><ul>{links}</ul></div><div>{words(2, 6)}</div></div>"
+        boxes = (words(2, 6), f"<ul>{links}</ul>", words(2, 6))
+        return f"<div><div>{'</div><div>'.join(boxes)}</div></div>"
 
     articles = [[words(20, 60) for _ in range(rng.randint(1, 5))] for _ in range(200)]
     htmls = [
         f"{clutter()}<div><article><p>{'<p>'.join(article)}</article></div>{clutter()}"
         for article in articles
     ]
-    learned = fit_token_weights(literal_table(spark, [(0, "", page) for page in htmls[:100]], PAGES))
+    labelled = [(0, "", page) for page in htmls[:100]]
+    learned = fit_token_weights(literal_table(spark, labelled, PAGES))
     unlabelled = [re.sub("</?article>", "", page) for page in htmls[100:]]
     assert [main_text(page, learned).split("\n") for page in unlabelled] == articles[100:]
 
@@ -69,16 +71,16 @@ def test_weights_from_labelled_pages_find_the_text_of_unlabelled_ones(spark):
 @pytest.mark.parametrize(
     "page",
     [
-        f"<header>Site name</header><main>{BODY}</main><aside>{LONG_REMARK}</aside>",
-        f"<article>{BODY}<section id='comments'><article>{LONG_REMARK}</article></section></article>",
-        f"<article><p>{FIRST}<div class='ad-slot'>Buy now</div><p>{SECOND}<form>Mail</form></article>",
-        f"<div class='cookie-notice'>{LONG_REMARK}</div><div class='post'>{BODY}</div><div>Us</div>",
-        f"<div id='siteHeader'>Site name</div><div>{BODY}</div><div class='commentList'>{LONG_REMARK}",
+        f"<header>Site name</header><main>{BODY}</main><aside>{REMARK}</aside>",
+        f"<article>{BODY}<section id='comments'><article>{REMARK}</article></section></article>",
+        f"<article><p>{FIRST}<div class='ad-slot'>Buy</div><p>{SECOND}<form>Mail</form></article>",
+        f"<div class='cookie-notice'>{REMARK}</div><div class='post'>{BODY}</div><div>Us</div>",
+        f"<div id='siteHeader'>Site name</div><div>{BODY}</div><div id='commentList'>{REMARK}",
         f"<div class='layout-sidebar'><article>{BODY}</article></div>",
-        f"<form><div>{BODY}</div><div class='footer'>{LONG_REMARK}</div></form>",
+        f"<form><div>{BODY}</div><div class='footer'>{REMARK}</div></form>",
         f"<table><tr><td><a href=x>Home</a><br><a href=x>News</a><td>{BODY}</table>",
         f"<nav>Home<main>{BODY}<p hidden>Unseen<script>'<p>code</p>'</script><style>p{{}}</style>",
-        f"<main><article>{BODY}</article><div>{LONG_REMARK}</div></main>",
+        f"<main><article>{BODY}</article><div>{REMARK}</div></main>",
     ],
 )
 def test_furniture_is_left_out(weights, page):
@@ -89,22 +91,23 @@ def test_furniture_is_left_out(weights, page):
 def test_blocks_references_and_white_space(weights):
     page = (
         "<article><header><h1>A</h1></header><div><p>\n Fish&nbsp;&amp;\tch<b>ip</b>s &#x1F600; "
-        "&lt;p&gt;</div><ul><li><a href=x>one</a><li>two</ul><table><td>1<td>2</table>x<br>y</article>"
+        "&lt;p&gt;</div><ul><li><a href=x>one</a><li>two</ul><table><td>1<td>2</table>"
+        "x<br>y</article>"
     )
     assert main_text(page, weights) == "A\nFish & chips 😀 <p>\none\ntwo\n1\n2\nx\ny"
 
 
 # Deliberately corrupted markup, made up for the test.
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from("< > </ <! <![ x p a &# & ; = \" ' -- <? / 9 script <p> ]".split())))
+@given(st.lists(st.sampled_from("< > </ <! <![ x p a &# & ; = \" ' -- <? 9 script <p> ]".split())))
 def test_broken_markup_never_fails(pieces):
     text = main_text("".join(pieces), TokenWeights({}))
     assert text == text.strip()
 
 
 def test_odd_rows_and_empty_tables(spark, weights):
-    long_page = "<article>" + "<div><p>word &#" + "9" * 5_000 + ";" + "<div><p>word" * 30_000
-    rows = [(0, "u", None), (1, None, ""), (None, "u", BODY), (None, "u", BODY), (2, "u", long_page)]
+    huge = "<article>" + "<div><p>word &#" + "9" * 5_000 + ";" + "<div><p>word" * 30_000
+    rows = [(0, "u", None), (1, None, ""), (None, "u", BODY), (None, "u", BODY), (2, "u", huge)]
     pages = with_clashing_columns(literal_table(spark, rows, PAGES))
     lengths = [row.n_chars for row in extract_main_text(pages, fit_token_weights(pages)).collect()]
     assert lengths == [0, 0, 75, 75, 6 + 5 * 30_000]

@@ -40,7 +40,8 @@ def supply_and_rates(rows: list) -> tuple[np.ndarray, np.ndarray]:
 
 
 def test_expected_totals_meet_the_targets(docs, classifier):
-    rows = by_id(mixing_rates(docs, classifier, {"aa": 1, "bb": 2, "cc": 2, "unknown": 9}, size=0.5))
+    weights = {"aa": 1, "bb": 2, "cc": 2, "unknown": 9}
+    rows = by_id(mixing_rates(docs, classifier, weights, size=0.5))
     supply, rates = supply_and_rates(list(rows.values()))
     assert supply @ rates == pytest.approx([0.1, 0.2, 0.2], abs=1e-4)
     assert rates.min() >= 0

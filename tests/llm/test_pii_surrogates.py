@@ -3,6 +3,7 @@
 import hmac
 import ipaddress
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -126,5 +127,5 @@ def test_odd_rows_and_empty_tables(spark, new):
         (doc_id, text and text.replace(mention, new[mention]), (text or "").count(mention))
         for doc_id, text in zip(ids, texts, strict=True)
     ]
-    assert sorted((tuple(row)[:3] for row in result.collect()), key=repr) == sorted(expected, key=repr)
+    assert Counter(row[:3] for row in result.collect()) == Counter(expected)
     assert replace_personal_data(documents(spark, []), "key").collect() == []

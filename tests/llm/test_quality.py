@@ -19,7 +19,8 @@ def test_counts_match_their_statement(spark, small_corpus_dir, tmp_path):
     pieces = ["a ", "b ", "a\n", "\n", "\t\x0b\x0c\r", "😀\xa0#<", "a b a b a b a b "]
     texts = [row.text for row in read_table(spark, small_corpus_dir, "documents").collect()]
     texts += ["".join(rng.choices(pieces, k=rng.randint(1, 40))) for _ in range(300)]
-    texts += [None, "", " \n ", "x " * 8, "x " * 9, " ".join(f"w{i % 70_000}" for i in range(100_000))]
+    texts += [None, "", " \n ", "x " * 8, "x " * 9]
+    texts.append(" ".join(f"w{i % 70_000}" for i in range(100_000)))
     with_clashing_columns(documents(spark, texts)).write.parquet(f"{tmp_path}/documents.parquet")
     result = queries.quality_rules(spark, str(tmp_path))
     counts = result.drop("kept", "p_good", "votes")
@@ -48,7 +49,7 @@ def test_verdicts_agree_with_labels_that_the_fit_never_saw(spark, corpus_dir):
 
 def test_one_failed_rule_is_outvoted(spark, small_corpus_dir):
     text = "The cab is late and it rains in the town.\n" * 2 + "Yes.\n" * 9
-    text += " ".join(f"That is stop number{i} of the line, with room to spare{i}." for i in range(9))
+    text += " ".join(f"It is stop number{i} of the line, with room to spare{i}." for i in range(9))
     docs = read_table(spark, small_corpus_dir, "documents").union(documents(spark, [text], [-1]))
     row = judge_quality(docs).where("doc_id = -1").first()
     assert -1 in row.votes and row.p_good > 0.5
