@@ -109,8 +109,9 @@ def _postings(codes: list[int] | None, batches: Iterator[pa.RecordBatch]):
         ids, trigrams = rows["id"].to_numpy()[owners[whole]], trigrams[places[whole]]
         found = pa.table({"trigram": trigrams, "block": ids >> 6, "bit": 1 << (ids & 63)})
         distinct = found.group_by(found.column_names, use_threads=False).aggregate([])
-        masks = distinct.group_by(["trigram", "block"], use_threads=False)
-        yield from masks.aggregate([("bit", "sum")]).rename_columns({"bit_sum": "members"}).to_batches()
+        lists = distinct.group_by(["trigram", "block"], use_threads=False)
+        masks = lists.aggregate([("bit", "sum")])
+        yield from masks.rename_columns({"bit_sum": "members"}).to_batches()
 
 
 # Reading a part of a pattern gives all its spellings, or else a query, or None if it says nothing.
