@@ -1,5 +1,7 @@
 """Wall-clock time expressions. None depends on the session's time zone or on daylight saving."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,8 +9,11 @@ from cabshare.functions.numeric import as_column
 
 MICROS_PER_SECOND = 1_000_000
 
+# What the names of monthly files start with, unless a job is told otherwise.
+FILE_PREFIX = "trips_"
+
 _ISO_TIME = r"^\s*\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d+)?\s*\z"
-_MONTHLY_FILE = r"^trips_(\d{4})-(0[1-9]|1[0-2])\.parquet\z"
+_MONTH_ENDING = r"([0-9]{4})-(0[1-9]|1[0-2])\.parquet"
 
 
 def parse_time(value: Column | str) -> Column:
@@ -56,14 +61,23 @@ def time_slot(micros: Column | str, width: int) -> Column:
     return as_column(micros) - F.pmod(micros, F.lit(width))
 
 
-def monthly_file_name(year: int, month: int) -> str:
+def monthly_file_name(year: int, month: int, prefix: str = FILE_PREFIX) -> str:
     """The name under which the source publishes a month."""
-    return f"trips_{year:04d}-{month:02d}.parquet"
+    return f"{prefix}{year:04d}-{month:02d}.parquet"
+
+
+def month_of_file(name: str, prefix: str = FILE_PREFIX) -> tuple[int, int] | None:
+    """Year and month of the name ``prefix`` + 'YYYY-MM.parquet'; None for any other name."""
+    match = re.fullmatch(re.escape(prefix) + _MONTH_ENDING, name)
+    return match and (int(match[1]), int(match[2]))
 
 
-def file_month_columns(file_name: Column | str = "file_name") -> dict[str, Column]:
-    """``file_year`` and ``file_month`` of 'trips_YYYY-MM.parquet'; null for any other name."""
+def file_month_columns(
+    file_name: Column | str = "file_name", prefix: str = FILE_PREFIX
+) -> dict[str, Column]:
+    """``month_of_file`` as the columns ``file_year`` and ``file_month``."""
+    pattern = rf"^{re.escape(prefix)}{_MONTH_ENDING}\z"
     return {
-        "file_year": F.regexp_extract(file_name, _MONTHLY_FILE, 1).try_cast("int"),
-        "file_month": F.regexp_extract(file_name, _MONTHLY_FILE, 2).try_cast("int"),
+        "file_year": F.regexp_extract(file_name, pattern, 1).try_cast("int"),
+        "file_month": F.regexp_extract(file_name, pattern, 2).try_cast("int"),
     }

@@ -1,4 +1,4 @@
-"""The staging job: bring requested months and the location map to cluster storage."""
+"""The staging jobs: bring monthly files and the location map to cluster storage."""
 
 import logging
 from collections.abc import Sequence
@@ -6,7 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabshare.sources.folder import SOURCE_FILE, DatasetFolder
+from cabshare.functions.times import FILE_PREFIX, month_of_file
+from cabshare.sources.folder import SOURCE_FILE, DatasetFolder, listed_paths
 from cabshare.sources.per_file import read_parts, write_copies, write_reports, write_samples
 from cabshare.sources.storage import literal_table
 from cabshare.sources.versions import ChangeLog, publish, read_published
@@ -24,13 +25,43 @@ def prepare_dataset(
     months: Sequence[int],
     zones: DataFrame,
     sample_rows: int = 20_000,
+    prefix: str = FILE_PREFIX,
 ) -> list[str]:
     """Publish to ``target`` the subfolders ``full``, ``reports``, ``sample`` and ``taxi_zones``.
 
     An absent or invalid month is reported and left out. A month that was already taken is copied
-    again only if its source file has changed since. Returns the names of the files copied.
+    again only if its source file has changed since. Returns the names of the files copied. Both
+    ``full`` and ``sample`` are dataset folders, which every folder job accepts.
     """
-    folder = DatasetFolder.of_months(spark, source, year, months)
+    folder = DatasetFolder.of_months(spark, source, year, months, prefix)
+    copied = _publish_files(folder, target)
+    write_samples(folder, f"{target}/sample", sample_rows)
+    publish(zones, f"{target}/taxi_zones")
+    return copied
+
+
+def publish_monthly_files(
+    spark: SparkSession, source: str, target: str, prefix: str = FILE_PREFIX
+) -> DatasetFolder:
+    """Publish every valid monthly file, whatever its layout, to ``full`` and ``reports``.
+
+    Each other file is reported with the reason. Returns the published folder.
+    """
+    _publish_files(DatasetFolder(spark, source, monthly_names(spark, source, prefix)[0]), target)
+    return DatasetFolder(spark, f"{target}/full")
+
+
+def monthly_names(spark: SparkSession, folder: str, prefix: str) -> tuple[list[str], list[str]]:
+    """The files of a folder that are named after a month, and the others, which are reported."""
+    paths = listed_paths(spark, folder)
+    others = [path for path in paths if not month_of_file(path, prefix)]
+    for path in others:
+        log.warning("%s is left out: it is not named %sYYYY-MM.parquet", path, prefix)
+    return [path for path in paths if month_of_file(path, prefix)], others
+
+
+def _publish_files(folder: DatasetFolder, target: str) -> list[str]:
+    spark = folder.spark
     taken = _taken_files(spark, target)
     editions = dict(taken.read().collect())
     fresh = [file for file in folder.valid_files if editions.get(file.file_name) != file.edition]
@@ -41,8 +72,6 @@ def prepare_dataset(
         copied = literal_table(spark, [(f.file_name, f.edition) for f in fresh], _TAKEN_SCHEMA)
         taken.write(copied, taken.next_version())
     write_reports(folder, f"{target}/reports")
-    write_samples(folder, f"{target}/sample", sample_rows)
-    publish(zones, f"{target}/taxi_zones")
     return [file.file_name for file in fresh]
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cabshare.functions.numeric import sum_or_zero
 from cabshare.functions.times import month_label
 from cabshare.operators.trips import zoned_trips
-from cabshare.sources.storage import materialize
+from cabshare.sources.storage import literal_table, materialize
 from cabshare.sources.versions import ChangeLog
 
 log = logging.getLogger(__name__)
@@ -24,7 +24,8 @@ class ZoneDemandTable:
     """Each merge is one version that holds the keys it inserts or updates and the file's name.
 
     The new totals and the memory of the file thus appear together or not at all, and no failure
-    can make a file count twice.
+    can make a file count twice. The name is in a row without a date, so it has a partition of its
+    own, and listing the merged files reads none of the totals.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -32,11 +33,11 @@ class ZoneDemandTable:
 
     def read(self) -> DataFrame:
         """One row per date and zone."""
-        return self._table.read().drop("merged_file")
+        return self._table.read().where("pickup_date IS NOT NULL").drop("merged_file")
 
     def merged_files(self) -> list[str]:
         """The files that have contributed so far."""
-        names = self._table.history().select("merged_file").distinct()
+        names = self._table.history().where("pickup_month IS NULL").select("merged_file")
         return sorted(name for (name,) in names.collect())
 
     def merge(self, trips: DataFrame) -> list[str]:
@@ -52,17 +53,18 @@ class ZoneDemandTable:
         months = additions.groupBy("file_name").agg(F.collect_set(month_label("pickup_date")))
         files = sorted(months.collect())
         for name, touched in files:
-            self._merge_file(additions.where(F.col("file_name") == name), touched)
+            self._merge_file(name, additions.where(F.col("file_name") == name), touched)
             log.info("merged %s", name)
         return [name for name, _ in files]
 
-    def _merge_file(self, additions: DataFrame, months: list[str]) -> None:
+    def _merge_file(self, name: str, additions: DataFrame, months: list[str]) -> None:
         merged = additions.join(self._table.read(months=months), _KEY, "left").selectExpr(
             *_KEY,
             "zeroifnull(n_trips) + new_trips AS n_trips",
             "zeroifnull(passengers) + new_riders AS passengers",
             "zeroifnull(n_files) + 1 AS n_files",
             "greatest(last_file, file_name) AS last_file",
-            "file_name AS merged_file",
         )
+        memo = literal_table(additions.sparkSession, [(name,)], "merged_file string")
+        merged = merged.unionByName(memo, allowMissingColumns=True)
         self._table.write(merged, self._table.next_version())

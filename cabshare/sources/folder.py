@@ -3,13 +3,16 @@
 Only files directly in the folder whose names end in '.parquet' count. Their layouts may differ, and
 a plain Spark scan would impose one file's schema on all. So executors first read every footer, and
 each layout is then read with its own schema.
+
+A copy or sample that ``sources.per_file`` wrote is a dataset folder too. There a subfolder
+``source_file=<name>`` stands for the file of that name, and its parts follow each other by name.
 """
 
 import json
 import logging
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property, reduce
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +24,8 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cabshare.columns import REQUIRED_TYPES, SOURCE_TYPES
-from cabshare.functions.times import file_month_columns, monthly_file_name
-from cabshare.sources.storage import find_files, literal_path, literal_table
+from cabshare.functions.times import FILE_PREFIX, file_month_columns, monthly_file_name
+from cabshare.sources.storage import find_files, list_tree, literal_path, literal_table
 from cabshare.sources.tables import stored_row_id
 
 log = logging.getLogger(__name__)
@@ -31,8 +34,9 @@ log = logging.getLogger(__name__)
 SOURCE_FILE, SOURCE_ROW = "source_file", "source_row"
 
 _FOOTER_SCHEMA = (
-    "file_name string, location string, problem string, n_rows bigint, edition string, "
-    "columns array<struct<name: string, type: string>>, layout string"
+    "file_name string, problem string, n_rows bigint, edition string, layout string, "
+    "columns array<struct<name: string, type: string>>, "
+    "parts array<struct<location: string, first_row: bigint, n_groups: int>>"
 )
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 # The signed types in which Spark reads unsigned columns.
@@ -49,7 +53,7 @@ class DatasetFolder:
 
     def __init__(self, spark: SparkSession, path: str, names: Iterable[str] | None = None):
         self.spark = spark
-        found = {where.rsplit("/", 1)[1]: where for where in find_files(spark, path, "*.parquet")}
+        found = _find_datasets(spark, path)
         wanted = list(found if names is None else dict.fromkeys(names))
         for name in wanted:
             if name not in found:
@@ -59,10 +63,15 @@ class DatasetFolder:
 
     @classmethod
     def of_months(
-        cls, spark: SparkSession, path: str, year: int, months: Sequence[int]
+        cls,
+        spark: SparkSession,
+        path: str,
+        year: int,
+        months: Sequence[int],
+        prefix: str = FILE_PREFIX,
     ) -> "DatasetFolder":
         """Only the files named after the given months. No other file is opened."""
-        return cls(spark, path, requested_files(year, months))
+        return cls(spark, path, requested_files(year, months, prefix))
 
     def footers(self) -> DataFrame:
         """One row per file: ``n_rows`` and ``columns``, or the ``problem`` that it has."""
@@ -70,10 +79,11 @@ class DatasetFolder:
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                files = [file | _read_footer(file["location"]) for file in batch.to_pylist()]
+                files = [file | _describe(file["locations"]) for file in batch.to_pylist()]
                 yield pa.RecordBatch.from_pylist(files, layout)
 
-        return self._listing(self._locations).mapInArrow(read, _FOOTER_SCHEMA)
+        listed = "file_name string, locations array<string>"
+        return literal_table(self.spark, self._locations, listed).mapInArrow(read, _FOOTER_SCHEMA)
 
     @cached_property
     def files(self) -> list[Row]:
@@ -154,9 +164,9 @@ class DatasetFolder:
             parts.append(self.read(layout, members).selectExpr(SOURCE_FILE, SOURCE_ROW, *values))
         return reduce(DataFrame.union, parts)
 
-    def scan_with_month(self, columns: dict[str, str]) -> DataFrame:
+    def scan_with_month(self, columns: dict[str, str], prefix: str = FILE_PREFIX) -> DataFrame:
         """``scan`` with ``file_year`` and ``file_month``, which the file's name alone decides."""
-        return self.scan(columns).withColumns(file_month_columns(SOURCE_FILE))
+        return self.scan(columns).withColumns(file_month_columns(SOURCE_FILE, prefix))
 
     def by_layout(self, files: Sequence[Row] | None = None) -> list[tuple[StructType, list[Row]]]:
         """The valid files, or ``files``, grouped by their schema."""
@@ -167,14 +177,18 @@ class DatasetFolder:
 
     def read(self, layout: StructType, files: Sequence[Row]) -> DataFrame:
         """All rows and columns of files that have ``layout``, with source tags."""
-        # Spark's reader silently passes over names that start like its own bookkeeping files.
-        hidden = [file for file in files if file.file_name.startswith(("_", "."))]
-        parts = [self.heads(layout, hidden, max(file.n_rows for file in hidden))] if hidden else []
-        if plain := [literal_path(file.location) for file in files if file not in hidden]:
-            rows = self.spark.read.schema(layout).parquet(*plain)
-            name = f"url_decode(replace(_metadata.file_name, '+', '%2B')) AS {SOURCE_FILE}"
-            parts.append(rows.selectExpr("*", name, f"_metadata.row_index AS {SOURCE_ROW}"))
-        return reduce(DataFrame.union, parts)
+        visible, hidden = [], []
+        for file in files:
+            for location, first_row, n_groups in file.parts:
+                # Spark's reader silently passes over names that start like its bookkeeping files.
+                if location.rsplit("/", 1)[1].startswith(("_", ".")):
+                    hidden += [(file.file_name, location, first_row, g) for g in range(n_groups)]
+                else:
+                    visible.append((file.file_name, location, first_row))
+        tables = [self._read_with_spark(layout, visible)] if visible else []
+        if hidden or not visible:
+            tables.append(self._read_with_arrow(layout, hidden, max(f.n_rows for f in files)))
+        return reduce(DataFrame.union, tables)
 
     def heads(self, layout: StructType, files: Sequence[Row], rows: int) -> DataFrame:
         """The first ``rows`` rows of files that have ``layout``, in order and with source tags.
@@ -182,30 +196,70 @@ class DatasetFolder:
         Each task stops reading a file when it has enough. A filter on Spark's row index would
         decode every row of every file.
         """
+        pieces = [
+            (file.file_name, part.location, part.first_row, None)
+            for file in files
+            for part in file.parts
+            if part.first_row < rows
+        ]
+        return self._read_with_arrow(layout, pieces, rows)
+
+    def _read_with_spark(self, layout: StructType, parts: list[tuple]) -> DataFrame:
+        """A part is known by the last two segments of its path, and looked up in the listing."""
+        listing = literal_table(
+            self.spark,
+            [(name, "/".join(where.split("/")[-2:]), first) for name, where, first in parts],
+            f"{SOURCE_FILE} string, _part string, _first_row bigint",
+        )
+        part = "url_decode(replace(substring_index(_metadata.file_path, '/', -2), '+', '%2B'))"
+        return (
+            self.spark.read.schema(layout)
+            .parquet(*(literal_path(location) for _, location, _ in parts))
+            .selectExpr("*", f"{part} AS _part", "_metadata.row_index AS _row")
+            .join(listing, "_part")
+            .withColumn(SOURCE_ROW, F.expr("_first_row + _row"))
+            .drop("_part", "_first_row", "_row")
+        )
+
+    def _read_with_arrow(self, layout: StructType, pieces: list[tuple], rows: int) -> DataFrame:
+        """Read up to position ``rows``. A piece is one row group of a part, or all of them."""
         tagged = StructType(list(layout)).add(SOURCE_FILE, "string").add(SOURCE_ROW, "long")
         arrow_layout = to_arrow_schema(tagged)
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for file in (file for batch in batches for file in batch.to_pylist()):
-                for start, batch in _first_batches(file["location"], rows):
-                    positions = np.arange(start, start + len(batch))
-                    tags = [pa.repeat(file["file_name"], len(batch)), positions]
+            for piece in (piece for batch in batches for piece in batch.to_pylist()):
+                name = piece.pop("file_name")
+                for start, batch in _first_batches(rows=rows, **piece):
+                    tags = [pa.repeat(name, len(batch)), np.arange(start, start + len(batch))]
                     yield pa.record_batch([*batch.columns, *tags], schema=arrow_layout)
 
-        listing = self._listing([(file.file_name, file.location) for file in files])
-        return listing.mapInArrow(read, tagged)
+        listed = "file_name string, location string, start bigint, row_group int"
+        return literal_table(self.spark, pieces, listed).mapInArrow(read, tagged)
+
 
-    def _listing(self, locations: list[tuple[str, str]]) -> DataFrame:
-        return literal_table(self.spark, locations, "file_name string, location string")
+def listed_paths(spark: SparkSession, path: str) -> list[str]:
+    """The relative path of every file in a dataset folder and its subfolders, Parquet or not."""
+    plain = (file for file in list_tree(spark, path) if not file.startswith(f"{SOURCE_FILE}="))
+    return sorted({*plain, *_find_datasets(spark, path)})
 
 
-def requested_files(year: int, months: Sequence[int]) -> list[str]:
+def requested_files(year: int, months: Sequence[int], prefix: str = FILE_PREFIX) -> list[str]:
     """The names of the monthly files that a request means."""
     if not year or not months:
         raise ValueError("a request needs a year and at least one month")
     if not all(1 <= int(month) <= 12 for month in months):
         raise ValueError(f"months must lie between 1 and 12, not {list(months)}")
-    return [monthly_file_name(int(year), int(month)) for month in months]
+    return [monthly_file_name(int(year), int(month), prefix) for month in months]
+
+
+def _find_datasets(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The location of each file, or those of its parts."""
+    found: dict[str, list[str]] = {}
+    for part in find_files(spark, path, f"{SOURCE_FILE}=*.parquet/part-*.parquet"):
+        name = part.rsplit("/", 2)[1].removeprefix(f"{SOURCE_FILE}=")
+        found.setdefault(unquote(name), []).append(part)
+    found |= {file.rsplit("/", 1)[1]: [file] for file in find_files(spark, path, "*.parquet")}
+    return dict(sorted(found.items()))
 
 
 def _open_storage(location: str) -> tuple[FileSystem, str]:
@@ -213,6 +267,19 @@ def _open_storage(location: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
 
 
+def _describe(locations: list[str]) -> dict:
+    """The footers of a file's parts as one."""
+    parts, editions, n_rows = [], [], 0
+    for location in locations:
+        footer = _read_footer(location)
+        if "problem" in footer:
+            return footer
+        parts.append((location, n_rows, footer["n_groups"]))
+        editions.append(footer["edition"])
+        n_rows += footer["n_rows"]
+    return footer | {"parts": parts, "n_rows": n_rows, "edition": " ".join(editions)}
+
+
 def _read_footer(location: str) -> dict:
     """What a footer tells. Bad content is a ``problem``; a failing storage fails the task."""
     storage, path = _open_storage(location)
@@ -231,16 +298,21 @@ def _read_footer(location: str) -> dict:
     status = storage.get_file_info(path)
     return {
         "n_rows": file.metadata.num_rows,
+        "n_groups": file.metadata.num_row_groups,
         "edition": f"{status.size}@{status.mtime_ns}",
         "columns": [(field.name, field.dataType.simpleString()) for field in layout],
         "layout": layout.json(),
     }
 
 
-def _first_batches(location: str, rows: int) -> Iterator[tuple[int, pa.RecordBatch]]:
+def _first_batches(
+    location: str, start: int, row_group: int | None, rows: int
+) -> Iterator[tuple[int, pa.RecordBatch]]:
     storage, path = _open_storage(location)
     with pq.ParquetFile(path, filesystem=storage) as file:
-        batches, start = file.iter_batches(use_threads=False), 0
+        start += sum(file.metadata.row_group(group).num_rows for group in range(row_group or 0))
+        groups = None if row_group is None else [row_group]
+        batches = file.iter_batches(row_groups=groups, use_threads=False)
         while start < rows and (batch := next(batches, None)) is not None:
             yield start, batch[: rows - start]
             start += len(batch)

@@ -1,13 +1,14 @@
 """The trip table, partitioned by the month of the file that each row came in."""
 
 import logging
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabshare.columns import FILE_MONTH, TRIP_SCHEMA
-from cabshare.functions.times import file_month_columns
+from cabshare.functions.times import FILE_PREFIX, file_month_columns, month_of_file
 from cabshare.sources.storage import literal_path, literal_table
 from cabshare.sources.versions import ChangeLog
 
@@ -20,10 +21,11 @@ Month = tuple[int, int]
 
 
 class LoadReport(NamedTuple):
-    """The (year, month) pairs that a run ``loaded`` and that it ``skipped``."""
+    """The (year, month) pairs that a run ``loaded`` and ``skipped``, and the ``ignored`` names."""
 
     loaded: list[Month]
     skipped: list[Month]
+    ignored: list[str]
 
 
 class MonthTable:
@@ -33,12 +35,13 @@ class MonthTable:
     skipped. A load that stops midway therefore leaves nothing that the next one trusts.
 
     Offered rows have ``file_name`` and the source columns, and may have ``trip_id`` and
-    ``delivery_no``. The name 'trips_YYYY-MM.parquet' alone gives the month; other names are
-    ignored. Nothing is cleaned.
+    ``delivery_no``. The name, ``prefix`` + 'YYYY-MM.parquet', alone gives the month; other names
+    are reported and ignored. Nothing is cleaned.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, prefix: str = FILE_PREFIX):
         self._spark = spark
+        self._prefix = prefix
         self._trips_path = f"{path}/trips"
         self._loads = ChangeLog(spark, f"{path}/loads", _MONTH_SCHEMA)
 
@@ -58,40 +61,50 @@ class MonthTable:
             rows = literal_table(self._spark, [], schema)
         return rows.join(runs, list(FILE_MONTH))
 
-    def add_new_months(self, offered: DataFrame) -> LoadReport:
-        """Load the months that the table lacks. Of several deliveries of a month the first wins."""
-        return self._load(offered, F.min("delivery_no"), skip=set(self.months()))
+    def add_new_months(self, offered: DataFrame, empty_files: Sequence[str] = ()) -> LoadReport:
+        """Load the months that the table lacks. Of several deliveries of a month the first wins.
 
-    def replace_months(self, offered: DataFrame) -> LoadReport:
+        ``empty_files`` names further offered files, which have no rows.
+        """
+        return self._load(offered, empty_files, F.min("delivery_no"), skip=set(self.months()))
+
+    def replace_months(self, offered: DataFrame, empty_files: Sequence[str] = ()) -> LoadReport:
         """Load all offered months over the stored ones. The last delivery of a month wins."""
-        return self._load(offered, F.max("delivery_no"), skip=set())
+        return self._load(offered, empty_files, F.max("delivery_no"), skip=set())
 
     def write_unrecorded(self, rows: DataFrame) -> None:
         """The first half of a load: replace the partitions of the months that occur in ``rows``."""
         (
             self._conformed(rows)
-            .withColumns(file_month_columns())
+            .withColumns(file_month_columns(prefix=self._prefix))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*FILE_MONTH)
             .parquet(self._trips_path)
         )
 
-    def _load(self, offered: DataFrame, winning_delivery: Column, skip: set[Month]) -> LoadReport:
+    def _load(
+        self, offered: DataFrame, empty_files: Sequence[str], winner: Column, skip: set[Month]
+    ) -> LoadReport:
         offered = self._conformed(offered)
-        files = (
-            offered.groupBy("file_name")
-            .agg(winning_delivery.alias("winner"))
-            .withColumns(file_month_columns())
-            .dropna(subset=list(FILE_MONTH))
-        )
-        by_month = {(file.file_year, file.file_month): file[:2] for file in files.collect()}
-        report = LoadReport(sorted(by_month.keys() - skip), sorted(by_month.keys() & skip))
+        with_rows = dict(offered.groupBy("file_name").agg(winner).collect())
+        files = dict.fromkeys(empty_files) | with_rows
+        months = {name: month_of_file(name or "", self._prefix) for name in files}
+        by_month = {month: (name, files[name]) for name, month in months.items() if month}
+        ignored = sorted(str(name) for name, month in months.items() if not month)
+        for name in ignored:
+            log.warning("%s is ignored: it is not named %sYYYY-MM.parquet", name, self._prefix)
+        report = LoadReport(sorted(by_month.keys() - skip), sorted(by_month.keys() & skip), ignored)
         if report.loaded:
             chosen = [by_month[month] for month in report.loaded]
             winners = literal_table(self._spark, chosen, "file_name string, winner bigint")
             rows = offered.where(F.col("file_name").isin([name for name, _ in chosen]))
             self.write_unrecorded(rows.join(winners, "file_name").where("delivery_no <=> winner"))
+        for year, month in report.loaded:
+            # A partitioned write skips a month without rows, which would leave its older rows.
+            if by_month[year, month][0] not in with_rows:
+                partition = f"{self._trips_path}/file_year={year}/file_month={month}"
+                offered.limit(0).write.mode("overwrite").parquet(partition)
         run = self._loads.next_version()
         # The run that creates the table is recorded even if it has finished no month.
         if report.loaded or run == 0:

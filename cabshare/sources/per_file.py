@@ -20,7 +20,8 @@ log = logging.getLogger(__name__)
 def write_copies(folder: DatasetFolder, files: Sequence[Row], target: str) -> None:
     """Copy all rows and columns of ``files``. A large file is copied by many tasks."""
     for layout, members in folder.by_layout(files):
-        _write_parquet(folder.read(layout, members), target, [f for f in members if not f.n_rows])
+        rows = folder.read(layout, members).sortWithinPartitions(SOURCE_FILE, SOURCE_ROW)
+        _write_parquet(rows, target, [file for file in members if not file.n_rows])
 
 
 def write_samples(folder: DatasetFolder, target: str, rows: int = 100) -> None:

@@ -3,9 +3,11 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
+from inspect import signature
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -19,7 +21,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# The tables written so far by the innermost running ``releases_intermediates`` function.
+# The tables written so far in the innermost block of ``intermediate_tables``.
 _intermediates: ContextVar[list[str] | None] = ContextVar("intermediates", default=None)
 
 
@@ -55,29 +57,39 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(literal_path(path))
 
 
-def releases_intermediates(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Decorate a job of many steps so that it holds no more disk than it still needs.
+@contextmanager
+def intermediate_tables(spark: SparkSession) -> Iterator[list[DataFrame]]:
+    """A block of many steps that holds no more disk than it still needs.
 
-    Each step's shuffle files go as soon as its table is written. When the job returns, the tables
-    that this very call materialized are deleted, except those that its result reads.
+    Each step's shuffle files go as soon as its table is written. At the end, the tables that this
+    very block materialized are deleted, except those read by the results put in the yielded list.
     """
-
-    @wraps(job)
-    def run(*arguments, **options) -> DataFrame:
-        written: list[str] = []
-        scope = _intermediates.set(written)
-        try:
-            result = job(*arguments, **options)
-        finally:
-            _intermediates.reset(scope)
-        needed = {file.rsplit("/", 2)[-2] for file in result.inputFiles()} if written else set()
+    written: list[str] = []
+    results: list[DataFrame] = []
+    scope = _intermediates.set(written)
+    try:
+        yield results
+    finally:
+        _intermediates.reset(scope)
+        needed = {file.rsplit("/", 2)[-2] for result in results for file in result.inputFiles()}
         for path in written:
             if path.rsplit("/", 1)[-1] not in needed:
-                storage, location = file_system(result.sparkSession, path)
+                storage, location = file_system(spark, path)
                 storage.delete(location, True)
             elif (outer := _intermediates.get()) is not None:
                 outer.append(path)
-        return result
+
+
+def releases_intermediates(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a job within ``intermediate_tables``. Its first argument is a table or the session."""
+
+    @wraps(job)
+    def run(*arguments, **options) -> DataFrame:
+        first = next(iter(signature(job).bind(*arguments, **options).arguments.values()))
+        spark = first if isinstance(first, SparkSession) else first.sparkSession
+        with intermediate_tables(spark) as results:
+            results.append(job(*arguments, **options))
+        return results[0]
 
     return run
 
@@ -114,3 +126,15 @@ def find_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     storage, wildcard = file_system(spark, f"{literal_path(folder)}/{pattern}")
     matches = storage.globStatus(wildcard) or []
     return sorted(match.getPath().toString() for match in matches if match.isFile())
+
+
+def list_tree(spark: SparkSession, folder: str) -> list[str]:
+    """The paths, relative to ``folder``, of all files in it and in its subfolders, sorted."""
+    storage, root = file_system(spark, folder)
+    if not storage.exists(root):
+        return []
+    skipped = len(storage.makeQualified(root).toString()) + 1
+    files, paths = storage.listFiles(root, True), []
+    while files.hasNext():
+        paths.append(files.next().getPath().toString()[skipped:])
+    return sorted(paths)

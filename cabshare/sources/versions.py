@@ -1,4 +1,4 @@
-"""Tables that change by gaining a numbered version folder, never by losing a file.
+"""Tables that are replaced whole, and tables that change by gaining a numbered version folder.
 
 A version counts once Spark has marked its write as successful. So readers never see half a write,
 a failed job leaves the table as it was, and repeating a write under the same number is harmless.
@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cabshare.functions.times import month_label
-from cabshare.sources.storage import find_files, literal_path, literal_table
+from cabshare.sources.storage import find_files, list_tree, literal_path, literal_table
+
+# A published table is the one partition of its path that has this column and value.
+_COPY, _CURRENT = "copy", "current"
 
 
 def complete_versions(spark: SparkSession, table: str) -> list[int]:
@@ -27,19 +30,34 @@ def next_version(spark: SparkSession, table: str) -> int:
 
 
 def publish(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the table's content with ``rows``, and return them as read back."""
-    spark = rows.sparkSession
-    folder = _folder(table, next_version(spark, table))
-    _version_writer(rows).partitionBy(*partition_by).parquet(folder)
+    """Replace the table's content with ``rows``, and return them as read back.
+
+    Spark swaps in the new partitions once all are written, so a failed run leaves the older copy,
+    and a plain Parquet read of ``table`` gives one copy. Nothing else at that path is touched.
+    """
+    spark, folder = rows.sparkSession, published_folder(table)
+    older = set(list_tree(spark, folder))
+    writer = rows.withColumn(_COPY, F.lit(_CURRENT)).write.partitionBy(_COPY, *partition_by)
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table)
+
+    # Spark leaves a partition alone if the new rows have none for it.
+    present = {file for file in list_tree(spark, folder) if file.endswith(".parquet")}
+    outdated = {file.rpartition("/")[0] for file in present & older} if present else {""}
+    for partition in outdated - ({""} if partition_by else set()):
+        _version_writer(rows.drop(*partition_by).limit(0)).parquet(f"{folder}/{partition}")
+    if not present:
+        return literal_table(spark, [], rows.schema.toDDL())
     return spark.read.schema(rows.schema).parquet(literal_path(folder)).select(*rows.columns)
 
 
 def read_published(spark: SparkSession, table: str) -> DataFrame:
     """The content that was published last."""
-    versions = complete_versions(spark, table)
-    if not versions:
-        raise FileNotFoundError(f"nothing has been published to {table}")
-    return spark.read.parquet(literal_path(_folder(table, versions[-1])))
+    return spark.read.parquet(literal_path(published_folder(table)))
+
+
+def published_folder(table: str) -> str:
+    """Where the files of a published table lie."""
+    return f"{table}/{_COPY}={_CURRENT}"
 
 
 def pickup_months(rows: DataFrame) -> list[str]:
@@ -65,6 +83,7 @@ class ChangeLog:
     ):
         self._spark = spark
         self._path = path
+        self._snapshots = f"{path}-snapshots"
         self._columns = StructType.fromDDL(schema).names
         self._stored_schema = f"{schema}, version bigint" + (", pickup_month string" * monthly)
         self._keys = keys
@@ -78,9 +97,19 @@ class ChangeLog:
 
     def write(self, rows: DataFrame, version: int) -> None:
         """Store ``rows`` as ``version``, unless an earlier attempt has already finished it."""
-        if self.has_version(version):
-            return
-        folder = _folder(self._path, version)
+        if not self.has_version(version):
+            self._store(rows, _folder(self._path, version))
+
+    def compact(self) -> None:
+        """Store the current content as one snapshot, with which later reads then start.
+
+        Nothing is deleted, but ``read`` no longer opens the versions that the snapshot covers.
+        """
+        latest = self.next_version() - 1
+        if latest > max(complete_versions(self._spark, self._snapshots), default=0):
+            self._store(self.read(), _folder(self._snapshots, latest))
+
+    def _store(self, rows: DataFrame, folder: str) -> None:
         rows = rows.select(*self._columns)
         if not self._monthly:
             _version_writer(rows).parquet(folder)
@@ -92,22 +121,30 @@ class ChangeLog:
 
     def history(self, before: int | None = None, months: Sequence[str] | None = None) -> DataFrame:
         """Every row written, with its ``version``; optionally only older ones, or some months'."""
-        versions = complete_versions(self._spark, self._path)
-        folders = [_folder(self._path, v) for v in versions if before is None or v < before]
-        if not folders:
-            return literal_table(self._spark, [], self._stored_schema)
-        reader = self._spark.read.schema(self._stored_schema).option("basePath", self._path)
-        rows = reader.parquet(*map(literal_path, folders))
-        return rows if months is None else rows.where(F.col("pickup_month").isin(list(months)))
+        return self._scan(self._path, self._versions(self._path, before), months)
 
     def read(self, before: int | None = None, months: Sequence[str] | None = None) -> DataFrame:
         """The table's content now, or as it was ``before`` a version."""
-        rows = self.history(before, months)
+        covered = max(self._versions(self._snapshots, before), default=-1)
+        newer = [version for version in self._versions(self._path, before) if version > covered]
+        rows = self._scan(self._path, newer, months)
+        if covered >= 0:
+            rows = rows.unionByName(self._scan(self._snapshots, [covered], months))
         if self._keys:
             newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("version"))
             rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
         return rows.select(*self._columns)
 
+    def _versions(self, path: str, before: int | None) -> list[int]:
+        return [v for v in complete_versions(self._spark, path) if before is None or v < before]
+
+    def _scan(self, path: str, versions: list[int], months: Sequence[str] | None) -> DataFrame:
+        if not versions:
+            return literal_table(self._spark, [], self._stored_schema)
+        reader = self._spark.read.schema(self._stored_schema).option("basePath", path)
+        rows = reader.parquet(*(literal_path(_folder(path, version)) for version in versions))
+        return rows if months is None else rows.where(F.col("pickup_month").isin(list(months)))
+
 
 def _folder(table: str, version: int) -> str:
     return f"{table}/version={version}"
