@@ -8,6 +8,14 @@ SEPARATED = 1e-3
 
 _NOISE = 1e-12
 _PATIENCE = 1e-6
+_TOLERANCE = 1e-8
+
+# A fit takes a handful of passes, or a few dozen with far outliers. More means broken sums.
+_HOPELESS_PASSES = 500
+
+
+class NotConvergedError(RuntimeError):
+    """Newton's method does not reach the optimum, so there is no model to hand back."""
 
 
 class Descent:
@@ -30,22 +38,18 @@ class Descent:
         self._ridge = np.r_[0.0, ridge]
 
     def update(
-        self,
-        loss: float,
-        gradient: np.ndarray,
-        hessian: np.ndarray,
-        recentre: bool = False,
-        tolerance: float = 1e-8,
-        separated: float = SEPARATED,
+        self, loss: float, gradient: np.ndarray, hessian: np.ndarray, recentre: bool = False
     ) -> None:
         """Accept the trial and propose a Newton step from it, or retreat halfway if it is worse."""
         self.passes += 1
+        if self.passes > _HOPELESS_PASSES:
+            raise NotConvergedError(f"the fit has not converged after {_HOPELESS_PASSES} passes")
         objective = loss + self._ridge @ self.trial**2 / 2
         if not objective <= self._objective + _NOISE:
             self.trial = (self.point + self.trial) / 2
             return
         self.point, self.loss, self._objective = self.trial, loss, objective
-        if not self._ridge.any() and loss < separated * self._constant_loss:
+        if self.passes > 1 and not self._ridge.any() and loss < SEPARATED * self._constant_loss:
             self.done = True
             return
 
@@ -56,33 +60,13 @@ class Descent:
         # shrinks slowly means that a far outlier still holds the steps back.
         gain, last_gain = -slope @ step / 2, self._gain
         self._gain = gain
-        if gain < (tolerance if gain < last_gain / 10 else tolerance * _PATIENCE):
+        if gain < (_TOLERANCE if gain < last_gain / 10 else _TOLERANCE * _PATIENCE):
             self.point, self.done = self.trial, True
             self.loss += gradient @ step + step @ np.nan_to_num(hessian) @ step / 2
         elif recentre and hessian[0, 0] > 0:
             # Centred on the rows still in doubt, the Hessian stays well conditioned.
             self.centre = self.centre + hessian[0, 1:] / hessian[0, 0]
 
-    def run(self, x: np.ndarray, label: np.ndarray, chance: np.ndarray, steps: int = 300) -> None:
-        """Fit to a sample in memory, more tightly than the whole data will be asked to.
-
-        ``x`` has one row per feature, and ``chance`` is each column's chance of being sampled.
-        """
-        label_share = np.where(label, self._share, 1 - self._share)
-        weight = label_share / chance / np.bincount(label, 1 / chance)[label]
-        # Less its median, a constant feature is exactly 0 and keeps the coefficient 0.
-        self.centre = np.median(x, axis=1)
-        design = np.ones((len(x) + 1, len(label)))
-        while not self.done and self.passes < steps:
-            np.subtract(x, self.centre[:, None], out=design[1:])
-            margin = self.trial[0] + self.trial[1:] @ x
-            odds = np.exp(-np.minimum(np.abs(margin), 500))
-            loss = np.log1p(odds) + np.maximum(margin, 0) - label * margin
-            error = np.where(margin > 0, 1, odds) / (1 + odds) - label
-            hessian = (design * (weight * odds / (1 + odds) ** 2)) @ design.T
-            sums = weight @ loss, design @ (weight * error), hessian
-            self.update(*sums, recentre=True, tolerance=1e-24, separated=SEPARATED / 2)
-
 
 def _solve(hessian: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Least squares leaves constant and collinear features without a runaway step."""

@@ -2,21 +2,18 @@
 
 There are too many pairs to cache, and MLlib would go over them up to a hundred times. A model with
 a handful of features needs far less: one aggregation gives its gradient and Hessian, and Newton's
-method then converges in two or three of them. A bounded sample only supplies the starting point;
-the fit is finished and accepted on all pairs.
+method then converges in a few of them. Every figure that the fit uses is a total over all pairs.
 """
 
-import copy
 import logging
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
-from cabshare.columns import PAIR_IDS
 from cabshare.functions.numeric import all_finite
 from cabshare.kernels.newton import Descent
 from cabshare.models.pair_model import FitSummary, PairModel
@@ -24,9 +21,8 @@ from cabshare.models.training_data import ALL_FEATURES, INVALID_FEATURE, OnInval
 
 log = logging.getLogger(__name__)
 
-MAX_PASSES = 60
-
-_START_ROWS_PER_LABEL = 32_000
+# If one feature separates the labels, the fit starts with this margin at the nearer label's mean.
+_STARTING_MARGIN = 400.0
 # The margin of a model that has seen one label only: certain to within 1e-13.
 _CERTAIN = 30.0
 
@@ -57,35 +53,34 @@ class Census(NamedTuple):
 def fit_pair_model(
     rows: DataFrame,
     features: Sequence[str] = ALL_FEATURES,
-    balanced: bool = False,
     on_invalid: OnInvalid = "skip",
+    allow_empty: bool = False,
 ) -> PairModel:
     """Fit an unregularised model with intercept on ``training_rows``.
 
-    If ``balanced``, both labels weigh the same in total.
+    With ``allow_empty``, having no pair gives a model that always answers one half.
     """
-    marked = rows.withColumn("valid", all_finite(*features))
-    tests = ("valid AND label = 0", "valid AND label = 1", "NOT valid")
-    sizes = ", ".join(f"sum(if(valid, abs(double({name})), 0))" for name in features)
-    counted = (f"count_if({test})" for test in tests)
-    *counts, totals = marked.selectExpr(*counted, f"array({sizes})").first()
-    census = Census(*counts)
+    valid = all_finite(*features)
+    figures = [
+        F.expr(f"array({', '.join(f'{total}(double({name}))' for name in features)}) AS {alias}")
+        for total, alias in (("min", "low"), ("avg", "mean"), ("max", "high"))
+    ]
+    by_label = rows.groupBy(F.when(valid, F.col("label"))).agg(F.count("*").alias("n"), *figures)
+    profiles = {profile[0]: profile for profile in by_label.collect()}
+    census = Census(*(profiles[label].n if label in profiles else 0 for label in (0, 1, None)))
     if is_strict(on_invalid) and census.skipped:
         raise InvalidFeatureError(f"{INVALID_FEATURE} ({census.skipped} pairs in all)")
-    if not census.usable:
+    if not census.usable and not allow_empty:
         raise NoTrainingPairsError
     if not (census.negatives and census.positives):
         return fitted_model(features, census, None)
 
-    usable = marked.where("valid")
-    share = 0.5 if balanced else census.positives / census.usable
-    weights = ((1 - share) / census.negatives, share / census.positives)
-    descent = Descent(share, ridge=np.zeros(len(features)))
-    sample = _starting_sample(usable, dict(zip(features, totals, strict=True)), census)
-    descent.trial, descent.centre = _fit_sample(sample, features, descent)
-    while not descent.done and descent.passes < MAX_PASSES:
-        loss, gradient, hessian = _loss_and_derivatives(usable, features, weights, descent)
-        descent.update(loss, gradient, hessian, recentre=True)
+    descent = Descent(census.positives / census.usable, ridge=np.zeros(len(features)))
+    damping = np.diag(_choose_start(descent, profiles[0], profiles[1]))
+    usable, weight = rows.where(valid), 1 / census.usable
+    while not descent.done:
+        loss, gradient, hessian = loss_and_derivatives(usable, features, descent, weight)
+        descent.update(loss, gradient, hessian + hessian[0, 0] * damping, recentre=True)
     return fitted_model(features, census, descent)
 
 
@@ -93,8 +88,6 @@ def fitted_model(features: Sequence[str], census: Census, descent: Descent | Non
     """The model at the end of ``descent``, or a constant one if a label is missing."""
     if descent is not None:
         weights, loss, passes = descent.point, float(descent.loss), descent.passes
-        if not descent.done:
-            log.warning("the fit has not converged after %d passes", passes)
     else:
         intercept = _CERTAIN * np.sign(census.positives - census.negatives)
         weights, loss, passes = [intercept, *np.zeros(len(features))], 0.0, 0
@@ -107,46 +100,35 @@ def fitted_model(features: Sequence[str], census: Census, descent: Descent | Non
     return PairModel(features, weights, summary)
 
 
-def _starting_sample(rows: DataFrame, totals: dict[str, float], census: Census) -> DataFrame:
-    """A repeatable sample of bounded size, with each row's ``chance`` of being in it.
-
-    Both labels get the same share. Rows are also drawn in proportion to the size of each feature,
-    whose ``totals`` are given: a start that knows nothing of the far outliers is a bad one.
-    """
-    shares = [f"1 / if(label = 1, {census.positives}, {census.negatives})"] + [
-        f"abs(double({name})) / double('{total * 2 * len(totals)!r}')"
-        for name, total in totals.items()
-        if total > 0
-    ]
-    return rows.selectExpr(
-        f"xxhash64({', '.join(PAIR_IDS)}) / pow(2, 64) + 0.5 AS draw",
-        f"least({_START_ROWS_PER_LABEL} * ({' + '.join(shares)}), 1) AS chance",
-        "label",
-        *totals,
-    ).where("draw <= chance")
-
-
-def _fit_sample(
-    sample: DataFrame, features: Sequence[str], fresh: Descent
-) -> tuple[np.ndarray, np.ndarray]:
-    """Point and centre of the fit to the sample, found in one task."""
-
-    def fit(rows: pa.Table) -> pa.Table:
-        descent, rows = copy.copy(fresh), rows.sort_by("draw")
-        x = np.array([rows[name].to_numpy() for name in features], float)
-        with np.errstate(over="ignore", invalid="ignore"):
-            descent.run(x, rows["label"].to_numpy(), rows["chance"].to_numpy())
-        return pa.table({"point": [descent.point], "centre": [descent.centre]})
+def _choose_start(descent: Descent, zeros: Row, ones: Row) -> np.ndarray:
+    """Start along a feature whose ranges for the two labels do not overlap, if there is one.
 
-    fits = sample.groupBy().applyInArrow(fit, "point array<double>, centre array<double>").collect()
-    point, centre = fits[0] if fits else (fresh.point, fresh.centre)
-    return np.array(point), np.array(centre)
+    The loss then falls without end in that direction. From a constant guess, Newton's method would
+    spend dozens of passes on finding that out, held back by the farthest pairs.
 
-
-def _loss_and_derivatives(
-    rows: DataFrame, features: Sequence[str], weights: tuple[float, float], descent: Descent
+    From such a start the Hessian sees only pairs near the border. So this returns, for each term,
+    a variance to add that keeps a step in another feature from tipping its far outliers over.
+    """
+    # Less its centre, a constant feature is exactly 0 and keeps the coefficient 0.
+    descent.centre = np.clip(ones.mean, ones.low, ones.high)
+    for sign, below, above in ((1, zeros, ones), (-1, ones, zeros)):
+        for feature in np.flatnonzero(np.less(below.high, above.low)):
+            border = (below.high[feature] + above.low[feature]) / 2
+            spread = min(border - below.mean[feature], above.mean[feature] - border)
+            if spread > 0:
+                slope = sign * _STARTING_MARGIN / spread
+                descent.trial = np.zeros(len(descent.point))
+                descent.trial[[0, feature + 1]] = -slope * border, slope
+                ranges = np.maximum(zeros.high, ones.high) - np.minimum(zeros.low, ones.low)
+                ranges[feature] = 0
+                return np.r_[0, ranges / _STARTING_MARGIN] ** 2
+    return np.zeros(len(descent.point))
+
+
+def loss_and_derivatives(
+    rows: DataFrame, features: Sequence[str], descent: Descent, weight: float
 ) -> tuple[float, np.ndarray, np.ndarray]:
-    """One pass over all pairs at the descent's trial point."""
+    """One pass over ``rows`` at the descent's trial point, each row counting ``weight``."""
     terms = range(len(features) + 1)
     centred = zip(terms[1:], features, descent.centre.tolist(), strict=True)
     upper = list(combinations_with_replacement(terms, 2))
@@ -155,7 +137,7 @@ def _loss_and_derivatives(
         .selectExpr(
             "label",
             "margin",
-            f"if(label = 0, {weights[0]!r}D, {weights[1]!r}D) AS weight",
+            f"{weight!r}D AS weight",
             "exp(-abs(margin)) AS odds",
             "1D AS x_0",
             *(f"{name} - {centre!r}D AS x_{i}" for i, name, centre in centred),

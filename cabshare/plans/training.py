@@ -1,21 +1,24 @@
 """The training job: from raw trips to the sharing classifier, in four variants."""
 
 import logging
+import math
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cabshare.columns import HOUR, ZONE_HOUR
 from cabshare.functions.geo import Rounding
+from cabshare.functions.times import FILE_PREFIX
 from cabshare.models.fitting import fit_pair_model
 from cabshare.models.pair_model import PairModel
 from cabshare.models.training_data import OnInvalid, reusable_training_rows
-from cabshare.operators.skew import with_position
-from cabshare.operators.trips import clean_trips, preview, project_trips, trip_features
+from cabshare.operators.trips import clean_trips, is_clean, preview, project_trips, trip_features
+from cabshare.plans.staging import publish_monthly_files
 from cabshare.settings import overridden
 from cabshare.sources.folder import SOURCE_FILE, DatasetFolder, requested_files
 from cabshare.sources.per_file import per_file_writer, read_parts
@@ -63,12 +66,13 @@ class LabelScore(NamedTuple):
 
 @dataclass(frozen=True)
 class TrainingRun:
-    """The outcome of a run. Pair counts are in ``model.summary``."""
+    """The outcome of a run, with any five ``feature_rows``. ``model.summary`` counts the pairs."""
 
     model: PairModel
     input_rows: int
     clean_trips: int
     scores: list[LabelScore]
+    feature_rows: list[Row]
 
 
 class FolderRun(NamedTuple):
@@ -79,36 +83,43 @@ class FolderRun(NamedTuple):
     rejected: dict[str, str]
 
 
-def train(trips: DataFrame, variant: Variant, on_invalid: OnInvalid = "skip") -> TrainingRun:
+def train(
+    trips: DataFrame, variant: Variant, on_invalid: OnInvalid = "skip", allow_empty: bool = False
+) -> TrainingRun:
     """Clean and pair ``trips``, fit the five-feature classifier and, if the variant does, score.
 
     A pair with a null or non-finite feature is skipped, or stops the job if ``on_invalid`` is
-    'error'.
+    'error'. Having no pair to fit is an error too, unless ``allow_empty``; then it is a warning.
     """
     trips = project_trips(trips)
-    clean = clean_trips(trips)
-    input_rows, n_clean = trips.count(), clean.count()
+    input_rows, n_clean = trips.agg(F.count("*"), F.count_if(is_clean())).first()
     log.info("clean trips: %d of %d", n_clean, input_rows)
 
-    features = trip_features(clean, variant.rounding)
-    if variant.scores and log.isEnabledFor(logging.INFO):
-        for (row,) in preview(features).select(F.to_json(F.struct("*"))).collect():
-            log.info("feature row: %s", row)
+    features = trip_features(clean_trips(trips), variant.rounding)
+    # As text, since Spark reads years that Python's dates cannot hold.
+    times = {name: F.col(name).cast("string") for name in ("pickup_ts", "pickup_date")}
+    feature_rows = preview(features.withColumns(times)).collect() if variant.scores else []
+    for row in feature_rows:
+        log.info("feature row: %s", row.asDict())
 
     with reusable_training_rows(features, variant.keys) as rows:
-        model = fit_pair_model(rows, on_invalid=on_invalid)
+        model = fit_pair_model(rows, on_invalid=on_invalid, allow_empty=allow_empty)
         summary = model.summary
         log.info("candidate pairs, one training row each: %d", summary.training_rows)
         log.info("fitted pairs: %d, shareable: %d", summary.fitted_pairs, summary.shareable_pairs)
         scores = _score(model, rows) if variant.scores else []
-    return TrainingRun(model, input_rows, n_clean, scores)
+    return TrainingRun(model, input_rows, n_clean, scores, feature_rows)
 
 
 def train_on_path(
-    spark: SparkSession, path: str, variant: Variant, on_invalid: OnInvalid = "skip"
+    spark: SparkSession,
+    path: str,
+    variant: Variant,
+    on_invalid: OnInvalid = "skip",
+    allow_empty: bool = False,
 ) -> TrainingRun:
     """``train`` on a Parquet file or directory."""
-    return train(scan_trips(spark, path), variant, on_invalid)
+    return train(scan_trips(spark, path), variant, on_invalid, allow_empty)
 
 
 def train_on_sampled_months(
@@ -119,14 +130,17 @@ def train_on_sampled_months(
     rows: int = 20_000,
     variant: Variant = VARIANTS["hourly_train_and_score"],
     on_invalid: OnInvalid = "skip",
+    prefix: str = FILE_PREFIX,
 ) -> TrainingRun:
     """A trial run: write the first ``rows`` raw trips of each month's file, and train on those."""
-    requested = F.col(SOURCE_FILE).isin(requested_files(year, months))
-    chosen = trips.withColumnRenamed("file_name", SOURCE_FILE).where(requested)
-    sample = with_position(chosen, [SOURCE_FILE]).where(f"position < {rows}").drop("position")
-    per_file_writer(sample.hint("rebalance", F.col(SOURCE_FILE))).parquet(sample_folder)
+    names = list(dict.fromkeys(requested_files(year, months, prefix)))
+    tagged = trips.withColumnRenamed("file_name", SOURCE_FILE)
+    heads = (tagged.where(F.col(SOURCE_FILE) == n).orderBy("trip_id").limit(rows) for n in names)
+    sample = reduce(DataFrame.union, heads)
+    per_file_writer(sample).parquet(sample_folder)
     written = read_parts(trips.sparkSession, sample_folder, sample.drop(SOURCE_FILE).schema.toDDL())
-    return train(written.where(requested), variant, on_invalid)
+    requested = written.where(F.col(SOURCE_FILE).isin(names))
+    return train(requested, variant, on_invalid, allow_empty=True)
 
 
 def train_on_folder(
@@ -136,35 +150,66 @@ def train_on_folder(
     on_invalid: OnInvalid = "skip",
 ) -> FolderRun:
     """``train`` on the files of a dataset folder that are valid and have the required columns."""
-    folder = DatasetFolder(spark, path)
-    used = [file.file_name for file in folder.files if file.file_name not in folder.rejected]
-    return FolderRun(train(folder.trips(), variant, on_invalid), used, folder.rejected)
+    return _train_on_files(DatasetFolder(spark, path), variant, on_invalid)
+
+
+def stage_and_train(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    prefix: str = FILE_PREFIX,
+    variant: Variant = VARIANTS["hourly_train_and_score"],
+    on_invalid: OnInvalid = "skip",
+) -> FolderRun:
+    """Publish every monthly file of ``source`` to ``target``, and ``train`` on that copy alone."""
+    published = publish_monthly_files(spark, source, target, prefix)
+    return _train_on_files(published, variant, on_invalid)
 
 
-def time_variants(spark: SparkSession, path: str) -> DataFrame:
-    """Run every variant on the trips at ``path``, then the first again with ``TUNED_SETTINGS``.
+def time_variants(spark: SparkSession, path: str, repeats: int = 2) -> DataFrame:
+    """Time every variant on the trips at ``path``, and the first again with ``TUNED_SETTINGS``.
 
-    ``speedup`` is relative to the first run, which also pays for warming up the cluster. Compare
-    only runs with equal ``training_rows``. The session gets its settings back afterwards.
+    One untimed run of each way of pairing warms the cluster up. The jobs then run in turn,
+    ``repeats`` times and in alternating order, and each reports its best time. Only jobs that pair
+    on the same keys do the same work, so ``speedup`` is relative to the first such job, which
+    ``compared_with`` names. The session gets its settings back afterwards.
     """
-    runs = [(name, "session", {}) for name in VARIANTS]
-    runs.append((runs[0][0], "tuned", TUNED_SETTINGS))
-    timings = []
-    for name, settings, values in runs:
-        started = time.perf_counter()
-        with overridden(spark, values):
-            summary = train_on_path(spark, path, VARIANTS[name]).model.summary
-        seconds = time.perf_counter() - started
-        timings.append((name, settings, summary.training_rows, summary.shareable_pairs, seconds))
-    first_seconds = timings[0][-1]
+    baselines = {}
+    for name, variant in VARIANTS.items():
+        if baselines.setdefault(variant.keys, name) == name:
+            train_on_path(spark, path, variant)
+
+    runs = [(name, "session") for name in VARIANTS]
+    runs.append((runs[0][0], "tuned"))
+    seconds, summaries = dict.fromkeys(runs, math.inf), {}
+    for repeat in range(repeats):
+        for run in runs[:: -1 if repeat % 2 else 1]:
+            name, settings = run
+            started = time.perf_counter()
+            with overridden(spark, TUNED_SETTINGS if settings == "tuned" else {}):
+                summaries[run] = train_on_path(spark, path, VARIANTS[name]).model.summary
+            seconds[run] = min(seconds[run], time.perf_counter() - started)
+
+    rows = []
+    for run, summary in summaries.items():
+        baseline = baselines[VARIANTS[run[0]].keys]
+        counts = summary.training_rows, summary.shareable_pairs
+        speedup = seconds[baseline, "session"] / seconds[run]
+        rows.append((*run, *counts, seconds[run], baseline, speedup))
     return literal_table(
         spark,
-        [(*timing, first_seconds / timing[-1]) for timing in timings],
+        rows,
         "job string, settings string, training_rows bigint, shareable_pairs bigint, "
-        "seconds double, speedup double",
+        "seconds double, compared_with string, speedup double",
     )
 
 
+def _train_on_files(folder: DatasetFolder, variant: Variant, on_invalid: OnInvalid) -> FolderRun:
+    used = [file.file_name for file in folder.files if file.file_name not in folder.rejected]
+    run = train(folder.trips(), variant, on_invalid, allow_empty=True)
+    return FolderRun(run, used, folder.rejected)
+
+
 def _score(model: PairModel, rows: DataFrame) -> list[LabelScore]:
     scored = model.transform(rows).where("margin IS NOT NULL")
     counts = scored.groupBy("label").agg(F.count("*"), F.sum("prediction"))

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from cabshare.plans import staging, training
+from cabshare.plans import ingest, staging, training
 from cabshare.sources import per_file
 from cabshare.sources.folder import DatasetFolder
 from tests.made_up import trip, write_trips
@@ -94,7 +94,7 @@ def test_a_scan_spans_layouts_and_numbers_rows_across_splits(dataset, settings):
 
 @pytest.mark.parametrize("name", ["a b+c%20.parquet", "[x]{y}*.parquet", "_old.parquet"])
 def test_awkward_file_names_are_scanned_and_sampled(spark, tmp_path, name):
-    write_month(tmp_path / "in" / name, [1, 2])
+    write_month(tmp_path / "in" / name, [1, 2], row_group_size=1)
     dataset, target = DatasetFolder(spark, str(tmp_path / "in")), str(tmp_path / "out")
     assert rows(dataset.scan(IDS)) == [(name, 0, 1), (name, 1, 2)]
     for size, expected in ((1, [(1, name, 0)]), (0, [])):
@@ -187,3 +187,56 @@ def test_training_on_a_folder_says_why_files_are_rejected(spark, folder):
     assert used == [JANUARY, FEBRUARY, MARCH] and run.clean_trips == 52
     assert rejected[APRIL] == rejected[MAY] == "not valid Parquet"
     assert rejected[NEWER].startswith("lacks pickup_datetime, dropoff_datetime")
+
+
+def test_a_staged_copy_is_a_dataset_folder(spark, folder, dataset, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": 4000})
+    target = str(tmp_path / "published")
+    for _ in range(2):
+        staging.prepare_dataset(spark, str(folder), target, 2010, [1, 2, 3], spark.range(3))
+    settings({"spark.sql.files.maxPartitionBytes": "128m"})
+    assert spark.read.parquet(f"{target}/taxi_zones").count() == 3
+    copy = DatasetFolder(spark, f"{target}/full")
+    assert len(copy.files[0].parts) > 1
+    assert rows(copy.scan(IDS)) == rows(dataset.scan(IDS))[:52]
+    assert rows(copy.row_counts()) == rows(dataset.row_counts())[:3]
+    per_file.write_samples(copy, str(tmp_path / "sample"), rows=20)
+    sample = DatasetFolder(spark, str(tmp_path / "sample"))
+    assert rows(sample.scan(IDS))[:20] == rows(dataset.scan(IDS))[:20]
+    assert training.train_on_folder(spark, f"{target}/full").run.clean_trips == 52
+    loaded = ingest.ingest_folder(spark, f"{target}/full", str(tmp_path / "table"))
+    assert [(row[1], row[4]) for row in rows(loaded)] == [("loaded", n) for n in (50, 2, 0)]
+
+
+def test_staging_and_training_reports_what_it_leaves_out(spark, folder, tmp_path, caplog):
+    run, used, rejected = training.stage_and_train(spark, str(folder), str(tmp_path / "published"))
+    assert (used, list(rejected), run.input_rows) == ([JANUARY, FEBRUARY, MARCH], [NEWER], 52)
+    assert len(run.feature_rows) == 5
+    assert all(f"{name} is left out" in caplog.text for name in (APRIL, NEWER, "LOUD.PARQUET"))
+
+
+def test_loading_accounts_for_every_file_under_any_prefix(spark, tmp_path):
+    source, table, prefix = tmp_path / "in", tmp_path / "table", "yellow (v1.2)+"
+    write_month(source / f"{prefix}2010-01.parquet", [4, 9])
+    write_month(source / f"{prefix}2010-02.parquet", [])
+    write_month(source / "old" / f"{prefix}2010-01.parquet", [1])
+    write_month(source / JANUARY, [2])
+    pq.write_table(pa.table({"trip_id": [3]}), source / f"{prefix}2010-03.parquet")
+    (source / f"{prefix}2010-04.parquet").write_text("made-up error page")
+
+    def load(replace: bool = False) -> list[tuple]:
+        report = ingest.ingest_folder(spark, str(source), str(table), prefix, replace)
+        return [row[1:] for row in rows(report)]
+
+    expected = [
+        *[("ignored", None, None, None, None, None)] * 2,
+        ("loaded", 2010, 1, 2, 4, 9),
+        ("loaded", 2010, 2, 0, None, None),
+        ("other_layout", 2010, 3, None, None, None),
+        ("unreadable", 2010, 4, None, None, None),
+    ]
+    assert load() == expected
+    written = set(table.rglob("*"))
+    write_month(source / f"{prefix}2010-01.parquet", [])
+    assert load() == expected and set(table.rglob("*")) == written
+    assert load(replace=True)[2] == ("loaded", 2010, 1, 0, None, None)

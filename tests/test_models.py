@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cabshare.models import evaluation, fitting, forest, mllib
+from cabshare.models import evaluation, forest, mllib
 from cabshare.models.fitting import NoTrainingPairsError, fit_pair_model
 from cabshare.models.leak_free import fit_leak_free_model
 from cabshare.models.pair_model import PairModel
@@ -17,7 +17,15 @@ from cabshare.operators.pairs import pairs_same_hour
 from cabshare.operators.trips import timed_trips
 from cabshare.queries import models
 from cabshare.sources.tables import taxi_trips
-from tests.brute_force import all_pairs, auc, log_loss, logistic_fit, probabilities, select
+from tests.brute_force import (
+    all_pairs,
+    auc,
+    design_matrix,
+    log_loss,
+    logistic_fit,
+    probabilities,
+    select,
+)
 from tests.made_up import trip, trip_frame
 
 IDS = ["trip_id_a", "trip_id_b"]
@@ -56,21 +64,27 @@ def test_the_balanced_fit_reaches_the_optimum(spark, data_dir, usable):
     assert set(result["shareable_pairs"]) == {usable["label"].sum()}
 
 
-@pytest.mark.parametrize("start_rows", [2, 300])
-def test_the_starting_sample_does_not_change_the_fit(city_rows, city_dir, monkeypatch, start_rows):
-    monkeypatch.setattr(fitting, "_START_ROWS_PER_LABEL", start_rows)
+def test_the_fit_on_listed_pairs_reaches_the_optimum(city_rows, city_dir):
     terms = fit_pair_model(city_rows, FEATURES).terms
     beta = logistic_fit(all_pairs(city_dir, "usable"), FEATURES)
     assert list(terms.values()) == pytest.approx(beta, abs=1e-6)
 
 
-@pytest.mark.parametrize("features", [FEATURES, ALL_FEATURES])
-def test_the_starting_sample_leaves_few_passes_over_all_pairs(spark, busy_city_dir, features):
+def test_every_pair_has_a_say_in_the_five_feature_model(spark, busy_city_dir):
+    pairs = all_pairs(busy_city_dir, "usable AND isfinite(pickup_distance)")
+    borderline = pairs.loc[(pairs["pickup_distance"] - 0.02).abs().nsmallest(3).index]
     with reusable_training_rows(timed_trips(taxi_trips(spark, busy_city_dir))) as rows:
-        assert 1 <= fit_pair_model(rows, features).summary.passes <= 4
+        model = fit_pair_model(rows)
+        for a, b in borderline[IDS].values:
+            without = fit_pair_model(rows.where(f"trip_id_a != {a} OR trip_id_b != {b}"))
+            assert without.terms != pytest.approx(model.terms, rel=1e-5)
+    margin = design_matrix(pairs, ALL_FEATURES) @ list(model.terms.values())
+    loss = (np.logaddexp(0, margin) - pairs["label"] * margin).mean()
+    assert model.summary.log_loss == pytest.approx(loss, rel=1e-6)
+    assert 2 <= model.summary.passes <= 4
 
 
-def test_the_starting_sample_does_not_miss_far_outliers(spark, busy_city_dir):
+def test_far_outliers_cost_the_five_feature_fit_no_passes(spark, busy_city_dir):
     # Made up: a meter fault of ten million miles, in just one pair of each label.
     wild = [
         trip(-1, "2015-01-01 08:00:00", trip_distance=1e7),

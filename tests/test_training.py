@@ -1,6 +1,7 @@
 """The training jobs from end to end."""
 
 import logging
+from types import SimpleNamespace
 
 import pytest
 
@@ -79,7 +80,8 @@ def test_a_run_reports_its_counts_and_some_feature_rows(spark, caplog):
         run = training.train(trip_frame(spark, [*WITH_A_GAP, trip(5, None)]), HOURLY)
     assert (run.model.summary.training_rows, run.model.summary.fitted_pairs) == (6, 3)
     assert "clean trips: 4 of 5" in caplog.text
-    assert caplog.text.count('"pickup_zone":"-7398_') == 4
+    assert caplog.text.count("'pickup_zone': '-7398_") == 4
+    assert sorted(row.trip_id for row in run.feature_rows) == [1, 2, 3, 4]
 
 
 def test_trips_need_no_id(spark, tmp_path):
@@ -126,3 +128,44 @@ def test_the_stock_mllib_model_predicts_the_labels(spark, city_dir):
     scored = queries.score_pairs(spark, city_dir).toPandas()
     assert len(scored) == len(all_pairs(city_dir, FITTED))
     assert (scored["prediction"] == scored["label"]).mean() > 0.99
+
+
+def test_the_stock_mllib_coefficients_separate_the_labels(spark, city_dir):
+    fitted = all_pairs(city_dir, FITTED)
+    terms = dict(queries.fit_pair_model(spark, city_dir).collect())
+    assert list(terms) == ["intercept", *ALL_FEATURES]
+    predicted = design_matrix(fitted, ALL_FEATURES) @ list(terms.values()) > 0
+    assert (predicted == fitted["label"]).mean() > 0.99
+
+
+def test_mllib_is_given_a_bounded_number_of_pairs(spark, busy_city_dir):
+    trips = timed_trips(taxi_trips(spark, busy_city_dir))
+    assert 25_000 < mllib.sampled_training_rows(trips, max_pairs=50_000).count() < 75_000
+
+
+def test_the_trial_query_scores_the_pairs_of_two_files(spark, city_dir):
+    files = "('trips_2010-01.parquet', 'trips_2010-02.parquet')"
+    rows = queries.train_on_sampled_months(spark, city_dir).collect()
+    in_files = f"a.file_name IN {files} AND b.file_name IN {files}"
+    assert_scores(rows, all_pairs(city_dir, f"{FITTED} AND {in_files}"))
+    sampled = select(city_dir, f"FROM taxi_trips WHERE file_name IN {files}")
+    assert {row.sampled_rows for row in rows} == {len(sampled)}
+
+
+@pytest.mark.parametrize("query", [queries.zoned_train_and_score, queries.train_on_sampled_months])
+def test_reports_per_label_are_empty_without_pairs(spark, empty_dir, query):
+    assert query(spark, empty_dir).collect() == []
+
+
+def test_warming_up_is_charged_to_no_job_and_only_like_jobs_are_compared(spark, monkeypatch):
+    clock = []
+
+    def made_up_run(spark, path, variant):
+        clock.append((2 if "pickup_zone" in variant.keys else 10) + (0 if clock else 100))
+        summary = SimpleNamespace(training_rows=0, shareable_pairs=0)
+        return SimpleNamespace(model=SimpleNamespace(summary=summary))
+
+    monkeypatch.setattr(training, "train_on_path", made_up_run)
+    monkeypatch.setattr(training, "time", SimpleNamespace(perf_counter=lambda: sum(clock)))
+    for row in training.time_variants(spark, "unused", repeats=1).collect():
+        assert row.speedup == 1 and row.compared_with.split("_")[0] == row.job.split("_")[0]
