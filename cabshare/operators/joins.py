@@ -71,7 +71,7 @@ def ordered_join(
     A large group is dealt into lanes on both sides and each pair of lanes, a tile, gets its own
     join key, so the group's work spreads over the cluster.
     """
-    return _join(*_tiled(earlier, later, keys, order), order).drop(*_LANES)
+    return merge_join(*_tiled(earlier, later, keys, order), order).drop(*_LANES)
 
 
 @contextmanager
@@ -92,7 +92,7 @@ def cached_self_join(
     with ExitStack() as caches:
         left = caches.enter_context(arranged(earlier))
         right = left if later is earlier else caches.enter_context(arranged(later))
-        yield _join(left, right, keys, order).drop(*_LANES)
+        yield merge_join(left, right, keys, order).drop(*_LANES)
 
 
 def near_join(
@@ -113,14 +113,17 @@ def near_join(
         sizes.where(f"greatest(rows_a, rows_b) > {limit}").selectExpr(*keys, "true AS busy")
     )
     if busy is None:
-        return _join(earlier, later, keys, order)
+        return merge_join(earlier, later, keys, order)
     grid = Grid(axes, width=2)
     earlier = grid.reached(earlier.join(busy, list(keys), "left"), F.col("busy")).drop("busy")
     later = grid.home(later.join(busy, list(keys), "left"), F.col("busy")).drop("busy")
     return ordered_join(earlier, later, (*keys, *grid.columns), order).drop(*grid.columns)
 
 
-def _join(earlier: DataFrame, later: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+def merge_join(
+    earlier: DataFrame, later: DataFrame, keys: Sequence[str], order: str = "pickup_datetime"
+) -> DataFrame:
+    """``ordered_join`` for groups that are known to be small."""
     # The output is far larger than the input, so a broadcast join would leave all the work to the
     # few tasks that scan the files.
     return (

@@ -89,14 +89,14 @@ def preview(frame: DataFrame, n: int = 5, order_by: Sequence[str] = ()) -> DataF
     return (frame.orderBy(*order_by) if order_by else frame).limit(n)
 
 
-def colocate(features: DataFrame, keys: Sequence[str] = ZONE_HOUR) -> DataFrame:
-    """Arrange the trips in key order, so that those of one key lie together.
+def colocate(features: DataFrame, partitions: int, keys: Sequence[str] = ZONE_HOUR) -> DataFrame:
+    """Deal the trips to ``partitions`` as Spark's buckets do, keeping those of one key together.
 
-    Only a key that is too large for one task may continue in the next partition.
+    Only a key that is too large for one task continues in the following partitions.
     """
-    order = (*keys, "lane")
     dealt = with_lane(features, keys, TASK_ROWS.of(features))
-    return dealt.repartitionByRange(*order).sortWithinPartitions(*order).drop("lane")
+    partition = F.pmod(F.hash(*keys) + F.col("lane"), partitions).cast("int")
+    return dealt.repartitionById(partitions, partition).drop("lane")
 
 
 @contextmanager

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cabshare.analytics import quality
 from cabshare.functions.geo import planar_distance, planar_distance_or_default
 from cabshare.operators import locations, trips
-from cabshare.plans import exports
+from cabshare.plans.pair_inputs import PairInputs
 from cabshare.queries.sql_parts import INPUTS, IS_CLEAN, WITH_PAIRS, cell, distance, parsed
 from cabshare.sources.storage import scratch_path
 from cabshare.sources.tables import read_table, taxi_trips
@@ -89,7 +89,9 @@ PAIR_INPUTS_SQL = f"{WITH_PAIRS} SELECT trip_id, {', '.join(trips.PAIR_INPUT_COL
 
 def store_pair_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The narrow feature table, stored by date, hour and zone for repeated pairing runs."""
-    return exports.store_pair_inputs(taxi_trips(spark, data_dir), scratch_path(spark, "inputs"))
+    stored = PairInputs(spark, scratch_path(spark, "inputs"))
+    stored.store(taxi_trips(spark, data_dir))
+    return stored.read()
 
 
 TRIP_SPAN_SQL = f"""

@@ -6,10 +6,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from cabshare.operators.trips import cached
+from cabshare.plans.pair_inputs import PairInputs
 from cabshare.plans.pair_store import PairStore
 from cabshare.plans.zone_demand import ZoneDemandTable
 from cabshare.sources.month_table import MonthTable
-from cabshare.sources.storage import materialize, shared_folder
+from cabshare.sources.storage import materialize, releases_intermediates, shared_folder
 from cabshare.sources.versions import ChangeLog, publish, read_published
 from tests.made_up import trip, trip_frame
 
@@ -67,12 +69,66 @@ def test_publishing_replaces_the_content_only_when_it_succeeds(spark, tmp_path):
     assert read_published(spark, str(tmp_path)).count() == 2
 
 
+def test_a_plain_read_of_a_published_table_gives_one_copy(spark, tmp_path):
+    (tmp_path / "_notes.txt").write_text("not ours")
+    for size in (0, 6, 2, 0):
+        numbers = spark.range(size).selectExpr("id", "id % 3 AS third")
+        for path, partitions in ((tmp_path, []), (tmp_path / "_parts", ["third"])):
+            assert publish(numbers, str(path), partitions).count() == size
+            assert spark.read.schema("id bigint").parquet(str(path)).count() == size
+    assert (tmp_path / "_notes.txt").exists()
+
+
+def test_stored_pair_inputs_are_replaced_and_paired_without_a_shuffle(spark, tmp_path, capsys):
+    for ids in (range(9), range(4)):
+        PairInputs(spark, str(tmp_path)).store(trip_frame(spark, month(1, ids)))
+    assert spark.read.parquet(str(tmp_path)).count() == 4
+    pairs = PairInputs(spark.newSession(), str(tmp_path)).zone_pairs()
+    pairs.explain()
+    assert pairs.count() == 6 and "Exchange" not in capsys.readouterr().out
+    assert not spark.catalog.listTables(pattern="pair_inputs*")
+
+
+def test_a_job_keeps_only_the_tables_that_its_result_reads(spark, settings, tmp_path):
+    @releases_intermediates
+    def job(numbers):
+        for _ in range(3):
+            numbers = materialize(numbers.selectExpr("id + 1 AS id"), "step")
+        return numbers
+
+    settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
+    settings({"spark.checkpoint.dir": tmp_path})
+    given = materialize(spark.range(1), "given")
+    assert job(given).first().id == 3
+    assert sorted(path.name.split("-")[0] for path in tmp_path.glob("*/*")) == ["given", "step"]
+
+
+def test_a_cache_is_released_even_if_its_block_fails(spark):
+    numbers = spark.range(7)
+    with pytest.raises(OSError, match="outage"), cached(numbers):
+        assert numbers.count() == 7 and numbers.storageLevel.useMemory
+        raise OSError("made-up outage")
+    assert not numbers.storageLevel.useMemory
+
+
+def test_compacting_a_log_keeps_its_content_and_shortens_reads(spark, tmp_path):
+    table = ChangeLog(spark, str(tmp_path / "log"), "id bigint, value int", keys=["id"])
+    for version in range(4):
+        table.write(spark.range(4 - version).withColumn("value", F.lit(version)), version)
+        if version == 2:
+            table.compact()
+    assert sorted(table.read().collect()) == [(0, 3), (1, 2), (2, 1), (3, 0)]
+    assert sorted(table.read(before=2).collect()) == [(0, 1), (1, 1), (2, 1), (3, 0)]
+    opened = {Path(file).parent.parts[-2:] for file in table.read().inputFiles()}
+    assert opened == {("log-snapshots", "version=2"), ("log", "version=3")}
+
+
 def test_a_second_load_changes_nothing(spark, tmp_path):
     table = MonthTable(spark, str(tmp_path))
     offered = trip_frame(spark, month(1, [1]) + month(2, [2]))
-    assert table.add_new_months(offered) == ([(2010, 1), (2010, 2)], [])
+    assert table.add_new_months(offered) == ([(2010, 1), (2010, 2)], [], [])
     before = files_under(tmp_path)
-    assert table.add_new_months(offered) == ([], [(2010, 1), (2010, 2)])
+    assert table.add_new_months(offered) == ([], [(2010, 1), (2010, 2)], [])
     assert files_under(tmp_path) == before
 
 
