@@ -32,19 +32,23 @@ class MaximumMatching:
     def size(self) -> int:
         return np.count_nonzero(self._mate >= 0) // 2
 
-    def survives_more_partners(self, all_partners: np.ndarray) -> bool:
-        """Whether adding trips that are already matched among themselves can free no gain.
+    def mates(self) -> np.ndarray:
+        """For each trip the index of its mate, or -1."""
+        return np.where(self._mate < 0, -1, self._order[self._mate])[np.argsort(self._order)]
 
-        ``all_partners`` counts each trip's partners with those trips included. The failed searches
-        leave odd groups that prove the matching maximal (Tutte and Berge). The proof holds for the
-        larger graph if at most one of these groups has partners outside.
+    def proof(self) -> tuple[np.ndarray, ...]:
+        """What the failed searches leave to show that no matching is larger (Tutte and Berge).
+
+        Without the barrier, the exposed trips fall into groups of odd size. Returns for
+        each trip whether it is in the barrier, whether it is exposed, and if so the index of the
+        trip that names its group and the number of its partners in that group.
         """
-        leaking = set()
-        for trip in np.nonzero(self._label == _OUTER)[0]:
-            if (base := self._base[trip]) not in leaking:
-                if len(self._partners(trip)) < all_partners[self._order[trip]]:
-                    leaking.add(base)
-        return len(leaking) <= 1
+        barrier, exposed = self._label == _INNER, self._label == _OUTER
+        partners = np.zeros(len(exposed), np.int64)
+        for trip in np.nonzero(exposed)[0]:
+            partners[trip] = np.count_nonzero(~barrier[self._partners(trip)])
+        given = np.argsort(self._order)
+        return barrier[given], exposed[given], self._order[self._base][given], partners[given]
 
     def _partners(self, trip: int) -> np.ndarray:
         nearby = self._points.take(slice(self._first[trip], self._last[trip]))

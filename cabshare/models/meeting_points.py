@@ -1,11 +1,12 @@
 """Meeting points by k-means over the pickups.
 
 One k-means run can end far from the optimum, and many runs over all pickups are costly. So several
-runs compete on a grid summary of bounded size, and the winner is refined on all pickups.
+runs compete on a short grid summary, which is redrawn until it hides next to nothing of the cost,
+and the winner is refined on all pickups.
 """
 
+import math
 from collections.abc import Sequence
-from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +21,7 @@ from cabshare.sources.storage import literal_table
 
 _RESTARTS = 8
 _COARSEST_SCALE = 256
-_MAX_CELLS = 200_000
+_CELLS_PER_DISTANCE = 8
 # The summary is fine enough once the spread that it hides is this small a share of the cost.
 _HIDDEN_SHARE = 0.05
 _SETTLED_DEGREES = 1e-3
@@ -78,20 +79,22 @@ def _starting_points(pickups: DataFrame, k: int, area: Area) -> list[tuple[float
         centres, cost = cluster(positions, cells["n"].to_numpy(), k, seed=key[0].as_py())
         return pa.table({"cost": [cost], "centres": [centres.tolist()]})
 
-    span = max(area.east - area.west, area.north - area.south, 1.0)
-    centres = []
-    for level in count():
-        scale = _COARSEST_SCALE / span * 4.0**level
-        summary = pickups.groupBy(F.floor(F.col("x") * scale), F.floor(F.col("y") * scale)).agg(
-            F.count("*").alias("n"),
-            _mean("x"),
-            _mean("y"),
-            F.expr("count(*) * (var_pop(x) + var_pop(y)) AS hidden"),
+    side = F.lit(max(area.east - area.west, area.north - area.south, 1.0) / _COARSEST_SCALE)
+    while True:
+        summary = (
+            pickups.withColumn("side", side)
+            .groupBy("side", F.expr("x - pmod(x, side)"), F.expr("y - pmod(y, side)"))
+            .agg(
+                F.count("*").alias("n"),
+                _mean("x"),
+                _mean("y"),
+                F.expr("count(*) * (var_pop(x) + var_pop(y)) AS hidden"),
+            )
         )
         with cached(summary.select("x", "y", "n", "hidden")) as cells:
-            n_cells, hidden = cells.agg(F.count("*"), F.sum("hidden")).first()
-            if not 0 < n_cells <= _MAX_CELLS:
-                break
+            n_pickups, hidden = cells.agg(F.sum("n"), F.sum("hidden")).first()
+            if not n_pickups:
+                return []
             runs = (
                 cells.selectExpr("x", "y", "n", f"explode(sequence(1, {_RESTARTS})) AS seed")
                 .groupBy("seed")
@@ -99,15 +102,29 @@ def _starting_points(pickups: DataFrame, k: int, area: Area) -> list[tuple[float
             )
             cost, centres = min(runs.collect())
         if hidden <= _HIDDEN_SHARE * cost:
-            break
-    return [tuple(centre) for centre in centres]
+            return [tuple(centre) for centre in centres]
+        side = _graded_side(centres, math.sqrt((cost + hidden) / n_pickups))
+
+
+def _graded_side(centres: Sequence[tuple[float, float]], usual_distance: float) -> Column:
+    """Cells that double in size with the distance from the nearest centre.
+
+    They hide under 2% of these centres' cost, and their number grows only with the logarithm of
+    the number of pickups (Har-Peled and Mazumdar, 2004).
+    """
+    distance = F.greatest(F.sqrt(F.array_min(_squares(centres))), F.lit(usual_distance))
+    return F.pow(2, F.floor(F.log2(distance / _CELLS_PER_DISTANCE)))
+
+
+def _squares(points: Sequence[tuple[float, float]]) -> Column:
+    squares = (f"(x - {x!r}D) * (x - {x!r}D) + (y - {y!r}D) * (y - {y!r}D)" for x, y in points)
+    return F.expr(f"array({', '.join(squares)})")
 
 
 def _assign(pickups: DataFrame, points: Sequence[tuple[float, float]]) -> list[Row]:
     """For each point that is nearest to some pickup, the totals of its pickups."""
-    squares = (f"(x - {x!r}D) * (x - {x!r}D) + (y - {y!r}D) * (y - {y!r}D)" for x, y in points)
     return (
-        pickups.selectExpr("*", f"array({', '.join(squares)}) AS squares")
+        pickups.withColumn("squares", _squares(points))
         .selectExpr("*", "array_min(squares) AS cost")
         .groupBy(F.expr("array_position(squares, cost) - 1 AS point_id"))
         .agg(

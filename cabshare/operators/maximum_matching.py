@@ -1,9 +1,12 @@
 """The most rides that sharing in twos can save in each hour.
 
-A quiet hour is solved in one task. In a crowded hour most trips are paired off with a neighbour of
-their own clique cell by a window, and only a thin skeleton of each connected group goes to a task.
-The task also proves that the pairs set aside could not have been used better. Where that proof
-fails the group is tried again with a thicker skeleton, so the answer is always the true maximum.
+A quiet hour is solved in one task. In a crowded hour most trips are paired off in parallel and set
+aside, and so are the spare trips of a pickup time that outnumbers all others. Only a thin skeleton
+of each connected group goes to a task, so its size follows the group's area and not its trips.
+
+The answer is then proven on all trips (Tutte and Berge): without the *barrier* trips, the *exposed*
+ones fall into odd groups that each must leave a trip unmatched. Where a trip that was set aside
+spoils this proof, some such trips of its cell join the skeleton, and the group is solved again.
 """
 
 from functools import reduce
@@ -18,34 +21,31 @@ from cabshare.kernels.blossom import MaximumMatching
 from cabshare.kernels.points import Points
 from cabshare.operators.components import CLIQUE_CELL, share_groups, with_clique_cell
 from cabshare.operators.grouped import POINT_COLUMNS, solve_groups, solve_quiet_hours
-from cabshare.operators.partners import count_partners
-from cabshare.operators.skew import lane_of, lookup, split_by_size, with_position
+from cabshare.operators.partners import count_partners, nearest_partners
+from cabshare.operators.skew import lane_of, lookup, split_by_size, with_lane
 from cabshare.settings import QUIET_TRIPS, TASK_ROWS
-from cabshare.sources.storage import materialize
+from cabshare.sources.storage import materialize, releases_intermediates
 
 _GROUP = (*HOUR, "group_id")
 _CELL = (*_GROUP, *CLIQUE_CELL)
-_THICKENING = 4
+_TRIP = (*_CELL, *POINT_COLUMNS)
+_THICKENING = 2
 
 
+@releases_intermediates
 def maximum_matching(
-    trips: DataFrame, radius: float = SHARING_RADIUS, skeleton_per_cell: int = 32
+    trips: DataFrame, radius: float = SHARING_RADIUS, skeleton_per_cell: int = 12
 ) -> DataFrame:
     """``n_trips``, ``shared_rides`` and ``cabs_needed`` for every hour that has trips."""
-    limit = QUIET_TRIPS.of(trips)
-    located = trips.where(all_finite(*POSITION)).select(*HOUR, *POINT_COLUMNS)
-    quiet, crowded = split_by_size(located, HOUR, limit)
-    rides = []
-    if crowded is not None:
-        trimmed, crowded = split_by_size(_without_spare_copies(crowded, radius), HOUR, limit)
-        quiet = quiet.union(trimmed.select(*quiet.columns))
-    if crowded is not None:
-        rides += _match_by_skeleton(crowded, radius, skeleton_per_cell)
 
     def solve(points: Points):
         return [0], [MaximumMatching(points, radius).size]
 
-    rides.append(solve_quiet_hours(quiet, solve, "rides bigint", passes=HOUR))
+    located = trips.where(all_finite(*POSITION)).select(*HOUR, *POINT_COLUMNS)
+    quiet, crowded = split_by_size(located, HOUR, QUIET_TRIPS.of(trips))
+    rides = [solve_quiet_hours(quiet, solve, "rides bigint", passes=HOUR)]
+    if crowded is not None:
+        rides += _match_by_skeleton(crowded, radius, skeleton_per_cell)
     return (
         reduce(DataFrame.union, rides)
         .selectExpr(*HOUR, "0 AS trips", "rides")
@@ -56,68 +56,118 @@ def maximum_matching(
     )
 
 
-def _without_spare_copies(trips: DataFrame, radius: float) -> DataFrame:
-    """Of trips with one time and position, no more can be matched than they have partners."""
-    counted = materialize(trips.join(count_partners(trips, radius), [*HOUR, "trip_id"]), "counted")
-    numbered = with_position(counted, [*HOUR, *POSITION, "pickup_datetime"])
-    return materialize(numbered.where("position < n_partners").drop("position"), "trimmed")
-
-
 def _match_by_skeleton(trips: DataFrame, radius: float, per_cell: int) -> list[DataFrame]:
     """Tables of ``(hour, rides)`` that add up to each hour's maximum."""
-    grouped = trips.join(share_groups(trips, radius).drop("group_size"), "trip_id")
-    unsolved = materialize(_pair_within_cells(with_clique_cell(grouped, radius)), "paired")
-
-    def solve(points: Points, n_partners: np.ndarray):
-        matching = MaximumMatching(points, radius)
-        return [0], [matching.size], [matching.survives_more_partners(n_partners)]
-
+    grouped = trips.join(share_groups(trips, radius).where("group_size > 1"), "trip_id")
+    paired = _pair_across_cells(_pair_within_cells(with_clique_cell(grouped, radius)), radius)
+    unsolved = materialize(paired.selectExpr("*", "true AS aside"), "paired")
+    called = _some_per_cell(unsolved, per_cell)
     solved = []
-    while not unsolved.isEmpty():
-        in_skeleton = F.col("depth") < per_cell
-        skeletons = solve_groups(
-            unsolved.where(in_skeleton),
-            _GROUP,
-            solve,
-            "rides bigint, proven boolean",
-            passes=_GROUP,
-            inputs=["n_partners"],
-        )
-        aside = unsolved.where(~in_skeleton).groupBy(*_GROUP).agg(F.expr("count(*) DIV 2 AS aside"))
-        outcome = materialize(
-            skeletons.join(aside, list(_GROUP), "full").selectExpr(
-                *_GROUP,
-                "zeroifnull(rides) + zeroifnull(aside) AS rides",
-                "proven IS NOT FALSE OR aside IS NULL AS proven",
-            ),
-            "outcome",
-        )
-        solved.append(outcome.where("proven").select(*HOUR, "rides"))
-        unsolved = unsolved.join(outcome.where("NOT proven"), list(_GROUP), "left_semi")
+    while True:
+        unsolved = unsolved.join(called, "couple", "left")
+        unsolved = unsolved.withColumn("aside", F.expr("aside AND called IS NULL")).drop("called")
+        judged = _with_roles(materialize(unsolved, "skeletons"), radius)
+        leaks = materialize(_leaks(judged, radius), "leaks")
+        # By parity, the proof can spare one odd group.
+        unproven = leaks.groupBy(*_GROUP).agg(F.expr("min(odd_group) < max(odd_group) AS leaky"))
+        unproven = materialize(unproven.where("leaky").drop("leaky"), "unproven")
+        rides = judged.join(unproven, list(_GROUP), "left_anti").groupBy(*HOUR)
+        solved.append(materialize(rides.agg(F.expr("count_if(matched) DIV 2 AS rides")), "rides"))
+        if unproven.isEmpty():
+            return solved
+
+        judged = judged.join(unproven, list(_GROUP), "left_semi")
+        suspects = judged.where("aside AND NOT barrier")
+        reached = nearest_partners(suspects, 1, radius, count=False, among=leaks).select("trip_id")
+        spoilers = suspects.join(reached.union(leaks.select("trip_id")), "trip_id", "left_semi")
+        called = _some_per_cell(materialize(spoilers, "spoilers"), per_cell)
+        unsolved = judged.select(*_TRIP, "couple", "paired", "aside")
         per_cell *= _THICKENING
-    return solved
 
 
 def _pair_within_cells(trips: DataFrame) -> DataFrame:
-    """Pair the earlier half of each clique cell with its later half, and add ``depth``.
+    """Pair the earlier half of each clique cell with its later half.
 
-    Both trips of a pair get the same depth, spread evenly up to the size of their cell, so about
-    d trips of a cell lie below depth d. A trip left without a partner has depth 0.
+    ``couple`` is the lower id of a pair, or the own id of a trip that is not ``paired``.
     """
     trips = materialize(trips, "grouped")
     sizes = trips.groupBy(*_CELL).agg(F.count("*").alias("cell_size"))
     lanes = F.ceil(F.col("cell_size") / TASK_ROWS.of(trips))
     lane = Window.partitionBy(*_CELL, "lane")
-    couple = Window.partitionBy(*_CELL, "lane", "slot")
+    both = Window.partitionBy(*_CELL, "lane", "slot")
     slot = F.row_number().over(lane.orderBy("pickup_datetime", "trip_id")) % F.ceil(
         F.count("*").over(lane) / 2
     )
-    paired = F.min("pickup_datetime").over(couple) < F.max("pickup_datetime").over(couple)
-    depth = F.pmod(F.hash(F.min("trip_id").over(couple)), "cell_size")
+    paired = F.min("pickup_datetime").over(both) < F.max("pickup_datetime").over(both)
+    couple = F.when(paired, F.min("trip_id").over(both)).otherwise(F.col("trip_id"))
     return (
         lookup(trips, sizes, _CELL)
         .withColumn("lane", lane_of(lanes))
         .withColumn("slot", slot)
-        .withColumn("depth", F.when(paired, depth).otherwise(0))
-        .select(*_GROUP, *POINT_COLUMNS, "n_partners", "depth")
+        .select(*_TRIP, couple.alias("couple"), paired.alias("paired"))
     )
+
+
+def _pair_across_cells(trips: DataFrame, radius: float) -> DataFrame:
+    """Match the trips that their own cell has left over, in lanes of bounded size."""
+
+    def solve(points: Points):
+        mate, own = MaximumMatching(points, radius).mates(), np.arange(points.size)
+        return own, points.ids[np.where(mate < 0, own, np.minimum(own, mate))], mate >= 0
+
+    trips = materialize(trips, "paired-in-cells")
+    spare = with_lane(trips.where("NOT paired"), HOUR, QUIET_TRIPS.of(trips))
+    across = solve_groups(spare, [*HOUR, "lane"], solve, "couple bigint, paired boolean", _TRIP)
+    return trips.where("paired").union(across)
+
+
+def _some_per_cell(trips: DataFrame, per_cell: int) -> DataFrame:
+    """The ``couple`` of about ``per_cell`` paired trips, and as many spare ones, of each cell."""
+    kind = [*_CELL, "paired"]
+    drawn = lookup(trips, trips.groupBy(*kind).count(), kind)
+    drawn = drawn.where(f"pmod(xxhash64(couple, {per_cell}), count) < {per_cell}")
+    return drawn.selectExpr("couple", "true AS called").distinct()
+
+
+def _with_roles(trips: DataFrame, radius: float) -> DataFrame:
+    """Solve each skeleton; add ``matched``, ``barrier``, ``odd_group`` and ``group_partners``.
+
+    A trip that is aside is an odd group by itself if it is spare, or if a skeleton trip of its cell
+    and time is one. Its mate then belongs to the barrier.
+    """
+
+    def solve(points: Points):
+        matching = MaximumMatching(points, radius)
+        barrier, exposed, base, partners = matching.proof()
+        own = np.arange(points.size)
+        return own, matching.mates() >= 0, barrier, exposed, points.ids[base], partners
+
+    adds = "matched boolean, barrier boolean, exposed boolean, base bigint, group_partners bigint"
+    skeleton = solve_groups(trips.where("NOT aside"), _GROUP, solve, adds, trips.columns)
+    skeleton = materialize(skeleton, "solved")
+    moment = [*_CELL, "pickup_datetime"]
+    in_surplus = skeleton.where("exposed AND group_partners = 0").select(*moment).distinct()
+    in_surplus = in_surplus.selectExpr("*", "true AS in_surplus")
+    wants_out = F.expr("in_surplus IS NOT NULL OR NOT paired")
+    exposed_id = F.min(F.when(wants_out, F.col("trip_id"))).over(Window.partitionBy("couple"))
+    aside = (
+        lookup(trips.where("aside"), in_surplus, moment)
+        .withColumn("base", exposed_id)
+        .selectExpr(
+            *trips.columns,
+            "paired AS matched",
+            "nvl(base != trip_id, false) AS barrier",
+            "base <=> trip_id AS exposed",
+            "base",
+            "0L AS group_partners",
+        )
+    )
+    roles = skeleton.union(aside).selectExpr("*", "if(exposed, base, NULL) AS odd_group")
+    return materialize(roles.drop("exposed", "base"), "roles")
+
+
+def _leaks(judged: DataFrame, radius: float) -> DataFrame:
+    """The exposed trips that have a partner outside both the barrier and their odd group."""
+    rest = judged.where("NOT barrier")
+    counted = rest.join(count_partners(rest, radius), [*HOUR, "trip_id"])
+    return counted.where("odd_group IS NOT NULL AND n_partners > group_partners")

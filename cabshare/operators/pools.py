@@ -18,20 +18,23 @@ from cabshare.operators.grouped import POINT_COLUMNS, solve_groups, solve_quiet_
 from cabshare.operators.joins import Grid
 from cabshare.operators.pairs import pairs_within_radius, pickup_axes
 from cabshare.operators.skew import split_by_size, with_lane
-from cabshare.settings import QUIET_TRIPS
-from cabshare.sources.storage import materialize
+from cabshare.sources.storage import materialize, releases_intermediates
 
 _RIDER = (*HOUR, *POINT_COLUMNS, "passenger_count")
 _RESULT = ("trip_id", "passenger_count", "pool_id", "pool_passengers")
 
 
+@releases_intermediates
 def seat_limited_pools(
-    trips: DataFrame, seats: int = CAB_SEATS, radius: float = SHARING_RADIUS
+    trips: DataFrame, seats: int = CAB_SEATS, radius: float = SHARING_RADIUS, queue: int = 4_000
 ) -> DataFrame:
-    """For each party that fits a cab: its pool's lowest trip id and number of passengers."""
-    limit = QUIET_TRIPS.of(trips)
+    """For each party that fits a cab: its pool's lowest trip id and number of passengers.
+
+    Cabs are filled from queues of about ``queue`` riders of one hour at most. Many divisions are
+    valid; which one results depends on the trips and these arguments, and on no session setting.
+    """
     riders = trips.where(f"passenger_count BETWEEN 1 AND {seats}").select(*_RIDER)
-    quiet, crowded = split_by_size(riders, HOUR, limit)
+    quiet, crowded = split_by_size(riders, HOUR, queue)
 
     def solve(points: Points, party: np.ndarray):
         cab = fill_cabs(points, party, seats, radius)
@@ -43,7 +46,7 @@ def seat_limited_pools(
         return pools
     grid = Grid(pickup_axes(radius), width=4)
     block = [*HOUR, *grid.columns]
-    dealt = with_lane(grid.home(crowded), block, limit)
+    dealt = with_lane(grid.home(crowded), block, queue)
     pieces = solve_groups(dealt, [*block, "lane"], solve, adds, _RIDER, party)
     return pools.union(_merge_open_pools(materialize(pieces, "pools"), seats, radius))
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabshare.analytics import demand
+from cabshare.analytics import demand, savings
 from cabshare.models.meeting_points import choose_meeting_points
 from cabshare.operators import components, pools
 from cabshare.operators.greedy_matching import greedy_matching
@@ -31,6 +31,12 @@ def greedy_ride_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return greedy_matching(timed_trips(taxi_trips(spark, data_dir)))
 
 
+def sharing_savings_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The miles and fares that the greedy matching would save on each day."""
+    trips = timed_trips(taxi_trips(spark, data_dir))
+    return savings.savings_by_day(trips, greedy_matching(trips))
+
+
 def maximum_ride_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many cab rides sharing in twos could save at best, per clock hour."""
     return maximum_matching(timed_trips(taxi_trips(spark, data_dir)))

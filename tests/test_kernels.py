@@ -11,7 +11,7 @@ from cabshare.kernels import graphs, search
 from cabshare.kernels.additive import Cohorts, logistic_sums
 from cabshare.kernels.blossom import MaximumMatching
 from cabshare.kernels.kmeans import cluster
-from cabshare.kernels.newton import Descent
+from cabshare.kernels.newton import Descent, NotConvergedError
 from cabshare.kernels.points import Points
 from tests import brute_force
 
@@ -122,15 +122,18 @@ def test_maximum_matching_reaches_the_rank_bound(points):
 
 
 @settings(thorough, max_examples=600)
-@given(point_sets(), st.integers(1, 20))
-def test_a_proven_skeleton_gives_the_true_maximum(points, set_aside):
-    edges = edges_of(points)
-    aside = sorted(brute_force.greedy_matches([(0.0, *edge) for edge in edges]))[:set_aside]
-    kept = ~np.isin(points.ids, aside)
-    all_partners = np.bincount(np.array(edges, int).ravel(), minlength=points.size)
-    skeleton = MaximumMatching(points.take(kept), RADIUS)
-    if skeleton.survives_more_partners(all_partners[kept]):
-        assert skeleton.size + len(aside) == brute_force.maximum_matching_size(edges)
+@given(point_sets())
+def test_the_proof_accounts_for_every_unmatched_trip(points):
+    matching, edges = MaximumMatching(points, RADIUS), edges_of(points)
+    barrier, exposed, group, partners = matching.proof()
+    remaining = np.array([edge for edge in edges if not barrier[list(edge)].any()], int)
+    for a, b in remaining:
+        assert exposed[a] == exposed[b] and (not exposed[a] or group[a] == group[b])
+    assert (partners == np.bincount(remaining.ravel(), minlength=points.size) * exposed).all()
+    _, sizes = np.unique(group[exposed], return_counts=True)
+    mates = matching.mates().tolist()
+    assert (sizes % 2 == 1).all() and len(sizes) - barrier.sum() == mates.count(-1)
+    assert sum(mates[a] == b and mates[b] == a for a, b in edges) == matching.size
 
 
 @thorough
@@ -173,11 +176,23 @@ def test_descent_recovers_from_a_start_far_from_the_optimum():
     rng = np.random.default_rng(2)
     x = rng.normal(size=(5000, 2))
     label = (rng.random(5000) < 1 / (1 + np.exp(1 - 2 * x[:, 0]))).astype(int)
-    fits = []
+    design, fits = np.column_stack([np.ones(5000), x]), []
     for start in ([0.0, 0.0, 0.0], [50.0, -400.0, 90.0]):
         descent = Descent(label.mean(), ridge=np.zeros(2))
         descent.trial = np.array(start)
-        descent.run(x.T, label, chance=np.ones(5000))
+        while not descent.done:
+            margin = design @ descent.trial
+            chance = np.exp(-np.logaddexp(0, -margin))
+            loss = (np.logaddexp(0, margin) - label * margin).mean()
+            hessian = (design.T * chance * (1 - chance)) @ design
+            descent.update(loss, (chance - label) @ design / 5000, hessian / 5000)
         fits.append(descent.point)
     assert fits[1] == pytest.approx(fits[0], abs=1e-8)
     assert fits[0] == pytest.approx([-1, 2, 0], abs=0.15)
+
+
+def test_a_descent_that_cannot_converge_fails_instead_of_giving_a_model():
+    descent = Descent(0.5, ridge=np.zeros(1))
+    with pytest.raises(NotConvergedError):
+        while not descent.done:
+            descent.update(np.nan, np.zeros(2), np.eye(2))

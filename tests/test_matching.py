@@ -4,9 +4,11 @@ import numpy as np
 import pytest
 
 from cabshare.models.meeting_points import choose_meeting_points
+from cabshare.operators import maximum_matching as skeletons
 from cabshare.operators.components import connected_components
 from cabshare.operators.greedy_matching import greedy_matching
 from cabshare.operators.maximum_matching import maximum_matching
+from cabshare.operators.pools import seat_limited_pools
 from cabshare.operators.trips import timed_trips
 from cabshare.queries import matching
 from cabshare.sources.tables import taxi_trips
@@ -55,10 +57,53 @@ def test_a_skeleton_that_is_too_thin_is_thickened(spark, odd_dir, tiny_limits):
     assert_true_maxima(maximum_matching(trips, skeleton_per_cell=1), odd_dir)
 
 
-def test_pools_are_allowed_and_cannot_be_merged(spark, data_dir):
+def crowded_hour(spark, n_trips: int, second: str):
+    """Trips spread evenly over a square of 0.1 degrees; ``second`` may use their position u, v."""
+    return timed_trips(
+        spark.range(n_trips)
+        .selectExpr("id AS trip_id", "rand(1) AS u", "rand(2) AS v")
+        .selectExpr(
+            "trip_id",
+            f"string(TIMESTAMP_NTZ '2010-01-05 08:00:00' + make_dt_interval(0, 0, 0, {second}))"
+            " AS pickup_datetime",
+            "'' AS dropoff_datetime",
+            "1D AS trip_distance",
+            "u / 10 - 74 AS pickup_longitude",
+            "v / 10 + 40.7 AS pickup_latitude",
+        )
+    )
+
+
+def test_the_largest_task_does_not_grow_with_an_hour_of_tied_times(spark, monkeypatch):
+    solve_groups, sizes = skeletons.solve_groups, []
+
+    def measured(trips, keys, *arguments):
+        sizes[-1] += [row["count"] for row in trips.groupBy(*keys).count().collect()]
+        return solve_groups(trips, keys, *arguments)
+
+    monkeypatch.setattr(skeletons, "solve_groups", measured)
+    for n_trips in (20_000, 200_000):
+        sizes.append([])
+        trips = crowded_hour(spark, n_trips, "if(trip_id % 5 < 3, 1800, trip_id % 1800)")
+        # Every ride needs a trip outside the tie, so using all of those is the maximum.
+        assert maximum_matching(trips).first().shared_rides == n_trips * 2 // 5
+    assert max(sizes[1]) < 1.25 * max(sizes[0]) < 6_000
+
+
+def test_ties_that_differ_by_place_still_give_the_true_maximum(spark, settings):
+    trips = crowded_hour(spark, 3_001, "if(trip_id % 4 = 0, trip_id, if(u + v < 0.8, 1, 2))")
+    in_one_task = maximum_matching(trips).collect()
+    settings({"spark.cabshare.quietTrips": 1_000})
+    assert maximum_matching(trips).collect() == in_one_task
+
+
+@pytest.mark.parametrize(
+    ("data_dir", "queue"), [("city", 4000), ("odd", 4000), ("odd-split", 25)], indirect=["data_dir"]
+)
+def test_pools_are_allowed_and_cannot_be_merged(spark, data_dir, queue):
     riders = brute_force.select(data_dir, "FROM trips WHERE passenger_count BETWEEN 1 AND 4")
     party = dict(rows_of(riders, ["trip_id", "passenger_count"]))
-    result = matching.seat_limited_pools(spark, data_dir).toPandas()
+    result = seat_limited_pools(timed_trips(taxi_trips(spark, data_dir)), queue=queue).toPandas()
     assert sorted(rows_of(result, ["trip_id", "passenger_count"])) == sorted(party.items())
     totals = result.groupby("pool_id")["passenger_count"].transform("sum")
     assert result["pool_passengers"].equals(totals)
@@ -66,10 +111,29 @@ def test_pools_are_allowed_and_cannot_be_merged(spark, data_dir):
     brute_force.assert_maximal_pools(dict(rows_of(result, ["trip_id", "pool_id"])), party, edges)
 
 
-def test_pools_do_not_depend_on_partitioning(spark, odd_dir, tiny_limits, settings):
-    first = sorted(matching.seat_limited_pools(spark, odd_dir).collect())
+@pytest.mark.parametrize("queue", [4000, 60])
+def test_pools_depend_on_neither_limits_nor_partitioning(spark, odd_dir, request, settings, queue):
+    trips = timed_trips(taxi_trips(spark, odd_dir))
+    first = sorted(seat_limited_pools(trips, queue=queue).collect())
+    request.getfixturevalue("tiny_limits")
     settings({"spark.sql.shuffle.partitions": 3, "spark.sql.adaptive.enabled": "false"})
-    assert sorted(matching.seat_limited_pools(spark, odd_dir).collect()) == first
+    assert sorted(seat_limited_pools(trips, queue=queue).collect()) == first
+
+
+@pytest.mark.parametrize("data_dir", ["city", "odd"], indirect=True)
+def test_savings_are_those_of_the_greedy_matches(spark, data_dir):
+    trips = brute_force.select(data_dir, "FROM trips").set_index("trip_id")
+    amounts = trips[["trip_distance", "fare_amount"]].astype(float)
+    amounts = amounts.where(np.isfinite(amounts) & (amounts > 0), 0.0)
+    shareable = rows_of(brute_force.all_pairs(data_dir, "label = 1"), ["pickup_distance", *IDS])
+    expected = {
+        day: np.r_[len(rows), 0, rows.sum(), 0, 0]
+        for day, rows in amounts.groupby(trips["pickup_date"])
+    }
+    for a, b in brute_force.greedy_matches(shareable):
+        expected[trips["pickup_date"][a]] += np.r_[0, 1, 0, 0, amounts.loc[[a, b]].min()]
+    result = {row[0]: row[1:] for row in matching.sharing_savings_by_day(spark, data_dir).collect()}
+    assert result == {day: pytest.approx(tuple(figures)) for day, figures in expected.items()}
 
 
 def test_long_chains_are_connected_across_tasks(spark, tiny_limits):
@@ -86,6 +150,7 @@ def test_long_chains_are_connected_across_tasks(spark, tiny_limits):
         matching.maximum_ride_matching,
         matching.seat_limited_pools,
         matching.meeting_points,
+        matching.sharing_savings_by_day,
     ],
 )
 def test_no_trips_give_no_rows(spark, empty_dir, query):
@@ -129,3 +194,14 @@ def test_few_positions_each_get_their_own_meeting_point(spark):
     trips = [outside, *(trip(n, "08:00:00", longitudes[n % 3]) for n in range(30))]
     points = choose_meeting_points(trip_frame(spark, trips)).collect()
     assert [(p.longitude, p.n_trips, p.cost) for p in points] == [(x, 10, 0.0) for x in longitudes]
+
+
+def test_tight_clusters_of_very_many_positions_are_told_apart(spark):
+    # Twenty squares of 15,000 positions each, all within one cell of the first summary.
+    side = 2e-5
+    trips = spark.range(300_000).selectExpr(
+        f"-73.9803 + id % 5 * 1e-4 + rand(1) * {side} AS pickup_longitude",
+        f"40.7505 + id DIV 5 % 4 * 1e-4 + rand(2) * {side} AS pickup_latitude",
+    )
+    cost = sum(point.cost for point in choose_meeting_points(trips).collect())
+    assert cost == pytest.approx(300_000 * side**2 / 6, rel=0.02)
