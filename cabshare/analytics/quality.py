@@ -7,7 +7,7 @@ from cabshare.columns import POSITION, SOURCE_COLUMNS
 from cabshare.functions.geo import at_origin, on_globe, zone_of
 from cabshare.functions.numeric import all_finite
 from cabshare.functions.times import file_month_columns, parse_time
-from cabshare.operators.skew import joinable
+from cabshare.operators.skew import joinable, with_position
 from cabshare.operators.trips import clean_trips, is_clean, timed_trips
 
 
@@ -77,8 +77,9 @@ def repeated_trips(trips: DataFrame) -> DataFrame:
 
 def head_sample_bias(trips: DataFrame, rows: int = 100) -> DataFrame:
     """By hour of day, the share of all trips and of those among each file's first ``rows``."""
-    in_file = Window.partitionBy("file_name").orderBy("trip_id")
-    head = trips.withColumn("row", F.row_number().over(in_file)).where(f"row <= {rows}")
+    places = with_position(trips.select("file_name", "trip_id"), ["file_name"])
+    first_ids = joinable(places.where(f"position < {rows}").select("trip_id"))
+    head = trips.join(first_ids, "trip_id", "left_semi")
     by_hour = (
         timed_trips(trips)
         .selectExpr("pickup_hour", "false AS sampled")

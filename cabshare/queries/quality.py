@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabshare.analytics import quality
+from cabshare.analytics import arrivals, quality
+from cabshare.operators.trips import timed_trips
 from cabshare.plans import exports
 from cabshare.queries.sql_parts import IS_CLEAN, MONTHLY_NAME, SOURCES, WITH_PAIRS, parsed
 from cabshare.sources.storage import scratch_path
-from cabshare.sources.tables import taxi_trips
+from cabshare.sources.tables import read_table, taxi_trips
 
 QUALITY_BY_FILE_SQL = f"""
 SELECT file_name, count(*) AS n_rows,
@@ -83,3 +84,25 @@ FROM (
 def sample_bias_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the first 100 rows of each file depart from the full data, by hour of day."""
     return quality.head_sample_bias(taxi_trips(spark, data_dir))
+
+
+DELAY_BANDS_SQL = f"""{WITH_PAIRS}, bands(delay_band, most) AS (
+    VALUES ('unknown', NULL), ('negative', NULL), ('15m', 900), ('1h', 3600), ('2h', 7200),
+        ('6h', 21600), ('1d', 86400), ('7d', 604800), ('30d', 2592000), ('90d', 7776000),
+        ('longer', 1e18)
+), delays AS (
+    SELECT trip_id, (epoch_us(arrived_at) - epoch_us(pickup_ts)) / 1e6 AS delay,
+        CASE WHEN delay IS NULL THEN 'unknown' WHEN delay < 0 THEN 'negative'
+            ELSE (SELECT arg_min(b.delay_band, most) FROM bands b WHERE delay <= most) END AS band
+    FROM trips LEFT JOIN trip_arrivals USING (trip_id)
+)
+SELECT delay_band, count(trip_id) AS n_trips, max(delay) AS max_delay_seconds,
+    (SELECT avg((d.delay <= most)::INT) FROM delays d WHERE d.delay >= 0) AS covered_share
+FROM bands LEFT JOIN delays ON band = delay_band GROUP BY delay_band, most
+"""
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after their pickup the records arrive, to choose how long streams must wait."""
+    trips = timed_trips(taxi_trips(spark, data_dir))
+    return arrivals.delay_profile(trips, read_table(spark, data_dir, "trip_arrivals"))

@@ -20,6 +20,7 @@ SCHEMAS = {
     "trip_deliveries": pa.schema(
         [("delivery_no", pa.int64()), ("file_name", pa.string()), *_SOURCE_FIELDS]
     ),
+    "trip_arrivals": pa.schema([("trip_id", pa.int64()), ("arrived_at", pa.timestamp("us"))]),
     "location_trips": pa.schema(
         [
             ("trip_id", pa.int64()),
@@ -149,6 +150,22 @@ def odd_trips(seed: int = 0) -> list[dict]:
     return trips
 
 
+def odd_arrivals(trips: list[dict]) -> list[dict]:
+    """Delays on the edges of bands and deadlines, missing times and rows, and a stray row."""
+    rng = random.Random(0)
+    arrivals = [{"trip_id": 10**6, "arrived_at": datetime(2010, 1, 1)}]
+    for row in trips[10:]:
+        try:
+            pickup = datetime.fromisoformat((row["pickup_datetime"] or "").strip())
+        except ValueError:
+            pickup = datetime(2010, 1, 5, 9)
+        deadline = pickup.replace(minute=0, second=0, microsecond=0) + timedelta(hours=3)
+        delay = rng.choice([-1, 0, 60, 60, 900, 901, 3600, 7200, 86_400, 91 * 86_400])
+        times = [pickup + timedelta(seconds=delay)] * 8 + [deadline, None]
+        arrivals.append({"trip_id": row["trip_id"], "arrived_at": rng.choice(times)})
+    return arrivals
+
+
 def write_odd_tables(folder: Path, seed: int = 0) -> str:
     rng = random.Random(seed)
     trips = odd_trips(seed)
@@ -181,6 +198,7 @@ def write_odd_tables(folder: Path, seed: int = 0) -> str:
         trip_deliveries=[
             row | {"delivery_no": number} for number, rows in deliveries.items() for row in rows
         ],
+        trip_arrivals=odd_arrivals(trips),
         location_trips=location_trips,
         taxi_zones=_odd_zones(),
     )
