@@ -88,8 +88,8 @@ def partner_tallies(
         return probe, values[value], np.take(radii, ring), side == 0, counts[found]
 
     adds = tallies.drop(*keys, *own).schema.toDDL()
-    passes = [*keys, *own]
-    return tallies.union(_search_tiles(crowded, keys, radii[-1], tally, adds, passes, ["class"]))
+    tiled = _search_tiles(crowded, crowded, keys, radii[-1], tally, adds, [*keys, *own], ["class"])
+    return tallies.union(tiled)
 
 
 def count_shareable_pairs(
@@ -115,11 +115,13 @@ def nearest_partners(
     radius: float = SHARING_RADIUS,
     side: Side = "any",
     count: bool = True,
+    among: DataFrame | None = None,
 ) -> DataFrame:
     """Each trip's ``k`` closest partners on the given side in time, ties to the lower trip id.
 
     Columns: the hour, ``trip_id``, ``partner_rank`` from 1, ``partner_id``, ``pickup_distance``
-    and, with ``count``, the number ``n_partners`` of all its partners on both sides.
+    and, with ``count``, the number ``n_partners`` of all its partners on both sides. If ``among``
+    is given, the partners come from there.
     """
     related = _TIME_TEST[side]
 
@@ -129,18 +131,24 @@ def nearest_partners(
             found.append(count_within(probes, members, copies, radius).sum(axis=0)[probe])
         return probe, place + 1, *found
 
-    def search_hour(points: Points):
-        return search(points, points, np.ones(points.size))
+    def search_hour(points: Points, asks: np.ndarray, answers: np.ndarray):
+        probe, *found = search(points.take(asks), points.take(answers), np.ones(answers.sum()))
+        return np.nonzero(asks)[0][probe], *found
 
     trip = [*HOUR, "trip_id"]
     adds = "partner_rank int, partner_id bigint, pickup_distance double"
     adds += ", n_partners bigint" if count else ""
-    quiet, crowded = _split_by_load(trips, HOUR)
-    nearest = solve_quiet_hours(quiet, search_hour, adds, trip)
+    roles = ["asks", "answers"]
+    both = trips.selectExpr(*HOUR, *POINT_COLUMNS, "true AS asks", f"{among is None} AS answers")
+    if among is not None:
+        both = both.union(among.selectExpr(*HOUR, *POINT_COLUMNS, "false", "true"))
+    quiet, crowded = _split_by_load(both, HOUR, roles)
+    nearest = solve_quiet_hours(quiet, search_hour, adds, trip, roles)
     if crowded is None:
         return nearest
 
-    per_tile = _search_tiles(crowded, HOUR, radius, search, adds, trip, ids_per_site=k)
+    probes, members = map(crowded.where, roles)
+    per_tile = _search_tiles(probes, members, HOUR, radius, search, adds, trip, ids_per_site=k)
     all_tiles = Window.partitionBy(*trip)
     if count:
         tile_total = F.expr("if(partner_rank = 1, n_partners, 0)")
@@ -158,7 +166,8 @@ def _split_by_load(
 
 
 def _search_tiles(
-    crowded: DataFrame,
+    probes: DataFrame,
+    partners: DataFrame,
     keys: Sequence[str],
     radius: float,
     search: Kernel,
@@ -169,21 +178,21 @@ def _search_tiles(
 ) -> DataFrame:
     """Like ``solve_groups``, but calls ``search(probes, members, copies, *inputs)`` on every tile.
 
-    A trip is a probe in every grid cell that it reaches, and a member of its own. Members that
+    A probe asks in every grid cell that it reaches; a partner is a member of its own. Members that
     agree in all but their id form a site, of which only the ``ids_per_site`` lowest are shown; the
     lowest carries the number of all ``copies``.
     """
     site = [*keys, *POSITION, "pickup_datetime", *inputs]
-    members = crowded.groupBy(*site).agg(F.min("trip_id"), F.count("*"))
+    members = partners.groupBy(*site).agg(F.min("trip_id"), F.count("*"))
     members = members.toDF(*site, "trip_id", "copies")
     if ids_per_site > 1:
         rank = F.row_number().over(Window.partitionBy(*site).orderBy("trip_id"))
-        others = crowded.withColumn("rank", rank).where(f"rank > 1 AND rank <= {ids_per_site}")
+        others = partners.withColumn("rank", rank).where(f"rank > 1 AND rank <= {ids_per_site}")
         members = members.union(others.selectExpr(*site, "trip_id", "0"))
 
     grid = Grid(pickup_axes(radius), width=4)
     cell = [*keys, *grid.columns]
-    tiles = deal_tiles(grid.reached(crowded), grid.home(members), cell)
+    tiles = deal_tiles(grid.reached(probes), grid.home(members), cell)
 
     def solve(points: Points, is_probe: np.ndarray, *values: np.ndarray):
         member_values = (column[~is_probe] for column in values)

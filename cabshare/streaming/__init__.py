@@ -3,5 +3,5 @@
 Records come months late, and a meter with a reset clock dates them years ahead. A watermark would
 drop the first kind, and one of the second kind would make it drop everything else. So no job uses
 one. Trips that a job must remember live in tables partitioned by pickup month, and each batch
-reads only the months that it touches.
+reads only the months that it touches. Only ``closing`` forgets trips, by the source's own clock.
 """

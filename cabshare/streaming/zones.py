@@ -15,19 +15,27 @@ from cabshare.streaming.base import BatchwiseStream, TripStream
 _ZONE_HOUR_SCHEMA = "pickup_date date, pickup_hour int, pickup_zone string"
 _ZONE_DAY = ["pickup_zone", "pickup_date"]
 _RUN = ("first_pickup", "last_pickup", "n_trips")
+_OFF_HEAP_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class ZoneHourDemandStream(TripStream):
     """Running totals of trips and passengers per clock hour and zone.
 
-    The totals live in Spark's state store, which grows with the zone-hours and not with the trips.
-    Every batch saves each of its ``state_partitions``, so by default there is just one per core.
+    The totals grow with the zone-hours and not with the trips, but never expire, so they live off
+    the heap in the RocksDB state store. It keeps the ``state_partitions`` of its first start, which
+    by default are the session's shuffle partitions.
     """
 
     def __init__(self, spark: SparkSession, folder: str, state_partitions: int | None = None):
         super().__init__(spark, folder)
-        partitions = state_partitions or spark.sparkContext.defaultParallelism
-        self.settings["spark.sql.shuffle.partitions"] = partitions
+        self.settings |= _OFF_HEAP_STATE
+        if state_partitions:
+            self.settings["spark.sql.shuffle.partitions"] = state_partitions
         schema = (
             f"{_ZONE_HOUR_SCHEMA}, n_trips bigint, passengers bigint, "
             "first_pickup timestamp_ntz, last_pickup timestamp_ntz"

@@ -5,7 +5,10 @@ from datetime import datetime, timedelta
 from functools import partial
 from itertools import zip_longest
 from pathlib import Path
+from unittest.mock import Mock
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from cabshare.models.pair_model import PairModel
@@ -16,12 +19,14 @@ from cabshare.queries.sharing import NEAREST_PARTNERS_SQL
 from cabshare.queries.sql_parts import WITH_PAIRS
 from cabshare.queries.trips import TRIP_FEATURES_SQL
 from cabshare.sources.versions import ChangeLog
+from cabshare.streaming import closing
+from cabshare.streaming.closing import ClosingHoursStream
 from cabshare.streaming.features import FeatureStream
 from cabshare.streaming.pairs import NearestPartnerStream, ScoredPairStream, ShareablePairStream
 from cabshare.streaming.zones import BurstStream, FirstComeStream, ZoneHourDemandStream
 from tests.brute_force import select
 from tests.comparison import assert_matches_sql
-from tests.made_up import odd_trips, trip, write_trips
+from tests.made_up import SCHEMAS, odd_trips, trip, write_trips
 
 
 @pytest.fixture
@@ -59,6 +64,51 @@ def test_nearest_partners(run, odd_dir, odd_deliveries):
     assert_matches_sql(run(NearestPartnerStream, odd_deliveries), odd_dir, sql)
 
 
+def test_only_trips_that_gain_a_partner_are_written_again(spark, run, tmp_path):
+    first = [trip(n, f"08:0{n}:00", lat=40.7 + n // 2) for n in range(4)]
+    alone, close = [trip(4, "08:30:00", lat=10.0)], [trip(5, "08:40:00", lat=40.7)]
+    assert run(NearestPartnerStream, [first, alone, close]).count() == 5
+    written = spark.read.parquet(str(tmp_path / "job" / "nearest")).where("version > 0")
+    assert sorted(written.select("version", "trip_id").collect()) == [(2, 0), (2, 1), (2, 5)]
+    job = NearestPartnerStream(spark, str(tmp_path / "job"))
+    before = sorted(job.result().collect())
+    job.compact()
+    assert sorted(job.result().collect()) == before
+
+
+def test_hours_are_closed_once_and_then_forgotten(spark, tmp_path, monkeypatch):
+    schema = SCHEMAS["taxi_trips"].append(pa.field("arrived_at", pa.timestamp("us")))
+    inbox, job = tmp_path / "inbox", ClosingHoursStream(spark, str(tmp_path / "job"))
+    inbox.mkdir()
+
+    def deliver(*records: tuple[int, str | None, str | None]) -> list[tuple]:
+        rows = [
+            trip(n, pickup, arrived_at=arrival and datetime.fromisoformat(f"2010-01-05 {arrival}"))
+            for n, pickup, arrival in records
+        ]
+        if rows:
+            pq.write_table(pa.Table.from_pylist(rows, schema), inbox / f"{records[0][0]}.parquet")
+        job.catch_up(str(inbox))
+        return sorted(row[1:] for row in job.closed_hours().collect())
+
+    ahead = (3, "2036-02-07 06:00:00", "09:00:00")
+    assert deliver((1, "08:10:00", "08:30:00"), (2, "08:20:00", None), ahead) == []
+    assert deliver((4, "08:50:00", "10:59:59"), (5, "10:00:00", "10:59:59")) == []
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up outage"):
+        patch.setattr(closing, "_hour_results", Mock(side_effect=OSError("made-up outage")))
+        deliver((6, None, "11:00:00"))
+    assert deliver() == [(8, 2, 1)]
+    assert deliver((7, "08:30:00", "11:00:00"), (8, "08:40:00", "09:00:00")) == [(8, 2, 1)]
+    remembered = spark.read.parquet(*map(str, (tmp_path / "job" / "open").glob("*/trips")))
+    assert {row.trip_id for row in remembered.collect()} == {5}
+    job.finish()
+    assert sorted(row[1:] for row in job.result().collect()) == [
+        (6, 0, 0, 1, 0),
+        (8, 2, 2, 1, 1),
+        (10, 1, 0, 0, 0),
+    ]
+
+
 def test_scored_pairs(run, odd_dir, odd_deliveries, tmp_path):
     PairModel(LEAK_FREE_FEATURES, [-1, 0.1, 0, 0, -0.2]).save(str(tmp_path / "model"))
     result = run(partial(ScoredPairStream, model_path=str(tmp_path / "model")), odd_deliveries)
@@ -110,6 +160,7 @@ def test_a_record_dated_years_ahead_makes_no_other_late(run):
     ("new_job", "column", "expected"),
     [
         (ShareablePairStream, "trip_id_b", [2, 3, 3]),
+        (NearestPartnerStream, "n_partners", [2, 2, 2]),
         (FirstComeStream, "trip_id", [1, 3]),
         (BurstStream, "n_trips", [3]),
         (ZoneHourDemandStream, "n_trips", [3]),
