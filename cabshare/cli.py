@@ -10,14 +10,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cabshare import queries
+from cabshare.functions.times import FILE_PREFIX
 from cabshare.models.pair_model import PairModel
-from cabshare.plans import staging, training
+from cabshare.plans import ingest, staging, training
+from cabshare.plans.pair_inputs import PairInputs
 from cabshare.plans.pair_store import PairStore
 from cabshare.plans.zone_demand import ZoneDemandTable
 from cabshare.sources import per_file
 from cabshare.sources.folder import DatasetFolder
-from cabshare.sources.month_table import MonthTable
 from cabshare.sources.tables import scan_trips
+from cabshare.streaming.closing import ClosingHoursStream
 from cabshare.streaming.features import FeatureStream
 from cabshare.streaming.pairs import NearestPartnerStream, ScoredPairStream, ShareablePairStream
 from cabshare.streaming.zones import BurstStream, FirstComeStream, ZoneHourDemandStream
@@ -30,6 +32,7 @@ STREAMS = {
     "pairs": ShareablePairStream,
     "nearest": NearestPartnerStream,
     "scores": ScoredPairStream,
+    "close-hours": ClosingHoursStream,
 }
 
 
@@ -69,12 +72,34 @@ def _train_folder(spark: SparkSession, args: argparse.Namespace) -> None:
 def _train_sample(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the first trips of some months of a trip table to a folder, and fit on those."""
     trips, variant = scan_trips(spark, args.trips), training.VARIANTS[args.variant]
+    request = args.year, args.months, args.rows
     run = training.train_on_sampled_months(
-        trips, args.sample_folder, args.year, args.months, args.rows, variant, args.on_invalid
+        trips, args.sample_folder, *request, variant, args.on_invalid, args.prefix
     )
     _hand_over(run.model, args)
 
 
+def _stage_and_train(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish every monthly file of a dataset folder, and fit the classifier on that copy."""
+    variant = training.VARIANTS[args.variant]
+    outcome = training.stage_and_train(
+        spark, args.folder, args.target, args.prefix, variant, args.on_invalid
+    )
+    _hand_over(outcome.run.model, args)
+
+
+def _store_inputs(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the features of a Parquet file or directory of trips, arranged for pairing."""
+    PairInputs(spark, args.table).store(scan_trips(spark, args.trips))
+
+
+def _pair_stored(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the pairs that a stored feature table yields to a new folder."""
+    stored = PairInputs(spark, args.table)
+    pairs = stored.zone_pairs() if args.within == "zone" else stored.shareable_pairs()
+    pairs.write.parquet(args.output)
+
+
 def _time_variants(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run all training variants on the same trips and compare their run times."""
     training.time_variants(spark, args.trips).show(truncate=False)
@@ -84,7 +109,7 @@ def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish some months of a dataset folder with reports, samples and the location map."""
     zones = spark.read.parquet(args.zones)
     staging.prepare_dataset(
-        spark, args.folder, args.target, args.year, args.months, zones, args.rows
+        spark, args.folder, args.target, args.year, args.months, zones, args.rows, args.prefix
     )
     staging.published_items(spark, args.target).show(100, truncate=False)
 
@@ -101,9 +126,8 @@ def _describe(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the monthly files of a dataset folder into a trip table."""
-    table = MonthTable(spark, args.table)
-    load = table.replace_months if args.replace else table.add_new_months
-    load(DatasetFolder(spark, args.folder).trips())
+    files = ingest.ingest_folder(spark, args.folder, args.table, args.prefix, args.replace)
+    files.orderBy("file_path").show(1000, truncate=False)
 
 
 def _update_pairs(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -120,8 +144,14 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Process the trip files that arrive in an inbox folder."""
     if (args.job == "scores") != bool(args.model):
         raise SystemExit("the job 'scores', and no other, needs --model")
+    if args.finish and args.job != "close-hours":
+        raise SystemExit("only the job 'close-hours' can be finished")
     job = STREAMS[args.job](spark, args.target, *filter(None, [args.model]))
     job.start(args.inbox, args.interval, args.files_per_batch).awaitTermination()
+    if args.finish:
+        job.finish()
+    if args.compact:
+        job.compact()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -156,14 +186,21 @@ def _parser() -> argparse.ArgumentParser:
     trial = command("train-sample", _train_sample, "trips", "sample-folder")
     _training_options(trial, "hourly_train_and_score")
     _month_options(trial)
+    staged = command("stage-and-train", _stage_and_train, "folder", "target")
+    _training_options(staged, "hourly_train_and_score")
+    _prefix_option(staged)
     command("time-variants", _time_variants, "trips")
+    command("store-inputs", _store_inputs, "trips", "table")
+    stored = command("pair-stored", _pair_stored, "table", "output")
+    stored.add_argument("--within", choices=["radius", "zone"], default="radius")
 
     _month_options(command("prepare", _prepare, "folder", "zones", "target"))
     sample = command("sample", _sample, "folder", "target")
     sample.add_argument("--rows", type=int, default=100, help="rows to keep of each file")
     command("describe", _describe, "folder", "target")
-    ingest = command("ingest", _ingest, "folder", "table")
-    ingest.add_argument("--replace", action="store_true", help="overwrite months already stored")
+    load = command("ingest", _ingest, "folder", "table")
+    _prefix_option(load)
+    load.add_argument("--replace", action="store_true", help="overwrite months already stored")
     pairs = command("update-pairs", _update_pairs, "folder", "table")
     pairs.add_argument("--delivery", type=int, required=True, help="higher for later deliveries")
     command("update-demand", _update_demand, "folder", "table")
@@ -173,6 +210,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--interval", help="such as '1 minute'; without it, stop when caught up")
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--model", metavar="PATH", help="a saved model, for the job 'scores'")
+    stream.add_argument("--finish", action="store_true", help="when caught up, close all hours")
+    stream.add_argument("--compact", action="store_true", help="when caught up, compact the tables")
 
     query = command("query", _query, "data-dir")
     listed = {name: inspect.getdoc(run).splitlines()[0] for name, run in named_queries().items()}
@@ -193,3 +232,8 @@ def _month_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--year", type=int, required=True)
     parser.add_argument("--months", type=int, nargs="+", required=True)
     parser.add_argument("--rows", type=int, default=20_000, help="rows to sample of each file")
+    _prefix_option(parser)
+
+
+def _prefix_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--prefix", default=FILE_PREFIX, help="files are PREFIXyyyy-mm.parquet")

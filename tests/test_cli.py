@@ -31,6 +31,13 @@ def test_staging_and_then_training_on_the_sample(source, odd_dir, tmp_path, capl
     assert PairModel.load(f"{tmp_path}/model").terms["pickup_distance"] < 0
 
 
+def test_staging_everything_and_pairing_from_stored_inputs(spark, source, tmp_path):
+    run(f"stage-and-train --folder {source} --target {tmp_path} --prefix trips_")
+    run(f"store-inputs --trips {tmp_path}/full --table {tmp_path}/inputs")
+    run(f"pair-stored --table {tmp_path}/inputs --within zone --output {tmp_path}/pairs")
+    assert spark.read.parquet(f"{tmp_path}/pairs").count() == 20
+
+
 def test_maintaining_tables_from_a_folder(spark, source, tmp_path):
     run(f"ingest --folder {source} --table {tmp_path}/trips")
     run(f"update-demand --folder {source} --table {tmp_path}/demand")
