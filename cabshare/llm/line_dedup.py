@@ -139,10 +139,12 @@ def _doubtful_pairs(
         .withColumn("open", F.expr("nvl(NOT matched, lanes IS NOT NULL)"))
         .drop("matched", "lanes")
     )
-    open_lists = evaluated(entries.where("open").select("key").distinct())
+    ranges = entries.where("open").groupBy("key").agg(F.min("size"), F.max("reach"))
+    open_lists = evaluated(ranges.toDF("open_key", "least_size", "most_reach"))
     if open_lists is None:
         return None
-    entries = materialize(entries.join(open_lists, "key", "left_semi"), "open-lists")
+    within_reach = F.expr("key = open_key AND reach >= least_size AND size <= most_reach")
+    entries = materialize(entries.join(open_lists, within_reach, "left_semi"), "open-lists")
     return candidate_pairs(entries, threshold)
 
 

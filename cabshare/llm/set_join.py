@@ -2,7 +2,8 @@
 
 The tokens of every set are put in one order, rarest first. Two sets that reach the threshold then
 share a token in their short *prefixes* (Xiao et al., 2008), so sets meet only in the lists of those
-tokens. An *entry* of such a list has these columns:
+tokens. The list of a common token would grow with the corpus, so it is split by the second token
+that two sets share. An *entry* of a list has these columns:
 
 - ``key``: the list;
 - ``id``: bytes that name the set, where smaller means earlier;
@@ -37,12 +38,19 @@ from cabshare.llm.words import (
 from cabshare.operators.skew import joinable
 from cabshare.settings import TILE_ROWS
 
-SKETCH_COLUMNS = "size int, signature binary, prefix array<int>"
+SKETCH_COLUMNS = "size int, signature binary, prefix array<bigint>, skipped array<int>"
 
 # Keeps a bound that is a whole number from being rounded to the wrong side.
 ROUNDING = 1e-7
 
 _SLOT_BITS = 20
+
+# The frequency level of a token that occurs as often as a lane is long.
+_COMMON = 128
+
+# A prefix has quadratically many pairs of tokens, so larger sets meet by single tokens only.
+_PAIRED_UP_TO = 256
+
 _BLOCK_ROWS = 30_000
 _BLOCK_SIGNATURE_WORDS = 400_000
 _FIRST_LOOK = 8
@@ -61,7 +69,7 @@ def word_frequencies(texts: DataFrame) -> Broadcast:
         texts.select("text")
         .mapInArrow(_count_words, "slot int, n bigint")
         .groupBy("slot")
-        .agg(F.expr("smallint(4 * log2(sum(n))) AS level"))
+        .agg(F.expr(f"smallint({_COMMON} + 3 * log2(sum(n) / {TILE_ROWS.of(texts)})) AS level"))
         .toArrow()
     )
     table = np.zeros(1 << _SLOT_BITS, np.uint8)
@@ -75,39 +83,69 @@ def sketch_sets(
     """The ``SKETCH_COLUMNS`` of each text's set of tokens."""
     coded = pa.array(tokens.values).dictionary_encode()
     vocabulary = coded.dictionary.to_numpy()
-    by_hash = np.argsort(vocabulary)
-    by_rarity = by_hash[np.argsort(frequencies[_slots(vocabulary[by_hash])], kind="stable")]
+    by_hash, levels = np.argsort(vocabulary), frequencies[_slots(vocabulary)]
+    by_rarity = by_hash[np.argsort(levels[by_hash], kind="stable")]
     rank = np.empty(len(vocabulary), np.int64)
     rank[by_rarity] = np.arange(len(vocabulary))
 
     members = np.sort(tokens.owners() << 32 | rank[coded.indices.to_numpy()])
     members = members[np.diff(members, prepend=-1) != 0]
-    owners = members >> 32
-    keys = mix(vocabulary[by_rarity]).astype(np.uint32)[members & 0xFFFFFFFF]
+    owners, ranks = members >> 32, members & 0xFFFFFFFF
+    keys = mix(vocabulary[by_rarity]).view(np.int64)[ranks]
+    common = ranks >= np.count_nonzero(levels < _COMMON)
     sizes = np.bincount(owners, minlength=len(tokens))
 
     classes = np.zeros((len(tokens), signature_bits), np.uint8)
-    np.add.at(classes.ravel(), owners * signature_bits + keys % signature_bits, np.uint8(1))
-    least_shared = np.maximum(np.ceil(threshold * sizes - ROUNDING), 1).astype(np.int64)
+    cells = owners * signature_bits + (keys & (signature_bits - 1))
+    np.add.at(classes.ravel(), cells, np.uint8(1))
+    prefix, skipped = _prefix_keys(Ragged.of_sizes(keys, sizes), common, threshold)
     return {
         "size": pa.array(sizes, pa.int32()),
         "signature": binary_rows(np.packbits(classes & 1, axis=1)),
-        "prefix": Ragged.of_sizes(keys, sizes).heads(sizes - least_shared + 1).to_arrow(),
+        "prefix": prefix.to_arrow(),
+        "skipped": skipped.to_arrow(),
     }
 
 
+def _prefix_keys(sets: Ragged, common: np.ndarray, threshold: float) -> tuple[Ragged, Ragged]:
+    """The lists in which each set waits for partners, and how many tokens it skips to be there.
+
+    A rare token names a list by itself. A common one does so with each token that could be the
+    second shared one, which stands at most one place behind the prefix. In case a single shared
+    token is enough, all sets are taken to end in one more, the token 0.
+    """
+    sizes = sets.sizes()
+    lengths = sizes + 1 - np.maximum(np.ceil(threshold * sizes - ROUNDING), 1).astype(np.int64)
+    owner = np.repeat(np.arange(len(sets)), lengths)
+    first = index_ranges(np.zeros_like(lengths), lengths)
+    is_common = common[sets.bounds[owner] + first]
+    alone = ~is_common | (sizes[owner] >= threshold * _PAIRED_UP_TO)
+    counts = alone + (is_common & (sizes[owner] <= _PAIRED_UP_TO)) * (lengths[owner] - first)
+
+    second = index_ranges(first + ~alone, counts)
+    owner, first = np.repeat(owner, counts), np.repeat(first, counts)
+    start = sets.bounds[owner]
+    keys = sets.values[start + first]
+    paired = np.flatnonzero(second > first)
+    others = sets.values.take(start[paired] + second[paired], mode="clip")
+    keys[paired] = 3 * keys[paired] + np.where(second[paired] < sizes[owner[paired]], others, 0)
+    n_keys = np.bincount(owner, minlength=len(sets))
+    skipped = np.maximum(first, second - 1).astype(np.int32)
+    return Ragged.of_sizes(keys, n_keys), Ragged.of_sizes(skipped, n_keys)
+
+
 def prefix_entries(sets: DataFrame, threshold: float) -> DataFrame:
-    """One entry per token of each set's ``prefix``; other columns are kept.
+    """One entry per key of each set's ``prefix``; other columns are kept.
 
-    If the first shared token stands at ``position``, at most ``size - position`` tokens are
-    shared, which suffices only for partners up to a size of ``reach``.
+    A set that has ``skipped`` tokens shares at most the others, which suffices only for partners up
+    to a size of ``reach``.
     """
-    shared = F.col("size") - F.col("position")
+    shared = F.col("size") - F.col("skipped")[F.col("position")]
     reach = F.floor(shared * (1 + 1 / threshold) - F.col("size") + ROUNDING)
     return (
         sets.select("*", F.posexplode("prefix").alias("position", "key"))
-        .withColumns({"key": F.col("key").cast("bigint"), "reach": reach})
-        .drop("prefix", "position")
+        .withColumn("reach", reach)
+        .drop("prefix", "skipped", "position")
     )
 
 
@@ -119,7 +157,7 @@ def likeliest_partners(entries: DataFrame, threshold: float) -> DataFrame:
     of near copies yields rows in proportion to its size.
     """
     lane = F.pmod(F.xxhash64("id", "key"), F.col("lanes"))
-    tiles = entries.withColumns({"tile": F.col("key") + F.shiftleft(lane, 32), "side": F.lit(_BOTH)})
+    tiles = entries.withColumns({"tile": F.xxhash64("key", lane), "side": F.lit(_BOTH)})
     return _search_tiles(tiles, _Tiles.likeliest_pairs, threshold)
 
 
