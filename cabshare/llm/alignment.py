@@ -1,4 +1,4 @@
-"""Align two sequences of word hashes."""
+"""Align two sequences of hashes."""
 
 from typing import NamedTuple
 
@@ -40,47 +40,43 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> LocalAlignment:
     return best
 
 
-def within_edit_distance(a: list[int], b: list[int], edits: int) -> bool:
-    """Whether at most ``edits`` insertions, deletions and substitutions turn ``a`` into ``b``.
+def aligns(a: list[int], b: list[int], matches: int) -> bool:
+    """Whether ``a`` and ``b`` can be aligned with at least ``matches`` equal elements.
 
     Near copies fit a narrow band, so the band is widened only as long as the answer is in doubt.
     """
-    if abs(len(a) - len(b)) > edits:
+    if min(len(a), len(b)) < matches:
         return False
+    widest = max(len(a), len(b)) - matches
     band = abs(len(a) - len(b)) + _NARROWEST_BAND
-    while banded_distance(a, b, min(band, edits)) > edits:
-        if band >= edits:
+    while banded_matches(a, b, min(band, widest)) < matches:
+        if band >= widest:
             return False
         band *= 8
     return True
 
 
-def banded_distance(a: list[int], b: list[int], band: int) -> int:
-    """The edit distance if it is at most ``band``, else some larger number.
+def banded_matches(a: list[int], b: list[int], band: int) -> int:
+    """The most equal elements of any alignment that keeps within about ``band`` of the diagonal.
 
-    Only cells near the diagonal are computed, strip by strip. A row is kept as two bit masks, of
-    the columns where its value rises and where it falls (Myers, 1999).
+    Only those cells are computed, strip by strip. A row is one bit mask, with a zero in each column
+    where its value rises (Crochemore et al., 2001).
     """
-    low = high = rises = falls = left_edge = 0
+    low = high = level = left_behind = 0
     for top in range(0, len(a), _STRIP_ROWS):
         strip = a[top : top + _STRIP_ROWS]
         dropped = min(max(top - band, 0), high) - low
         added = min(top + len(strip) + band, len(b)) - high
-        behind = (1 << dropped) - 1
-        left_edge += (rises & behind).bit_count() - (falls & behind).bit_count() + len(strip)
-        rises = (rises | ((1 << added) - 1) << (high - low)) >> dropped
-        falls >>= dropped
+        left_behind += dropped - (level & ((1 << dropped) - 1)).bit_count()
+        level = (level | ((1 << added) - 1) << (high - low)) >> dropped
         low, high = low + dropped, high + added
 
         columns_of = dict.fromkeys(strip, 0)
-        for column, word in enumerate(b[low:high]):
-            if word in columns_of:
-                columns_of[word] |= 1 << column
+        for column, element in enumerate(b[low:high]):
+            if element in columns_of:
+                columns_of[element] |= 1 << column
         window = (1 << (high - low)) - 1
-        for word in strip:
-            equal = columns_of[word]
-            free = (((equal & rises) + rises) ^ rises) | equal | falls
-            grows = (falls | window ^ (free | rises)) << 1 | 1
-            rises = ((rises & free) << 1 | window ^ (free | grows)) & window
-            falls = grows & free & window
-    return left_edge + rises.bit_count() - falls.bit_count() + len(b) - high
+        for element in strip:
+            gains = level & columns_of[element]
+            level = ((level + gains) | (level - gains)) & window
+    return left_behind + high - low - level.bit_count()

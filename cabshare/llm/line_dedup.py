@@ -14,11 +14,12 @@ from cabshare.llm.rows import keyed_texts, row_key
 from cabshare.llm.set_join import (
     ROUNDING,
     SKETCH_COLUMNS,
+    Jaccard,
     candidate_pairs,
     likeliest_partners,
     prefix_entries,
     sketch_sets,
-    word_frequencies,
+    token_frequencies,
 )
 from cabshare.llm.words import Ragged, binary_rows, index_ranges, mix, split_words, text_chunks
 from cabshare.operators.skew import evaluated, joinable, lookup, probe_stride
@@ -82,7 +83,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
     texts = keyed_texts(docs).drop("doc_id")
-    sketch = partial(_sketch_lines, word_frequencies(texts), threshold)
+    sketch = partial(_sketch_lines, token_frequencies(texts, split_words), threshold)
     schema = f"row_key binary, line_no int, fingerprint binary, {SKETCH_COLUMNS}"
     lines = texts.mapInArrow(sketch, schema).selectExpr(_LINE_ID, "*").drop("row_key", "line_no")
     lines = materialize(lines, "lines")
@@ -96,12 +97,13 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     copies = materialize(copies.where("id != first").select("id"), "line-copies")
     sets = materialize(lines.drop("fingerprint").join(copies, "id", "left_anti"), "line-sets")
 
-    long_lists = _long_lists(sets, threshold)
+    measure = Jaccard(threshold)
+    long_lists = _long_lists(sets, measure)
     guesses = materialize(
-        _verify(_best_guesses(sets, long_lists, threshold), texts, threshold), "guesses"
+        _verify(_best_guesses(sets, long_lists, measure), texts, threshold), "guesses"
     )
     matched = guesses.where("matched").select("id")
-    doubtful = _doubtful_pairs(sets, guesses, long_lists, threshold)
+    doubtful = _doubtful_pairs(sets, guesses, long_lists, measure)
     if doubtful is not None:
         doubtful = doubtful.join(matched.toDF("later"), "later", "left_anti")
         verdicts = _verify(doubtful, texts, threshold)
@@ -109,32 +111,32 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     return copies.union(materialize(matched, "line-matches"))
 
 
-def _long_lists(sets: DataFrame, threshold: float) -> DataFrame:
+def _long_lists(sets: DataFrame, measure: Jaccard) -> DataFrame:
     """``key`` and ``lanes`` of the lists to cut up. The estimate steers work, not results."""
     limit = TILE_ROWS.of(sets)
     stride = probe_stride(limit)
-    probes = prefix_entries(sets.where(f"pmod(hash(id), {stride}) = 0"), threshold)
+    probes = prefix_entries(sets.where(f"pmod(hash(id), {stride}) = 0"), measure)
     lanes = probes.groupBy("key").agg(F.expr(f"ceil(count(*) * {stride} / {limit}) AS lanes"))
     return joinable(lanes.where("lanes > 1"))
 
 
-def _best_guesses(sets: DataFrame, long_lists: DataFrame, threshold: float) -> DataFrame:
-    entries = prefix_entries(sets, threshold)
+def _best_guesses(sets: DataFrame, long_lists: DataFrame, measure: Jaccard) -> DataFrame:
+    entries = prefix_entries(sets, measure)
     waves = []
     for wave in range(_WAVES):
         part = entries.where(f"pmod(key, {_WAVES}) = {wave}").join(long_lists, "key", "left")
-        partners = likeliest_partners(part.fillna({"lanes": 1}), threshold)
+        partners = likeliest_partners(part.fillna({"lanes": 1}), measure)
         waves.append(materialize(partners, "partners"))
     best = F.min(F.struct("gap", "earlier"))["earlier"].alias("earlier")
     return reduce(DataFrame.union, waves).groupBy("later").agg(best)
 
 
 def _doubtful_pairs(
-    sets: DataFrame, guesses: DataFrame, long_lists: DataFrame, threshold: float
+    sets: DataFrame, guesses: DataFrame, long_lists: DataFrame, measure: Jaccard
 ) -> DataFrame | None:
     """All candidates of the lines whose guess failed or that have seen only one lane of a list."""
     entries = (
-        prefix_entries(sets.join(joinable(guesses), "id", "left"), threshold)
+        prefix_entries(sets.join(joinable(guesses), "id", "left"), measure)
         .join(long_lists, "key", "left")
         .withColumn("open", F.expr("nvl(NOT matched, lanes IS NOT NULL)"))
         .drop("matched", "lanes")
@@ -145,7 +147,7 @@ def _doubtful_pairs(
         return None
     within_reach = F.expr("key = open_key AND reach >= least_size AND size <= most_reach")
     entries = materialize(entries.join(open_lists, within_reach, "left_semi"), "open-lists")
-    return candidate_pairs(entries, threshold)
+    return candidate_pairs(entries, measure)
 
 
 def _verify(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:

@@ -1,5 +1,6 @@
 """Group near copies by Order MinHash (Marçais et al., 2019) and banded alignment."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -11,20 +12,20 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabshare.llm.alignment import within_edit_distance
+from cabshare.llm.alignment import aligns
 from cabshare.llm.components import component_roots
 from cabshare.llm.rows import keyed_texts, row_key
 from cabshare.llm.set_join import (
     ROUNDING,
     SKETCH_COLUMNS,
+    Overlap,
     candidate_pairs,
     prefix_entries,
     sketch_sets,
-    word_frequencies,
+    token_frequencies,
 )
 from cabshare.llm.words import Ragged, label_occurrences, mix, split_words, text_chunks, word_grams
-from cabshare.operators.skew import evaluated, joinable, lookup
-from cabshare.settings import TILE_ROWS
+from cabshare.operators.skew import lookup
 from cabshare.sources.storage import materialize, releases_intermediates
 
 _SIGNATURE_BITS = 1024
@@ -37,13 +38,15 @@ class OrderMinHash:
 
     Each of ``tables`` hash functions picks a text's ``picks`` smallest shingles, the repeats of a
     shingle being told apart by their number. The picks, in text order, name the text's bucket. With
-    the defaults, texts that differ in a tenth of their words, scattered at random, miss each other
-    once in 100,000 times, and those that differ in a fifth about once in ten times.
+    the defaults, two texts of which just 80% aligns share no bucket about once in 75,000 times.
     """
 
     shingle_words: int = 5
-    picks: int = 2
-    tables: int = 64
+    picks: int = 3
+    tables: int = 32
+
+    def shingles(self, texts: pa.Array) -> Ragged:
+        return word_grams(split_words(texts), self.shingle_words)
 
     def buckets(self, words: Ragged) -> Ragged:
         """One bucket per table for each text; none for a text shorter than a shingle."""
@@ -83,8 +86,9 @@ def near_duplicate_classes(
     """``row_key``, ``doc_id``, ``class_id``, ``class_size`` and ``kept`` for every document.
 
     Two texts are linked if they have the same words (see ``words``), or if they share a bucket and
-    their edit similarity, 1 - word edits / words of the longer one, is at least ``threshold``. A
-    class is all that chains of links connect. Its lowest ``doc_id`` names it and is ``kept``.
+    their edit similarity is at least ``threshold``. That is the share of the longer text's shingles
+    which survive, in order, the edits that lead to the other, so the same passages in another order
+    are no copy. A class is all that chains of links connect; its lowest ``doc_id`` is ``kept``.
 
     Texts of any length are read whole. Those without a word are linked only to equal texts, null
     counting as empty. Rows equal in id and text come out once. Other rows that share an id, or have
@@ -99,7 +103,7 @@ def near_duplicate_classes(
         F.min("row_key").alias("id"), F.first("buckets").alias("buckets")
     )
     distinct = materialize(distinct, "distinct-texts")
-    roots = _link_texts(distinct.select("id", "buckets"), texts, threshold)
+    roots = _link_texts(distinct.select("id", "buckets"), texts, sketch, threshold)
 
     root_of_text = _with_root(distinct.select("fingerprint", "id"), roots).drop("id")
     rows = sketches.drop("buckets").distinct()
@@ -112,74 +116,80 @@ def near_duplicate_classes(
     )
 
 
-def _link_texts(distinct: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+def _link_texts(
+    distinct: DataFrame, texts: DataFrame, sketch: OrderMinHash, threshold: float
+) -> DataFrame:
     """The components of all links between texts that share a bucket.
 
-    Each text is first aligned with one other: the first text of most of its buckets. That joins a
-    group of near copies at the cost of one alignment per member. Afterwards only texts of different
-    components are still compared.
+    Each text is first aligned with one leader of its buckets, which joins a group of near copies at
+    the cost of one alignment per member. Buckets that still hold several components are mostly
+    filled by a passage that unlike texts quote. Their pairs are not listed; instead their members
+    meet through their rarest shingles, which loses no link (see ``set_join``). There too the
+    leaders go first, and only what they leave apart is compared pair by pair.
     """
     places = distinct.select("id", F.explode("buckets").alias("key"))
-    shared = joinable(places.groupBy("key").count().where("count > 1").select("key"))
-    members = materialize(places.join(shared, "key", "left_semi"), "bucket-members")
-    texts = texts.selectExpr("row_key AS id", "text")
-    texts = texts.join(joinable(members.select("id").distinct()), "id", "left_semi")
-    texts = materialize(texts.dropDuplicates(["id"]), "colliding-texts")
-
-    leaders = members.groupBy("key").agg(F.min("id").alias("earlier"))
-    guesses = (
-        lookup(members, leaders, ["key"])
-        .where("id != earlier")
-        .groupBy(F.col("id").alias("later"), "earlier")
-        .count()
-        .groupBy("later")
-        .agg(F.expr("min(struct(-count, earlier)).earlier AS earlier"))
-    )
-    guesses = materialize(guesses, "guesses")
-    roots = component_roots(_aligned(guesses, texts, threshold))
+    leaders = places.groupBy("key").agg(F.min("id").alias("leader"), F.count("*").alias("n"))
+    members = lookup(places, leaders.where("n > 1").drop("n"), ["key"], "inner")
+    members = materialize(members, "bucket-members")
+    texts = texts.selectExpr("row_key AS id", "text").dropDuplicates(["id"])
+    texts = materialize(texts.join(members.select("id").distinct(), "id"), "colliding-texts")
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        return materialize(_aligned(pairs, texts, sketch, threshold), "links")
+
+    def merged(roots: DataFrame, links: DataFrame) -> DataFrame:
+        return roots if links.isEmpty() else component_roots(roots.union(links))
 
-    unsettled = materialize(_mixed_lists(_with_root(members, roots)), "mixed-buckets")
+    roots = component_roots(linked(_with_main_leader(members)))
+    unsettled = _mixed_lists(members, roots).select("id").distinct()
+    unsettled = materialize(texts.join(unsettled, "id"), "unsettled-texts")
     if unsettled.isEmpty():
         return roots
-    known = _with_root(distinct, roots)
-    pairs = (
-        _remaining_pairs(unsettled, texts, threshold)
-        .join(guesses, ["later", "earlier"], "left_anti")
-        .join(known.toDF("later", "later_buckets", "later_root"), "later")
-        .transform(lookup, known.toDF("earlier", "buckets", "root"), ["earlier"])
-        .where("root != later_root AND arrays_overlap(buckets, later_buckets)")
-        .select("later", "earlier")
+
+    measure = Overlap(threshold)
+    task = partial(_sketch_bags, sketch, token_frequencies(unsettled, sketch.shingles), threshold)
+    bags = materialize(unsettled.mapInArrow(task, f"id binary, {SKETCH_COLUMNS}"), "bags")
+    entries = _mixed_lists(prefix_entries(bags.drop("signature"), measure), roots)
+    entries = materialize(entries.drop("open"), "entries")
+
+    # The text with the fewest shingles of its own is the likeliest to match all others of its list.
+    plainest = F.expr("min(struct(size / reach, id)).id AS leader")
+    led = lookup(entries, entries.groupBy("key").agg(plainest), ["key"])
+    roots = merged(roots, linked(_undecided(_with_main_leader(led), distinct, roots)))
+
+    entries = _mixed_lists(entries, roots).join(bags.select("id", "signature"), "id")
+    entries = materialize(entries, "entries")
+    if entries.isEmpty():
+        return roots
+    return merged(roots, linked(_undecided(candidate_pairs(entries, measure), distinct, roots)))
+
+
+def _with_main_leader(members: DataFrame) -> DataFrame:
+    """Each ``id`` with the other text that leads most of its lists."""
+    return (
+        members.where("id != leader")
+        .groupBy("id", "leader")
+        .count()
+        .groupBy("id")
+        .agg(F.expr("min(struct(-count, leader)).leader"))
     )
-    links = materialize(_aligned(pairs, texts, threshold), "links")
-    return roots if links.isEmpty() else component_roots(roots.union(links))
 
 
-def _remaining_pairs(members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of a bucket that have enough words in common to be within the edit distance.
+def _undecided(pairs: DataFrame, distinct: DataFrame, roots: DataFrame) -> DataFrame:
+    """The pairs that share a bucket but no component yet."""
+    known = _with_root(distinct, roots)
+    return (
+        pairs.toDF("id", "other")
+        .join(known, "id")
+        .transform(lookup, known.toDF("other", "other_buckets", "other_root"), ["other"])
+        .where("root != other_root AND arrays_overlap(buckets, other_buckets)")
+        .select("id", "other")
+    )
 
-    A passage that many texts quote fills buckets with texts that are not alike. The members of such
-    a bucket meet through their own rarest words instead, which loses none of its true pairs.
-    """
-    bag_threshold = threshold / (2 - threshold)
-    texts = materialize(texts.join(members.select("id", "root").distinct(), "id"), "open-texts")
-    sketch = partial(_sketch_bags, word_frequencies(texts), bag_threshold)
-    schema = f"id binary, root binary, {SKETCH_COLUMNS}"
-    bags = materialize(texts.mapInArrow(sketch, schema), "bags")
-
-    columns = ["key", "id", "size", "reach", "signature", "open"]
-    reach = F.floor(F.col("size") / threshold + ROUNDING)
-    entries = members.join(bags, "id").withColumn("reach", reach).select(columns)
-    sizes = members.where("open").groupBy("key").count()
-    crowded = evaluated(sizes.where(F.col("count") > TILE_ROWS.of(members)))
-    if crowded is not None:
-        quoting = bags.join(members.join(crowded, "key").select("id").distinct(), "id")
-        by_word = _mixed_lists(prefix_entries(quoting, bag_threshold))
-        entries = entries.join(crowded, "key", "left_anti").union(by_word.select(columns))
-    return candidate_pairs(materialize(entries, "entries"), bag_threshold)
-
-
-def _mixed_lists(entries: DataFrame) -> DataFrame:
+
+def _mixed_lists(entries: DataFrame, roots: DataFrame) -> DataFrame:
     """The entries of each ``key`` with several components; all but the largest are ``open``."""
+    entries = _with_root(entries, roots)
     largest = (
         entries.groupBy("key", "root")
         .count()
@@ -188,7 +198,7 @@ def _mixed_lists(entries: DataFrame) -> DataFrame:
         .where("n_roots > 1")
     )
     mixed = lookup(entries, largest, ["key"], "inner")
-    return mixed.withColumn("open", F.expr("root != largest")).drop("largest", "n_roots")
+    return mixed.withColumn("open", F.expr("root != largest")).drop("root", "largest", "n_roots")
 
 
 def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -196,22 +206,25 @@ def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return joined.withColumn("root", F.coalesce("root", "id"))
 
 
-def _aligned(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """The pairs that reach the threshold. The often shared side joins last, unmultiplied."""
+def _aligned(
+    pairs: DataFrame, texts: DataFrame, sketch: OrderMinHash, threshold: float
+) -> DataFrame:
+    """The pairs that reach the threshold. A leader joins last, so its text is shuffled once."""
     return (
-        pairs.join(texts.toDF("later", "text"), "later")
-        .join(texts.toDF("earlier", "other_text"), "earlier")
-        .mapInArrow(partial(_keep_similar, threshold), "later binary, earlier binary")
+        pairs.toDF("id", "other")
+        .join(texts, "id")
+        .join(texts.toDF("other", "other_text"), "other")
+        .mapInArrow(partial(_keep_similar, sketch, threshold), "id binary, other binary")
     )
 
 
-def _keep_similar(threshold: float, batches: Iterator[pa.RecordBatch]):
+def _keep_similar(sketch: OrderMinHash, threshold: float, batches: Iterator[pa.RecordBatch]):
+    def similar(a: np.ndarray, b: np.ndarray) -> bool:
+        return aligns(a.tolist(), b.tolist(), math.ceil(threshold * max(len(a), len(b)) - ROUNDING))
+
     for pairs in text_chunks(batches):
-        similar = []
-        for a, b in zip(split_words(pairs["text"]), split_words(pairs["other_text"]), strict=True):
-            edits = int((1 - threshold) * max(len(a), len(b)) + ROUNDING)
-            similar.append(within_edit_distance(a.tolist(), b.tolist(), edits))
-        yield pairs.select(["later", "earlier"]).filter(pa.array(similar))
+        own, others = sketch.shingles(pairs["text"]), sketch.shingles(pairs["other_text"])
+        yield pairs.select(["id", "other"]).filter(pa.array(map(similar, own, others), pa.bool_()))
 
 
 def _sketch_texts(sketch: OrderMinHash, batches: Iterator[pa.RecordBatch]):
@@ -228,9 +241,14 @@ def _sketch_texts(sketch: OrderMinHash, batches: Iterator[pa.RecordBatch]):
         )
 
 
-def _sketch_bags(frequencies: Broadcast, threshold: float, batches: Iterator[pa.RecordBatch]):
+def _sketch_bags(
+    sketch: OrderMinHash,
+    frequencies: Broadcast,
+    threshold: float,
+    batches: Iterator[pa.RecordBatch],
+):
     for rows in text_chunks(batches):
-        words = split_words(rows["text"])
-        bags = Ragged(np.concatenate([label_occurrences(own) for own in words]), words.bounds)
+        shingles = sketch.shingles(rows["text"])
+        bags = Ragged(np.concatenate(list(map(label_occurrences, shingles))), shingles.bounds)
         sketches = sketch_sets(bags, frequencies.value, threshold, _SIGNATURE_BITS)
-        yield pa.record_batch({"id": rows["id"], "root": rows["root"], **sketches})
+        yield pa.record_batch({"id": rows["id"], **sketches})

@@ -1,4 +1,4 @@
-"""Candidates for an exact Jaccard join, by prefix, length, positional and signature filters.
+"""Candidates for an exact join of similar sets: prefix, length, positional and signature filters.
 
 The tokens of every set are put in one order, rarest first. Two sets that reach the threshold then
 share a token in their short *prefixes* (Xiao et al., 2008), so sets meet only in the lists of those
@@ -16,25 +16,18 @@ No filter drops a true pair. A long list is cut into lanes of ``TILE_ROWS`` entr
 never holds more than two lanes of it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabshare.llm.words import (
-    Ragged,
-    binary_rows,
-    even_runs,
-    index_ranges,
-    mix,
-    split_words,
-    text_chunks,
-)
+from cabshare.llm.words import Ragged, binary_rows, even_runs, index_ranges, mix, text_chunks
 from cabshare.operators.skew import joinable
 from cabshare.settings import TILE_ROWS
 
@@ -45,9 +38,6 @@ ROUNDING = 1e-7
 
 _SLOT_BITS = 20
 
-# The frequency level of a token that occurs as often as a lane is long.
-_COMMON = 128
-
 # A prefix has quadratically many pairs of tokens, so larger sets meet by single tokens only.
 _PAIRED_UP_TO = 256
 
@@ -59,21 +49,52 @@ _FIRST_LOOK = 8
 _BOTH, _LEFT, _RIGHT = range(3)
 
 
-def word_frequencies(texts: DataFrame) -> Broadcast:
-    """How common each word is in all of ``text``, on a log scale, in a table of 1 MiB.
+@dataclass(frozen=True)
+class Jaccard:
+    """Two sets match if the tokens that they share are ``threshold`` of their union."""
+
+    threshold: float
+
+    def reach(self, shared: Column, size: Column) -> Column:
+        """The largest partner for which ``shared`` tokens are enough."""
+        return F.floor(shared * (1 + 1 / self.threshold) - size + ROUNDING)
+
+    def widest_gap(self) -> float:
+        """The most tokens in which matching sets differ, as a share of both their sizes."""
+        return (1 - self.threshold) / (1 + self.threshold) + ROUNDING
+
+
+@dataclass(frozen=True)
+class Overlap:
+    """Like ``Jaccard``, but the shared tokens must be ``threshold`` of the larger set."""
+
+    threshold: float
 
-    Words share the table's slots by hash. That can misplace a rare word in the order, which costs
+    def reach(self, shared: Column, size: Column) -> Column:
+        return F.floor(shared / self.threshold + ROUNDING)
+
+    def widest_gap(self) -> float:
+        return 1 - self.threshold + ROUNDING
+
+
+Measure = Jaccard | Overlap
+
+
+def token_frequencies(texts: DataFrame, tokenize: Callable[[pa.Array], Ragged]) -> Broadcast:
+    """How often each token occurs in all of ``text``, less the length of a lane, in 4 MiB.
+
+    Tokens share the table's slots by hash. That can misplace a rare one in the order, which costs
     time but no result: the filters are exact under any order that all sets use.
     """
-    levels = (
+    counts = (
         texts.select("text")
-        .mapInArrow(_count_words, "slot int, n bigint")
+        .mapInArrow(partial(_count_tokens, tokenize), "slot int, n bigint")
         .groupBy("slot")
-        .agg(F.expr(f"smallint({_COMMON} + 3 * log2(sum(n) / {TILE_ROWS.of(texts)})) AS level"))
+        .agg(F.sum("n").cast("float").alias("n"))
         .toArrow()
     )
-    table = np.zeros(1 << _SLOT_BITS, np.uint8)
-    table[levels["slot"].to_numpy()] = levels["level"].to_numpy()
+    table = np.full(1 << _SLOT_BITS, -TILE_ROWS.of(texts), np.float32)
+    table[counts["slot"].to_numpy()] += counts["n"].to_numpy()
     return texts.sparkSession.sparkContext.broadcast(table)
 
 
@@ -83,8 +104,8 @@ def sketch_sets(
     """The ``SKETCH_COLUMNS`` of each text's set of tokens."""
     coded = pa.array(tokens.values).dictionary_encode()
     vocabulary = coded.dictionary.to_numpy()
-    by_hash, levels = np.argsort(vocabulary), frequencies[_slots(vocabulary)]
-    by_rarity = by_hash[np.argsort(levels[by_hash], kind="stable")]
+    levels = frequencies[_slots(vocabulary)]
+    by_rarity = np.lexsort((vocabulary, levels))
     rank = np.empty(len(vocabulary), np.int64)
     rank[by_rarity] = np.arange(len(vocabulary))
 
@@ -92,7 +113,7 @@ def sketch_sets(
     members = members[np.diff(members, prepend=-1) != 0]
     owners, ranks = members >> 32, members & 0xFFFFFFFF
     keys = mix(vocabulary[by_rarity]).view(np.int64)[ranks]
-    common = ranks >= np.count_nonzero(levels < _COMMON)
+    common = ranks >= np.count_nonzero(levels < 0)
     sizes = np.bincount(owners, minlength=len(tokens))
 
     classes = np.zeros((len(tokens), signature_bits), np.uint8)
@@ -134,22 +155,21 @@ def _prefix_keys(sets: Ragged, common: np.ndarray, threshold: float) -> tuple[Ra
     return Ragged.of_sizes(keys, n_keys), Ragged.of_sizes(skipped, n_keys)
 
 
-def prefix_entries(sets: DataFrame, threshold: float) -> DataFrame:
+def prefix_entries(sets: DataFrame, measure: Measure) -> DataFrame:
     """One entry per key of each set's ``prefix``; other columns are kept.
 
     A set that has ``skipped`` tokens shares at most the others, which suffices only for partners up
     to a size of ``reach``.
     """
     shared = F.col("size") - F.col("skipped")[F.col("position")]
-    reach = F.floor(shared * (1 + 1 / threshold) - F.col("size") + ROUNDING)
     return (
         sets.select("*", F.posexplode("prefix").alias("position", "key"))
-        .withColumn("reach", reach)
+        .withColumn("reach", measure.reach(shared, F.col("size")))
         .drop("prefix", "skipped", "position")
     )
 
 
-def likeliest_partners(entries: DataFrame, threshold: float) -> DataFrame:
+def likeliest_partners(entries: DataFrame, measure: Measure) -> DataFrame:
     """``later``, ``earlier`` and ``gap`` (0: alike) for a few promising candidates of each set.
 
     Entries have a further column ``lanes``, the number of parts that their list is dealt into, and
@@ -158,10 +178,10 @@ def likeliest_partners(entries: DataFrame, threshold: float) -> DataFrame:
     """
     lane = F.pmod(F.xxhash64("id", "key"), F.col("lanes"))
     tiles = entries.withColumns({"tile": F.xxhash64("key", lane), "side": F.lit(_BOTH)})
-    return _search_tiles(tiles, _Tiles.likeliest_pairs, threshold)
+    return _search_tiles(tiles, _Tiles.likeliest_pairs, measure)
 
 
-def candidate_pairs(entries: DataFrame, threshold: float) -> DataFrame:
+def candidate_pairs(entries: DataFrame, measure: Measure) -> DataFrame:
     """``later`` and ``earlier`` for every pair that passes the filters and is still of interest.
 
     Entries have a further column ``open``; two that are both closed are never compared.
@@ -190,23 +210,22 @@ def candidate_pairs(entries: DataFrame, threshold: float) -> DataFrame:
             f" ELSE {_BOTH} END AS side",
         )
     )
-    return _search_tiles(tiles, _Tiles.pairs, threshold).select("later", "earlier").distinct()
+    return _search_tiles(tiles, _Tiles.pairs, measure).select("later", "earlier").distinct()
 
 
-def _search_tiles(tiles: DataFrame, search, threshold: float) -> DataFrame:
+def _search_tiles(tiles: DataFrame, search, measure: Measure) -> DataFrame:
+    task = partial(_search_partition, search, measure.widest_gap())
     return (
         tiles.select("tile", "side", "size", "reach", "id", "signature")
         .repartition("tile")
         .sortWithinPartitions("tile")
-        .mapInArrow(
-            partial(_search_partition, search, threshold), "later binary, earlier binary, gap double"
-        )
+        .mapInArrow(task, "later binary, earlier binary, gap double")
     )
 
 
-def _search_partition(search, threshold: float, batches: Iterator[pa.RecordBatch]):
+def _search_partition(search, widest_gap: float, batches: Iterator[pa.RecordBatch]):
     for rows in _whole_tiles(batches):
-        tiles = _Tiles(rows, threshold)
+        tiles = _Tiles(rows, widest_gap)
         for later, earlier, gap in search(tiles):
             yield pa.record_batch(
                 {"later": tiles.ids_of(later), "earlier": tiles.ids_of(earlier), "gap": gap}
@@ -232,7 +251,7 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class _Tiles:
     """The entries of some tiles, ordered by size so that the partners of each form one range."""
 
-    def __init__(self, rows: pa.RecordBatch, threshold: float):
+    def __init__(self, rows: pa.RecordBatch, widest_gap: float):
         tile = rows["tile"].to_numpy()
         tile_start = np.concatenate([[0], np.cumsum(tile[1:] != tile[:-1])]) << 40
         self.order = np.argsort(tile_start + rows["size"].to_numpy())
@@ -244,7 +263,7 @@ class _Tiles:
         packed = np.frombuffer(rows["signature"].buffers()[2], np.uint64, len(rows) * width)
         self.signature = packed.reshape(-1, width).take(self.order, axis=0)
         self.ids = rows["id"]
-        self.widest_gap = (1 - threshold) / (1 + threshold) + ROUNDING
+        self.widest_gap = widest_gap
 
     def ids_of(self, entries: np.ndarray) -> pa.Array:
         return self.ids.take(self.order[entries])
@@ -299,9 +318,9 @@ def _slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> (64 - _SLOT_BITS)).view(np.int64)
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_tokens(tokenize: Callable[[pa.Array], Ragged], batches: Iterator[pa.RecordBatch]):
     counts = np.zeros(1 << _SLOT_BITS, np.int64)
     for chunk in text_chunks(batches):
-        np.add.at(counts, _slots(split_words(chunk["text"]).values), 1)
+        np.add.at(counts, _slots(tokenize(chunk["text"]).values), 1)
     used = np.flatnonzero(counts)
     yield pa.record_batch({"slot": used.astype(np.int32), "n": counts[used]})

@@ -1,10 +1,9 @@
-"""Near-duplicate classes against the edit distances of all pairs."""
+"""Near-duplicate classes against aligning all pairs."""
 
 import random
 from collections import Counter
 from itertools import combinations
 
-import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -13,18 +12,21 @@ from cabshare.llm.near_dedup import OrderMinHash, drop_near_duplicates, near_dup
 from cabshare.llm.words import split_words
 from cabshare.sources.tables import read_table
 from tests.llm.corpus import by_id, documents, edited, plain_words, prose, with_clashing_columns
-from tests.llm.test_text_kernels import edit_distance
+from tests.llm.test_text_kernels import common_subsequence
 
 
 def brute_force_classes(texts: list[str]) -> list[int]:
     words = [plain_words(text) for text in texts]
-    bags = [Counter(own) for own in words]
+    shingles = [
+        [hash(tuple(own[at : at + 5])) for at in range(max(len(own) - 4, 1))] for own in words
+    ]
+    bags = [Counter(own) for own in shingles]
     classes = list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
-        longer = max(len(words[a]), len(words[b]))
+        longer = max(len(shingles[a]), len(shingles[b]))
         if classes[a] == classes[b] or 5 * (bags[a] & bags[b]).total() < 4 * longer:
             continue
-        if 5 * edit_distance(words[a], words[b]) <= longer:
+        if 5 * common_subsequence(shingles[a], shingles[b]) >= 4 * longer:
             kept, merged = sorted((classes[a], classes[b]))
             classes = [kept if label == merged else label for label in classes]
     return classes
@@ -32,15 +34,15 @@ def brute_force_classes(texts: list[str]) -> list[int]:
 
 def texts_with_copies_and_quotes() -> list[str]:
     rng = random.Random(2)
-    original, passage = prose(rng, 120), prose(rng, 70)
+    original, passage = prose(rng, 120), prose(rng, 100)
     texts = [prose(rng, rng.randint(1, 200)) for _ in range(30)]
     texts += [original] * 40 + [edited(rng, original, rng.randint(1, 6)) for _ in range(60)]
     texts += [original[60:] + original[:60], original[:70], original * 2]
-    quoting = [prose(rng, 15) + passage + prose(rng, 15) for _ in range(60)]
+    quoting = [prose(rng, n % 19) + passage + prose(rng, n % 23) for n in range(60)]
     texts += quoting + [edited(rng, text, 3) for text in quoting[:15]]
     chain = [prose(rng, 150)]
     for _ in range(12):
-        chain.append(edited(rng, chain[-1], 12))
+        chain.append(edited(rng, chain[-1], 4))
     texts += chain
     rng.shuffle(texts)
     return [" ".join(text) for text in texts]
@@ -70,20 +72,20 @@ def shared_buckets(a: list[str], b: list[str]) -> int:
     return int((first == second).sum())
 
 
-@pytest.mark.parametrize(("n_edits", "recall"), [(20, 1.0), (40, 0.9)])
-def test_recall_down_to_the_threshold(n_edits, recall):
+def test_pairs_right_at_the_threshold_share_a_bucket():
     rng = random.Random(3)
-    originals = [prose(rng, 200) for _ in range(400)]
-    found = [shared_buckets(text, edited(rng, text, n_edits)) > 0 for text in originals]
-    assert np.mean(found) >= recall
+    for _ in range(500):
+        text = prose(rng, 204)
+        changed = [word if place % 25 != 12 else "other" for place, word in enumerate(text)]
+        assert shared_buckets(text, changed)
 
 
 def test_sketch_sees_order_and_repetition():
     rng = random.Random(4)
     blocks = [prose(rng, 200) for _ in range(10)]
-    assert shared_buckets(sum(blocks, []), sum(blocks, [])) == 64
-    assert shared_buckets(sum(blocks, []), sum(reversed(blocks), [])) < 16
-    assert shared_buckets(blocks[0], blocks[0] * 5) < 16
+    assert shared_buckets(sum(blocks, []), sum(blocks, [])) == 32
+    assert shared_buckets(sum(blocks, []), sum(reversed(blocks), [])) < 6
+    assert shared_buckets(blocks[0], blocks[0] * 5) < 6
 
 
 def test_odd_rows(spark):

@@ -19,12 +19,10 @@ from tests.llm.corpus import plain_words
 sequences = st.lists(st.integers(0, 3), max_size=30)
 
 
-def edit_distance(a: list, b: list) -> int:
-    steps = row = np.arange(len(b) + 1)
-    b = np.array(b)
-    for word in a:
-        row = np.concatenate([row[:1] + 1, np.minimum(row[1:] + 1, row[:-1] + (b != word))])
-        row = np.minimum.accumulate(row - steps) + steps
+def common_subsequence(a: list[int], b: list[int]) -> int:
+    row, b = np.zeros(len(b) + 1, int), np.array(b)
+    for element in a:
+        row[1:] = np.maximum.accumulate(np.maximum(row[1:], row[:-1] + (b == element)))
     return int(row[-1])
 
 
@@ -33,7 +31,8 @@ def local_score(a: list, b: list) -> int:
     for word in a:
         row = [0]
         for j, other in enumerate(b):
-            row.append(max(0, above[j] + (2 if word == other else -1), above[j + 1] - 1, row[j] - 1))
+            diagonal = above[j] + (2 if word == other else -1)
+            row.append(max(0, diagonal, above[j + 1] - 1, row[j] - 1))
         best, above = max(best, *row), row
     return best
 
@@ -68,13 +67,13 @@ def test_chunks_keep_every_row():
 
 @settings(deadline=None, max_examples=400)
 @given(sequences, sequences, st.integers(0, 30))
-def test_banded_distance_is_exact_within_its_band(a, b, band):
+def test_banded_alignment_is_exact_within_its_band(a, b, band):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(alignment, "_STRIP_ROWS", 3)
         patch.setattr(alignment, "_NARROWEST_BAND", 1)
-        true, banded = edit_distance(a, b), alignment.banded_distance(a, b, band)
-        assert banded == true if true <= band else banded >= true
-        assert alignment.within_edit_distance(a, b, band) == (true <= band)
+        true, banded = common_subsequence(a, b), alignment.banded_matches(a, b, band)
+        assert banded == true if max(len(a), len(b)) - true <= band else banded <= true
+        assert alignment.aligns(a, b, true) and not alignment.aligns(a, b, true + 1)
 
 
 @settings(deadline=None, max_examples=300)
@@ -84,7 +83,7 @@ def test_smith_waterman_finds_the_best_score_and_its_place(a, b):
     assert found.score == local_score(a, b) == local_score(a, b[found.start : found.end])
 
 
-def test_components_of_paths_hubs_and_cliques(spark, settings):
+def test_components_of_paths_hubs_and_cliques(spark, settings, tiny_limits):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
     rng = random.Random(6)
     path = rng.sample(range(200), 200)
