@@ -7,6 +7,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -129,11 +130,13 @@ def keep_identified(
 
 
 def _guess(docs: DataFrame, model: LanguageModel) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # Pickled this way, the model brings its classes along, so executors need not have them.
+    shared = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(model))
 
     def guess(texts: pa.Array) -> pa.Array:
+        fitted = cloudpickle.loads(shared.value)
         chunks = text_chunks([pa.record_batch({"text": texts})], size=_CHUNK_BYTES)
-        return pa.concat_arrays([shared.value.guess(chunk["text"]) for chunk in chunks])
+        return pa.concat_arrays([fitted.guess(chunk["text"]) for chunk in chunks])
 
     # The mark keeps Spark from copying the call into a filter, which would score each text twice.
     return F.arrow_udf(guess, _GUESS).asNondeterministic()(F.col("text").cast("string"))
