@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cabshare.kernels.graphs import component_labels
 from cabshare.operators.skew import lookup
+from cabshare.settings import TASK_ROWS
 from cabshare.sources.storage import materialize, releases_intermediates
 
 
@@ -25,7 +26,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
     """
     edges = _downhill(edges.toDF("node", "root"))
     while True:
-        edges = materialize(edges.mapInArrow(_contract_batches, edges.schema), "edges")
+        edges = _contracted(materialize(edges, "edges"))
         unsettled = (
             edges.selectExpr("stack(2, node, 1, root, 0) AS (node, is_child)")
             .groupBy("node")
@@ -53,10 +54,18 @@ def _downhill(edges: DataFrame) -> DataFrame:
     )
 
 
-def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the edges of each batch by stars, which saves steps as a combiner saves rows."""
-    for batch in batches:
-        nodes = pa.concat_arrays(batch.columns).unique().sort()
-        ends = (pc.index_in(column, nodes).to_numpy() for column in batch.columns)
-        roots = nodes.take(component_labels(len(nodes), *ends))
-        yield pa.record_batch({"node": nodes, "root": roots}).filter(pc.not_equal(nodes, roots))
+def _contracted(edges: DataFrame) -> DataFrame:
+    """Replace each ``TASK_ROWS`` edges by their stars, to save steps as a combiner saves rows."""
+    limit = TASK_ROWS.of(edges)
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            while len(batch) < limit and (more := next(batches, None)) is not None:
+                batch = pa.concat_batches([batch, more])
+            nodes = pa.concat_arrays(batch.columns).unique().sort()
+            ends = (pc.index_in(column, nodes).to_numpy() for column in batch.columns)
+            roots = nodes.take(component_labels(len(nodes), *ends))
+            yield pa.record_batch({"node": nodes, "root": roots}).filter(pc.not_equal(nodes, roots))
+
+    packed = edges.coalesce(edges.count() // limit + 1)
+    return materialize(packed.mapInArrow(contract, edges.schema), "stars")
