@@ -38,12 +38,12 @@ class OrderMinHash:
 
     Each of ``tables`` hash functions picks a text's ``picks`` smallest shingles, the repeats of a
     shingle being told apart by their number. The picks, in text order, name the text's bucket. With
-    the defaults, two texts of which just 80% aligns share no bucket about once in 75,000 times.
+    the defaults, two texts of which just 80% aligns can expect to share 28 buckets.
     """
 
     shingle_words: int = 5
-    picks: int = 3
-    tables: int = 32
+    picks: int = 2
+    tables: int = 64
 
     def shingles(self, texts: pa.Array) -> Ragged:
         return word_grams(split_words(texts), self.shingle_words)

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -80,12 +81,20 @@ def test_pairs_right_at_the_threshold_share_a_bucket():
         assert shared_buckets(text, changed)
 
 
+@pytest.mark.parametrize(("n_edits", "recall"), [(20, 1.0), (40, 0.9)])
+def test_heavily_edited_copies_still_share_a_bucket(n_edits, recall):
+    rng = random.Random(3)
+    originals = [prose(rng, 200) for _ in range(400)]
+    found = [shared_buckets(text, edited(rng, text, n_edits)) > 0 for text in originals]
+    assert np.mean(found) >= recall
+
+
 def test_sketch_sees_order_and_repetition():
     rng = random.Random(4)
     blocks = [prose(rng, 200) for _ in range(10)]
-    assert shared_buckets(sum(blocks, []), sum(blocks, [])) == 32
-    assert shared_buckets(sum(blocks, []), sum(reversed(blocks), [])) < 6
-    assert shared_buckets(blocks[0], blocks[0] * 5) < 6
+    assert shared_buckets(sum(blocks, []), sum(blocks, [])) == 64
+    assert shared_buckets(sum(blocks, []), sum(reversed(blocks), [])) < 16
+    assert shared_buckets(blocks[0], blocks[0] * 5) < 16
 
 
 def test_odd_rows(spark):
