@@ -89,11 +89,14 @@ def preview(frame: DataFrame, n: int = 5, order_by: Sequence[str] = ()) -> DataF
     return (frame.orderBy(*order_by) if order_by else frame).limit(n)
 
 
-def colocate(features: DataFrame, partitions: int, keys: Sequence[str] = ZONE_HOUR) -> DataFrame:
+def colocate(
+    features: DataFrame, keys: Sequence[str] = ZONE_HOUR, partitions: int | None = None
+) -> DataFrame:
     """Deal the trips to ``partitions`` as Spark's buckets do, keeping those of one key together.
 
     Only a key that is too large for one task continues in the following partitions.
     """
+    partitions = partitions or int(features.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = with_lane(features, keys, TASK_ROWS.of(features))
     partition = F.pmod(F.hash(*keys) + F.col("lane"), partitions).cast("int")
     return dealt.repartitionById(partitions, partition).drop("lane")

@@ -36,7 +36,8 @@ class PairInputs:
         """Replace the table by the features of the clean ones among these raw trips."""
         buckets = min(partitions_for(trips), _MAX_BUCKETS)
         features = project_pair_inputs(trip_features(clean_trips(trips)))
-        arranged = colocate(features, buckets).withMetadata("pickup_zone", {"buckets": buckets})
+        arranged = colocate(features, ZONE_HOUR, buckets)
+        arranged = arranged.withMetadata("pickup_zone", {"buckets": buckets})
         writer = arranged.write.format("parquet").bucketBy(buckets, *ZONE_HOUR).sortBy(*ZONE_HOUR)
         with self._catalog_entry() as name:
             writer.mode("overwrite").option("path", self._location()).saveAsTable(name)
