@@ -141,12 +141,13 @@ def _doubtful_pairs(
         .withColumn("open", F.expr("nvl(NOT matched, lanes IS NOT NULL)"))
         .drop("matched", "lanes")
     )
-    ranges = entries.where("open").groupBy("key").agg(F.min("size"), F.max("reach"))
-    open_lists = evaluated(ranges.toDF("open_key", "least_size", "most_reach"))
+    askers = entries.where("open").groupBy("key", "size").agg(F.max("reach"), F.max("id"))
+    open_lists = evaluated(askers.toDF("open_key", "open_size", "open_reach", "open_id"))
     if open_lists is None:
         return None
-    within_reach = F.expr("key = open_key AND reach >= least_size AND size <= most_reach")
-    entries = materialize(entries.join(open_lists, within_reach, "left_semi"), "open-lists")
+    within_reach = "reach >= open_size AND size <= open_reach AND id < open_id"
+    needed = F.expr(f"key = open_key AND (open OR {within_reach})")
+    entries = materialize(entries.join(open_lists, needed, "left_semi"), "open-lists")
     return candidate_pairs(entries, measure)
 
 
