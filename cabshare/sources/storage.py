@@ -19,7 +19,11 @@ from cabshare.settings import overridden
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A step of a long job frees its shuffle files at once, and hands Python no outsized batches.
+_FRUGAL_STEP = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 # The tables written so far in the innermost block of ``intermediate_tables``.
 _intermediates: ContextVar[list[str] | None] = ContextVar("intermediates", default=None)
@@ -50,7 +54,7 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     spark = frame.sparkSession
     path = scratch_path(spark, label)
     written = _intermediates.get()
-    with overridden(spark, {} if written is None else {_SHUFFLE_CLEANUP: "true"}):
+    with overridden(spark, {} if written is None else _FRUGAL_STEP):
         frame.write.parquet(path)
     if written is not None:
         written.append(path)
