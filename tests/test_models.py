@@ -11,6 +11,7 @@ from cabshare.models.fitting import NoTrainingPairsError, fit_pair_model
 from cabshare.models.leak_free import fit_leak_free_model
 from cabshare.models.pair_model import PairModel
 from cabshare.models.recommend import recommend_partners
+from cabshare.models.score_ranges import summarise_ranges
 from cabshare.models.training_data import LEAK_FREE_FEATURES as FEATURES
 from cabshare.models.training_data import ALL_FEATURES, reusable_training_rows, training_rows
 from cabshare.operators.pairs import pairs_same_hour
@@ -173,6 +174,24 @@ def test_evaluation_on_later_months(spark, data_dir, usable):
         assert figures == pytest.approx(expected, rel=1e-6)
 
 
+@pytest.mark.parametrize("cuts", [[], [0.0], [-9.0, -0.5, -0.45, 0.1, 0.3, 9.0]])
+def test_score_ranges_give_the_same_ranking_wherever_they_are_cut(spark, cuts):
+    random = np.random.default_rng(0)
+    margin = random.normal(size=3_000).round(1)
+    label = (random.random(len(margin)) < 1 / (1 + np.exp(-margin))).astype(np.int64)
+    scores = pd.DataFrame({"part": "all", "margin": margin, "pairs": 1, "shareable": label})
+    ranges = summarise_ranges(spark.createDataFrame(scores).repartition(3), np.array(cuts))
+    ranges = ranges.toPandas().sort_values("score_range")
+    yes, no = ranges["yes"], ranges["no"]
+    assert len(ranges) <= len(cuts) + 1
+    assert (yes.sum(), no.sum()) == (label.sum(), len(label) - label.sum())
+
+    chance = 1 / (1 + np.exp(-margin))
+    wins = (ranges["wins"] + yes * (no.cumsum() - no)).sum()
+    assert wins / yes.sum() / no.sum() == pytest.approx(auc(scores["shareable"], chance), rel=1e-12)
+    assert ranges["loss"].sum() / len(label) == pytest.approx(log_loss(scores["shareable"], chance))
+
+
 def test_threshold_curve(spark, data_dir, usable):
     train, test = split(usable).values()
     chance = probabilities(test, FEATURES, logistic_fit(train, FEATURES))
