@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from cabshare.columns import HOUR, POSITION
 from cabshare.kernels.points import Points
 from cabshare.operators.skew import evaluated, lane_of, partitions_for
-from cabshare.settings import TASK_ROWS
+from cabshare.settings import TASK_ROWS, Limit
 
 POINT_COLUMNS = ("trip_id", *POSITION, "pickup_datetime")
 TILE = ("probe_lane", "member_lane")
@@ -74,13 +74,20 @@ def solve_groups(
     return rows.groupBy(*bundle).applyInArrow(solve_bundle, schema)
 
 
-def deal_tiles(probes: DataFrame, members: DataFrame, keys: Sequence[str]) -> DataFrame:
+def deal_tiles(
+    probes: DataFrame,
+    members: DataFrame,
+    keys: Sequence[str],
+    lane_rows: Limit = TASK_ROWS,
+    deal_by: str = "trip_id",
+) -> DataFrame:
     """Both tables as one, with ``is_probe`` and the ``TILE`` columns.
 
-    A key with too many rows of either kind is dealt into lanes, and its rows are repeated such that
-    each probe lane meets each member lane in exactly one tile.
+    A key with more than ``lane_rows`` rows of either kind is dealt into lanes, and its rows are
+    repeated such that each probe lane meets each member lane in exactly one tile. Rows that agree
+    in ``deal_by`` share a lane.
     """
-    limit = TASK_ROWS.of(probes)
+    limit = lane_rows.of(probes)
     rows = probes.selectExpr("*", "true AS is_probe")
     rows = rows.unionByName(members.selectExpr("*", "false AS is_probe"), allowMissingColumns=True)
     lanes = rows.groupBy(*keys).agg(
@@ -93,7 +100,7 @@ def deal_tiles(probes: DataFrame, members: DataFrame, keys: Sequence[str]) -> Da
     dealt = rows.join(overfull, list(keys), "left")
     for role, has_role in (("probe", "is_probe"), ("member", "NOT is_probe")):
         n_lanes = F.expr(f"greatest({role}_lanes, 1)")
-        own, every = F.array(lane_of(n_lanes)), F.sequence(F.lit(0), n_lanes - 1)
+        own, every = F.array(lane_of(n_lanes, deal_by)), F.sequence(F.lit(0), n_lanes - 1)
         lanes_met = F.when(F.expr(has_role), own).otherwise(every)
         dealt = dealt.withColumn(f"{role}_lane", F.explode(lanes_met))
     return dealt.drop("probe_lanes", "member_lanes")
