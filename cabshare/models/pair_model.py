@@ -75,9 +75,3 @@ class PairModel(Model, HasInputCols, DefaultParamsReadable, DefaultParamsWritabl
 def probability_of(margin: Column | str) -> Column:
     """The chance of label 1 at a linear score."""
     return 1 / (1 + F.exp(-as_column(margin)))
-
-
-def log_loss_of(margin: Column | str, label: Column | int) -> Column:
-    """The negative log likelihood of ``label`` at a linear score, safe from overflow."""
-    margin = as_column(margin)
-    return F.log1p(F.exp(-F.abs(margin))) + F.greatest(margin, F.lit(0.0)) - margin * label
