@@ -7,19 +7,22 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cabshare.llm.alignment import MATCH, smith_waterman
 from cabshare.llm.rows import keyed_texts, row_key
-from cabshare.llm.words import split_words, text_chunks, word_grams
+from cabshare.llm.words import Ragged, mix, split_words, text_chunks, word_grams
 from cabshare.operators.skew import joinable, lookup
 from cabshare.sources.storage import materialize, releases_intermediates
 
 # The Bloom filter of benchmark n-grams has one 64-bit cell per n-gram, but at most 32 MiB.
 _MAX_FILTER_CELLS = 1 << 22
 
+# The relative error to which the uses of an n-gram are counted, by HyperLogLog.
+_COUNT_ERROR = 0.1
+
 # The passages of one text travel together, in one row per this many words.
 _STRETCH_WORDS = 50_000
 
@@ -40,8 +43,10 @@ _MATCHES = pa.schema(
 class LeakRule:
     """What seeds an alignment, and what alignment counts as a copy.
 
-    A run of ``seed_words`` words of an item is rare if at most ``rare_share`` of all texts hold it.
-    The rarer half of an item's runs always are, so an item that leaked everywhere is still found.
+    A run of ``seed_words`` words of an item is rare if it has at most ``rare_share`` uses per text.
+    Uses amid the same words count once, so copying a passage does not make its runs common. The
+    rarer half of an item's runs are always seeds, and so is the rarest within any ``least_words``
+    words, unless many items share it. Hence a quote is found however widely it has spread.
 
     A match scores 2, a changed, added or missing word -1. A copy reaches ``min_similarity`` of the
     score of a verbatim one. Whatever the item's length, the score of ``enough_words`` matches is
@@ -115,10 +120,12 @@ def benchmark_matches(
     items = materialize(items, "items")
     grams = items.selectExpr("item", "size(words) AS length", "posexplode(grams) AS (offset, gram)")
 
-    find_hits = partial(_find_hits, _bloom_filter(grams), rule.seed_words)
+    # The first scan only counts, so the many places of common phrases are never stored or shuffled.
+    find_uses = partial(_find_uses, _bloom_filter(grams), rule.seed_words)
+    uses = texts.select("text").mapInArrow(find_uses, "gram bigint, context bigint")
+    seeds = materialize(_seeds(grams, uses, rule, docs.count()), "seeds")
+    find_hits = partial(_find_hits, _bloom_filter(seeds), rule.seed_words)
     hits = texts.mapInArrow(find_hits, "row_key binary, position bigint, gram bigint")
-    hits = materialize(hits, "hits")
-    seeds = _rare_grams(grams, hits, rule.rare_share * docs.count())
 
     # A seed tells where the item would begin. Seeds that roughly agree share one passage.
     passages = (
@@ -141,18 +148,30 @@ def benchmark_matches(
     return materialize(matches.select(_MATCHES.names), "benchmark-matches")
 
 
-def _rare_grams(grams: DataFrame, hits: DataFrame, most_holders: float) -> DataFrame:
-    """The rows of ``grams`` that few documents and items hold."""
-    holders = (
-        hits.select("gram", "row_key").distinct().select("gram")
-        .union(grams.select("gram", "item").distinct().select("gram"))
-        .groupBy("gram")
-        .agg(F.count("*").alias("holders"))
+def _seeds(grams: DataFrame, uses: DataFrame, rule: LeakRule, n_texts: int) -> DataFrame:
+    """The rows of ``grams`` that ``rule`` takes as seeds."""
+    in_texts = uses.groupBy("gram").agg(F.approx_count_distinct("context", _COUNT_ERROR).alias("n"))
+    counts = (
+        grams.groupBy("gram")
+        .agg(F.count_distinct("item").alias("n_items"))
+        .join(in_texts, "gram", "left")
+        .selectExpr("gram", "n_items", "n_items + nvl(n, 0) AS n_uses")
+    )
+    counted = materialize(lookup(grams, counts, ["gram"]), "gram-counts")
+
+    item = Window.partitionBy("item")
+    reach = max(rule.least_words - rule.seed_words, 0)
+    ahead = item.orderBy("offset").rowsBetween(0, reach)
+    behind = item.orderBy("offset").rowsBetween(-reach, 0)
+    whole_run = F.col("offset") + rule.least_words <= F.col("length")
+    most = F.greatest(2 * F.median("n_uses").over(item), F.lit(rule.rare_share * n_texts))
+    return (
+        counted.withColumn("most", most)
+        .withColumn("rarest_ahead", F.when(whole_run, F.min("n_uses").over(ahead)))
+        .withColumn("rarest_of_a_run", F.col("n_uses") == F.max("rarest_ahead").over(behind))
+        .where("n_uses <= most OR rarest_of_a_run AND n_items <= most")
+        .select(grams.columns)
     )
-    counted = materialize(lookup(grams, holders, ["gram"]), "gram-counts")
-    usual = counted.groupBy("item").agg(F.median("holders").alias("usual"))
-    rare = F.col("holders") <= F.greatest(2 * F.col("usual"), F.lit(most_holders))
-    return counted.join(usual, "item").where(rare).select(grams.columns)
 
 
 def _bloom_filter(grams: DataFrame) -> Broadcast:
@@ -169,18 +188,38 @@ def _bloom_filter(grams: DataFrame) -> Broadcast:
     return grams.sparkSession.sparkContext.broadcast(cells.view(np.uint64))
 
 
+def _passing(bloom: Broadcast, grams: Ragged) -> tuple[np.ndarray, np.ndarray]:
+    """The places in ``grams.values`` that the filter lets through, and the text of each."""
+    hashes = grams.values
+    cells = bloom.value[(hashes & (len(bloom.value) - 1)).view(np.int64)]
+    found = np.flatnonzero((cells >> (hashes >> 58)) & (cells >> ((hashes >> 52) & 63)) & 1)
+    return found, np.searchsorted(grams.bounds, found, "right") - 1
+
+
+def _find_uses(bloom: Broadcast, n: int, batches: Iterator[pa.RecordBatch]):
+    """Each n-gram that may be an item's, with a hash of the n-grams before and after it."""
+    for rows in text_chunks(batches):
+        grams = word_grams(split_words(rows["text"]), n)
+        found, owners = _passing(bloom, grams)
+        before = grams.values[np.maximum(found - n, grams.bounds[owners])]
+        after = grams.values[np.minimum(found + n, grams.bounds[owners + 1] - 1)]
+        yield pa.record_batch(
+            {
+                "gram": grams.values[found].view(np.int64),
+                "context": (mix(before) + after).view(np.int64),
+            }
+        )
+
+
 def _find_hits(bloom: Broadcast, n: int, batches: Iterator[pa.RecordBatch]):
     for rows in text_chunks(batches):
         grams = word_grams(split_words(rows["text"]), n)
-        hashes = grams.values
-        cells = bloom.value[(hashes & (len(bloom.value) - 1)).view(np.int64)]
-        found = np.flatnonzero((cells >> (hashes >> 58)) & (cells >> ((hashes >> 52) & 63)) & 1)
-        owners = np.searchsorted(grams.bounds, found, "right") - 1
+        found, owners = _passing(bloom, grams)
         yield pa.record_batch(
             {
                 "row_key": rows["row_key"].take(owners),
                 "position": found - grams.bounds[owners],
-                "gram": hashes[found].view(np.int64),
+                "gram": grams.values[found].view(np.int64),
             }
         )
 

@@ -52,6 +52,23 @@ def test_equals_brute_force(spark, request, split):
     assert {doc_id for doc_id, _ in expected} == {*range(60), *range(120, 153)}
 
 
+def test_a_part_of_an_item_is_found_however_often_it_is_copied(spark):
+    rng = random.Random(9)
+    items = [prose(rng, 90) for _ in range(3)]
+    reworded = [word if i % 4 else "other" for i, word in enumerate(items[1][20:56])]
+    texts = [prose(rng, 40) + items[0][30:45] + prose(rng, 40) for _ in range(50)]
+    texts += [prose(rng, 40) + reworded + prose(rng, 40)] * 50
+    texts += [prose(rng, 40) + edited(rng, items[2][10:40], 2) + prose(rng, 40) for _ in range(200)]
+    texts += [prose(rng, 100) for _ in range(50)]
+    texts, items = ([" ".join(words) for words in side] for side in (texts, items))
+
+    expected = all_alignments(texts, items)
+    assert {doc_id for doc_id, _ in expected} == set(range(300))
+    matches = benchmark_matches(documents(spark, texts), benchmark(spark, list(enumerate(items))))
+    found = {(row.doc_id, row.item_id): row.score for row in matches.collect()}
+    assert len(found) == len(expected) and found == expected
+
+
 def test_query_flags_the_documents_that_quote_an_item(spark, corpus_dir):
     def runs(text: str, n: int) -> set[tuple]:
         words = plain_words(text)
