@@ -28,7 +28,7 @@ _WITHIN_PARAGRAPHS = INLINE_TAGS | _VOID_TAGS | _UNSEEN_TAGS
 
 # Words by which authors name furniture and articles in class, id and role attributes.
 _FURNITURE_NAMES = re.compile(
-    r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)"
+    r"(?<![a-z])"
     r"(ads?|advert[a-z]*|alert|banner|breadcrumbs?|comments?|complementary|consent|contentinfo"
     r"|cookies?|dialog|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?"
     r"|pagination|popup|promo|related|replies|share|sidebar|social|sponsor[a-z]*|subscribe)"
@@ -38,6 +38,9 @@ _HEADER_NAMES = re.compile(r"(?<![a-z])(?<!post-)(?<!entry-)(?<!article-)header(
 _ARTICLE_NAMES = re.compile(
     r"(?<!\S)(article|content|entry|main|post|story)([-_]?(body|content|text))?(?!\S)"
 )
+
+# Classes that say what an element has or is about, not what it is.
+_DESCRIBING_NAMES = re.compile(r"(?<![a-z])(?:has|no|with|without)-\S+|(?<!\S)(?:category|tag)-\S+")
 _CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
@@ -57,18 +60,18 @@ def page_tokens(html: str | None) -> list[Token]:
     """The tokens of all that a reader sees, with character references decoded.
 
     The article is what ``<article>`` encloses or, failing that, ``<main>`` and the like. Furniture
-    that is never closed ends where ``<main>`` begins. If all text lies in furniture, as on a page
-    that is one large form, the page is read again, trusting ``<article>`` and overlooking forms.
+    that is never closed ends where ``<main>`` begins. If all text but links lies in furniture, as
+    on a page that is one large form, it is read again, trusting ``<article>`` and ignoring forms.
     """
     html = _ENDLESS_REFERENCE.sub("\ufffd", html or "")
     for lenient in (False, True):
         reader = _Reader(lenient)
         reader.feed(html)
         reader.close()
-        zones_with_text = {token.zone for token in reader.tokens if token.text and token.count}
-        if zones_with_text - {FURNITURE}:
+        texts = [token for token in reader.tokens if token.text and token.count]
+        if any(token.name == WORDS and token.zone != FURNITURE for token in texts):
             break
-    main = UNMARKED if ARTICLE in zones_with_text else ARTICLE
+    main = UNMARKED if any(token.zone == ARTICLE for token in texts) else ARTICLE
     return [token._replace(zone=main) if token.zone == _MAIN else token for token in reader.tokens]
 
 
@@ -132,6 +135,7 @@ class _Reader(HTMLParser):
         if attributes and tag not in ("html", "body"):
             given = map(attributes.get, ("class", "id", "role", "itemprop"))
             names = _CAMEL_HUMP.sub("-", " ".join(filter(None, given))).lower()
+            names = _DESCRIBING_NAMES.sub("", names)
             hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
             unseen = unseen or bool(hidden)
         return _Element(tag, self._zone(tag, names, zone), unseen or tag in _UNSEEN_TAGS)

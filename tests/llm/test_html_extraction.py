@@ -81,6 +81,10 @@ def test_weights_from_labelled_pages_find_the_text_of_unlabelled_ones(spark):
         f"<table><tr><td><a href=x>Home</a><br><a href=x>News</a><td>{BODY}</table>",
         f"<nav>Home<main>{BODY}<p hidden>Unseen<script>'<p>code</p>'</script><style>p{{}}</style>",
         f"<main><article>{BODY}</article><div>{REMARK}</div></main>",
+        f"<div>Us</div><article class='post tag-cookies category-social-media'>{BODY}</article>",
+        f"<div>Us</div><div class='page has-left-sidebar'><article>{BODY}</article></div>",
+        f"<a href=x>Skip to text</a><div class='layout-sidebar'><article>{BODY}</article></div>",
+        f"<a href=x>Skip to text</a><form><div class='post'>{BODY}</div></form>",
     ],
 )
 def test_furniture_is_left_out(weights, page):
