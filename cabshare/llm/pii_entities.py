@@ -25,6 +25,8 @@ GIVEN_NAMES: GivenNames = {
     ("cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Сергей".split(),
     ("greek", "female"): "Αικατερίνη Βασιλική Γεωργία Δήμητρα Ελένη Μαρία".split(),
     ("greek", "male"): "Γεώργιος Γιάννης Δημήτρης Κώστας Νίκος Παναγιώτης".split(),
+    ("arabic", "female"): "خديجة زينب عائشة فاطمة مريم".split(),
+    ("arabic", "male"): "إبراهيم إسماعيل محمد مصطفى يوسف".split(),
 }
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
@@ -45,24 +47,33 @@ _ANY_SHAPE = "|".join(_SHAPES.values())
 _START, _END = r"(?<![\p{L}\d_])", r"(?![\p{L}\d])"
 _TITLE = r"(?:Mr|Mrs|Ms|Mx|Miss|Dr|Prof|Herr|Frau|Mme|Mlle|Sr|Sra|Srta)\.? "
 _NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}\p{L}{0,30}+(?:-\p{Lu}\p{L}{1,30}+)?"
+_CASELESS_NAME = r"\p{Lo}[\p{Lo}\p{M}]*+"
 
 # Endings of family names that show the bearer's gender, in Slavic languages and Greek.
 GENDERED_ENDING = r"(?<=\p{L}{2})(?:[оеё]ва?|ина?|ск(?:ий|ая)|[οό]ς|ο[υύ]|[ηήαά]ς?|sk[ia]|ov[aá]?)$"
 
+# The calling codes of one and two digits (ITU-T E.164). All others have three.
+_CALLING_CODE = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})"
+
 
 class Detector:
-    """Finds addresses and numbers by their shape, and people by a given name or a title."""
+    """Finds addresses and numbers by their shape, and people by a given name or a title.
+
+    Capitals tell which further words belong to a name, so a script without them shows only the
+    given name.
+    """
 
     def __init__(self, given_names: GivenNames):
         self.given = sorted({name for names in given_names.values() for name in names})
         given = "|".join(map(re.escape, self.given)) or "(?!)"
         person = rf"(?:{_TITLE}{_NAME}|(?:{given}){_END})(?: \p{{Lu}}\.)?(?: {_NAME}){{0,2}}"
-        self.people = rf"(?=\p{{Lu}}){_START}{person}{_END}"
+        self.people = rf"(?=[\p{{Lu}}\p{{Lo}}]){_START}{person}{_END}"
 
     def names_in(self, text: Column) -> Column:
         """The words with which a text names people, as alternatives of a pattern."""
         people = F.concat_ws(" ", F.regexp_extract_all(text, F.lit(self.people), 0))
-        words = F.regexp_extract_all(F.regexp_replace(people, rf"\b{_TITLE}", ""), F.lit(_NAME), 0)
+        untitled = F.regexp_replace(people, rf"\b{_TITLE}", "")
+        words = F.regexp_extract_all(untitled, F.lit(f"{_NAME}|{_CASELESS_NAME}"), 0)
         return F.concat_ws("|", F.sort_array(F.array_distinct(words), asc=False))
 
     def mention_pattern(self, names: Column) -> Column:
@@ -86,10 +97,12 @@ class Detector:
 
 
 def entity_of(kind: Column, mention: Column) -> Column:
-    """A mention without case, separators, country code and gendered ending."""
-    national = F.regexp_replace(mention, r"^(?:\+\d{1,3}[ .(-]|\+1|1[ .(-])", "")
+    """A mention without case, separators, padding, country code and gendered ending."""
+    national = F.regexp_replace(mention, rf"^(?:{_CALLING_CODE}(?:[ .-]?\(0\))?|1[ .(-])", "")
     return (
-        F.when(kind.isin("email", "given", "ip"), F.lower(mention))
+        F.when(kind.isin("email", "given"), F.lower(mention))
+        .when(kind == "ip", F.regexp_replace(mention, r"\b0+(?=\d)", ""))
+        .when(kind == "iban", F.regexp_replace(mention, r"^.{4}|\D", ""))
         .when(kind == "family", F.regexp_replace(F.lower(mention), GENDERED_ENDING, ""))
         .otherwise(F.regexp_replace(national, r"\D", ""))
     )

@@ -14,6 +14,12 @@ from cabshare.sources.storage import materialize, releases_intermediates
 
 _MAX_ATTEMPTS = 64
 
+# A number whose close look-alikes were taken this many times may become any number of its kind.
+_CLOSE_ATTEMPTS = 8
+
+# Digits with which the parts of phone and social security numbers may all begin.
+_OPENING_DIGITS = "234578"
+
 # A character is replaced by one of the alphabet beside the first pattern that it fits.
 _ALPHABETS = (
     (r"\d", "0123456789"),
@@ -24,6 +30,13 @@ _ALPHABETS = (
     (r"\p{IsGreek}", "βγδκλμνπρτ"),
     (r"\p{IsArabic}", "بتجحدرسعفقكلمن"),
     (r"\p{IsHebrew}", "בגדהזחטלסקרשת"),
+    (r"\p{IsArmenian}", "աբգդելմնոսր"),
+    (r"\p{IsGeorgian}", "აბგდელმნოსრ"),
+    (r"\p{IsDevanagari}", "कगचजतदनपबमरलस"),
+    (r"\p{IsThai}", "กขคงจชดตนบปพมรสว"),
+    (r"\p{IsHangul}", "김이박최정강민서준지현수영"),
+    (r"\p{IsHiragana}", "あかきさしたちなはまみゆりわ"),
+    (r"\p{IsKatakana}", "アカキサシタチナハマミユリワ"),
     (r"\p{IsHan}", "王李张刘陈杨黄赵周吴明华文平安"),
     (r"\p{L}", "bcdfghklmnprstvz"),
 )
@@ -37,7 +50,9 @@ def replace_personal_data(
 
     Mail and IPv4 addresses, phone, card, bank account and social security numbers and people's
     names become others of their kind. Separators, case and script stay, as do country codes and
-    top-level domains. Cards get a valid check digit. A given name becomes another of its list in
+    top-level domains. Cards and bank accounts get valid check digits. As long as such numbers are
+    free, an IPv4 address keeps the width of its parts, and phone and social security numbers begin
+    with digits that real ones may have. A given name becomes another of its list in
     ``given_names``, and a family name keeps an ending that shows gender.
 
     One entity gets one surrogate in the whole corpus, however it is spelled, and different entities
@@ -151,11 +166,18 @@ def _draw(key: str, attempt: int) -> Column:
     lengthened = F.concat(F.repeat(F.substring(entity, 1, 2), attempt // 3), entity)
 
     def draw(digest: Column) -> Column:
-        octets = (F.pmod(F.xxhash64(digest, F.lit(place)), 223) + 1 for place in range(4))
+        address = F.array(*(F.pmod(F.xxhash64(digest, F.lit(part)), 223) + 1 for part in range(4)))
+        number = _scrambled(entity, digest)
+        if attempt < _CLOSE_ATTEMPTS:
+            address = _octets_like(entity, digest)
+            for place in (1, 4):
+                opening = _one_of(_OPENING_DIGITS, F.xxhash64(digest, F.lit(-place)))
+                number = F.overlay(number, opening, place)
         mailbox = _scrambled(F.regexp_replace(lengthened, r"[^.]+$", ""), digest)
         account = _scrambled(entity.substr(F.lit(2), F.length(entity) - 2), digest)
         return (
-            F.when(kind == "ip", F.concat_ws(".", *octets))
+            F.when(kind == "ip", F.concat_ws(".", address.cast("array<string>")))
+            .when(kind.isin("phone", "ssn"), number)
             .when(kind == "email", F.concat(mailbox, F.substring_index(entity, ".", -1)))
             .when(kind == "card", let(F.concat(entity.substr(1, 1), account), _with_check_digit))
             .when(kind == "family", _scrambled(lengthened, digest))
@@ -169,13 +191,24 @@ def _map_characters(text: Column, change) -> Column:
     return F.concat_ws("", F.transform(F.split(text, ""), change))
 
 
+def _one_of(alphabet: str, draw: Column) -> Column:
+    return F.substring(F.lit(alphabet), F.pmod(draw, len(alphabet)).cast("int") + 1, 1)
+
+
+def _octets_like(address: Column, digest: Column) -> Column:
+    def same_width(octet: Column, place: Column) -> Column:
+        low = F.pow(F.lit(10), F.length(octet) - 1).cast("int")
+        return low + F.pmod(F.xxhash64(digest, place), F.least(10 * low, F.lit(224)) - low)
+
+    return F.transform(F.split(address, r"\."), same_width)
+
+
 def _scrambled(text: Column, digest: Column) -> Column:
     def look_alike(character: Column, place: Column) -> Column:
         draw = F.xxhash64(digest, place)
         return reduce(
             lambda otherwise, entry: F.when(
-                character.rlike(entry[0]),
-                F.substring(F.lit(entry[1]), F.pmod(draw, len(entry[1])).cast("int") + 1, 1),
+                character.rlike(entry[0]), _one_of(entry[1], draw)
             ).otherwise(otherwise),
             reversed(_ALPHABETS),
             character,
@@ -196,6 +229,17 @@ def _with_check_digit(digits: Column) -> Column:
     return F.concat(digits, F.pmod(-total, 10).cast("string"))
 
 
+def _with_account_check(iban: Column) -> Column:
+    """Set the two digits after the country code as ISO 13616 prescribes."""
+
+    def carry(remainder: Column, character: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
+
+    rotated = F.concat(F.regexp_replace(iban, "^.{4}| ", ""), F.substring(iban, 1, 2), F.lit("00"))
+    check = 98 - F.aggregate(F.split(rotated, ""), F.lit(0), carry)
+    return F.overlay(iban, F.lpad(check.cast("string"), 2, "0"), 3)
+
+
 def _spelled_like(mention: Column, kind: Column, surrogate: Column) -> Column:
     """The surrogate with the case, separators, country code and ending of this mention."""
 
@@ -210,8 +254,10 @@ def _spelled_like(mention: Column, kind: Column, surrogate: Column) -> Column:
 
     ending = F.when(kind == "family", F.regexp_extract(F.lower(mention), GENDERED_ENDING, 0))
     letters = _map_characters(F.concat_ws("", surrogate, ending), in_case)
+    digits = _map_characters(mention, with_new_digit)
     return (
         F.when(kind == "ip", surrogate)
         .when(kind.isin("email", "given", "family"), letters)
-        .otherwise(_map_characters(mention, with_new_digit))
+        .when(kind == "iban", let(digits, _with_account_check))
+        .otherwise(digits)
     )

@@ -4,6 +4,7 @@ import hmac
 import ipaddress
 import re
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,6 +33,16 @@ MENTIONS = [
     "Ольга Петрова",
     "Иван Петров",
     "Ελένη Παππά",
+    "فاطمة",
+    "يوسف",
+    "민수@회사.kr",
+    "さくら@カイシャ.jp",
+    "+442079460958",
+    "+44 (0)20 7946 0958",
+    "+35315550143",
+    "192.000.002.017",
+    "GB00 TEST 1234 5678 9012 34",
+    "GB00TEST12345678901234",
 ]
 PLAIN = "Version 1.2.3.4.5 of 2010-01-02 costs 3.14159265358979323 in New York; id 999.1.1.1, a@b."
 
@@ -72,6 +83,38 @@ def test_spellings_of_one_entity_still_agree(new):
     assert new["Anna Quill"].split()[1] == new["Peter Quill"].split()[1] != "Quill"
 
 
+def test_numbers_agree_with_and_without_separators_and_padding(new):
+    assert new["+442079460958"] == new["+44 20 7946 0958"].replace(" ", "")
+    assert new["+44 (0)20 7946 0958"].replace("(0)", "") == new["+44 20 7946 0958"]
+    assert new["+35315550143"].startswith("+353")
+    assert new["192.000.002.017"] == new["192.0.2.17"]
+    assert new["GB00 TEST 1234 5678 9012 34"].replace(" ", "") == new["GB00TEST12345678901234"]
+
+
+def test_numbers_are_valid_for_their_kind(spark):
+    forms = ["(202) 555-01{:02}", "000-12-34{:02}", "192.0.2.{}", "GB00TEST123456789012{:02}"]
+    rows = [" or ".join(form.format(n) for form in forms) for n in range(100)]
+    for old, text in zip(rows, rewritten(spark, rows), strict=True):
+        phone, social_security, address, account = text.split(" or ")
+        assert shape(text) == shape(old)
+        assert re.fullmatch(r"\([2-9]\d\d\) [2-9]\d\d-\d{4}", phone)
+        assert re.fullmatch(r"(?!000|666|9)\d{3}-(?!00)\d\d-\d{4}", social_security)
+        ipaddress.IPv4Address(address)
+        assert int("".join(str(int(sign, 36)) for sign in account[4:] + account[:4])) % 97 == 1
+
+
+def test_addresses_widen_when_all_of_their_width_are_real(spark):
+    addresses = [".".join(octets) for octets in product("123456789", repeat=4)]
+    surrogates = rewritten(spark, addresses)
+    assert len(set(map(ipaddress.IPv4Address, surrogates))) == len(addresses)
+    assert not set(surrogates) & set(addresses)
+
+
+def test_mail_addresses_keep_their_scripts(new):
+    assert re.fullmatch("[가-힣]{2}@[가-힣]{2}[.]kr", new["민수@회사.kr"])
+    assert re.fullmatch("[ぁ-ん]{3}@[ァ-ン]{4}[.]jp", new["さくら@カイシャ.jp"])
+
+
 def test_names_keep_gender_and_script(new):
     for name, group in [
         ("Anna Quill", ("latin", "female")),
@@ -79,6 +122,8 @@ def test_names_keep_gender_and_script(new):
         ("Ольга Петрова", ("cyrillic", "female")),
         ("Иван Петров", ("cyrillic", "male")),
         ("Ελένη Παππά", ("greek", "female")),
+        ("فاطمة", ("arabic", "female")),
+        ("يوسف", ("arabic", "male")),
     ]:
         assert new[name].split()[0] in set(GIVEN_NAMES[group]) - {name.split()[0]}
     assert re.fullmatch("[А-Я][а-я]+ов", new["Иван Петров"].split()[1])
