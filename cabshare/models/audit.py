@@ -6,27 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabshare.functions.numeric import all_finite
+from cabshare.models.pair_totals import Pairs, UnlistedPairs
 from cabshare.models.training_data import ALL_FEATURES
 
 
-def audit_features(rows: DataFrame, features: Sequence[str] = ALL_FEATURES) -> DataFrame:
+def audit_features(rows: Pairs, features: Sequence[str] = ALL_FEATURES) -> DataFrame:
     """Per feature of ``training_rows``: moments, correlation with the label, and ``separates``.
 
     A feature separates if all its values under one label lie below all under the other, which
     means that it gives the label away. One pass gathers moments per label; the rest follows from
     those. Invalid values are left out feature by feature.
     """
-    moments = (
-        "named_struct('n', count({0}), 'mean', avg({0}), 'variance', var_pop({0}),"
-        " 'low', min({0}), 'high', max({0})) AS {0}"
-    )
-    by_label = [f"max(if(label = {k}, {n}, NULL)) AS {n}_{k}" for n in features for k in (0, 1)]
     stacked = ", ".join(f"'{name}', {name}_0, {name}_1" for name in features)
     return (
-        rows.withColumns({n: F.when(all_finite(n), F.col(n).cast("double")) for n in features})
-        .groupBy("label")
-        .agg(*(F.expr(moments.format(name)) for name in features))
-        .selectExpr(*by_label)
+        _moments_by_label(rows, features)
         .selectExpr(f"stack({len(features)}, {stacked}) AS (feature, no, yes)")
         .selectExpr(
             "*",
@@ -47,3 +40,21 @@ def audit_features(rows: DataFrame, features: Sequence[str] = ALL_FEATURES) -> D
         )
         .drop("spread")
     )
+
+
+def _moments_by_label(rows: Pairs, features: Sequence[str]) -> DataFrame:
+    """One row, with the moments of each feature under each label in ``<feature>_<label>``."""
+    cases = [(name, label) for name in features for label in (0, 1)]
+    if isinstance(rows, UnlistedPairs):
+        own = "if(feature = '{0}' AND label = {1}, struct(n, mean, variance, low, high), NULL)"
+        return rows.moments().selectExpr(*(f"max({own.format(n, k)}) AS {n}_{k}" for n, k in cases))
+    moments = (
+        "named_struct('n', count({0}), 'mean', avg({0}), 'variance', var_pop({0}),"
+        " 'low', min({0}), 'high', max({0})) AS {0}"
+    )
+    return (
+        rows.withColumns({n: F.when(all_finite(n), F.col(n).cast("double")) for n in features})
+        .groupBy("label")
+        .agg(*(F.expr(moments.format(name)) for name in features))
+        .selectExpr(*(f"max(if(label = {k}, {n}, NULL)) AS {n}_{k}" for n, k in cases))
+    )
