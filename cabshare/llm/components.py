@@ -40,6 +40,9 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
 def _hook_and_halve(edges: DataFrame) -> DataFrame:
     parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
+    # Left to itself, Spark sends these through the driver twice a step: names compress so well that
+    # it takes a great many for a small table.
+    parents = parents.hint("merge")
     both = lookup(lookup(edges, parents, ["node"]), parents.toDF("root", "above"), ["root"])
     return _downhill(
         both.selectExpr("if(root = parent, node, parent) AS node", "nvl(above, root) AS root")

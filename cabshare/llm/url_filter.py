@@ -56,11 +56,13 @@ def filter_urls(
     if redirects is not None:
         links = links.union(redirects.select("url", "target"))
     roots = component_roots(links.select(address(url), address(F.col("target"))))
-    roots = roots.toDF("address", "root")
+    aliases = roots.select(F.explode(F.array("node", "root")))
+    # Roots and fitting rules grow with the pages, so they are shuffled and never broadcast.
+    roots = roots.toDF("address", "root").hint("merge")
 
     urls = pages.select("page_id", *_host_and_path(url), address(url).alias("address"))
     urls = materialize(urls, "urls")
-    addresses = urls.select("address").union(roots.select(F.explode(F.array("address", "root"))))
+    addresses = urls.select("address").union(aliases)
     addresses = (
         addresses.dropna()
         .distinct()
@@ -75,11 +77,13 @@ def filter_urls(
         _fitting_rules(addresses, rules)
         .groupBy("alias_group")
         .agg(F.expr("min(struct(verdict, -length(rule), rule)) AS inherited"))
+        .hint("merge")
     )
     own = (
         _fitting_rules(urls.select("host", "path"), rules)
         .groupBy("host", "path")
         .agg(F.expr("min(struct(-length(rule), verdict, rule)) AS own"))
+        .hint("merge")
     )
     grouped = lookup(urls, roots, ["address"]).selectExpr("*", "nvl(root, address) AS alias_group")
     return lookup(lookup(grouped, own, ["host", "path"]), inherited, ["alias_group"]).selectExpr(

@@ -1,10 +1,12 @@
 """URL rules and their spread over aliases. All sites are made up."""
 
+from itertools import pairwise
+
 import pytest
 
 from cabshare.llm import queries
 from cabshare.llm.url_filter import filter_urls, page_links
-from cabshare.sources.storage import literal_table
+from cabshare.sources.storage import literal_table, materialize
 from tests.comparison import assert_matches_sql
 from tests.llm.corpus import by_id, with_clashing_columns
 
@@ -98,3 +100,21 @@ def test_ties_repeats_and_empty_tables(spark):
     ] * 3
     assert [row.verdict for row in filter_urls(table, rules.limit(0)).collect()] == ["allow"] * 3
     assert filter_urls(pages(spark, []), rules).collect() == []
+
+
+def test_aliases_never_pass_through_the_driver(spark, settings, monkeypatch, capsys):
+    def explained(table, label):
+        table.explain()
+        return materialize(table, label)
+
+    monkeypatch.setattr("cabshare.llm.components.materialize", explained)
+    settings({"spark.cabshare.taskRows": 4, "spark.sql.execution.arrow.maxRecordsPerBatch": 4})
+    urls = [f"http://site{number:02d}.test/" for number in range(12)]
+    redirects = literal_table(spark, list(pairwise(urls)), "url string, target string")
+    rules = [("site00.test", "/", "block")]
+    rules = literal_table(spark, rules, "host string, path string, verdict string")
+    verdicts = filter_urls(pages(spark, [(url, None) for url in urls]), rules, redirects)
+    assert [row.verdict for row in verdicts.collect()] == ["block"] * len(urls)
+    verdicts.explain()
+    steps = capsys.readouterr().out.splitlines()
+    assert all("suffix" in step for step in steps if "BroadcastHashJoin" in step)
