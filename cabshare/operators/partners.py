@@ -6,7 +6,8 @@ crowded one is cut into tiles of bounded size, each searched by ``kernels.search
 exact and give the same answer.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import Literal
 
 import numpy as np
@@ -27,6 +28,7 @@ from cabshare.operators.grouped import (
 )
 from cabshare.operators.joins import Grid, suffixed
 from cabshare.operators.pairs import distance_between, pickup_axes
+from cabshare.operators.pieces import Piece, arrange, has_few_pairs, map_pieces
 from cabshare.operators.skew import split_by_size
 from cabshare.settings import QUIET_TRIPS
 
@@ -56,23 +58,32 @@ def partner_tallies(
     classed = trips.withColumn("class", F.col(by) if by else F.lit(0))
     quiet, crowded = _split_by_load(classed, keys, [*carry, "class"])
 
-    distance = F.col("distance")
-    tallies = (
-        suffixed(quiet, keys, "a")
-        .hint("merge")
-        .join(suffixed(quiet, keys, "b"), list(keys))
-        .withColumn("distance", distance_between())
-        .where(distance < radii[-1])
-        .where(f"pickup_datetime_a {'<' if later_only else '!='} pickup_datetime_b")
-        .select(
-            *keys,
-            *(F.expr(f"{name}_a AS {name}") for name in own),
-            F.expr("class_b AS partner_class"),
-            F.coalesce(*(F.when(distance < radius, radius) for radius in radii)).alias("radius"),
-            F.expr("pickup_datetime_a < pickup_datetime_b AS is_later"),
-            F.expr("1L AS partners"),
+    if has_few_pairs(quiet, keys):
+        distance = F.col("distance")
+        tallies = (
+            suffixed(quiet, keys, "a")
+            .hint("merge")
+            .join(suffixed(quiet, keys, "b"), list(keys))
+            .withColumn("distance", distance_between())
+            .where(distance < radii[-1])
+            .where(f"pickup_datetime_a {'<' if later_only else '!='} pickup_datetime_b")
+            .select(
+                *keys,
+                *(F.expr(f"{name}_a AS {name}") for name in own),
+                F.expr("class_b AS partner_class"),
+                F.coalesce(*(F.when(distance < radius, radius) for radius in radii)).alias("radius"),
+                F.expr("pickup_datetime_a < pickup_datetime_b AS is_later"),
+                F.expr("1L AS partners"),
+            )
+        )
+    else:
+        found = ["class AS partner_class", "0D AS radius", "true AS is_later", "0L AS partners"]
+        tallies = map_pieces(
+            arrange(quiet, keys, [*own, "class"], known_small=True),
+            keys,
+            partial(_tally_whole_groups, [*keys, *own], radii, later_only),
+            quiet.selectExpr(*keys, *own, *found).schema,
         )
-    )
     if crowded is None:
         return tallies
 
@@ -157,6 +168,28 @@ def nearest_partners(
     return nearest.union(per_tile.withColumn("partner_rank", rank).where(f"partner_rank <= {k}"))
 
 
+def _tally_whole_groups(
+    passes: Sequence[str], radii: Sequence[float], later_only: bool, pieces: Iterator[Piece]
+) -> Iterator[Sequence]:
+    """The columns of ``partner_tallies``. Each pair is measured once and counts for both trips."""
+    for piece in pieces:
+        trips = piece.first
+        classes = trips["class"].dictionary_encode(null_encoding="encode")
+        values = classes.dictionary
+        of_class = (classes.indices.to_numpy()[:, None] == np.arange(len(values))).astype("float32")
+        within = np.zeros((len(radii), 2, len(trips), len(values)))
+        for a, b, paired, distance in piece.blocks():
+            for (later, earlier), radius in zip(within, radii, strict=True):
+                close = (paired & (distance < radius)).astype("float32")
+                later[a] += close @ of_class[b]
+                if not later_only:
+                    earlier[b] += close.T @ of_class[a]
+        counts = np.diff(within.astype(np.int64), axis=0, prepend=0)
+        ring, side, trip, value = found = np.nonzero(counts)
+        passed = trips.select(passes).take(trip).columns
+        yield [*passed, values.take(value), np.array(radii, float)[ring], side == 0, counts[found]]
+
+
 def _split_by_load(
     trips: DataFrame, keys: Sequence[str], extra: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame | None]:
