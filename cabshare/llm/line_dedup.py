@@ -16,7 +16,7 @@ from cabshare.llm.set_join import (
     SKETCH_COLUMNS,
     Jaccard,
     candidate_pairs,
-    likeliest_partners,
+    partners_in_waves,
     prefix_entries,
     sketch_sets,
     token_frequencies,
@@ -32,6 +32,9 @@ _SIGNATURE_BITS = 128
 # one after the other, so that executors hold only one part on disk.
 _WAVES = 2
 
+# A line whose first guess fails tries this many candidates of each list before it tries them all.
+_SECOND_GUESSES = 3
+
 # A line's id is its row's key followed by four bytes of line number, so ids sort in corpus order.
 _LINE_ID = "concat(row_key, unhex(lpad(hex(line_no), 8, '0'))) AS id"
 _ROW_OF_ID = "substring(id, 1, length(id) - 4) AS row_key"
@@ -77,8 +80,9 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The ``id`` of every line that matches an earlier one.
 
     Lines with the same words are settled by grouping. Each other line needs only one witness, so it
-    is first verified against its likeliest candidate. All candidates are listed only for the lines
-    that this leaves in doubt, which keeps a group of near copies from turning into all its pairs.
+    is first verified against its likeliest candidate, then against a few more. All candidates are
+    listed only for the lines that this leaves in doubt, which keeps a group of near copies from
+    turning into all its pairs.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
@@ -103,11 +107,13 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         _verify(_best_guesses(sets, long_lists, measure), texts, threshold), "guesses"
     )
     matched = guesses.where("matched").select("id")
-    doubtful = _doubtful_pairs(sets, guesses, long_lists, measure)
-    if doubtful is not None:
-        doubtful = doubtful.join(matched.toDF("later"), "later", "left_anti")
-        verdicts = _verify(doubtful, texts, threshold)
-        matched = matched.union(verdicts.where("matched").select("id").distinct())
+    entries = _doubtful_entries(sets, guesses, long_lists, measure)
+    if entries is not None:
+        likely = _matches(entries, texts, measure, _SECOND_GUESSES)
+        likely = materialize(likely.withColumn("settled", F.lit(True)), "second-guesses")
+        left = entries.join(likely, "id", "left")
+        left = left.withColumn("open", F.expr("open AND settled IS NULL"))
+        matched = matched.union(likely.select("id")).union(_matches(left, texts, measure))
     return copies.union(materialize(matched, "line-matches"))
 
 
@@ -121,20 +127,16 @@ def _long_lists(sets: DataFrame, measure: Jaccard) -> DataFrame:
 
 
 def _best_guesses(sets: DataFrame, long_lists: DataFrame, measure: Jaccard) -> DataFrame:
-    entries = prefix_entries(sets, measure)
-    waves = []
-    for wave in range(_WAVES):
-        part = entries.where(f"pmod(key, {_WAVES}) = {wave}").join(long_lists, "key", "left")
-        partners = likeliest_partners(part.fillna({"lanes": 1}), measure)
-        waves.append(materialize(partners, "partners"))
+    partners = partners_in_waves(sets, long_lists, measure, _WAVES)
+    waves = [materialize(wave, "partners") for wave in partners]
     best = F.min(F.struct("gap", "earlier"))["earlier"].alias("earlier")
     return reduce(DataFrame.union, waves).groupBy("later").agg(best)
 
 
-def _doubtful_pairs(
+def _doubtful_entries(
     sets: DataFrame, guesses: DataFrame, long_lists: DataFrame, measure: Jaccard
 ) -> DataFrame | None:
-    """All candidates of the lines whose guess failed or that have seen only one lane of a list."""
+    """The lists of the ``open`` lines: whose guess failed, or that have seen only one lane."""
     entries = (
         prefix_entries(sets.join(joinable(guesses), "id", "left"), measure)
         .join(long_lists, "key", "left")
@@ -147,8 +149,15 @@ def _doubtful_pairs(
         return None
     within_reach = "reach >= open_size AND size <= open_reach AND id < open_id"
     needed = F.expr(f"key = open_key AND (open OR {within_reach})")
-    entries = materialize(entries.join(open_lists, needed, "left_semi"), "open-lists")
-    return candidate_pairs(entries, measure)
+    return materialize(entries.join(open_lists, needed, "left_semi"), "open-lists")
+
+
+def _matches(
+    entries: DataFrame, texts: DataFrame, measure: Jaccard, best: int | None = None
+) -> DataFrame:
+    """The ``id`` of each open line that matches any of its candidates, or of its ``best`` ones."""
+    pairs = candidate_pairs(entries, measure, later_open=True, best=best)
+    return _verify(pairs, texts, measure.threshold).where("matched").select("id").distinct()
 
 
 def _verify(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:

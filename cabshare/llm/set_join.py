@@ -16,6 +16,7 @@ No filter drops a true pair. A long list is cut into lanes of ``TILE_ROWS`` entr
 never holds more than two lanes of it.
 """
 
+import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 
 from cabshare.llm.words import Ragged, binary_rows, even_runs, index_ranges, mix, text_chunks
 from cabshare.operators.skew import joinable
-from cabshare.settings import TILE_ROWS
+from cabshare.settings import BROADCAST_ROWS, TASK_ROWS, TILE_ROWS
 
 SKETCH_COLUMNS = "size int, signature binary, prefix array<bigint>, skipped array<int>"
 
@@ -48,6 +49,9 @@ _FIRST_LOOK = 8
 # Within a tile, an entry meets all entries of another side; those of _BOTH also meet each other.
 _BOTH, _LEFT, _RIGHT = range(3)
 
+_PARTNERS = "later binary, earlier binary, gap double"
+_PACKED_ENTRY = np.dtype([("tile", "i8"), ("size", "i4"), ("reach", "i4"), ("id_bytes", "i4")])
+
 
 @dataclass(frozen=True)
 class Jaccard:
@@ -181,10 +185,111 @@ def likeliest_partners(entries: DataFrame, measure: Measure) -> DataFrame:
     return _search_tiles(tiles, _Tiles.likeliest_pairs, measure)
 
 
-def candidate_pairs(entries: DataFrame, measure: Measure) -> DataFrame:
+def partners_in_waves(
+    sets: DataFrame, long_lists: DataFrame, measure: Jaccard, n_waves: int
+) -> Iterator[DataFrame]:
+    """``likeliest_partners`` of ``sets``, for one of ``n_waves`` shares of the lists at a time.
+
+    ``long_lists`` has the ``key`` and ``lanes`` of the lists to cut up. If they are few enough to
+    be broadcast, the entries of many lists travel packed in one row, which spares Spark making,
+    sorting and converting a row for each.
+    """
+    if long_lists.count() > BROADCAST_ROWS.of(sets):
+        entries = prefix_entries(sets, measure)
+        for wave in range(n_waves):
+            part = entries.where(f"pmod(key, {n_waves}) = {wave}").join(long_lists, "key", "left")
+            yield likeliest_partners(part.fillna({"lanes": 1}), measure)
+        return
+    lanes = sets.sparkSession.sparkContext.broadcast(long_lists.toArrow())
+    n_entries = sets.agg(F.sum(F.size("skipped"))).first()[0] or 0
+    n_buckets = n_entries // n_waves // TASK_ROWS.of(sets) + 1
+
+    def search(bucket: pa.Table) -> pa.Table:
+        found = _search_partition(_Tiles.likeliest_pairs, measure.widest_gap(), [_unpack(bucket)])
+        layout = pa.schema({"later": pa.binary(), "earlier": pa.binary(), "gap": pa.float64()})
+        return pa.Table.from_batches(list(found), layout)
+
+    for wave in range(n_waves):
+        pack = partial(_pack_entries, measure.threshold, lanes, wave, n_waves, n_buckets)
+        packed = sets.mapInArrow(pack, "bucket int, entries binary, id binary, signature binary")
+        yield packed.groupBy("bucket").applyInArrow(search, _PARTNERS)
+
+
+def _pack_entries(
+    threshold: float,
+    long_lists: Broadcast,
+    wave: int,
+    n_waves: int,
+    n_buckets: int,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """The wave's ``prefix_entries``, in one row per batch and bucket of whole tiles."""
+    for sets in batches:
+        keys = sets["prefix"].flatten().to_numpy()
+        chosen = np.flatnonzero(keys % n_waves == wave)
+        if not len(chosen):
+            continue
+        keys, owner = keys[chosen], sets["prefix"].value_parent_indices().to_numpy()[chosen]
+
+        listed = pc.index_in(keys, long_lists.value["key"]).fill_null(-1).to_numpy()
+        cut, lane = np.flatnonzero(listed >= 0), np.zeros(len(keys), np.uint64)
+        names = zip(sets["id"].take(owner[cut]).to_pylist(), keys[cut].tolist(), strict=True)
+        draws = mix(np.array([zlib.crc32(name, key) for name, key in names], np.uint64))
+        lane[cut] = draws % long_lists.value["lanes"].to_numpy()[listed[cut]].astype(np.uint64)
+        tile = mix(mix(keys.view(np.uint64)) + lane)
+
+        dealt = np.sort((tile % n_buckets).astype(np.int64) << 32 | np.arange(len(tile)))
+        bucket, order = dealt >> 32, dealt & 0xFFFFFFFF
+        owners = sets.select(["size", "id", "signature"]).take(owner[order])
+        size = owners["size"].to_numpy()
+        shared = size - sets["skipped"].flatten().to_numpy()[chosen[order]]
+        entries = np.empty(len(order), _PACKED_ENTRY)
+        entries["tile"], entries["size"] = tile[order], size
+        entries["reach"] = np.floor(shared * (1 + 1 / threshold) - size + ROUNDING).clip(0, 2e9)
+        entries["id_bytes"] = pc.binary_length(owners["id"])
+
+        bounds = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
+        columns = {"entries": binary_rows(entries[:, None])}
+        columns |= {name: owners[name] for name in ("id", "signature")}
+        joined = {name: _joined(column, bounds) for name, column in columns.items()}
+        yield pa.record_batch({"bucket": bucket[bounds[:-1]].astype(np.int32), **joined})
+
+
+def _joined(values: pa.Array, bounds: np.ndarray) -> pa.Array:
+    """The binary values between each two ``bounds`` as one."""
+    runs = pa.ListArray.from_arrays(bounds.astype(np.int32), values.cast(pa.binary()))
+    return pc.binary_join(runs, b"")
+
+
+def _unpack(bucket: pa.Table) -> pa.RecordBatch:
+    """A bucket's entries sorted by tile, without those that are alone in theirs."""
+    packed = {name: b"".join(bucket[name].to_pylist()) for name in ("entries", "id", "signature")}
+    entries = np.frombuffer(packed["entries"], _PACKED_ENTRY)
+    order = np.argsort(entries["tile"])
+    same = np.diff(entries["tile"][order]) == 0
+    order = order[np.r_[False, same] | np.r_[same, False]]
+
+    offsets = np.cumulative_sum(entries["id_bytes"], dtype=np.int32, include_initial=True)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(packed["id"])]
+    signatures = np.frombuffer(packed["signature"], np.uint64).reshape(len(entries), -1)
+    return pa.record_batch(
+        {
+            **{name: entries[name][order] for name in ("tile", "size", "reach")},
+            "side": np.full(len(order), _BOTH, np.int32),
+            "id": pa.Array.from_buffers(pa.binary(), len(entries), buffers).take(order),
+            "signature": binary_rows(signatures[order]),
+        }
+    )
+
+
+def candidate_pairs(
+    entries: DataFrame, measure: Measure, later_open: bool = False, best: int | None = None
+) -> DataFrame:
     """``later`` and ``earlier`` for every pair that passes the filters and is still of interest.
 
-    Entries have a further column ``open``; two that are both closed are never compared.
+    Entries have a further column ``open``; two that are both closed are never compared. With
+    ``later_open``, a pair is of interest only if its later entry is open, and ``best`` asks for
+    just so many of that entry's likeliest candidates in each tile.
     """
     limit = TILE_ROWS.of(entries)
     long_lists = (
@@ -210,16 +315,18 @@ def candidate_pairs(entries: DataFrame, measure: Measure) -> DataFrame:
             f" ELSE {_BOTH} END AS side",
         )
     )
-    return _search_tiles(tiles, _Tiles.pairs, measure).select("later", "earlier").distinct()
+    of_open = partial(_Tiles.pairs_of_open, best=best)
+    search, extra = (of_open, ["open"]) if later_open else (_Tiles.pairs, [])
+    return _search_tiles(tiles, search, measure, *extra).select("later", "earlier").distinct()
 
 
-def _search_tiles(tiles: DataFrame, search, measure: Measure) -> DataFrame:
+def _search_tiles(tiles: DataFrame, search, measure: Measure, *extra: str) -> DataFrame:
     task = partial(_search_partition, search, measure.widest_gap())
     return (
-        tiles.select("tile", "side", "size", "reach", "id", "signature")
+        tiles.select("tile", "side", "size", "reach", "id", "signature", *extra)
         .repartition("tile")
         .sortWithinPartitions("tile")
-        .mapInArrow(task, "later binary, earlier binary, gap double")
+        .mapInArrow(task, _PARTNERS)
     )
 
 
@@ -262,11 +369,11 @@ class _Tiles:
         width = len(rows["signature"][0].as_py()) // 8
         packed = np.frombuffer(rows["signature"].buffers()[2], np.uint64, len(rows) * width)
         self.signature = packed.reshape(-1, width).take(self.order, axis=0)
-        self.ids = rows["id"]
+        self.rows = rows
         self.widest_gap = widest_gap
 
     def ids_of(self, entries: np.ndarray) -> pa.Array:
-        return self.ids.take(self.order[entries])
+        return self.rows["id"].take(self.order[entries])
 
     def pairs(self, look_ahead: int | None = None):
         """Blocks of ``(later, earlier, gap)`` for the pairs that pass all filters."""
@@ -280,6 +387,21 @@ class _Tiles:
                 partners = targets[index_ranges(first[run], counts[run])]
                 yield self._passing(np.repeat(sources[run], counts[run]), partners)
 
+    def pairs_of_open(self, best: int | None):
+        """The ``pairs`` whose later entry is ``open``: all, or the ``best`` of each such entry."""
+        is_open = self.rows["open"].to_numpy(zero_copy_only=False)[self.order]
+        blocks = ([column[is_open[block[0]]] for column in block] for block in self.pairs())
+        if best is None:
+            yield from blocks
+            return
+        kept = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+        for block in blocks:
+            later, earlier, gap = map(np.concatenate, zip(kept, block, strict=True))
+            order = np.lexsort((gap, later))
+            top = order[np.arange(len(order)) - np.searchsorted(later[order], later[order]) < best]
+            kept = later[top], earlier[top], gap[top]
+        yield kept
+
     def likeliest_pairs(self):
         """One earlier candidate for each entry that has any.
 

@@ -7,6 +7,8 @@ import pytest
 
 from cabshare.llm import queries
 from cabshare.llm.line_dedup import remove_repeated_lines
+from cabshare.llm.set_join import Jaccard, candidate_pairs
+from cabshare.sources.storage import literal_table
 from cabshare.sources.tables import read_table
 from tests.llm.corpus import by_id, documents, edited, plain_words, prose, with_clashing_columns
 
@@ -91,3 +93,22 @@ def test_empty_table_and_bad_threshold(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="threshold"):
         remove_repeated_lines(documents(spark, []), 0)
+
+
+def test_packed_entries_lose_no_match_across_lanes_and_buckets(spark, settings, monkeypatch):
+    monkeypatch.delattr("cabshare.llm.set_join.likeliest_partners")
+    monkeypatch.delattr("cabshare.llm.line_dedup.likeliest_partners", raising=False)
+    settings({"spark.cabshare.tileRows": 12, "spark.cabshare.taskRows": 300})
+    texts = texts_of_edited_lines()
+    result = by_id(remove_repeated_lines(documents(spark, texts)))
+    assert [result[i].text for i in range(len(texts))] == without_repeats(texts, Fraction(4, 5))
+
+
+def test_the_first_of_a_group_is_not_listed_with_members_that_are_settled(spark):
+    rows = [(1, bytes([n]), 10, 12, bytes(16), n in (0, 2)) for n in range(50)]
+    schema = "key bigint, id binary, size int, reach bigint, signature binary, open boolean"
+    entries = literal_table(spark, rows, schema)
+    all_open = entries.drop("open").selectExpr("*", "true AS open")
+    assert candidate_pairs(all_open, Jaccard(0.8), later_open=True, best=2).count() == 1 + 48 * 2
+    pairs = candidate_pairs(entries, Jaccard(0.8), later_open=True)
+    assert sorted((row.later[0], row.earlier[0]) for row in pairs.collect()) == [(2, 0), (2, 1)]
