@@ -9,6 +9,7 @@ from cabshare.kernels import strips
 from cabshare.kernels.newton import Descent
 from cabshare.kernels.points import length
 from cabshare.models.fitting import loss_and_derivatives
+from cabshare.models.pair_model import PairModel
 from cabshare.models.pair_totals import UnlistedPairs
 from cabshare.models.training_data import ALL_FEATURES, training_rows, with_feature_array
 from cabshare.operators.pairs import pairs_same_hour
@@ -74,3 +75,22 @@ def test_sums_over_the_pairs_in_doubt_equal_those_over_all(spark, slope):
     )
     for found, wanted in zip(unlisted, listed, strict=True):
         assert found == pytest.approx(wanted, rel=1e-9)
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_counts_equal_those_of_the_measured_pairs(layout):
+    crowd = crowd_of(layout)
+    distances = ordered_distances(crowd)
+    close = distances < 0.02
+    assert strips.count_pairs(crowd) == np.isfinite(distances).sum()
+    assert np.array_equal(strips.count_close(crowd, 0.02), [close.sum(axis=1), close.sum(axis=0)])
+
+
+@pytest.mark.parametrize("slope", [-4_000.0, 5.0])
+def test_every_wrong_prediction_is_counted(spark, settings, slope):
+    settings({"spark.cabshare.taskRows": 70})
+    trips = busy_frame(spark)
+    model = PairModel(ALL_FEATURES, [-0.021 * slope, 0.3, -0.2, 2.0, -1.5, slope])
+    scored = model.transform(training_rows(pairs_same_hour(trips))).dropna(subset="margin")
+    listed = scored.groupBy("label").agg(F.count("*"), F.sum("prediction"))
+    assert sorted(UnlistedPairs(trips).predictions(model).collect()) == sorted(listed.collect())
