@@ -1,8 +1,10 @@
 """How much of the trips a leak-free fit holds in memory at once."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from cabshare.models import leak_free
+from cabshare.operators.pairs import pairs_same_hour
 from tests.busy_hours import busy_frame
 
 
@@ -12,3 +14,10 @@ def test_a_busy_day_is_not_handed_to_python_whole(spark, settings):
     sizes = leak_free._pieces(day).groupBy("piece").count()
     largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
     assert total == 2_400 and largest <= 300
+
+
+def test_passes_read_one_prepared_row_per_piece(spark):
+    trips = busy_frame(spark, faults=False)
+    packed = leak_free._packed_pieces(leak_free._usable(trips, None)).collect()
+    pairs = [leak_free._piece_sums([np.zeros(5)], row.askers, row.partners)[0] for row in packed]
+    assert len(packed) <= 3 and sum(pairs) == pairs_same_hour(trips).count()

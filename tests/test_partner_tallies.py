@@ -2,7 +2,7 @@
 
 from cabshare.operators.pairs import pairs_within_radius
 from cabshare.operators.partners import partner_tallies
-from tests.busy_hours import busy_frame
+from tests.busy_hours import busy_frame, plan_of
 
 
 def test_a_trip_has_one_row_per_side_however_many_partners_it_has(spark):
@@ -10,3 +10,12 @@ def test_a_trip_has_one_row_per_side_however_many_partners_it_has(spark):
     tallies = partner_tallies(trips).select("trip_id", "is_later", "partners")
     sides = pairs_within_radius(trips).selectExpr("stack(2, trip_id_a, true, trip_id_b, false)")
     assert sorted(tallies.collect()) == sorted(sides.groupBy(*sides.columns).count().collect())
+
+
+def test_crowded_hours_are_counted_without_copies_for_each_grid_cell(spark, settings, capsys):
+    settings({"spark.cabshare.quietTrips": 25, "spark.cabshare.tileRows": 70})
+    trips = busy_frame(spark)
+    tallies = partner_tallies(trips).groupBy("trip_id", "is_later").sum("partners")
+    assert "cell_0" not in plan_of(tallies, capsys)
+    sides = pairs_within_radius(trips).selectExpr("stack(2, trip_id_a, true, trip_id_b, false)")
+    assert sorted(tallies.collect()) == sorted(sides.groupBy(*sides.columns).count().collect())
