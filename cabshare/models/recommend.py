@@ -17,7 +17,7 @@ from cabshare.operators.grouped import (
     solve_quiet_hours,
 )
 from cabshare.operators.skew import split_by_size
-from cabshare.settings import QUIET_TRIPS
+from cabshare.settings import TASK_ROWS
 
 _SCORES = ("score_a", "score_b")
 _OFFER = "partner_rank int, partner_id bigint, score double"
@@ -49,7 +49,7 @@ def recommend_partners(trips: DataFrame, model: PairModel, k: int = 3) -> DataFr
     def in_tile(points: Points, is_probe: np.ndarray, *scores: np.ndarray):
         return _best_offers(points, np.nonzero(is_probe)[0], np.nonzero(~is_probe)[0], *scores, k)
 
-    quiet, crowded = split_by_size(rated, HOUR, QUIET_TRIPS.of(trips))
+    quiet, crowded = split_by_size(rated, HOUR, TASK_ROWS.of(trips))
     offers = solve_quiet_hours(quiet, in_hour, _OFFER, inputs=_SCORES)
     if crowded is not None:
         tiles = deal_tiles(crowded, _contenders(crowded, k), HOUR)

@@ -1,9 +1,13 @@
 """How much of the trips a leak-free fit holds in memory at once."""
 
+import tracemalloc
+
 import numpy as np
 from pyspark.sql import functions as F
 
+from cabshare.kernels.additive import Cohorts, logistic_sums
 from cabshare.models import leak_free
+from cabshare.operators.grouped import solve_quiet_hours
 from cabshare.operators.pairs import pairs_same_hour
 from tests.busy_hours import busy_frame
 
@@ -21,3 +25,23 @@ def test_passes_read_one_prepared_row_per_piece(spark):
     packed = leak_free._packed_pieces(leak_free._usable(trips, None)).collect()
     pairs = [leak_free._piece_sums([np.zeros(5)], row.askers, row.partners)[0] for row in packed]
     assert len(packed) <= 3 and sum(pairs) == pairs_same_hour(trips).count()
+
+
+def test_the_sums_of_a_crowded_hour_take_little_memory():
+    size = 50_000
+    trips = Cohorts(np.random.default_rng(0).uniform(0, 3.5, (2, size)), np.ones(size, int))
+    tracemalloc.start()
+    try:
+        logistic_sums(trips, trips, np.ones(5), np.arange(size), np.full(size, size))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 50e6
+
+
+def test_the_hours_of_a_busy_day_are_solved_apart(spark):
+    day = busy_frame(spark, n_trips=2_400, n_hours=24, faults=False)
+    sizes = solve_quiet_hours(day, lambda hour: ([0], [hour.size]), "n bigint")
+    per_task = [row[1] for row in sizes.groupBy(F.spark_partition_id()).sum("n").collect()]
+    assert sum(per_task) == 2_400
+    assert len(per_task) >= min(spark.sparkContext.defaultParallelism, 2)
