@@ -13,7 +13,11 @@ from cabshare.columns import HOUR, POSITION
 from cabshare.functions.geo import zone_of
 from cabshare.functions.numeric import sum_or_zero
 from cabshare.operators.pairs import count_candidates
-from cabshare.operators.partners import count_shareable_pairs, partner_tallies
+from cabshare.operators.partners import (
+    count_pairs_by_zoning,
+    count_shareable_pairs,
+    partner_tallies,
+)
 from cabshare.operators.timeline import counts_after
 
 SWEPT_RADII = (0.0025, 0.005, 0.01, 0.02, 0.04)
@@ -158,14 +162,11 @@ def shareability_by_zone_and_hour(trips: DataFrame) -> DataFrame:
 
 def _yield_by_variant(trips: DataFrame, zones: dict[str, Column]) -> DataFrame:
     """Totals for pairing by 'hour' alone and by each named zone, with ``all_shareable``."""
-    zones = {"hour": F.lit(""), **zones}
-    variants = F.create_map(*(part for name, zone in zones.items() for part in (F.lit(name), zone)))
-    keyed = trips.select("*", F.explode(variants).alias("variant", "zone")).dropna(subset="zone")
     found = "map_from_entries(collect_list((variant, (candidate_pairs, shareable_pairs))))"
     return (
-        pair_totals(keyed, ["variant"], [*HOUR, "variant", "zone"])
+        count_pairs_by_zoning(trips, zones)
         .selectExpr(f"{found} AS found")
-        .select(F.explode(F.lit(list(zones))).alias("variant"), "found")
+        .select(F.explode(F.lit(["hour", *zones])).alias("variant"), "found")
         .selectExpr(
             "variant",
             "zeroifnull(found[variant].candidate_pairs) AS candidate_pairs",

@@ -7,19 +7,19 @@ one radius come from ``kernels.strips`` in every group that a task can sort. All
 give the same answer.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from typing import Literal
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabshare.columns import HOUR, POSITION, SHARING_RADIUS
 from cabshare.functions.numeric import all_finite
 from cabshare.kernels.points import Points
 from cabshare.kernels.search import count_within, nearest_within
-from cabshare.kernels.strips import count_close
+from cabshare.kernels.strips import count_close, count_pairs
 from cabshare.operators.grouped import (
     POINT_COLUMNS,
     TILE,
@@ -125,6 +125,24 @@ def count_shareable_pairs(
     return tallies.groupBy(*group_by).agg(F.sum("partners").alias("shareable_pairs"))
 
 
+def count_pairs_by_zoning(
+    trips: DataFrame, zonings: Mapping[str, Column], radius: float = SHARING_RADIUS
+) -> DataFrame:
+    """``candidate_pairs`` and ``shareable_pairs`` per ``variant``: 'hour' and each named zoning.
+
+    A zoning gives each position its zone, or null. Its pairs are some of their hour's, so one
+    shuffle of the trips by hour serves all variants.
+    """
+    zones = {f"zone_{number}": zone for number, zone in enumerate(zonings.values())}
+    counts = map_pieces(
+        arrange(trips.withColumns(zones), HOUR, list(zones)),
+        HOUR,
+        partial(_count_in_zones, dict(zip(zonings, zones, strict=True)), radius),
+        "variant string, candidate_pairs bigint, shareable_pairs bigint",
+    )
+    return counts.groupBy("variant").sum().toDF(*counts.columns)
+
+
 def count_partners(trips: DataFrame, radius: float = SHARING_RADIUS) -> DataFrame:
     """The hour, ``trip_id`` and ``n_partners`` of every trip that has a partner."""
     tallies = partner_tallies(trips, radii=[radius])
@@ -213,6 +231,23 @@ def _tally_strips(
         yield [*passed, np.full(len(trip), radius, float), side == 0, counts[found]]
 
 
+def _count_in_zones(
+    columns: Mapping[str, str], radius: float, pieces: Iterator[Piece]
+) -> Iterator[Sequence]:
+    for piece in pieces:
+        hourly = piece.crowd()
+        crowds = []
+        for column in columns.values():
+            zone = piece.rows[column].dictionary_encode().indices.fill_null(-1).to_numpy()
+            _, group = np.unique((piece.tile << 32) + zone, return_inverse=True)
+            crowds.append(hourly.where(zone >= 0)._replace(group=group))
+        yield [
+            ["hour", *columns],
+            [(piece.stop - piece.start).sum(), *map(count_pairs, crowds)],
+            [count_close(crowd, radius, later_only=True).sum() for crowd in (hourly, *crowds)],
+        ]
+
+
 def _located(trips: DataFrame, keys: Sequence[str], extra: Sequence[str]) -> DataFrame:
     columns = dict.fromkeys([*keys, *POINT_COLUMNS, *extra])
     return trips.where(all_finite(*POSITION)).select(*columns)

@@ -1,6 +1,10 @@
 """Counting partners in busy hours."""
 
-from cabshare.operators.pairs import pairs_within_radius
+from pyspark.sql import functions as F
+
+from cabshare.analytics.shareability import compare_pairing_variants
+from cabshare.columns import HOUR, ZONE_HOUR
+from cabshare.operators.pairs import candidate_pairs, label_pairs, pairs_within_radius
 from cabshare.operators.partners import partner_tallies
 from tests.busy_hours import busy_frame, plan_of
 
@@ -19,3 +23,14 @@ def test_crowded_hours_are_counted_without_copies_for_each_grid_cell(spark, sett
     assert "cell_0" not in plan_of(tallies, capsys)
     sides = pairs_within_radius(trips).selectExpr("stack(2, trip_id_a, true, trip_id_b, false)")
     assert sorted(tallies.collect()) == sorted(sides.groupBy(*sides.columns).count().collect())
+
+
+def test_all_pairing_variants_share_one_shuffle_of_the_trips(spark, settings, capsys):
+    settings({"spark.cabshare.tileRows": 70})
+    trips = busy_frame(spark)
+    report = compare_pairing_variants(trips)
+    assert plan_of(report, capsys).count("Exchange hashpartitioning(pickup_date") == 1
+    found = {row.variant: row[1:3] for row in report.collect()}
+    for variant, keys in (("hour", HOUR), ("zone_floor", ZONE_HOUR)):
+        listed = label_pairs(candidate_pairs(trips, keys))
+        assert found[variant] == tuple(listed.agg(F.count("*"), F.sum("label")).first())
