@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from cabshare.columns import POSITION
 from cabshare.kernels.blocks import BLOCK_COLUMNS, Block, pair_blocks
+from cabshare.kernels.leaves import runs
+from cabshare.kernels.points import Points
 from cabshare.kernels.strips import Crowd
 from cabshare.operators.skew import lane_of, oversized_keys, partitions_of
 from cabshare.settings import LISTED_TRIPS, TASK_ROWS, TILE_ROWS
@@ -55,6 +57,22 @@ class Piece(NamedTuple):
         crowd = Crowd(self.tile, self.moment - opening[self.tile - 1], *position, *roles)
         return crowd.where(np.isfinite(position).all(axis=0))
 
+    def points(self) -> Points:
+        """The pickups of the ``rows``, with their places as ids."""
+        places = np.arange(len(self.rows))
+        return Points(places, *doubles(self.rows, POSITION), self.moment.astype(np.int32))
+
+    def meetings(self, kept: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The ``kept`` rows of both sides of each tile, for work that pairs in both time orders.
+
+        Such work needs no mirrored tile. If a lane meets itself, both sides are the same array.
+        """
+        first, second, number = doubles(self.rows, ("is_first", "is_second", "tile"))
+        for tile in runs(np.flatnonzero(kept & (number >= 0)), self.tile):
+            a, b = tile[first[tile] > 0], tile[second[tile] > 0]
+            if len(a) and len(b):
+                yield a, a if len(a) == len(tile) else b
+
 
 class GroupSizes(NamedTuple):
     """The trips in all groups, in the largest, and in a trip's group on average."""
@@ -93,6 +111,7 @@ def arrange(
 
     A group is one tile, unless it is too large for a task or would keep one busy long after the
     others. Then it is dealt into lanes, and each lane is first in one tile with every lane.
+    Of the two tiles in which two lanes meet, the mirrored one has a negative number.
     """
     sizes = sizes or group_sizes(trips, keys)
     n_tiles = _TILES_PER_CORE * trips.sparkSession.sparkContext.defaultParallelism
@@ -108,13 +127,14 @@ def arrange(
     else:
         lanes = f"coalesce(ceil(key_rows / {limit}), 1)"
         other = f"pmod(_lane + _turn, {lanes})"
+        first, second = f"if(_turn < 0, {other}, _lane)", f"if(_turn < 0, _lane, {other})"
         tiles = (
             trips.join(large, list(keys), "left")
             .withColumn("_lane", lane_of(F.expr(lanes)))
             .withColumn("_turn", F.expr(f"explode(sequence(1 - {lanes}, {lanes} - 1))"))
             .selectExpr(
                 *columns,
-                f"if(_turn < 0, {other} * {lanes} + _lane, _lane * {lanes} + {other}) AS tile",
+                f"({first} * {lanes} + {second}) * if({first} > {second}, -1, 1) AS tile",
                 "_turn >= 0 AS is_first",
                 "_turn <= 0 AS is_second",
             )

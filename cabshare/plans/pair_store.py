@@ -2,11 +2,16 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabshare.columns import HOUR, POSITION
-from cabshare.operators.pairs import pairs_within_radius
+from cabshare.operators.packed_pairs import (
+    PACK_SCHEMA,
+    pack_pairs_within_radius,
+    pairs_in_pack,
+    unpack_pairs,
+)
 from cabshare.operators.skew import evaluated, joinable
 from cabshare.operators.trips import timed_trips
 from cabshare.sources.versions import ChangeLog, pickup_months
@@ -24,12 +29,20 @@ _PAIR_SCHEMA = (
 )
 _CHANGE_SCHEMA = f"file_name string, delivery_no bigint, {_HOUR_SCHEMA}"
 
+# A pack takes up to 640 KB once decoded, and a reader decodes at most one row group at a time.
+_PACK_OPTIONS = {
+    "parquet.block.row.count.limit": "128",
+    "parquet.enable.dictionary": "false",
+    "compression": "zstd",
+}
+
 
 class PairStore:
     """Trips, their shareable pairs, and which version of the store holds each file and hour.
 
     Delivered rows have no key, so equal trips are stored once with their number of ``copies`` and a
-    ``trip_id`` made from their content. A pair's ``copies`` is the product of its trips'.
+    ``trip_id`` made from their content. A pair's ``copies`` is the product of its trips'. Pairs
+    are stored as packs (see ``operators.packed_pairs``); those stored as rows stay readable.
 
     An update pairs again only the hours in which a delivered file differs from the stored one. Its
     list of changes is written last and commits it, so an interrupted update changes nothing.
@@ -37,16 +50,25 @@ class PairStore:
 
     def __init__(self, spark: SparkSession, path: str):
         self._records = ChangeLog(spark, f"{path}/trips", _RECORD_SCHEMA, monthly=True)
-        self._pairs = ChangeLog(spark, f"{path}/pairs", _PAIR_SCHEMA)
+        self._packs = ChangeLog(spark, f"{path}/pairs", PACK_SCHEMA, options=_PACK_OPTIONS)
+        self._pair_rows = ChangeLog(spark, f"{path}/pairs", _PAIR_SCHEMA)
         self._changes = ChangeLog(spark, f"{path}/changes", _CHANGE_SCHEMA)
 
     def trips(self) -> DataFrame:
         """The current trips."""
-        return self._current(self._records.history(), ["file_name"])
+        return self._current(["file_name"], self._records.history())[0]
+
+    def pairs(self, packed: bool = False) -> DataFrame:
+        """The current pairs, one per row or, if ``packed``, as they are stored.
 
-    def pairs(self) -> DataFrame:
-        """The current pairs. The result stays as it is when the store is updated later."""
-        return self._current(self._pairs.history(), list(HOUR))
+        The result stays as it is when the store is updated later.
+        """
+        packs = self._packs.history().where("links IS NOT NULL")
+        rows = self._pair_rows.history().where("trip_id_a IS NOT NULL")
+        packs, rows = self._current(list(HOUR), packs, rows)
+        if packed:
+            return packs.unionByName(rows, allowMissingColumns=True)
+        return unpack_pairs(packs).unionByName(rows)
 
     def apply_deliveries(self, deliveries: DataFrame) -> None:
         """``update`` with each delivery in ascending ``delivery_no``."""
@@ -77,10 +99,11 @@ class PairStore:
             .select("file_name", *HOUR)
             .distinct()
         )
-        stored = self._current(self._records.history(months=pickup_months(changed)), ["file_name"])
+        history = self._records.history(months=pickup_months(changed))
+        [stored] = self._current(["file_name"], history)
         trips = stored.join(files, "file_name", "left_anti").unionByName(delivered)
-        pairs = pairs_within_radius(trips.join(changed, list(HOUR), "left_semi"))
-        self._pairs.write(pairs.selectExpr("*", "copies_a * copies_b AS copies"), version)
+        packs = pack_pairs_within_radius(trips.join(changed, list(HOUR), "left_semi"))
+        self._packs.write(packs, version)
         self._changes.write(files.join(changed, "file_name", "left"), version)
         log.info("delivery %s is stored as version %d", delivery_no, version)
 
@@ -96,21 +119,28 @@ class PairStore:
             .drop("held")
         )
 
-    def _current(self, history: DataFrame, keys: list[str]) -> DataFrame:
+    def _current(self, keys: list[str], *histories: DataFrame) -> list[DataFrame]:
         latest = self._changes.history().groupBy(*keys).agg(F.max("version").alias("version"))
-        return history.join(joinable(latest), [*keys, "version"], "left_semi").drop("version")
+        latest, versioned = joinable(latest), [*keys, "version"]
+        return [rows.join(latest, versioned, "left_semi").drop("version") for rows in histories]
 
 
 def pair_counts_by_hour(before: DataFrame, after: DataFrame) -> DataFrame:
     """``pairs_before`` and ``pairs_after`` per hour, from two results of ``PairStore.pairs``."""
     return (
-        before.selectExpr(*HOUR, "copies AS before", "0 AS after")
-        .union(after.selectExpr(*HOUR, "0", "copies"))
+        before.select(*HOUR, _pairs_in_row(before).alias("before"), F.lit(0).alias("after"))
+        .union(after.select(*HOUR, F.lit(0), _pairs_in_row(after)))
         .groupBy(*HOUR)
         .agg(F.sum("before").alias("pairs_before"), F.sum("after").alias("pairs_after"))
     )
 
 
+def _pairs_in_row(pairs: DataFrame) -> Column:
+    if "links" not in pairs.columns:
+        return F.col("copies")
+    return F.col("copies") * F.coalesce(pairs_in_pack(), F.lit(1))
+
+
 def _distinct_records(rows: DataFrame) -> DataFrame:
     records = timed_trips(rows).groupBy(*HOUR, *_RECORD).agg(F.count("*").alias("copies"))
     return records.withColumn("trip_id", F.xxhash64(*_RECORD))

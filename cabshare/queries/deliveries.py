@@ -88,9 +88,9 @@ def refresh_pairs_after_delivery(spark: SparkSession, data_dir: str) -> DataFram
     """Per hour, the stored shareable pairs before the deliveries and after following them all."""
     store = PairStore(spark, scratch_path(spark, "pair-store"))
     store.update(taxi_trips(spark, data_dir))
-    before = store.pairs()
+    before = store.pairs(packed=True)
     store.apply_deliveries(read_table(spark, data_dir, "trip_deliveries"))
-    return pair_counts_by_hour(before, store.pairs())
+    return pair_counts_by_hour(before, store.pairs(packed=True))
 
 
 ZONE_DEMAND_SQL = f"""{WITH_PAIRS}

@@ -5,7 +5,7 @@ a failed job leaves the table as it was, and repeating a write under the same nu
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
@@ -71,6 +71,7 @@ class ChangeLog:
     With ``keys``, a version's rows replace the earlier rows of equal key, so an update costs only
     the rows that change. With ``monthly``, versions are partitioned by the month of their
     ``pickup_date``, so a job reads only the history of the months that it is working on.
+    ``options`` go to the Parquet writer.
     """
 
     def __init__(
@@ -80,6 +81,7 @@ class ChangeLog:
         schema: str,
         keys: Sequence[str] = (),
         monthly: bool = False,
+        options: Mapping[str, str] | None = None,
     ):
         self._spark = spark
         self._path = path
@@ -88,6 +90,7 @@ class ChangeLog:
         self._stored_schema = f"{schema}, version bigint" + (", pickup_month string" * monthly)
         self._keys = keys
         self._monthly = monthly
+        self._options = options or {}
 
     def next_version(self) -> int:
         return next_version(self._spark, self._path)
@@ -112,12 +115,13 @@ class ChangeLog:
     def _store(self, rows: DataFrame, folder: str) -> None:
         rows = rows.select(*self._columns)
         if not self._monthly:
-            _version_writer(rows).parquet(folder)
+            _version_writer(rows).options(**self._options).parquet(folder)
             return
         rows = rows.withColumn("pickup_month", month_label("pickup_date"))
         rows = rows.hint("rebalance", F.col("pickup_month"))
         arranged = rows.sortWithinPartitions("pickup_month", "pickup_date")
-        _version_writer(arranged).partitionBy("pickup_month").parquet(folder)
+        writer = _version_writer(arranged).options(**self._options)
+        writer.partitionBy("pickup_month").parquet(folder)
 
     def history(self, before: int | None = None, months: Sequence[str] | None = None) -> DataFrame:
         """Every row written, with its ``version``; optionally only older ones, or some months'."""
