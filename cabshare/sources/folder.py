@@ -205,17 +205,21 @@ class DatasetFolder:
         return self._read_with_arrow(layout, pieces, rows)
 
     def _read_with_spark(self, layout: StructType, parts: list[tuple]) -> DataFrame:
-        """A part is known by the last two segments of its path, and looked up in the listing."""
+        """A part is known by the last two segments of its path, and looked up in the listing.
+
+        The listing spells them as Spark's URIs do, so that no row's path has to be decoded.
+        """
+        reader = self.spark.read.schema(layout)
+        rows = reader.parquet(*(literal_path(location) for _, location, _ in parts))
+        spelling = {unquote(part): part for part in map(_last_segments, rows.inputFiles())}
         listing = literal_table(
             self.spark,
-            [(name, "/".join(where.split("/")[-2:]), first) for name, where, first in parts],
+            [(name, spelling[_last_segments(where)], first) for name, where, first in parts],
             f"{SOURCE_FILE} string, _part string, _first_row bigint",
         )
-        part = "url_decode(replace(substring_index(_metadata.file_path, '/', -2), '+', '%2B'))"
+        part = "substring_index(_metadata.file_path, '/', -2)"
         return (
-            self.spark.read.schema(layout)
-            .parquet(*(literal_path(location) for _, location, _ in parts))
-            .selectExpr("*", f"{part} AS _part", "_metadata.row_index AS _row")
+            rows.selectExpr("*", f"{part} AS _part", "_metadata.row_index AS _row")
             .join(listing, "_part")
             .withColumn(SOURCE_ROW, F.expr("_first_row + _row"))
             .drop("_part", "_first_row", "_row")
@@ -262,6 +266,10 @@ def _find_datasets(spark: SparkSession, path: str) -> dict[str, list[str]]:
     return dict(sorted(found.items()))
 
 
+def _last_segments(location: str) -> str:
+    return "/".join(location.split("/")[-2:])
+
+
 def _open_storage(location: str) -> tuple[FileSystem, str]:
     scheme, rest = location.split(":", 1)
     return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
