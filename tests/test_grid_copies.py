@@ -43,3 +43,7 @@ def copies_per_trip(spark, settings, monkeypatch):
 
 def test_copies_for_a_search_on_the_globe(copies_per_trip):
     assert copies_per_trip(pairs.pairs_within_meters) < 4
+
+
+def test_copies_for_a_search_by_both_ends(copies_per_trip):
+    assert copies_per_trip(pairs.pairs_same_route) < 6
