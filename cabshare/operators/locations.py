@@ -30,7 +30,11 @@ def neighbouring_locations(zones: DataFrame) -> DataFrame:
 
 
 def pairs_adjacent_locations(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Same-hour pairs of location-layout trips that start in equal or neighbouring locations."""
+    """Same-hour pairs of location-layout trips that start in equal or neighbouring locations.
+
+    The trips of two neighbours meet once, in the busier location, whichever of them starts first.
+    So the trips of the busiest locations are copied least.
+    """
     located = trips.where(
         "tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL"
     ).select(
@@ -40,9 +44,11 @@ def pairs_adjacent_locations(trips: DataFrame, zones: DataFrame) -> DataFrame:
         hour_of_day("tpep_pickup_datetime").alias("pickup_hour"),
         F.col("pulocationid").alias("location"),
     )
-    earlier = located.join(joinable(neighbouring_locations(zones)), "location")
-    later = located.withColumn("neighbour", F.col("location"))
-    pairs = ordered_join(earlier, later, [*HOUR, "neighbour"], order="pickup_ts")
+    visits = joinable(_toward_busier(neighbouring_locations(zones), located))
+    visitors = located.join(visits, "location")
+    hosts = located.withColumn("neighbour", F.col("location"))
+    across_border = F.expr("location_a != location_b")
+    pairs = ordered_join(visitors, hosts, [*HOUR, "neighbour"], "pickup_ts", across_border)
     return pairs.select(*PAIR_IDS, *HOUR, "location_a", "location_b")
 
 
@@ -136,6 +142,17 @@ def assign_locations(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def _toward_busier(neighbours: DataFrame, trips: DataFrame) -> DataFrame:
+    """Each two ``neighbours`` with trips once, the one with more trips as the ``neighbour``."""
+    ranks = trips.groupBy("location").agg(F.struct(F.count("*"), "location").alias("rank"))
+    return (
+        neighbours.join(ranks, "location")
+        .join(ranks.toDF("neighbour", "neighbour_rank"), "neighbour")
+        .where("rank <= neighbour_rank")
+        .select("location", "neighbour")
+    )
+
+
 def _ring_points(zones: DataFrame) -> DataFrame:
     rings = zones.select("location_id", F.explode("rings").alias("ring"))
     return rings.select("location_id", F.inline("ring"))
