sharing_savings_by_day: match without listing all pairs

Symptom: The greedy matching cost more per trip the busier an hour was. Its Python CPU was 0.9 s on 100,000 trips and 7.2 s on a million, in the query's slowest stage.
Evidence: Each hour measured all of its pairs and sorted the shareable ones. Because of that list, hours of over 4,000 trips had to go through repeated shuffles across the cluster.
Fix: Match within a short reach first and widen it among the trips that are still free, comparing only neighbouring cells. The matches are the same and memory follows the trips, so one task now takes an hour of up to spark.cabshare.taskRows trips.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1121 -> 434 s, shuffle 1.04 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 1.00 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 14636 -> 2466 s, shuffle 99.73 -> 6.59 GB, spill 0.00 -> 0.00 GB, read 56.93 -> 11.07 GB, longest task 28 -> 12 s, peak JVM execution memory of a task 671 -> 537 MB; with hot keys, at 1 GB of input CPU 1125 -> 409 s, shuffle 1.04 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 1.00 GB, longest task 23 -> 7 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -4,10 +4,24 @@ from collections import Counter
 
 import numpy as np
 
+from cabshare.kernels.cells import Cells
 from cabshare.kernels.points import Points
 
 _BLOCK = 256
-_EDGE_BATCH = 4096
+_EDGE_BATCH = 256
+
+# Up to this many trips, comparing each with each costs less than sorting them into cells.
+_FEW_TRIPS = 128
+
+# The shares of the radius through which a search for close pairs widens.
+_REACHES = 4.0 ** np.arange(-8, 1)
+
+# One such step compares no more than this many pairs per trip, or than a fixed number in all.
+_COMPARISONS_PER_TRIP = 16
+_FEW_COMPARISONS = 1 << 18
+
+# Below this, two different coordinates can be so close that their distance rounds to 0.
+_UNDERFLOW = 1e-140
 
 
 def shareable_edges(points: Points, radius: float) -> tuple[np.ndarray, np.ndarray]:
@@ -35,18 +49,17 @@ def component_labels(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def match_closest_first(points: Points, radius: float) -> tuple[np.ndarray, np.ndarray]:
-    """Go through the pairs by distance, then ids, and accept those whose trips are both free."""
-    a, b = shareable_edges(points, radius)
-    by_distance = np.argsort(points.take(a).distance_to(points.take(b)), kind="stable")
-    free = np.ones(points.size, bool)
-    accepted = []
-    for start in range(0, len(by_distance), _EDGE_BATCH):
-        batch = by_distance[start : start + _EDGE_BATCH]
-        for edge in batch[free[a[batch]] & free[b[batch]]]:
-            if free[a[edge]] and free[b[edge]]:
-                free[a[edge]] = free[b[edge]] = False
-                accepted.append(edge)
-    return a[accepted], b[accepted]
+    """Go through the pairs by distance, then ids, and accept those whose trips are both free.
+
+    Memory grows with the trips, not with their pairs.
+    """
+    if points.size <= _FEW_TRIPS:
+        return tuple(_match_listed(points, *shareable_edges(points, radius)).T)
+    on_spots = _match_busy_spots(points, radius)
+    free = np.delete(np.arange(points.size), on_spots)
+    a, b = np.concatenate([on_spots, free[_match_widening(points.take(free), radius)]]).T
+    in_order = np.lexsort((a, points.take(a).distance_to(points.take(b))))
+    return a[in_order], b[in_order]
 
 
 def match_on_spot(time: np.ndarray, cut_off: np.ndarray, unbroken: int) -> np.ndarray:
@@ -126,3 +139,82 @@ def fill_cabs(points: Points, party: np.ndarray, seats: int, radius: float) -> n
             room -= party[rider]
         cab[riders] = min(riders)
     return cab
+
+
+def _match_listed(points: Points, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The accepted ones among the edges ``(a, b)``, as rows of (earlier, later) indexes."""
+    by_distance = np.argsort(points.take(a).distance_to(points.take(b)), kind="stable")
+    free = np.ones(points.size, bool)
+    accepted = []
+    for start in range(0, len(by_distance), _EDGE_BATCH):
+        batch = by_distance[start : start + _EDGE_BATCH]
+        batch = batch[free[a[batch]] & free[b[batch]]]
+        for earlier, later in zip(a[batch].tolist(), b[batch].tolist(), strict=True):
+            if free[earlier] and free[later]:
+                free[earlier] = free[later] = False
+                accepted.append((earlier, later))
+    return np.array(accepted, np.int64).reshape(-1, 2)
+
+
+def _match_busy_spots(points: Points, radius: float) -> np.ndarray:
+    """The matches at distance 0 in those positions that have too many trips to list their pairs."""
+    accepted = [np.empty((0, 2), np.int64)]
+    position = np.array([points.x, points.y])
+    if not radius > 0 or np.any((position != 0) & (abs(position) < _UNDERFLOW)):
+        return accepted[0]
+    order = np.lexsort(position)
+    starts = np.flatnonzero(np.diff(position[:, order], prepend=np.inf, append=np.inf).any(axis=0))
+    for busy in np.flatnonzero(np.diff(starts) > _COMPARISONS_PER_TRIP):
+        spot = order[starts[busy] : starts[busy + 1]]
+        matches = match_on_spot(points.time[spot], np.zeros(len(spot), bool), len(spot))
+        accepted.append(spot[matches])
+    return np.concatenate(accepted)
+
+
+def _match_widening(points: Points, radius: float) -> np.ndarray:
+    """Match within a short reach, then the trips that are still free within ever wider ones.
+
+    Trips that stay free lie at least that reach apart, so each step finds only a few pairs per
+    trip. The exception is a crowd with one pickup time, whose trips cannot take each other.
+    """
+    budget = _COMPARISONS_PER_TRIP * points.size
+    first = len(_REACHES) - 1
+    while first and Cells(points, radius * _REACHES[first]).comparisons > budget:
+        first -= 1
+    free, accepted = np.arange(points.size), []
+    for reach in radius * _REACHES[first:]:
+        left = points.take(free)
+        cells = Cells(left, reach)
+        if cells.comparisons > max(budget, _FEW_COMPARISONS):
+            accepted.append(free[_match_by_chains(left, radius)])
+            break
+        matches = _match_listed(left, *cells.shareable_edges())
+        accepted.append(free[matches])
+        free = np.delete(free, matches)
+    return np.concatenate(accepted)
+
+
+def _match_by_chains(points: Points, radius: float) -> np.ndarray:
+    """List no pairs, but go from a trip to its best free partner until two choose each other."""
+    free = np.ones(points.size, bool)
+
+    def best_partner(trip: int) -> int | None:
+        own = points.take(trip)
+        distance = np.where(free & (points.time != own.time), points.distance_to(own), np.inf)
+        if not (least := distance.min()) < radius:
+            return None
+        closest = np.flatnonzero(distance == least)
+        return closest[np.argmin(np.where(points.time[closest] < own.time, closest, trip))]
+
+    accepted = []
+    # Every pair has a trip outside the most frequent time, so chains need to start only there.
+    for start in np.flatnonzero(points.time != np.bincount(points.time).argmax()):
+        chain = [start] if free[start] else []
+        while chain and (partner := best_partner(chain[-1])) is not None:
+            if len(chain) > 1 and partner == chain[-2]:
+                match = [chain.pop(), chain.pop()]
+                free[match] = False
+                accepted.append(sorted(match, key=points.time.item))
+            else:
+                chain.append(partner)
+    return np.array(accepted, np.int64).reshape(-1, 2)

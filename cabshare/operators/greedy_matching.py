@@ -1,8 +1,8 @@
 """Give each trip at most one partner, closest pairs first.
 
 The result is that of going through all shareable pairs by distance, then ``trip_id_a``, then
-``trip_id_b``. A quiet hour is matched in one task. A crowded hour first gives up the pairs that
-this order is certain to accept, step by step across the cluster, until it is quiet too.
+``trip_id_b``. An hour that one task can sort is matched there. A more crowded hour first gives up
+the pairs that this order is certain to accept, step by step across the cluster, until it fits too.
 """
 
 from functools import reduce
@@ -21,7 +21,7 @@ from cabshare.operators.joins import Grid
 from cabshare.operators.pairs import distance_between, pickup_axes
 from cabshare.operators.partners import nearest_partners
 from cabshare.operators.skew import lookup, split_by_size, with_position
-from cabshare.settings import QUIET_TRIPS, TASK_ROWS
+from cabshare.settings import TASK_ROWS
 from cabshare.sources.storage import materialize, releases_intermediates
 
 # Each step looks at this many of a spot's best pairs; the others wait for a later step.
@@ -45,7 +45,7 @@ def greedy_matching(trips: DataFrame, radius: float = SHARING_RADIUS) -> DataFra
     accepted = []
     spots_settled = False
     while True:
-        quiet, crowded = split_by_size(free, HOUR, QUIET_TRIPS.of(trips))
+        quiet, crowded = split_by_size(free, HOUR, TASK_ROWS.of(trips))
         accepted.append(solve_quiet_hours(quiet, solve, _KERNEL_OUTPUT, passes=HOUR))
         if crowded is None:
             return reduce(DataFrame.union, (part.select(*_MATCH) for part in accepted))

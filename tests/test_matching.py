@@ -30,8 +30,9 @@ def test_greedy_matching_equals_going_through_all_pairs(spark, data_dir):
     assert len(result.merge(shareable, on=list(result.columns))) == len(result)
 
 
-def test_a_long_chain_of_ties_in_a_crowded_hour_is_matched_at_once(spark, settings):
-    settings({"spark.cabshare.quietTrips": 10})
+@pytest.mark.parametrize("task_rows", [50_000, 2_999])
+def test_a_long_chain_of_ties_in_a_crowded_hour_is_matched_at_once(spark, settings, task_rows):
+    settings({"spark.cabshare.quietTrips": 10, "spark.cabshare.taskRows": task_rows})
     chain = [trip(n, f"08:{n // 60:02d}:{n % 60:02d}", -74 + n / 2**16) for n in range(3000)]
     matches = greedy_matching(timed_trips(trip_frame(spark, chain))).select(*IDS).collect()
     assert sorted(matches) == [(n, n + 1) for n in range(0, 3000, 2)]
