stream_nearest_partner: search once per batch

Symptom: For a million trips in three deliveries the stream read 10.1 million rows in 181 scans and shuffled 228 MB.
Evidence: Each batch ran two partner searches, which shuffled a new trip three times and an earlier one twice, 1,306,980 rows into the last batch's search stage. Every pass scanned the stored months again, and earlier results were ranked for whole months.
Fix: One search now serves new and earlier trips. The batch's hours are picked from the history once, and before its versions are compared.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1265 -> 620 s, shuffle 2.70 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 12.68 -> 5.20 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 9087 -> 4271 s, shuffle 34.71 -> 12.31 GB, spill 0.00 -> 0.00 GB, read 77.65 -> 47.48 GB, longest task 40 -> 12 s, peak JVM execution memory of a task 705 -> 537 MB; with hot keys, at 1 GB of input CPU 1410 -> 989 s, shuffle 2.70 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 12.68 -> 5.20 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -156,13 +156,20 @@ def nearest_partners(
     side: Side = "any",
     count: bool = True,
     among: DataFrame | None = None,
+    known: DataFrame | None = None,
 ) -> DataFrame:
     """Each trip's ``k`` closest partners on the given side in time, ties to the lower trip id.
 
     Columns: the hour, ``trip_id``, ``partner_rank`` from 1, ``partner_id``, ``pickup_distance``
     and, with ``count``, the number ``n_partners`` of all its partners on both sides. If ``among``
     is given, the partners come from there.
+
+    ``known`` trips have been compared with each other before. They are further partners for
+    ``trips``, and get rows of their own for the partners that they gain among ``trips``.
     """
+    revising = known is not None
+    if revising and among is not None:
+        raise ValueError("give either among or known, not both")
     related = _TIME_TEST[side]
 
     def search(probes: Points, members: Points, copies: np.ndarray):
@@ -171,24 +178,37 @@ def nearest_partners(
             found.append(count_within(probes, members, copies, radius).sum(axis=0)[probe])
         return probe, place + 1, *found
 
-    def search_hour(points: Points, asks: np.ndarray, answers: np.ndarray):
+    def search_among(points: Points, asks: np.ndarray, answers: np.ndarray):
         probe, *found = search(points.take(asks), points.take(answers), np.ones(answers.sum()))
         return np.nonzero(asks)[0][probe], *found
 
+    def search_hour(points: Points, asks: np.ndarray, answers: np.ndarray):
+        found = search_among(points, asks, answers)
+        if not revising or asks.all():
+            return found
+        gained = search_among(points, ~asks, asks)
+        return [np.concatenate(parts) for parts in zip(found, gained, strict=True)]
+
     trip = [*HOUR, "trip_id"]
     adds = "partner_rank int, partner_id bigint, pickup_distance double"
     adds += ", n_partners bigint" if count else ""
     roles = ["asks", "answers"]
     both = trips.selectExpr(*HOUR, *POINT_COLUMNS, "true AS asks", f"{among is None} AS answers")
-    if among is not None:
-        both = both.union(among.selectExpr(*HOUR, *POINT_COLUMNS, "false", "true"))
+    if (others := known if revising else among) is not None:
+        both = both.union(others.selectExpr(*HOUR, *POINT_COLUMNS, "false", "true"))
     quiet, crowded = split_by_size(_located(both, HOUR, roles), HOUR, QUIET_TRIPS.of(trips))
     nearest = solve_quiet_hours(quiet, search_hour, adds, trip, roles)
     if crowded is None:
         return nearest
 
     probes, members = map(crowded.where, roles)
-    per_tile = _search_tiles(probes, members, HOUR, radius, search, adds, trip, ids_per_site=k)
+    keys = HOUR
+    if revising:
+        # Known trips search tiles of their own, whose only members are the new trips.
+        probes, keys = crowded, (*HOUR, "asks")
+        askers_met = F.expr("if(asks, array(true, false), array(true))")
+        members = members.withColumn("asks", F.explode(askers_met))
+    per_tile = _search_tiles(probes, members, keys, radius, search, adds, trip, ids_per_site=k)
     all_tiles = Window.partitionBy(*trip)
     if count:
         tile_total = F.expr("if(partner_rank = 1, n_partners, 0)")

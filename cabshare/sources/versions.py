@@ -138,13 +138,24 @@ class ChangeLog:
         """Every row written, with its ``version``; optionally only older ones, or some months'."""
         return self._scan(self._path, self._versions(self._path, before), months)
 
-    def read(self, before: int | None = None, months: Sequence[str] | None = None) -> DataFrame:
-        """The table's content now, or as it was ``before`` a version."""
+    def read(
+        self,
+        before: int | None = None,
+        months: Sequence[str] | None = None,
+        matching: DataFrame | None = None,
+    ) -> DataFrame:
+        """The table's content now, or as it was ``before`` a version.
+
+        Rows that agree with no row of ``matching`` are dropped before their versions are compared.
+        If the table has keys, the columns of ``matching`` must be among them.
+        """
         covered = max(self._versions(self._snapshots, before), default=-1)
         newer = [version for version in self._versions(self._path, before) if version > covered]
         rows = self._scan(self._path, newer, months)
         if covered >= 0:
             rows = rows.unionByName(self._scan(self._snapshots, [covered], months))
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi")
         if self._keys:
             newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("version"))
             rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
