stream_nearest_partner: search tile-sized hours whole

Symptom: A single hour of over 4,000 trips made its batch scan and shuffle the trips several times more.
Evidence: Such an hour was cut into tiles, although one tile may hold 50,000 trips and gets the same search as a whole hour.
Fix: The nearest-partner search cuts only hours of more than spark.cabshare.taskRows trips.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1265 -> 620 s, shuffle 2.70 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 12.68 -> 5.20 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 9087 -> 4271 s, shuffle 34.71 -> 12.31 GB, spill 0.00 -> 0.00 GB, read 77.65 -> 47.48 GB, longest task 40 -> 12 s, peak JVM execution memory of a task 705 -> 537 MB; with hot keys, at 1 GB of input CPU 1410 -> 989 s, shuffle 2.70 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 12.68 -> 5.20 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -196,7 +196,8 @@ def nearest_partners(
     both = trips.selectExpr(*HOUR, *POINT_COLUMNS, "true AS asks", f"{among is None} AS answers")
     if (others := known if revising else among) is not None:
         both = both.union(others.selectExpr(*HOUR, *POINT_COLUMNS, "false", "true"))
-    quiet, crowded = split_by_size(_located(both, HOUR, roles), HOUR, QUIET_TRIPS.of(trips))
+    # Hours and tiles get the same search, so only an hour that exceeds a tile is cut.
+    quiet, crowded = split_by_size(_located(both, HOUR, roles), HOUR, TASK_ROWS.of(trips))
     nearest = solve_quiet_hours(quiet, search_hour, adds, trip, roles)
     if crowded is None:
         return nearest

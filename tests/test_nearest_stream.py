@@ -8,7 +8,7 @@ import pytest
 from cabshare.operators import partners
 from cabshare.queries.sharing import NEAREST_PARTNERS_SQL
 from cabshare.streaming.pairs import NearestPartnerStream
-from tests.busy_hours import plan_of
+from tests.busy_hours import busy_frame, plan_of
 from tests.comparison import assert_matches_sql
 from tests.made_up import odd_trips, trip, write_trips
 
@@ -49,6 +49,12 @@ def test_a_batch_searches_its_hours_once(deliver, monkeypatch, capsys):
     assert earlier_results.index("Exchange hashpartitioning") < earlier_results.index("LeftSemi")
 
 
+def test_an_hour_that_fits_a_tile_is_shuffled_once(spark, capsys):
+    trips = busy_frame(spark, n_trips=5_000, n_hours=1)
+    new, known = trips.where("trip_id >= 2000"), trips.where("trip_id < 2000")
+    assert plan_of(partners.nearest_partners(new, k=1, known=known), capsys).count("Exchange") == 1
+
+
 def test_crowded_hours_are_revised_in_tiles(deliver, odd_dir, tiny_limits):
     trips = odd_trips()
     deliver(trips[:300])
